@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
+import json
 from functools import cache
 
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailgrid.functions.geometry import Point
-
 _STEP_BITS = 4
 _STEP_SIDE = 1 << _STEP_BITS
 # The curve through a square is the basic U shape, optionally transposed and turned by 180 degrees.
@@ -16,26 +15,23 @@ _TRANSPOSED, _TURNED = 1, 2
 _ORIENTATIONS = 4
 
 
-def hilbert_index(p: Point, resolution: float, bits: int = 28) -> Column:
-    """The place of a position on the curve through a square of ``2**bits`` steps per side.
+def with_hilbert_index(points: DataFrame, name: str, resolution: float, bits: int) -> DataFrame:
+    """Add the place of ``x, y`` on the curve through a square of ``2**bits`` steps per side.
 
     The square is centred on the origin and repeats beyond its edges; a step is ``resolution``
-    metres long. ``bits`` is a multiple of four, up to 28.
+    metres long. ``bits`` is a multiple of four, up to 28. Each projection refines the index by four
+    bits per axis, and keeps the orientation of the curve in the index's lowest two bits.
     """
-    steps = F.expr(f"array({', '.join(map(str, _step_table()))})")
-    column, row = (F.floor(value / resolution) + (1 << (bits - 1)) for value in p)
-
-    def refine(state: Column, shift: Column) -> Column:
-        digit_x, digit_y = (
-            F.call_function("shiftright", value, shift).bitwiseAND(_STEP_SIDE - 1)
-            for value in (column, row)
-        )
-        orientation = state % _ORIENTATIONS
-        step = F.get(steps, ((orientation * _STEP_SIDE + digit_x) * _STEP_SIDE + digit_y).cast("int"))
-        return (state - orientation) * _STEP_SIDE**2 + step
-
-    shifts = F.lit(list(range(bits - _STEP_BITS, -1, -_STEP_BITS)))
-    return F.shiftright(F.aggregate(shifts, F.lit(0).cast("long"), refine), 2)
+    table = F.from_json(F.lit(json.dumps(_step_table())), "array<int>")
+    column, row = (f"(floor({axis} / {resolution}D) + {1 << (bits - 1)})" for axis in "xy")
+    points = points.withColumn(name, F.lit(0).cast("long"))
+    for shift in range(bits - _STEP_BITS, -1, -_STEP_BITS):
+        digit_x, digit_y = (f"(shiftright({value}, {shift}) & {_STEP_SIDE - 1})" for value in (column, row))
+        orientation = f"({name} % {_ORIENTATIONS})"
+        entry = F.expr(f"int(({orientation} * {_STEP_SIDE} + {digit_x}) * {_STEP_SIDE} + {digit_y})")
+        so_far = F.expr(f"({name} - {orientation}) * {_STEP_SIDE**2}")
+        points = points.withColumn(name, so_far + F.get(table, entry))
+    return points
 
 
 @cache

@@ -8,7 +8,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, LongType, StringType, TimestampNTZType
+from pyspark.sql.types import (
+    DataType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructType,
+    TimestampNTZType,
+)
 
 # Standard CSV: a quote inside a quoted field is doubled, and spaces and backslashes are data.
 CSV_DIALECT = {
@@ -28,11 +35,18 @@ _SPELLINGS = {
 
 def has_fields(line: Column, count: int) -> Column:
     """Whether a line is exactly ``count`` fields with all quotes closed; false for null."""
-    return F.coalesce(line.rlike(rf"\A{','.join([_FIELD] * count)}\z"), F.lit(False))
+    return F.coalesce(line.rlike(rf"^{','.join([_FIELD] * count)}\z"), F.lit(False))
 
 
-def typed_field(text: Column, data_type: DataType) -> Column:
-    """A field's value; null if it is empty or not spelled as its type demands."""
+def is_plain(line: Column, schema: StructType) -> Column:
+    """Whether a line is just its well-spelled fields, as most are. It needs no further checks."""
+    spellings = (_SPELLINGS.get(field.dataType, '[^",]*+') for field in schema)
+    return F.coalesce(line.rlike(rf"^{','.join(spellings)}\z"), F.lit(False))
+
+
+def typed_field(text: Column, data_type: DataType, checked: Column) -> Column:
+    """A field's value; null if it is empty or, unless ``checked`` already, badly spelled."""
     if data_type == StringType():
         return F.nullif(text, F.lit(""))
-    return F.when(text.rlike(rf"\A *{_SPELLINGS[data_type]} *\z"), text.try_cast(data_type))
+    well_spelled = checked | text.rlike(rf"^ *{_SPELLINGS[data_type]} *\z")
+    return F.when(well_spelled, text.try_cast(data_type))

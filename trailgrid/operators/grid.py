@@ -11,10 +11,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailgrid.functions.geometry import Rect, cell, distance, point, rect_at, within
-from trailgrid.model import require_positive
+from trailgrid.functions.geometry import (
+    Point,
+    Rect,
+    cell,
+    distance,
+    near_segment,
+    point,
+    rect_at,
+    rect_between,
+    within,
+)
+from trailgrid.model import padded, require_positive
 from trailgrid.operators.cleaning import located
-from trailgrid.operators.skew import CoPartitioned, co_partition
+from trailgrid.operators.skew import BalancedJoin, balanced_join, plan_join
 
 GRID_KEYS = ("grid_x", "grid_y")
 
@@ -40,17 +50,17 @@ def in_every_cell(rows: DataFrame, area: Rect, size: Column | float) -> DataFram
     )
 
 
-def co_locate(
+def grid_join(
     left: DataFrame, right: DataFrame, radius: float, on: Sequence[str] = (), prefix: str = ""
-) -> CoPartitioned:
-    """Partition two located tables so that rows within ``radius`` and equal in ``on`` meet once.
+) -> BalancedJoin:
+    """Plan a join of located tables in which rows within ``radius`` and equal in ``on`` meet.
 
     ``left`` is the side that gets copied; ``prefix`` names its position columns.
     """
     require_positive("radius", radius)
     size = 2.0 * radius
     copies = in_every_cell(left, rect_at(point(prefix)).grown(radius), size)
-    return co_partition(copies, in_own_cell(right, size), [*on, *GRID_KEYS])
+    return plan_join(copies, in_own_cell(right, size), [*on, *GRID_KEYS])
 
 
 def pairs_within(
@@ -69,9 +79,9 @@ def pairs_within(
     """
     shared = (set(left.columns) & set(right.columns)) - set(on)
     left = located(left).withColumnsRenamed({name: prefix + name for name in shared})
-    sides = co_locate(left, located(right), radius, on, prefix)
     return (
-        sides.left.join(sides.right, sides.keys)
+        grid_join(left, located(right), radius, on, prefix)
+        .pairs()
         .where(within(point(prefix), point(), radius))
         .select(
             *left.columns,
@@ -81,6 +91,32 @@ def pairs_within(
     )
 
 
+def pairs_along_segments(
+    segments: DataFrame, points: DataFrame, radius: float, prefix: str, cell_size: float = 500.0
+) -> DataFrame:
+    """Pair each segment (``x, y`` to ``end_x, end_y``) with the points within ``radius`` of it.
+
+    The points' positions are ``<prefix>x, <prefix>y``. A segment is copied to the cells along it,
+    column by column, so a long diagonal one costs its length and not its area.
+    """
+    start, end, size = point(), point("end_"), max(cell_size, 2.0 * radius)
+    area = rect_between(start, end).grown(radius)
+
+    def y_at(x: Column, if_upright: Column) -> Column:
+        part = F.try_divide(x - start.x, end.x - start.x)
+        clamped = F.when(part < 0, 0.0).when(part > 1, 1.0).otherwise(part)
+        return F.coalesce(start.y + clamped * (end.y - start.y), if_upright)
+
+    west, east = F.col("grid_x") * size - padded(radius), (F.col("grid_x") + 1) * size + padded(radius)
+    crossing = rect_between(Point(west, y_at(west, start.y)), Point(east, y_at(east, end.y))).grown(radius)
+    along = in_every_cell(segments, area._replace(min_y=crossing.min_y, max_y=crossing.max_y), size)
+    return (
+        balanced_join(along, in_own_cell(points, size, prefix), GRID_KEYS)
+        .where(near_segment(point(prefix), start, end, radius))
+        .select(*segments.columns, *points.columns)
+    )
+
+
 def with_adjacent_cells(cells: DataFrame, prefix: str = "adjacent_") -> DataFrame:
     """Copy each row nine times: for the cell ``cell_x, cell_y`` and the eight that touch it."""
     for axis in "xy":

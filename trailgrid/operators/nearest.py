@@ -1,41 +1,38 @@
 """Exact nearest-neighbour join without a distance limit.
 
-Sites are ordered along a Hilbert curve, and every 16, 256, 4096, ... consecutive ones are summed up
-by their bounding rectangle. Small groups of probes are joined with these summaries from the
-coarsest to the finest, and after each join a group drops what is too far away to matter. The work
-per probe is logarithmic in the number of sites, in a dense city as well as far out at sea.
+The sites are summed up by their number and bounding rectangle on a few nested grids. Each cell with
+probes is joined with these summaries from the coarsest grid to the finest, and after each join it
+drops what is too far away to matter. What remains are the few cells whose sites it has to meet, in
+a dense city as well as far out at sea. The search handles one row per cell, however full it is.
 """
 
 from __future__ import annotations
 
 import math
-from itertools import accumulate
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailgrid.functions.curve import hilbert_index
 from trailgrid.functions.geometry import (
-    RECT_COLUMNS,
+    Point,
     bounding_rect,
     cell,
+    cell_key,
     point,
     rect,
-    rect_at,
-    squared_distance,
     squared_gap,
     squared_span,
 )
 from trailgrid.model import require_positive
+from trailgrid.operators.crowded_cells import partial_nearest
 from trailgrid.operators.ranking import first_per_group
+from trailgrid.operators.skew import plan_join
 from trailgrid.sources.scratch import materialize
 
-_FAN_OUT_BITS = 4
-_GROUP_SIZE = 32
-# Groups end at the borders of cells of this size, so that an outlier does not stretch its group.
-_GROUP_CELL = 1024.0
-# monotonically_increasing_id() counts a partition's rows in this many low bits.
-_ROW_BITS = 33
+_FINEST_CELL = 2048.0
+# The cells of each grid are 2 ** shift finest cells wide. The coarsest grid is a single cell.
+_SHIFTS = (17, 10, 6, 3, 0)
 
 
 def nearest_sites(probes: DataFrame, sites: DataFrame, site_id: str, k: int = 1) -> DataFrame:
@@ -45,74 +42,55 @@ def nearest_sites(probes: DataFrame, sites: DataFrame, site_id: str, k: int = 1)
     ``x, y, place, <site_id>, distance``, with ``place`` running from 1.
     """
     require_positive("k", k)
-    contenders = first_per_group(sites, ["x", "y"], [site_id], k).select(site_id, "x", "y")
-    sites, n_sites = _ranked_along_curve(contenders)
+    home = _node(point(), shift=0)
+    probes = materialize(probes.select("x", "y", home.alias("home")).distinct())
+    contenders = first_per_group(sites, ["x", "y"], [site_id], k)
+    sites = materialize(contenders.select(site_id, "x", "y", home.alias("node")))
+
+    candidates = materialize(_cells_in_reach(probes, sites, k)).join(sites, "node").drop("node")
+    finalists = partial_nearest(plan_join(probes, candidates, ["home"]), site_id, k)
+    closest = first_per_group(finalists, ["x", "y"], ["squared", site_id], k)
+    return closest.select("x", "y", "place", site_id, F.sqrt("squared").alias("distance"))
 
-    group = F.xxhash64(F.floor(F.col("rank") / _GROUP_SIZE), *cell(_GROUP_CELL))
-    probes = _along_curve(probes.select("x", "y").distinct()).select("x", "y", group.alias("group"))
 
-    levels = _summaries(sites, n_sites)
+def _cells_in_reach(probes: DataFrame, sites: DataFrame, k: int) -> DataFrame:
+    """``home, node``: the cells that can hold one of the nearest sites of a probe in ``home``."""
+    cells = sites.groupBy("node").agg(*bounding_rect(), F.count("*").alias("size"))
     frontier = (
-        probes.groupBy("group")
+        probes.groupBy("home")
         .agg(F.struct(*bounding_rect()).alias("extent"), F.lit(math.inf).alias("bound"))
-        .withColumn("parent", F.explode(F.lit([0])))
-    )
-    for level in reversed(levels[1:]):
-        survivors = _prune(frontier.join(level, "parent"), k)
-        frontier = survivors.select("group", "extent", "bound", F.col("node").alias("parent"))
-    candidates = _prune(frontier.join(levels[0], "parent"), k).select(
-        "group", site_id, F.col("min_x").alias("site_x"), F.col("min_y").alias("site_y")
-    )
-
-    pairs = probes.join(candidates.hint("merge"), "group")
-    pairs = pairs.withColumn("squared", squared_distance(point(), point("site_")))
-    closest = first_per_group(pairs, ["group", "x", "y"], ["squared", site_id], k)
-    return closest.select("x", "y", "place", site_id, F.sqrt("squared").alias("distance"))
-
-
-def _along_curve(points: DataFrame) -> DataFrame:
-    """Add a ``rank`` that rises along the curve, by one within a partition and by jumps between."""
-    order = ["on_curve", "x", "y"]
-    return materialize(
-        points.withColumn("on_curve", hilbert_index(point(), resolution=1.0))
-        .orderBy(*order)
-        .select(*points.columns, F.monotonically_increasing_id().alias("rank"))
+        .withColumn("node", _node(point("extent.min_"), _SHIFTS[0]))
     )
-
-
-def _ranked_along_curve(points: DataFrame) -> tuple[DataFrame, int]:
-    """The points with a gapless ``rank`` from 0 along the curve, and their number."""
-    points = _along_curve(points)
-    part = F.shiftright("rank", _ROW_BITS).cast("int")
-    sizes = dict(points.groupBy(part).count().collect())
-    offsets = [0, *accumulate(sizes.get(number, 0) for number in range(max(sizes, default=0) + 1))]
-    rank = F.get(F.lit(offsets), part) + F.col("rank").bitwiseAND(2**_ROW_BITS - 1)
-    return points.withColumn("rank", rank), offsets[-1]
-
-
-def _summaries(sites: DataFrame, n_sites: int) -> list[DataFrame]:
-    """Rectangles with ``node``, ``parent`` and ``size``, from single sites up to one family."""
-    parent = F.shiftright("node", _FAN_OUT_BITS)
-    single = dict(zip(RECT_COLUMNS, rect_at(point())), node=F.col("rank"), size=F.lit(1))
-    levels = [sites.withColumns(single).withColumn("parent", parent)]
-    while n_sites > 1 << (_FAN_OUT_BITS * len(levels)):
-        families = levels[-1].groupBy(F.col("parent").alias("node"))
-        summary = families.agg(*bounding_rect(rect()), F.sum("size").alias("size"))
-        levels.append(summary.withColumn("parent", parent))
-    return levels
+    corner = point("min_")
+    for coarse, fine in pairwise(_SHIFTS):
+        level = cells.groupBy(_node(corner, coarse).alias("parent"), _node(corner, fine).alias("node"))
+        summaries = level.agg(*bounding_rect(rect()), F.sum("size").alias("size"))
+        pairs = frontier.withColumnRenamed("node", "parent").join(summaries, "parent")
+        frontier = _prune(pairs, k).select("home", "extent", "bound", "node")
+    return frontier.select("home", "node")
 
 
 def _prune(pairs: DataFrame, k: int) -> DataFrame:
-    """Keep the nodes within the ``bound`` inside which all of a group's probes have ``k`` sites."""
+    """Keep the nodes within the ``bound`` inside which all probes of a cell have ``k`` sites."""
     gap, span = squared_gap(rect("extent."), rect()), squared_span(rect("extent."), rect())
-    outwards = Window.partitionBy("group").orderBy("span")
+    outwards = Window.partitionBy("home").orderBy("span")
     so_far = outwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = outwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    enough = F.sum("size").over(so_far) >= k if k > 1 else F.lit(True)
+    in_reach = F.col("gap") <= F.col("bound")
     return (
-        pairs.where(gap <= F.col("bound"))
-        .withColumn("span", span)
-        .withColumn("sure_span", F.when(enough, F.col("span")))
+        pairs.withColumns({"gap": gap, "span": span})
+        .where(in_reach)
+        .withColumn("sure_span", F.when(F.sum("size").over(so_far) >= k, F.col("span")))
         .withColumn("bound", F.least("bound", F.min("sure_span").over(whole)))
-        .where(gap <= F.col("bound"))
+        .where(in_reach)
+    )
+
+
+def _node(p: Point, shift: int) -> Column:
+    """The key of a position's cell. Cells at the edge of the grid also take all beyond it."""
+    side = 1 << _SHIFTS[0]
+    clamped = (
+        F.greatest(F.least(index, F.lit(side // 2 - 1)), F.lit(-side // 2)) + side // 2
+        for index in cell(_FINEST_CELL, p)
     )
+    return cell_key(Point(*(F.shiftright(index, shift) for index in clamped)))

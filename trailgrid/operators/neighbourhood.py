@@ -1,44 +1,30 @@
-"""Exact summaries of what lies within a radius, without listing the close pairs.
+"""Exact counts of what lies within a radius, without listing the close pairs.
 
-In a city the number of close pairs grows with the square of the data. These operators therefore
-sort the points of each grid cell along a Hilbert curve and cut them into small *packs*, each with
-its bounding rectangle. A pack wholly inside a circle counts in one step, one wholly outside is
-skipped, and only the packs on the rim are opened. With packs of about the cube root of a cell's
-``n`` points, a circle costs about ``n ** (2/3)`` steps instead of ``n``.
+*Probes* are the distinct rows whose surroundings are asked for, and *points* are what is looked for.
+Both need finite ``x`` and ``y`` and are read twice, so costly ones should be materialized.
 
-Throughout, *probes* are the distinct rows whose surroundings are asked for, and *points* are what
-is looked for. Both need finite ``x`` and ``y`` and are read twice, so costly ones should be
-materialized.
+While points have few partners, a grid join with an aggregate on top is fastest. In a city the pairs
+grow with the square of the data; if the join's plan shows that, the cells are handed to
+:mod:`trailgrid.operators.crowded_cells`, which counts most pairs in bulk. The results are the same.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
-from operator import or_
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailgrid.functions.curve import hilbert_index
-from trailgrid.functions.geometry import (
-    bounding_rect,
-    cell,
-    point,
-    rect,
-    rect_at,
-    squared_distance,
-    squared_gap,
-    squared_span,
-    within,
-)
+from trailgrid.functions.geometry import cell, distance, point, within
 from trailgrid.model import padded, require_positive
-from trailgrid.operators.grid import GRID_KEYS, co_locate, in_own_cell, with_adjacent_cells
+from trailgrid.operators.crowded_cells import partial_owner_weights, partial_weights
+from trailgrid.operators.grid import GRID_KEYS, grid_join, in_own_cell, with_adjacent_cells
+from trailgrid.operators.skew import BalancedJoin
 
-_MIN_PACK_SIZE = 16
-_MASK_BITS = 64
-_ALL_BITS = -1
-_CURVE_BITS = 16
+# Above this many candidate pairs per shuffled row, testing them one by one is the slower way.
+CROWDED_PAIRS_PER_ROW = 50
 
 
 def weight_within_radii(
@@ -49,36 +35,37 @@ def weight_within_radii(
     on: Sequence[str] = (),
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """Sum the ``weight`` of the points near each probe, for several radii in one join.
+    """Sum the positive integer ``weight`` of the points near each probe, for all radii at once.
 
     Only points that equal the probe in the ``on`` columns count, and the ``by`` columns of the
     points keep their sums apart. The result has the probe's columns, ``by``, ``radius`` and
     ``nearby``; where nothing is near, it has no row.
     """
     radii = sorted(set(radii))
+    require_positive("the number of radii", len(radii))
     for radius in radii:
         require_positive("radius", radius)
-    reach = max(radii)
-    sides = co_locate(probes, points.select("x", "y", "weight", *on, *by), reach, on)
-    packs = _into_packs(sides.right, [*sides.keys, *by], reach).agg(
-        *bounding_rect(),
-        F.collect_list(F.struct("x", "y", "weight")).alias("members"),
-        _stand_in(F.sum("weight").alias("weight")),
-    )
-    pairs = _open_rim_packs(sides.left.join(packs, sides.keys), radii)
-    sums = [
-        F.sum(F.when(within(point(), point("member."), radius), F.col("member.weight")))
-        for radius in radii
-    ]
+
+    join = grid_join(probes, points.select("x", "y", "weight", *on, *by), radii[-1], on)
+    sums = {f"sum_{index}": radius for index, radius in enumerate(radii)}
+    if is_crowded(join):
+        parts = partial_weights(join, radii, by)
+    else:
+        parts = near_members(join, radii[-1], ["weight"], by).withColumns(
+            {
+                name: F.when(within(point(), point("member."), radius), F.col("member.weight"))
+                for name, radius in sums.items()
+            }
+        )
     per_radius = (
-        F.struct(F.lit(radius).alias("radius"), total.alias("nearby"))
-        for radius, total in zip(radii, sums)
+        F.struct(F.lit(radius).alias("radius"), F.col(name).alias("nearby"))
+        for name, radius in sums.items()
     )
     return (
-        pairs.groupBy(*probes.columns, *by)
-        .agg(F.array(*per_radius).alias("sums"))
-        .select(*probes.columns, *by, F.inline("sums"))
-        .where(F.col("nearby").isNotNull())
+        parts.groupBy(*probes.columns, *by)
+        .agg(*(F.sum(name).alias(name) for name in sums))
+        .select(*probes.columns, *by, F.inline(F.array(*per_radius)))
+        .where(F.col("nearby") > 0)
     )
 
 
@@ -94,8 +81,35 @@ def weight_within(
     return weight_within_radii(probes, points, [radius], on=on, by=by).drop("radius")
 
 
+def weight_by_owner(
+    rows: DataFrame, radius: float, same: dict[str, Sequence[str]], other: str
+) -> DataFrame:
+    """For each of the distinct ``rows``, sum the ``weight`` of those near it, itself included.
+
+    ``same`` maps each sum to the bigint columns in which a neighbour must equal the row.
+    ``nearest_other`` is the distance to the nearest neighbour that differs in the bigint column
+    ``other``, or null.
+    """
+    labels = sorted({other}.union(*same.values()))
+    join = grid_join(rows, rows.select("x", "y", "weight", *labels), radius)
+
+    def equal_in(columns: Sequence[str]) -> Column:
+        return reduce(and_, (F.col("member")[name] == F.col(name) for name in columns), F.lit(True))
+
+    if is_crowded(join):
+        parts = partial_owner_weights(join, radius, same, other)
+    else:
+        to_other = F.when(~equal_in([other]), distance(point(), point("member.")))
+        sums = {name: F.when(equal_in(same[name]), F.col("member.weight")) for name in same}
+        pairs = near_members(join, radius, ["weight", *labels])
+        parts = pairs.withColumns({**sums, "nearest_other": to_other})
+    return parts.groupBy(*rows.columns).agg(
+        *(F.sum(name).alias(name) for name in same), F.min("nearest_other").alias("nearest_other")
+    )
+
+
 def with_weight_bound(probes: DataFrame, points: DataFrame, radius: float, name: str) -> DataFrame:
-    """Add a cheap upper bound on :func:`weight_within`: the weight in the nine surrounding cells."""
+    """Add a cheap upper bound on :func:`weight_within`: the weight in the nine cells around."""
     size = padded(radius)
     per_cell = points.groupBy(*cell(size)).agg(F.sum("weight").alias("weight"))
     per_block = (
@@ -105,125 +119,14 @@ def with_weight_bound(probes: DataFrame, points: DataFrame, radius: float, name:
     return joined.select(*probes.columns, F.coalesce(name, F.lit(0)).alias(name))
 
 
-def labels_within(probes: DataFrame, points: DataFrame, radius: float, label: str) -> DataFrame:
-    """``x, y`` of each probe with each value of ``label`` that some point near it carries."""
-    masks, slots, pack = _reach_masks(probes, points, radius, [label])
-    return masks.join(slots, pack).where(_is_reached()).select("x", "y", label)
+def is_crowded(join: BalancedJoin) -> bool:
+    """Whether the join has too many pairs to test them one by one."""
+    return join.pairs_per_row > CROWDED_PAIRS_PER_ROW
 
 
-def distinct_within(
-    probes: DataFrame, points: DataFrame, radius: float, counts: Mapping[str, Sequence[str]]
+def near_members(
+    join: BalancedJoin, radius: float, values: Sequence[str] = (), by: Sequence[str] = ()
 ) -> DataFrame:
-    """Count distinct labels among the points near each probe.
-
-    ``counts`` maps each result column to the columns of ``points`` that make up its label. The
-    result has ``x``, ``y`` and these counts; where nothing is near, it has no row.
-    """
-    labels = sorted({name for columns in counts.values() for name in columns})
-    masks, slots, pack = _reach_masks(probes, points, radius, labels)
-
-    def tally(name: str, columns: Sequence[str]) -> DataFrame:
-        merged = masks.groupBy(*pack, *columns).agg(F.bit_or("mask").alias("mask"))
-        return merged.groupBy(*pack, "mask").agg(F.count("*").alias(name))
-
-    tallies = reduce(
-        lambda a, b: a.unionByName(b, allowMissingColumns=True),
-        (tally(name, columns) for name, columns in counts.items()),
-    )
-    reached = tallies.join(slots, pack).where(_is_reached())
-    return reached.groupBy("x", "y").agg(*(F.sum(name).alias(name) for name in counts))
-
-
-def nearest_other_within(points: DataFrame, radius: float, label: str) -> DataFrame:
-    """For each distinct ``x, y, label``: the ``distance`` to the nearest point with another label.
-
-    Where there is none within ``radius``, the result has no row.
-    """
-    points = points.select("x", "y", label)
-    sides = co_locate(points, points, radius)
-    packs = _into_packs(sides.right, sides.keys, radius).agg(
-        *bounding_rect(),
-        F.collect_list(F.struct("x", "y", label)).alias("members"),
-        F.when(F.min(label) == F.max(label), F.min(label)).alias("only_label"),
-    )
-    here = rect_at(point())
-
-    def packs_up_to(probes: DataFrame, limit: Column) -> DataFrame:
-        has_other = ~F.col("only_label").eqNullSafe(F.col(label))
-        return probes.join(packs, sides.keys).where(has_other & (squared_gap(here, rect()) <= limit))
-
-    # The far corner of a pack with another label bounds the answer, so few packs need opening.
-    bounded = (
-        packs_up_to(sides.left, F.lit(radius * radius))
-        .groupBy(*sides.keys, *points.columns)
-        .agg(F.least(F.min(squared_span(here, rect())), F.lit(radius * radius)).alias("bound"))
-    )
-    squared = squared_distance(point(), point("member."))
-    return (
-        packs_up_to(bounded.hint("merge"), F.col("bound"))
-        .withColumn("member", F.explode("members"))
-        .where((F.col("member")[label] != F.col(label)) & (squared <= F.col("bound")))
-        .groupBy(*points.columns)
-        .agg(F.sqrt(F.min(squared)).alias("distance"))
-    )
-
-
-def _numbered(points: DataFrame, keys: Sequence[str], radius: float) -> DataFrame:
-    """Number the points of each group from 0, along a curve that is fine enough for its cell."""
-    on_curve = hilbert_index(point(), 4 * radius / 2**_CURVE_BITS, _CURVE_BITS)
-    order = Window.partitionBy(*keys).orderBy(on_curve, "x", "y")
-    return points.withColumn("number", F.row_number().over(order) - 1)
-
-
-def _into_packs(points: DataFrame, keys: Sequence[str], radius: float):
-    """Group the points into packs, whose size grows with the cube root of their number."""
-    number = F.col("number")
-    pack = F.floor(F.least(number / _MIN_PACK_SIZE, F.pow(number, 2 / 3)))
-    return _numbered(points, keys, radius).groupBy(*keys, pack.alias("pack"))
-
-
-def _stand_in(value: Column) -> Column:
-    """A single member, at a corner of the pack, that carries ``value`` for the whole pack."""
-    return F.array(F.struct(F.min("x").alias("x"), F.min("y").alias("y"), value)).alias("stand_in")
-
-
-def _open_rim_packs(joined: DataFrame, radii: Sequence[float]) -> DataFrame:
-    """Turn pairs of a position and a pack into pairs of a position and a near ``member``."""
-    here = rect_at(point())
-    gap, span = squared_gap(here, rect()), squared_span(here, rect())
-    reach = max(radii)
-    on_rim = reduce(or_, ((gap <= r * r) & (span > r * r) for r in radii))
-    return (
-        joined.where(gap <= reach * reach)
-        .withColumn("member", F.explode(F.when(on_rim, F.col("members")).otherwise(F.col("stand_in"))))
-        .where(within(point(), point("member."), reach))
-    )
-
-
-def _reach_masks(
-    probes: DataFrame, points: DataFrame, radius: float, labels: Sequence[str]
-) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Pack the probes, one bit each, and find for every pack and label the probes it reaches.
-
-    Returns the masks, the probes with their ``bit``, and the columns that identify a pack.
-    """
-    sides = co_locate(points.select("x", "y", *labels), probes.select("x", "y"), radius)
-    pack = [*sides.keys, "pack"]
-    slots = _numbered(sides.right, sides.keys, radius).select(
-        *sides.keys,
-        "x",
-        "y",
-        F.floor(F.col("number") / _MASK_BITS).alias("pack"),
-        F.expr(f"shiftleft(1L, number % {_MASK_BITS})").alias("bit"),
-    )
-    packs = slots.groupBy(*pack).agg(
-        *bounding_rect(),
-        F.collect_list(F.struct("x", "y", "bit")).alias("members"),
-        _stand_in(F.bit_or("bit").alias("bit")),
-    )
-    pairs = _open_rim_packs(sides.left.join(packs, sides.keys), [radius])
-    return pairs.groupBy(*pack, *labels).agg(F.bit_or("member.bit").alias("mask")), slots, pack
-
-
-def _is_reached() -> Column:
-    return F.col("mask").bitwiseAND(F.col("bit")) != 0
+    """Each left row with each right row near it, whose ``x, y`` and ``values`` are ``member``."""
+    members = join.right.select(*join.keys, *by, F.struct("x", "y", *values).alias("member"))
+    return join._replace(right=members).pairs().where(within(point(), point("member."), radius))

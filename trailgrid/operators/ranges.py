@@ -20,7 +20,7 @@ from trailgrid.functions.geometry import (
 from trailgrid.model import TRAJECTORY
 from trailgrid.operators.cleaning import located
 from trailgrid.operators.grid import GRID_KEYS, in_every_cell, in_own_cell
-from trailgrid.operators.skew import co_partition, lookup_join
+from trailgrid.operators.skew import lookup_join, plan_join
 
 _FINEST_CELL = 1000.0
 # Each grid is this many times coarser than the one before, and a shape spans at most as many cells.
@@ -40,13 +40,14 @@ def fixes_per_search(searches: DataFrame, fixes: DataFrame, search_id: str) -> D
     box = rect()
     usable = F.forall(F.array(*box), is_finite) & (box.min_x <= box.max_x) & (box.min_y <= box.max_y)
     search_cells, fix_cells = _on_grids(searches.where(usable), box, fixes)
-    sides = co_partition(search_cells, fix_cells, _KEYS)
+    join = plan_join(search_cells, fix_cells, _KEYS)
 
-    in_time = Window.partitionBy(*sides.keys, *TRAJECTORY).orderBy("ts", "x", "y")
+    in_time = Window.partitionBy(*join.keys, *TRAJECTORY).orderBy("ts", "x", "y")
     all_timed = F.count("ts") == F.count("*")
     legs = (
-        sides.right.withColumn("leg", F.floor(F.row_number().over(in_time) / _LEG_FIXES))
-        .groupBy(*sides.keys, *TRAJECTORY, "leg")
+        join.partitioned(join.right)
+        .withColumn("leg", F.floor(F.row_number().over(in_time) / _LEG_FIXES))
+        .groupBy(*join.keys, *TRAJECTORY, "leg")
         .agg(
             F.struct(*bounding_rect()).alias("extent"),
             F.when(all_timed, F.min("ts")).alias("first_ts"),
@@ -67,7 +68,9 @@ def fixes_per_search(searches: DataFrame, fixes: DataFrame, search_id: str) -> D
     inside = rect().holds(rect("extent.")) & in_period(first_ts, last_ts)
     found = F.size(F.when(inside, F.col("members")).otherwise(F.filter("members", matches)))
     return (
-        sides.left.join(legs, sides.keys)
+        join.partitioned(join.left)
+        .hint("merge")
+        .join(legs, join.keys)
         .where(overlaps)
         .groupBy(search_id, *TRAJECTORY)
         .agg(F.sum(found).alias("n_fixes"))

@@ -1,12 +1,18 @@
-"""Top-k reports."""
+"""Top-k reports and global ranks."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trailgrid.sources.scratch import materialize
+
+# monotonically_increasing_id() counts a partition's rows in this many low bits.
+_ROW_BITS = 33
+
 
 def first_rows(rows: DataFrame, order: Sequence[Column | str], k: int, number: str) -> DataFrame:
     """The first ``k`` rows in ``order``, numbered from 1 in the leading column ``number``."""
@@ -23,3 +29,13 @@ def first_per_group(
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= k)
+
+
+def with_rank(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, int]:
+    """The rows with a gapless ``rank`` from 0, and their number. No task sees all of them."""
+    rows = materialize(rows.orderBy(*order).withColumn("rank", F.monotonically_increasing_id()))
+    part = F.shiftright("rank", _ROW_BITS).cast("int")
+    sizes = dict(rows.groupBy(part).count().collect())
+    offsets = [0, *accumulate(sizes.get(number, 0) for number in range(max(sizes, default=0) + 1))]
+    rank = F.get(F.lit(offsets), part) + F.col("rank").bitwiseAND(2**_ROW_BITS - 1)
+    return rows.withColumn("rank", rank), offsets[-1]

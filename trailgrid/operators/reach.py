@@ -1,0 +1,115 @@
+"""Which labels, such as objects or kinds of amenity, occur within a radius of each position.
+
+Distinct counts cannot be summed over the fragments of a hot cell, and a row per position and label
+would be almost as many as the close pairs. So the positions of a cell are sorted along a Hilbert
+curve and cut into *packs* of 64, and a label's reach in a pack is one 64-bit mask. A point that is
+near all of a pack, or none of it, is settled by the pack's bounding rectangle.
+
+Probes are distinct positions. Both inputs need finite ``x`` and ``y`` and are read twice.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from trailgrid.functions.curve import with_hilbert_index
+from trailgrid.functions.geometry import (
+    bounding_rect,
+    point,
+    rect,
+    rect_at,
+    squared_gap,
+    squared_span,
+    within,
+)
+from trailgrid.operators.grid import grid_join
+from trailgrid.operators.neighbourhood import is_crowded, near_members
+from trailgrid.operators.skew import BalancedJoin
+
+_MASK_BITS = 64
+_CURVE_BITS = 16
+
+
+class _Reach(NamedTuple):
+    """The ``mask`` per pack and label, each probe's ``bit``, and the columns that name a pack."""
+
+    masks: DataFrame
+    slots: DataFrame
+    pack: list[str]
+
+    def unpack(self, masks: DataFrame) -> DataFrame:
+        """One row for each probe that is set in a mask."""
+        return masks.join(self.slots, self.pack).where(F.col("mask").bitwiseAND(F.col("bit")) != 0)
+
+
+def labels_within(probes: DataFrame, points: DataFrame, radius: float, label: str) -> DataFrame:
+    """``x, y`` of each probe with each value of ``label`` that some point near it carries."""
+    join = grid_join(points.select("x", "y", label), probes.select("x", "y"), radius)
+    if not is_crowded(join):
+        return near_members(join, radius).select("member.*", label).distinct()
+    reach = _reach(join, radius, [label])
+    return reach.unpack(reach.masks).select("x", "y", label)
+
+
+def distinct_within(
+    probes: DataFrame, points: DataFrame, radius: float, counts: Mapping[str, Sequence[str]]
+) -> DataFrame:
+    """Count distinct labels among the points near each probe.
+
+    ``counts`` maps each result column to the columns of ``points`` that make up its label. The
+    result has ``x``, ``y`` and these counts; where nothing is near, it has no row.
+    """
+    labels = sorted(set().union(*counts.values()))
+    join = grid_join(points.select("x", "y", *labels), probes.select("x", "y"), radius)
+    reach = _reach(join, radius, labels)
+
+    def tally(name: str, columns: Sequence[str]) -> DataFrame:
+        merged = reach.masks.groupBy(*reach.pack, *columns).agg(F.bit_or("mask").alias("mask"))
+        return merged.groupBy(*reach.pack, "mask").agg(F.count("*").alias(name))
+
+    tallies = reduce(
+        lambda some, more: some.unionByName(more, allowMissingColumns=True),
+        (tally(name, columns) for name, columns in counts.items()),
+    )
+    return reach.unpack(tallies).groupBy("x", "y").agg(*(F.sum(name).alias(name) for name in counts))
+
+
+def _reach(join: BalancedJoin, radius: float, labels: Sequence[str]) -> _Reach:
+    """Pack the probes on the right of the join, and mask them with the points on its left."""
+    resolution = 4 * radius / 2**_CURVE_BITS
+    probes = with_hilbert_index(join.partitioned(join.right), "on_curve", resolution, _CURVE_BITS)
+    along_curve = Window.partitionBy(*join.keys).orderBy("on_curve", "x", "y")
+    slots = probes.withColumn("number", F.row_number().over(along_curve) - 1).select(
+        *join.keys,
+        "x",
+        "y",
+        F.floor(F.col("number") / _MASK_BITS).alias("pack"),
+        F.expr(f"shiftleft(1L, number % {_MASK_BITS})").alias("bit"),
+    )
+
+    # A point that is near the whole pack meets one stand-in with all its bits instead.
+    pack = [*join.keys, "pack"]
+    stand_in = F.struct(F.min("x").alias("x"), F.min("y").alias("y"), F.bit_or("bit").alias("bit"))
+    packs = slots.groupBy(*pack).agg(
+        *bounding_rect(),
+        F.collect_list(F.struct("x", "y", "bit")).alias("members"),
+        F.array(stand_in).alias("stand_in"),
+    )
+    here, limit = rect_at(point()), radius * radius
+    met = F.when(squared_span(here, rect()) <= limit, F.col("stand_in")).otherwise(F.col("members"))
+    masks = (
+        join.partitioned(join.left)
+        .hint("merge")
+        .join(packs, join.keys)
+        .where(squared_gap(here, rect()) <= limit)
+        .withColumn("member", F.explode(met))
+        .where(within(point(), point("member."), radius))
+        .groupBy(*pack, *labels)
+        .agg(F.bit_or("member.bit").alias("mask"))
+    )
+    return _Reach(masks, slots, pack)

@@ -1,44 +1,47 @@
-"""Time order within trajectories, without ever holding a whole trajectory in one task.
+"""Time order within trajectories, without ever holding a long trajectory in one task.
 
-A window over a trajectory would send all its fixes to one task. Instead, fixes are ordered within
-one-hour slices, and only one summary row per slice is ordered across the trajectory. Those rows are
-bounded by the hours on the calendar, however many fixes there are.
+A window over a trajectory sends all its fixes to one task, so it is used only after a check that
+all are short. Otherwise fixes are ordered within one-hour slices, and just one summary row per slice
+is ordered across the trajectory. The calendar bounds those rows, however many fixes there are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailgrid.functions.clock import epoch_seconds, period_index, seconds_between
 from trailgrid.functions.geometry import distance, point
-from trailgrid.model import FIX_ORDER, TRAJECTORY
-from trailgrid.operators.cleaning import TRACK_POINTS_SQL
+from trailgrid.model import FIX_COLUMNS, FIX_ORDER, TRAJECTORY
+from trailgrid.operators.cleaning import TRACK_POINTS_SQL, timed
+from trailgrid.operators.groups import GroupScan, map_groups
 
+# The most rows of one trajectory that a task is asked to order on its own.
+MAX_TASK_ROWS = 250_000
 SLICE_SECONDS = 3600
-CHUNK_ROWS = 200_000
 CHUNK_KEYS = (*TRAJECTORY, "chunk")
 
 
 def in_sequence(
     rows: DataFrame, keys: Sequence[str] = TRAJECTORY, order: Sequence[str] = FIX_ORDER
 ) -> DataFrame:
-    """Give each row its place among the rows with the same ``keys``.
+    """Give each distinct row its place among the rows with the same ``keys``.
 
-    ``order`` must start with a non-null time and be unique within the keys. The added columns are
-    ``previous`` and ``following`` (the ``order`` columns of the adjacent rows as structs, null at
-    the ends), ``seq`` (from 1) and ``seq_length``. Those that go unused are not computed.
+    ``order`` must start with a non-null time and tell the distinct rows of a key apart. The added
+    columns are ``previous`` and ``following`` (the ``order`` columns of the adjacent rows as
+    structs, null at the ends), ``seq`` (from 1) and ``seq_length``. Unused ones are not computed.
+    The keys are read once more for the size check, so a costly input should be materialized.
     """
-    entry = F.struct(*order)
-    slice_keys = [*keys, "slice"]
-    sliced = rows.withColumn("slice", period_index(SLICE_SECONDS, order[0])).repartition(*slice_keys)
+    if _all_short(rows, keys):
+        return rows.repartition(*keys).distinct().withColumns(_places(keys, order))
 
-    across = Window.partitionBy(*keys).orderBy("slice")
-    whole = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    slice_keys = [*keys, "slice"]
+    hour = period_index(SLICE_SECONDS, order[0])
+    sliced = rows.distinct().withColumn("slice", hour).repartition(*slice_keys)
+    entry, whole = F.struct(*order), Window.partitionBy(*keys)
+    across = whole.orderBy("slice")
     seams = (
         sliced.groupBy(*slice_keys)
         .agg(F.min(entry).alias("first"), F.max(entry).alias("last"), F.count("*").alias("size"))
@@ -47,30 +50,31 @@ def in_sequence(
             F.lag("last").over(across).alias("before_slice"),
             F.lead("first").over(across).alias("after_slice"),
             (F.sum("size").over(across) - F.col("size")).alias("rows_before"),
-            F.sum("size").over(whole).alias("seq_length"),
+            F.sum("size").over(whole).alias("all_rows"),
         )
     )
-    inside = Window.partitionBy(*slice_keys).orderBy(*order)
-    ordered = sliced.withColumns(
-        {
-            "previous": F.lag(entry).over(inside),
-            "following": F.lead(entry).over(inside),
-            "seq": F.row_number().over(inside),
-        }
-    )
-    return ordered.join(seams, slice_keys).select(
-        *rows.columns,
-        F.coalesce("previous", "before_slice").alias("previous"),
-        F.coalesce("following", "after_slice").alias("following"),
-        (F.col("rows_before") + F.col("seq")).alias("seq"),
-        "seq_length",
+    return (
+        sliced.withColumns(_places(slice_keys, order))
+        .join(seams, slice_keys)
+        .select(
+            *rows.columns,
+            F.coalesce("previous", "before_slice").alias("previous"),
+            F.coalesce("following", "after_slice").alias("following"),
+            (F.col("rows_before") + F.col("seq")).alias("seq"),
+            F.col("all_rows").alias("seq_length"),
+        )
     )
 
 
-def steps(points: DataFrame) -> DataFrame:
-    """Each track point that has a successor, with the ``metres`` and ``seconds`` to get there."""
+def fixes_in_sequence(fixes: DataFrame) -> DataFrame:
+    """:func:`in_sequence` for the fixes that have a position and a time."""
+    return in_sequence(timed(fixes).select(*FIX_COLUMNS))
+
+
+def steps(fixes: DataFrame) -> DataFrame:
+    """Each fix in sequence that has a successor, with the ``metres`` and ``seconds`` to get there."""
     return (
-        in_sequence(points)
+        fixes_in_sequence(fixes)
         .where(F.col("following").isNotNull())
         .withColumn("metres", distance(point("following."), point()))
         .withColumn("seconds", seconds_between("ts", "following.ts"))
@@ -88,60 +92,53 @@ def last_positions(fixes: DataFrame) -> DataFrame:
     return ends(fixes).select(*TRAJECTORY, "last.x", "last.y")
 
 
-def in_chunks(points: DataFrame, chunk_rows: int, look_ahead_slices: int = 0) -> DataFrame:
-    """Cut long trajectories between slices into numbered chunks of about ``chunk_rows`` points.
+def in_chunks(fixes: DataFrame, look_ahead_slices: int = 0) -> DataFrame:
+    """Cut long trajectories between slices into numbered chunks of about ``MAX_TASK_ROWS`` fixes.
 
     The result is ``id, oid, chunk, second, x, y, own``. With ``look_ahead_slices``, a chunk also
     gets copies of that many following non-empty slices, for which ``own`` is false.
     """
+    points = timed(fixes).select(*FIX_COLUMNS)
+    columns = [*CHUNK_KEYS, epoch_seconds().alias("second"), "x", "y", "own"]
+    if _all_short(points, TRAJECTORY):
+        return points.withColumns({"chunk": F.lit(1), "own": F.lit(True)}).select(*columns)
+
     slice_keys = [*TRAJECTORY, "slice"]
-    sliced = points.withColumn("slice", period_index(SLICE_SECONDS))
-    across = Window.partitionBy(*TRAJECTORY).orderBy("slice")
-    filled = F.floor((F.sum("count").over(across) - F.col("count")) / chunk_rows)
+    sliced = points.distinct().withColumn("slice", period_index(SLICE_SECONDS))
+    whole = Window.partitionBy(*TRAJECTORY)
+    across = whole.orderBy("slice")
     readers = (F.lag("home", back).over(across) for back in range(look_ahead_slices + 1))
     routes = (
         sliced.groupBy(*slice_keys)
         .count()
-        .withColumn("filled", filled)
-        .withColumn("home", F.dense_rank().over(Window.partitionBy(*TRAJECTORY).orderBy("filled")))
+        .withColumn("filled", F.floor((F.sum("count").over(across) - F.col("count")) / MAX_TASK_ROWS))
+        .withColumn("home", F.dense_rank().over(whole.orderBy("filled")))
         .withColumn("readers", F.array_distinct(F.array_compact(F.array(*readers))))
         .select(*slice_keys, "home", F.explode("readers").alias("chunk"))
+        .withColumn("own", F.col("chunk") == F.col("home"))
     )
-    return sliced.join(routes, slice_keys).select(
-        *CHUNK_KEYS,
-        epoch_seconds().alias("second"),
-        "x",
-        "y",
-        (F.col("chunk") == F.col("home")).alias("own"),
-    )
+    return sliced.join(routes, slice_keys).select(*columns)
 
 
-def map_chunks(
-    chunks: DataFrame, scan: Callable[[pd.DataFrame, np.ndarray], pd.DataFrame], schema: str
-) -> DataFrame:
-    """Run ``scan(points, starts)`` on ordered, whole chunks; ``starts`` are their first rows.
+def map_chunks(chunks: DataFrame, scan: GroupScan, schema: str) -> DataFrame:
+    """Run ``scan`` on the distinct rows of whole chunks, in their order in time."""
+    distinct = chunks.repartition(*CHUNK_KEYS).distinct()
+    return map_groups(distinct, CHUNK_KEYS, ["second", "x", "y"], scan, schema)
 
-    Most chunks are tiny, so each call gets as many as arrive in one Arrow batch.
-    """
-    keys = list(CHUNK_KEYS)
-
-    def starts_of(points: pd.DataFrame) -> np.ndarray:
-        key = points[keys].to_numpy()
-        return np.flatnonzero(np.r_[True, (key[1:] != key[:-1]).any(axis=1)])
-
-    def scan_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        unfinished = None
-        for batch in batches:
-            points = pd.concat([unfinished, batch], ignore_index=True)
-            starts = starts_of(points)
-            unfinished = points.iloc[starts[-1] :]
-            if len(starts) > 1:
-                yield scan(points.iloc[: starts[-1]], starts[:-1])
-        if unfinished is not None:
-            yield scan(unfinished, starts_of(unfinished))
-
-    ordered = chunks.repartition(*keys).sortWithinPartitions(*keys, "second", "x", "y")
-    return ordered.mapInPandas(scan_partition, schema)
+
+def _all_short(rows: DataFrame, keys: Sequence[str]) -> bool:
+    return (rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0) <= MAX_TASK_ROWS
+
+
+def _places(keys: Sequence[str], order: Sequence[str]) -> dict[str, Column]:
+    in_order = Window.partitionBy(*keys).orderBy(*order)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return {
+        "previous": F.lag(F.struct(*order)).over(in_order),
+        "following": F.lead(F.struct(*order)).over(in_order),
+        "seq": F.row_number().over(in_order).cast("long"),
+        "seq_length": F.count("*").over(whole),
+    }
 
 
 SEQUENCE_SQL = f"""

@@ -2,35 +2,52 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailgrid.functions.clock import from_epoch_seconds
-from trailgrid.model import require_positive
-from trailgrid.operators.sequence import CHUNK_ROWS, in_chunks, map_chunks
+from trailgrid.functions.geometry import distance, point
+from trailgrid.model import FIX_COLUMNS, require_positive
+from trailgrid.operators.groups import Columns
+from trailgrid.operators.sequence import in_chunks, map_chunks
 
 
-def simplify(points: DataFrame, tolerance: float, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """Keep few track points, such that each dropped one is within ``tolerance`` of the new path.
+def simplify(fixes: DataFrame, tolerance: float) -> DataFrame:
+    """Keep few of the timed fixes, such that each dropped one is within ``tolerance`` of the new path.
 
     Very long trajectories are simplified in parallel chunks, which costs two points per chunk.
     """
+    return _corners(fixes, tolerance).select(*FIX_COLUMNS)
+
+
+def straight_pieces(fixes: DataFrame, tolerance: float) -> DataFrame:
+    """The segments of the simplified trajectories.
+
+    Each is the fix that it starts at, with ``end_x``, ``end_y``, its ``metres`` and ``seconds``, and
+    the number ``n_steps`` of steps between fixes that it replaces.
+    """
+    segments = _corners(fixes, tolerance).where(F.col("n_steps") > 0)
+    return segments.withColumn("metres", distance(point("end_"), point()))
+
+
+def _corners(fixes: DataFrame, tolerance: float) -> DataFrame:
     require_positive("tolerance", tolerance)
-    kept = map_chunks(
-        in_chunks(points, chunk_rows),
-        partial(_keep_corners, tolerance=tolerance),
-        "id bigint, oid bigint, x double, y double, second bigint",
+    schema = (
+        "id bigint, oid bigint, x double, y double, second bigint, "
+        "end_x double, end_y double, seconds bigint, n_steps bigint"
     )
-    return kept.select("id", "oid", "x", "y", from_epoch_seconds(F.col("second")).alias("ts"))
+    kept = map_chunks(in_chunks(fixes), partial(_keep_corners, tolerance=tolerance), schema)
+    return kept.withColumn("ts", from_epoch_seconds(F.col("second"))).drop("second")
 
 
-def _keep_corners(points: pd.DataFrame, starts: np.ndarray, tolerance: float) -> pd.DataFrame:
+def _keep_corners(points: pa.Table, starts: np.ndarray, tolerance: float) -> Iterator[Columns]:
     """Split all segments of all chunks at their farthest point, one level of depth per pass."""
-    position = points.x.to_numpy() + 1j * points.y.to_numpy()
+    position = points["x"].to_numpy() + 1j * points["y"].to_numpy()
     keep = np.zeros(len(points), dtype=bool)
     keep[starts] = keep[starts - 1] = True
 
@@ -49,7 +66,18 @@ def _keep_corners(points: pd.DataFrame, starts: np.ndarray, tolerance: float) ->
         _, first_of_ties = np.unique(segment[farthest], return_index=True)
         keep[undecided[farthest[first_of_ties]]] = True
         undecided = undecided[too_far & ~keep[undecided]]
-    return points.loc[keep, ["id", "oid", "x", "y", "second"]]
+
+    corners = np.flatnonzero(keep)
+    ends_chunk = np.isin(np.roll(corners, -1), starts)
+    following = np.where(ends_chunk, corners, np.roll(corners, -1))
+    second = points["second"].to_numpy()
+    yield {
+        **{name: points[name].take(corners) for name in ("id", "oid", "x", "y", "second")},
+        "end_x": position.real[following],
+        "end_y": position.imag[following],
+        "seconds": second[following] - second[corners],
+        "n_steps": following - corners,
+    }
 
 
 def _distance_to_segment(offset: np.ndarray, segment: np.ndarray) -> np.ndarray:

@@ -12,53 +12,63 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from trailgrid.session import local_table, shuffle_partitions
 
-# A key with fewer pairs than this is not worth splitting.
-MIN_FRAGMENT_PAIRS = 2_000_000
+# A key with fewer pairs than this is not worth splitting for the sake of balance.
+MIN_FRAGMENT_PAIRS = 20_000_000
+# A side of a key is always split into groups of about this many rows at most.
+MAX_GROUP_ROWS = 500_000
 BROADCAST_ROWS = 200_000
 
-_FRAGMENTS_PER_TASK = 4
+# Only so many keys are split, the largest first. This bounds the plan, which is broadcast.
+_MAX_SPLIT_KEYS = 100_000
+_FRAGMENTS_PER_TASK = 2
 _PLANNING_FRACTION = 0.05
 # Shuffling and sorting one row takes about as long as testing this many pairs.
 _PAIRS_PER_ROW = 30
 _SPLIT_SCHEMA = "key_hash bigint, left_groups int, right_groups int"
 
 
-class CoPartitioned(NamedTuple):
-    """Two tables that are partitioned alike on ``keys``, with even work per partition."""
+class BalancedJoin(NamedTuple):
+    """Two tables that are ready to be joined on ``keys``, with bounded work for each key."""
 
     left: DataFrame
     right: DataFrame
     keys: list[str]
+    # The estimated number of pairs that the join tests for each row that it shuffles.
+    pairs_per_row: float
 
+    def partitioned(self, rows: DataFrame) -> DataFrame:
+        """Shuffle by the keys into all tasks; few bytes can mean much work, so none are merged."""
+        return rows.repartition(shuffle_partitions(rows.sparkSession), *self.keys)
 
-def co_partition(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> CoPartitioned:
-    """Shuffle both tables on ``keys`` and an added ``fragment`` column.
+    def pairs(self) -> DataFrame:
+        """The inner join. Both sides grow with the data, so neither is ever broadcast."""
+        return self.partitioned(self.left).hint("merge").join(self.partitioned(self.right), self.keys)
 
-    Windows, aggregates and joins on the returned keys need no further shuffle. Both inputs are
-    read once more for planning, so costly ones should be materialized.
+
+def plan_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> BalancedJoin:
+    """Estimate the join on ``keys`` from a sample, and add a ``fragment`` key if any is heavy.
+
+    This reads both inputs, so costly ones should be materialized.
     """
     spark = left.sparkSession
-    tasks = shuffle_partitions(spark)
-    splits = _plan_splits(left, right, keys, tasks * _FRAGMENTS_PER_TASK)
-    if splits:
+    total, large_keys = _estimate(left, right, keys)
+    fair_work = total.work / (shuffle_partitions(spark) * _FRAGMENTS_PER_TASK)
+    if splits := _plan_splits(large_keys, max(MIN_FRAGMENT_PAIRS, fair_work)):
         plan = F.broadcast(local_table(spark, splits, _SPLIT_SCHEMA))
         left = _deal(left, keys, plan, own="left", other="right")
         right = _deal(right, keys, plan, own="right", other="left")
         keys = [*keys, "fragment"]
-    return CoPartitioned(
-        left.repartition(tasks, *keys).hint("merge"), right.repartition(tasks, *keys), list(keys)
-    )
+    return BalancedJoin(left, right, list(keys), total.pairs / total.rows)
 
 
 def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The inner join on ``keys``, with heavy keys spread over many tasks."""
-    sides = co_partition(left, right, keys)
-    return sides.left.join(sides.right, sides.keys)
+    return plan_join(left, right, keys).pairs()
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -68,33 +78,46 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Data
     return balanced_join(rows, lookup, keys)
 
 
-def _plan_splits(left: DataFrame, right: DataFrame, keys: Sequence[str], slots: int) -> list[tuple]:
-    """Group counts for the keys that exceed one slot's share; at most ``slots`` keys can."""
+def _estimate(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[Row, list[Row]]:
+    """The rows, pairs and work of the whole join, and of the keys that may need splitting."""
 
     def tally(rows: DataFrame, side: str, seed: int) -> DataFrame:
         return rows.sample(_PLANNING_FRACTION, seed).select(
             F.xxhash64(*keys).alias("key_hash"), F.lit(1 / _PLANNING_FRACTION).alias(side)
         )
 
-    n_left, n_right = F.col("n_left"), F.col("n_right")
-    heaviest = (
+    def sums(*names: str) -> list[Column]:
+        return [F.coalesce(F.sum(name), F.lit(1.0)).alias(name) for name in names]
+
+    n_left, n_right, is_total = F.col("n_left"), F.col("n_right"), F.col("key_hash").isNull()
+    estimates = (
         tally(left, "n_left", seed=1)
         .unionByName(tally(right, "n_right", seed=2), allowMissingColumns=True)
         .groupBy("key_hash")
-        .agg(*(F.coalesce(F.sum(side), F.lit(1.0)).alias(side) for side in ("n_left", "n_right")))
-        .withColumn("work", n_left * n_right + (n_left + n_right) * _PAIRS_PER_ROW)
-        .orderBy(F.desc("work"))
-        .take(slots)
+        .agg(*sums("n_left", "n_right"))
+        .withColumn("pairs", n_left * n_right)
+        .rollup("key_hash")
+        .agg(*sums("n_left", "n_right", "pairs"))
+        .withColumn("rows", n_left + n_right)
+        .withColumn("work", F.col("pairs") + F.col("rows") * _PAIRS_PER_ROW)
+        .where(is_total | (F.col("work") > MIN_FRAGMENT_PAIRS) | (F.col("rows") > MAX_GROUP_ROWS))
+        .orderBy(is_total.desc(), F.desc("rows"))
+        .take(_MAX_SPLIT_KEYS + 1)
     )
-    share = max(MIN_FRAGMENT_PAIRS, sum(key.work for key in heaviest) / slots)
+    return (estimates[0], estimates[1:]) if estimates else (Row(work=0, pairs=0, rows=1), [])
+
+
+def _plan_splits(large_keys: Sequence[Row], fair_work: float) -> list[tuple]:
+    """The numbers of left and right groups for each key with too much work or too many rows."""
     splits = []
-    for key in heaviest:
-        fragments = math.ceil(key.work / share)
-        if fragments > 1:
-            # Groups of equal size on both sides need the fewest copies.
-            ideal = round(math.sqrt(fragments * key.n_right / key.n_left))
-            right_groups = min(max(ideal, 1), fragments)
-            splits.append((key.key_hash, math.ceil(fragments / right_groups), right_groups))
+    for key in large_keys:
+        fragments = math.ceil(key.work / fair_work)
+        # Groups of equal size on both sides need the fewest copies.
+        even = min(round(math.sqrt(fragments * key.n_right / key.n_left)), fragments)
+        right_groups = max(even, math.ceil(key.n_right / MAX_GROUP_ROWS))
+        left_groups = math.ceil(max(fragments / right_groups, key.n_left / MAX_GROUP_ROWS))
+        if left_groups * right_groups > 1:
+            splits.append((key.key_hash, left_groups, right_groups))
     return splits
 
 

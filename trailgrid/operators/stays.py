@@ -8,23 +8,20 @@ only the chunks for which that proves wrong are scanned again, with the anchor h
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailgrid.functions.clock import from_epoch_seconds
 from trailgrid.functions.geometry import bounding_rect
 from trailgrid.model import TRAJECTORY, require_positive
-from trailgrid.operators.sequence import (
-    CHUNK_KEYS,
-    CHUNK_ROWS,
-    SLICE_SECONDS,
-    in_chunks,
-    map_chunks,
-)
+from trailgrid.operators.groups import Columns, GroupScan
+from trailgrid.operators.sequence import CHUNK_KEYS, SLICE_SECONDS, in_chunks, map_chunks
 from trailgrid.sources.scratch import LoopState, materialize
 
 _ANCHOR = "id bigint, oid bigint, chunk int, second bigint, x double, y double"
@@ -32,10 +29,8 @@ _ANCHOR = "id bigint, oid bigint, chunk int, second bigint, x double, y double"
 _PIECE = f"{_ANCHOR}, last_second bigint, n bigint, sum_dx double, sum_dy double, runs_on boolean"
 
 
-def find_stays(
-    points: DataFrame, radius: float, min_seconds: int, chunk_rows: int = CHUNK_ROWS
-) -> DataFrame:
-    """The stays in distinct track points: ``id, oid, arrive_ts, leave_ts, x, y, n_fixes``.
+def find_stays(fixes: DataFrame, radius: float, min_seconds: int) -> DataFrame:
+    """The stays of each trajectory: ``id, oid, arrive_ts, leave_ts, x, y, n_fixes``.
 
     An anchor's run reaches up to the first later point more than ``radius`` away from it. A run
     that lasts ``min_seconds`` is a stay, at the mean of its positions, and the next anchor is the
@@ -44,7 +39,7 @@ def find_stays(
     require_positive("radius", radius)
     require_positive("min_seconds", min_seconds)
     scan = partial(_scan, radius=radius, min_seconds=min_seconds)
-    chunks = in_chunks(points, chunk_rows, math.ceil(min_seconds / SLICE_SECONDS) + 1)
+    chunks = in_chunks(fixes, math.ceil(min_seconds / SLICE_SECONDS) + 1)
     pieces = LoopState(map_chunks(chunks, scan, _PIECE))
 
     crossing = pieces.rows.where("runs_on")
@@ -71,7 +66,7 @@ def find_stays(
     )
 
 
-def _settle(pieces: LoopState, chunks: DataFrame, scan, radius: float) -> None:
+def _settle(pieces: LoopState, chunks: DataFrame, scan: GroupScan, radius: float) -> None:
     """Scan chunks again until each has begun with the anchor that its predecessor hands over."""
     keys = list(CHUNK_KEYS)
     extents = materialize(chunks.where("own").groupBy(*keys).agg(*bounding_rect()))
@@ -106,10 +101,12 @@ def _hand_over(extents: pd.DataFrame, radius: float) -> pd.DataFrame:
     return _frame(handed, _ANCHOR)
 
 
-def _scan(points: pd.DataFrame, starts: np.ndarray, radius: float, min_seconds: int) -> pd.DataFrame:
+def _scan(
+    points: pa.Table, starts: np.ndarray, radius: float, min_seconds: int
+) -> Iterator[Columns]:
     """The pieces of stays in whole chunks. A chunk's leading foreign row is its given anchor."""
     second, x, y, own = (points[name].to_numpy() for name in ("second", "x", "y", "own"))
-    keys = points[list(CHUNK_KEYS)].to_numpy()
+    keys = np.column_stack([points[name] for name in CHUNK_KEYS])
     sizes = np.diff(starts, append=len(points))
     chunk_end = np.repeat(starts + sizes, sizes)
 
@@ -143,7 +140,8 @@ def _scan(points: pd.DataFrame, starts: np.ndarray, radius: float, min_seconds:
             origin = (*keys[anchor], second[anchor], x[anchor], y[anchor])
             sums = ((x[run] - x[anchor]).sum(), (y[run] - y[anchor]).sum())
             pieces.append((*origin, second[run[-1]], run.size, *sums, not own[end - 1]))
-    return _frame(pieces, _PIECE)
+    if pieces:
+        yield _frame(pieces, _PIECE)
 
 
 def _frame(rows: list[tuple], schema: str) -> pd.DataFrame:

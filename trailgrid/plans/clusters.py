@@ -6,9 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailgrid.city import CITY_BOX, NEAR_RADIUS
-from trailgrid.functions.geometry import Point, cell, cell_key, cell_of_key, in_box, point, squared_distance
+from trailgrid.functions.geometry import (
+    Point,
+    cell,
+    cell_key,
+    cell_of_key,
+    in_box,
+    point,
+    squared_distance,
+)
 from trailgrid.model import TRAJECTORY
-from trailgrid.operators.cleaning import DISTINCT_FIXES_SQL, distinct_fixes, timed, weighted_positions
+from trailgrid.operators.cleaning import (
+    DISTINCT_FIXES_SQL,
+    distinct_fixes,
+    timed,
+    weighted_positions,
+)
 from trailgrid.operators.components import connected_components, proximity_groups, relabel
 from trailgrid.operators.grid import pairs_within, with_adjacent_cells
 from trailgrid.operators.kmeans import grid_kmeans

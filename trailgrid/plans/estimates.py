@@ -11,13 +11,7 @@ from trailgrid.city import DEFAULT_SEED, HOTSPOT_SEASON, NEAR_RADIUS, REPORT_YEA
 from trailgrid.functions.clock import is_workday, on_workday_of, year_label
 from trailgrid.functions.geometry import cell
 from trailgrid.model import TRAJECTORY, Season, require_positive
-from trailgrid.operators.cleaning import (
-    distinct_fixes,
-    poi_sites,
-    timed,
-    track_points,
-    weighted_positions,
-)
+from trailgrid.operators.cleaning import distinct_fixes, poi_sites, timed, weighted_positions
 from trailgrid.operators.neighbourhood import weight_within, weight_within_radii, with_weight_bound
 from trailgrid.operators.sampling import uniform_draw
 from trailgrid.operators.sequence import steps
@@ -148,7 +142,7 @@ def speed_quantiles(fixes: DataFrame, percents: Sequence[int] = (50, 90, 99)) ->
     speed = F.col("metres") / F.col("seconds")
     quantiles = F.percentile_approx(speed, [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
     return (
-        steps(track_points(fixes))
+        steps(fixes)
         .where(F.col("seconds").between(1, MAX_STEP_SECONDS))
         .groupBy(is_workday().alias("is_workday"), F.hour("ts").alias("hour"))
         .agg(

@@ -9,10 +9,10 @@ from trailgrid.city import CITY_CENTRE
 from trailgrid.functions.clock import seconds_between
 from trailgrid.functions.geometry import Point, cell, cell_key, cell_of_key, in_circle, point
 from trailgrid.model import FIX_COLUMNS, Circle
-from trailgrid.operators.cleaning import timed, track_points
+from trailgrid.operators.cleaning import timed
 from trailgrid.operators.pagerank import pagerank
 from trailgrid.operators.paths import earliest_arrivals
-from trailgrid.operators.sequence import in_sequence
+from trailgrid.operators.sequence import fixes_in_sequence, in_sequence
 from trailgrid.sources.scratch import materialize
 from trailgrid.sources.tables import read_table
 
@@ -22,7 +22,7 @@ BLOCK_CELLS = 256
 def rank_cells(fixes: DataFrame, cell_size: float = 500.0, iterations: int = 20) -> DataFrame:
     """The PageRank ``score`` of each cell, where two consecutive fixes in two cells are a link."""
     moves = (
-        in_sequence(track_points(fixes))
+        fixes_in_sequence(fixes)
         .select(_node(cell_size).alias("src"), _node(cell_size, "following.").alias("dst"))
         .where(F.col("src") != F.col("dst"))
         .groupBy("src", "dst")
@@ -41,7 +41,7 @@ def crossing_times(fixes: DataFrame, cell_size: float) -> DataFrame:
     touching one. The exact median is read from a histogram, which stays small for a busy crossing.
     """
     entries = materialize(
-        in_sequence(track_points(fixes))
+        fixes_in_sequence(fixes)
         .where(~_node(cell_size).eqNullSafe(_node(cell_size, "previous.")))
         .select(*FIX_COLUMNS)
     )

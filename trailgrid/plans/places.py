@@ -12,7 +12,7 @@ from trailgrid.functions.tags import POI_TAGS_SQL, tag_pairs, tag_values
 from trailgrid.model import TRAJECTORY, Box
 from trailgrid.operators.cleaning import TRACK_POINTS_SQL, located, track_points
 from trailgrid.operators.components import proximity_groups
-from trailgrid.operators.neighbourhood import labels_within
+from trailgrid.operators.reach import labels_within
 from trailgrid.plans.sql_terms import IN_CITY, ON_WORKDAY, near
 from trailgrid.sources.scratch import materialize
 from trailgrid.sources.tables import read_table

@@ -17,7 +17,7 @@ from trailgrid.operators.cleaning import (
 )
 from trailgrid.operators.grid import pairs_within
 from trailgrid.operators.nearest import nearest_sites
-from trailgrid.operators.neighbourhood import nearest_other_within, weight_within
+from trailgrid.operators.neighbourhood import weight_by_owner
 from trailgrid.plans.sql_terms import near, squared
 from trailgrid.sources.scratch import materialize
 from trailgrid.sources.tables import read_table
@@ -45,26 +45,16 @@ def neighbours_by_owner(fixes: DataFrame, radius: float = NEAR_RADIUS) -> DataFr
 
     ``nearest_foreign`` is the distance to the nearest one of another object, or null.
     """
-    fixes = materialize(distinct_fixes(fixes))
-
-    def count(name: str, *same: str) -> DataFrame:
-        positions = weighted_positions(fixes, *same)
-        counts = weight_within(positions.drop("weight"), positions, radius, on=same)
-        return counts.withColumnRenamed("nearby", name)
-
-    nearest = nearest_other_within(fixes.select("x", "y", "oid").distinct(), radius, "oid")
-    return (
-        fixes.join(count("n_same_trajectory", *TRAJECTORY), ["x", "y", *TRAJECTORY])
-        .join(count("n_same_object", "oid"), ["x", "y", "oid"])
-        .join(nearest, ["x", "y", "oid"], "left")
-        .join(count("n_neighbours"), ["x", "y"])
-        .select(
-            *FIX_COLUMNS,
-            "n_neighbours",
-            "n_same_trajectory",
-            (F.col("n_neighbours") - F.col("n_same_object")).alias("n_foreign"),
-            F.col("distance").alias("nearest_foreign"),
-        )
+    fixes = distinct_fixes(fixes)
+    same = {"n_neighbours": (), "n_same_trajectory": TRAJECTORY, "n_same_object": ("oid",)}
+    tracks = materialize(weighted_positions(fixes, *TRAJECTORY))
+    counted = weight_by_owner(tracks, radius, same, other="oid")
+    return fixes.join(counted, ["x", "y", *TRAJECTORY]).select(
+        *FIX_COLUMNS,
+        "n_neighbours",
+        "n_same_trajectory",
+        (F.col("n_neighbours") - F.col("n_same_object")).alias("n_foreign"),
+        F.col("nearest_other").alias("nearest_foreign"),
     )
 
 

@@ -17,7 +17,7 @@ from trailgrid.operators.cleaning import (
     weighted_positions,
 )
 from trailgrid.operators.nearest import nearest_sites
-from trailgrid.operators.neighbourhood import nearest_other_within, weight_within
+from trailgrid.operators.neighbourhood import weight_by_owner, weight_within
 from trailgrid.operators.sequence import LAST_FIXES_SQL, last_positions
 from trailgrid.plans.sql_terms import IN_CITY, near, squared
 from trailgrid.sources.csv_files import write_poi_files
@@ -80,17 +80,16 @@ def competition(
     spots = materialize(
         sites.groupBy("x", "y").agg(F.count("*").alias("weight"), F.min("poi_id").alias("spot"))
     )
-    rivals = weight_within(spots, spots, rival_radius)
-    next_spot = nearest_other_within(spots, rival_radius, "spot").select("spot", "distance")
+    rivals = weight_by_owner(spots, rival_radius, {"nearby": ()}, other="spot")
     tracks = materialize(weighted_positions(located(fixes), *TRAJECTORY))
     trade = weight_within(spots, tracks, trade_radius, by=TRAJECTORY).groupBy("spot").count()
 
-    per_spot = rivals.join(next_spot, "spot", "left").join(trade, "spot", "left")
+    per_spot = rivals.join(trade, "spot", "left")
     n_trajectories = F.coalesce("count", F.lit(0))
     return sites.join(per_spot, ["x", "y"]).select(
         "poi_id",
         (F.col("nearby") - 1).alias("n_rivals"),
-        F.when(F.col("weight") > 1, 0.0).otherwise(F.col("distance")).alias("nearest_rival"),
+        F.when(F.col("weight") > 1, 0.0).otherwise(F.col("nearest_other")).alias("nearest_rival"),
         n_trajectories.alias("n_trajectories"),
         (n_trajectories / F.col("nearby")).alias("trade_share"),
     )

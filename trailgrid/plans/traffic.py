@@ -9,7 +9,7 @@ from trailgrid.city import CITY_CENTRE
 from trailgrid.functions.clock import calendar_date, is_workday, seconds_between
 from trailgrid.functions.geometry import cell, in_circle, point
 from trailgrid.model import TRAJECTORY, Circle
-from trailgrid.operators.cleaning import TRACK_POINTS_SQL, timed, track_points
+from trailgrid.operators.cleaning import TRACK_POINTS_SQL, timed
 from trailgrid.operators.sequence import SEQUENCE_SQL, ends, steps
 from trailgrid.plans.sql_terms import IN_CENTRE, ON_WORKDAY, cell_columns
 from trailgrid.sources.lines import USABLE_FIX_LINES_SQL, parse_fixes
@@ -123,7 +123,7 @@ FROM (SELECT a.is_workday, a.cell_x AS from_x, a.cell_y AS from_y, b.cell_x AS t
 def travel_steps(fixes: DataFrame) -> DataFrame:
     """The steps between consecutive fixes in which an object really travels."""
     speed = F.try_divide("metres", "seconds")
-    return steps(track_points(fixes)).where(
+    return steps(fixes).where(
         F.col("seconds").between(1, MAX_STEP_SECONDS)
         & speed.between(MIN_TRAVEL_SPEED, MAX_TRAVEL_SPEED)
     )

@@ -9,12 +9,12 @@ from trailgrid.functions.clock import epoch_seconds, from_epoch_seconds, seconds
 from trailgrid.functions.geometry import bounding_rect, distance, point
 from trailgrid.model import FIX_COLUMNS, FIX_SCHEMA, TRAJECTORY
 from trailgrid.operators.cleaning import TRACK_POINTS_SQL, timed, track_points
-from trailgrid.operators.sequence import SEQUENCE_SQL, in_sequence
+from trailgrid.operators.sequence import SEQUENCE_SQL, fixes_in_sequence, in_sequence
 from trailgrid.operators.sessions import TRIP_PAUSE_SECONDS, with_sessions
 from trailgrid.operators.simplify import simplify
 from trailgrid.operators.stays import find_stays
 from trailgrid.sources.folders import publishing
-from trailgrid.sources.scratch import scratch_path
+from trailgrid.sources.scratch import materialize, scratch_path
 from trailgrid.sources.tables import read_table
 
 
@@ -23,7 +23,7 @@ def summarize(fixes: DataFrame) -> DataFrame:
     length = F.coalesce(F.sum(distance(point("following."), point())), F.lit(0.0))
     longest_gap = F.coalesce(F.max(seconds_between("ts", "following.ts")), F.lit(0))
     return (
-        in_sequence(track_points(fixes))
+        fixes_in_sequence(fixes)
         .groupBy(*TRAJECTORY)
         .agg(
             F.count("*").alias("n_fixes"),
@@ -59,7 +59,7 @@ def without_spikes(fixes: DataFrame, max_speed: float = 50.0) -> DataFrame:
         return distance(point(f"{neighbour}."), point()) > seconds * max_speed
 
     is_spike = F.coalesce(too_fast("previous") & too_fast("following"), F.lit(False))
-    return in_sequence(track_points(fixes)).where(~is_spike).select(*FIX_COLUMNS)
+    return fixes_in_sequence(fixes).where(~is_spike).select(*FIX_COLUMNS)
 
 
 def remove_gps_spikes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -109,7 +109,7 @@ def resample(fixes: DataFrame, every: int = 60, max_gap: int = 300) -> DataFrame
     Positions are interpolated between fixes that are at most ``max_gap`` seconds apart. Of several
     fixes in one second, the one with the smallest x, then y, counts.
     """
-    one_per_second = (
+    one_per_second = materialize(
         timed(fixes)
         .groupBy(*TRAJECTORY, "ts")
         .agg(F.min(F.struct("x", "y")).alias("position"))
@@ -163,9 +163,9 @@ def stay_points(
     spark: SparkSession, data_dir: str, radius: float = 200.0, min_seconds: int = 1200
 ) -> DataFrame:
     """Find where trajectories stop: stretches of at least 20 minutes within 200 m."""
-    return find_stays(track_points(read_table(spark, data_dir, "fixes")), radius, min_seconds)
+    return find_stays(read_table(spark, data_dir, "fixes"), radius, min_seconds)
 
 
 def simplify_trajectories(spark: SparkSession, data_dir: str, tolerance: float = 25.0) -> DataFrame:
     """Shrink the trajectories while staying within 25 m of every reading."""
-    return simplify(track_points(read_table(spark, data_dir, "fixes")), tolerance)
+    return simplify(read_table(spark, data_dir, "fixes"), tolerance)

@@ -7,19 +7,12 @@ from pyspark.sql import functions as F
 
 from trailgrid.city import NEAR_RADIUS
 from trailgrid.functions.clock import seconds_between
-from trailgrid.functions.geometry import near_segment, point, rect_between, within
+from trailgrid.functions.geometry import point, within
 from trailgrid.model import TRAJECTORY, require_positive
-from trailgrid.operators.cleaning import (
-    DISTINCT_POIS_SQL,
-    located,
-    poi_sites,
-    track_points,
-    weighted_positions,
-)
-from trailgrid.operators.grid import GRID_KEYS, in_every_cell, in_own_cell, pairs_within
+from trailgrid.operators.cleaning import DISTINCT_POIS_SQL, located, poi_sites, weighted_positions
+from trailgrid.operators.grid import pairs_along_segments, pairs_within
 from trailgrid.operators.neighbourhood import weight_within
-from trailgrid.operators.sequence import SEQUENCE_SQL, in_sequence
-from trailgrid.operators.skew import balanced_join
+from trailgrid.operators.sequence import SEQUENCE_SQL, fixes_in_sequence, in_sequence
 from trailgrid.plans.sql_terms import near
 from trailgrid.session import local_table
 from trailgrid.sources.scratch import materialize
@@ -38,7 +31,7 @@ def visit_spells(
     """
     require_positive("min_seconds", min_seconds)
     sites = poi_sites(pois)
-    points = in_sequence(track_points(fixes)).withColumnRenamed("seq", "fix_no").drop("seq_length")
+    points = fixes_in_sequence(fixes).withColumnRenamed("seq", "fix_no").drop("seq_length")
 
     def is_inside(neighbour: str) -> Column:
         return F.coalesce(within(point("poi_"), point(f"{neighbour}."), radius), F.lit(False))
@@ -82,23 +75,17 @@ def passing_trajectories(
     A route joins consecutive fixes by straight lines, except across jumps longer than ``max_step``.
     ``n_between`` counts the trajectories that pass without a fix of their own that close.
     """
-    here, there, poi = point(), point("end."), point("poi_")
-    is_step = within(point("following."), here, max_step)
-    end = F.when(is_step, F.col("following").dropFields("ts")).otherwise(F.struct("x", "y"))
-    segments = materialize(
-        in_sequence(track_points(fixes)).select(*TRAJECTORY, "x", "y", end.alias("end")).distinct()
+    is_step = within(point("following."), point(), max_step)
+    end = (
+        F.when(is_step, F.col("following")[axis]).otherwise(F.col(axis)).alias(f"end_{axis}")
+        for axis in "xy"
     )
+    segments = materialize(fixes_in_sequence(fixes).select(*TRAJECTORY, "x", "y", *end).distinct())
     sites = poi_sites(pois).toDF("poi_id", *_SPOT)
-    size = max(2 * radius, max_step / 4)
-    candidates = balanced_join(
-        in_every_cell(segments, rect_between(here, there).grown(radius), size),
-        in_own_cell(sites.select(*_SPOT).distinct(), size, "poi_"),
-        GRID_KEYS,
-    )
     per_spot = (
-        candidates.where(near_segment(poi, here, there, radius))
+        pairs_along_segments(segments, sites.select(*_SPOT).distinct(), radius, "poi_")
         .groupBy(*_SPOT, *TRAJECTORY)
-        .agg(F.bool_or(within(poi, here, radius)).alias("has_fix"))
+        .agg(F.bool_or(within(point("poi_"), point(), radius)).alias("has_fix"))
         .groupBy(*_SPOT)
         .agg(F.count("*").alias("n_passing"), F.count_if(~F.col("has_fix")).alias("n_between"))
     )

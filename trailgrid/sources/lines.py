@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trailgrid.functions.fields import CSV_DIALECT, has_fields, typed_field
+from trailgrid.functions.fields import CSV_DIALECT, has_fields, is_plain, typed_field
 from trailgrid.functions.geometry import has_position
 from trailgrid.model import FIX_COLUMNS, FIX_SCHEMA, POI_COLUMNS, POI_SCHEMA
 
@@ -75,10 +75,13 @@ def _rejection(bad_id: Column) -> Column:
 
 def _classify(lines: DataFrame, schema: StructType, status: Column) -> DataFrame:
     as_text = ", ".join(f"{name} string" for name in schema.names)
-    fields = lines.withColumn("fields", F.from_csv("line", as_text, CSV_DIALECT))
+    line, plain = F.col("line"), F.col("plain")
+    fields = lines.withColumns(
+        {"fields": F.from_csv(line, as_text, CSV_DIALECT), "plain": is_plain(line, schema)}
+    )
     values = F.struct(
-        has_fields(F.col("line"), len(schema)).alias("well_formed"),
-        *(typed_field(F.col("fields")[f.name], f.dataType).alias(f.name) for f in schema),
+        (plain | has_fields(line, len(schema))).alias("well_formed"),
+        *(typed_field(F.col("fields")[f.name], f.dataType, plain).alias(f.name) for f in schema),
     )
     # Filters cannot move below a generator. Below a projection, each one would parse the line anew.
     typed = fields.select(*lines.columns, F.inline(F.array(values)))

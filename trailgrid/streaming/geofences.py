@@ -24,15 +24,14 @@ def fence_events(points: DataFrame, fences: DataFrame) -> DataFrame:
     def is_inside(neighbour: str) -> Column:
         return within(point(f"{neighbour}."), point("circle."), F.col("circle.radius"))
 
-    def event(kind: str, fix: Column, happens: Column) -> Column:
-        return F.when(happens, fix.withField("event_kind", F.lit(kind)))
-
-    enter = event("enter", F.struct(*FIX_ORDER), ~F.coalesce(is_inside("previous"), F.lit(False)))
-    leave = event("leave", F.col("following"), ~is_inside("following"))
+    enters = F.col("event_kind") == "enter"
+    was_outside = ~F.coalesce(is_inside("previous"), F.lit(False))
+    at_fix = {name: F.when(enters, F.col(name)).otherwise(F.col("following")[name]) for name in FIX_ORDER}
     return (
         points_in_circles(fences, in_sequence(points), "fence_id")
-        .select("fence_id", *TRAJECTORY, F.inline(F.array(enter, leave)))
-        .where(F.col("event_kind").isNotNull())
+        .withColumn("event_kind", F.explode(F.lit(["enter", "leave"])))
+        .where(F.when(enters, was_outside).otherwise(~is_inside("following")))
+        .withColumns(at_fix)
         .select("fence_id", *FIX_COLUMNS, "event_kind")
     )
 
