@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 
 # This many distances fit the processor's cache, and are cheaper to compute than to prune.
-_BLOCK_PAIRS = 16_384
+_BLOCK_PAIRS = 65_536
 _BLOCK_PROBES = 8
 
 

@@ -130,6 +130,11 @@ def cell_key(index: Point) -> Column:
     return F.shiftleft(index.x.cast("long"), 32) + index.y + 2**31
 
 
+def cell_id(size: Column | float, p: Point | None = None) -> Column:
+    """The :func:`cell_key` of a position's cell."""
+    return cell_key(Point(*cell(size, p)))
+
+
 def cell_of_key(key: Column, prefix: str = "cell_") -> list[Column]:
     """The inverse of :func:`cell_key`."""
     return [

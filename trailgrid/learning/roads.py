@@ -12,15 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailgrid.functions.clock import epoch_seconds, from_epoch_seconds
-from trailgrid.functions.geometry import (
-    Point,
-    cell,
-    cell_key,
-    distance,
-    point,
-    side_of_line,
-    within,
-)
+from trailgrid.functions.geometry import Point, cell_id, distance, point, side_of_line, within
 from trailgrid.learning.pieces import NOISE_METRES, travel_pieces
 from trailgrid.model import TRAJECTORY
 from trailgrid.operators.cleaning import weighted_positions
@@ -69,7 +61,7 @@ def find_junctions(turns: DataFrame, min_turns: int) -> DataFrame:
     summits = peaks(density.where(F.col("nearby") >= min_turns), "nearby", JUNCTION_SPACING)
     return (
         pairs_within(materialize(summits), turns, JUNCTION_RADIUS)
-        .groupBy(cell_key(Point(*cell(1.0, point("left_")))).alias("junction"))
+        .groupBy(cell_id(1.0, point("left_")).alias("junction"))
         .agg(F.avg("x").alias("x"), F.avg("y").alias("y"), F.count("*").alias("n_turns"))
     )
 

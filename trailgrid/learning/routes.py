@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailgrid.functions.geometry import Point, cell, cell_key, distance, point
+from trailgrid.functions.geometry import cell, cell_id, distance, point
 from trailgrid.learning.pieces import in_strides, travel_pieces
 from trailgrid.model import TRAJECTORY
 from trailgrid.operators.grid import with_adjacent_cells
@@ -32,7 +32,7 @@ def score_routes(
     the share is null. A trip ``is_unusual`` if either measure is above its limit.
     """
     pieces = materialize(travel_pieces(fixes))
-    origin, destination = (cell_key(Point(*cell(area_size, point(end)))) for end in ("from_", "to_"))
+    origin, destination = (cell_id(area_size, point(end)) for end in ("from_", "to_"))
     trips = materialize(
         pieces.groupBy(*TRAJECTORY)
         .agg(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailgrid.functions.clock import is_workday, seconds_between
-from trailgrid.functions.geometry import Point, cell, cell_key, distance, point, squared_distance
+from trailgrid.functions.geometry import cell, cell_id, distance, point, squared_distance
 from trailgrid.learning.holdout import is_held_out
 from trailgrid.model import TRAJECTORY
 from trailgrid.operators.cleaning import timed
@@ -135,7 +135,7 @@ def predict_destination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _place(prefix: str) -> Column:
-    return cell_key(Point(*cell(PLACE_CELL, point(prefix))))
+    return cell_id(PLACE_CELL, point(prefix))
 
 
 def _median(value: Column) -> Column:

@@ -10,14 +10,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailgrid.operators.grid import GRID_KEYS, in_clique_cell
+from trailgrid.operators.grid import GRID, in_clique_cell
 from trailgrid.operators.neighbourhood import weight_within
 from trailgrid.sources.scratch import LoopState, materialize
 
 EDGES_PER_TASK = 1_000_000
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for the undirected bigint edges ``src, dst``; loops are ignored.
 
     A component is named by its smallest node. In each pass, every task contracts a bounded share of
@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     graph = LoopState(_without_repeats(edges))
     passes = []
     while True:
-        tasks = max(1, math.ceil(graph.rows.count() / edges_per_task))
+        tasks = max(1, math.ceil(graph.rows.count() / EDGES_PER_TASK))
         roots = materialize(
             graph.rows.repartitionByRange(tasks, "src", "dst")
             .mapInArrow(_contract, "node bigint, component bigint")
@@ -57,11 +57,11 @@ def proximity_groups(points: DataFrame, radius: float, on: Sequence[str] = ()) -
     The result has one row per distinct ``x, y`` and ``on``, with an arbitrary bigint ``group``. The
     nodes of the graph are cells so small that their points are all linked, so a crowd is one node.
     """
-    cell_keys = [*on, *GRID_KEYS]
+    cell_keys = [GRID, *on]
     positions = materialize(in_clique_cell(points.select("x", "y", *on).distinct(), radius))
     cells = positions.select(*cell_keys).distinct()
     cells = materialize(cells.withColumn("group", F.monotonically_increasing_id()))
-    members = materialize(positions.join(cells, cell_keys).drop(*GRID_KEYS))
+    members = materialize(positions.join(cells, cell_keys).drop(GRID))
 
     links = weight_within(
         members.withColumnRenamed("group", "src"),

@@ -6,7 +6,7 @@ results. The functions here replace only the pair-by-pair join inside a fragment
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -132,7 +132,13 @@ def _map_cells(join: BalancedJoin, scan: GroupScan, by: Sequence[str], results:
     )
     carried = (stacked.schema[name] for name in (*join.left.columns, *by))
     schema = StructType([*carried, *StructType.fromDDL(results)])
-    return map_groups(join.partitioned(stacked), join.keys, ["is_right", *by], scan, schema)
+    order = [(name, "ascending") for name in (*join.keys, "is_right", *by)]
+
+    # Leaving the finer order to Arrow lets Spark use its radix sort on the key.
+    def scan_sorted(table: pa.Table, starts: np.ndarray) -> Iterable[Columns]:
+        return scan(table.sort_by(order), starts)
+
+    return map_groups(join.partitioned(stacked), join.keys, (), scan_sorted, schema)
 
 
 def _cells(table: pa.Table, starts: np.ndarray) -> Iterator[_Cell]:

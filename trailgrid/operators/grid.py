@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from trailgrid.functions.geometry import (
     Point,
     Rect,
-    cell,
+    cell_id,
+    cell_key,
     distance,
     near_segment,
     point,
@@ -26,12 +27,13 @@ from trailgrid.model import padded, require_positive
 from trailgrid.operators.cleaning import located
 from trailgrid.operators.skew import BalancedJoin, balanced_join, plan_join
 
-GRID_KEYS = ("grid_x", "grid_y")
+# The column that holds a row's cell. One bigint sorts and shuffles faster than two.
+GRID = "grid"
 
 
 def in_own_cell(rows: DataFrame, size: Column | float, prefix: str = "") -> DataFrame:
     """Add the grid cell of the position ``<prefix>x, <prefix>y``."""
-    return rows.select("*", *cell(size, point(prefix), "grid_"))
+    return rows.withColumn(GRID, cell_id(size, point(prefix)))
 
 
 def in_clique_cell(rows: DataFrame, radius: float) -> DataFrame:
@@ -40,27 +42,38 @@ def in_clique_cell(rows: DataFrame, radius: float) -> DataFrame:
 
 
 def in_every_cell(rows: DataFrame, area: Rect, size: Column | float) -> DataFrame:
-    """Copy each row to all grid cells that its ``area`` touches."""
+    """Copy each row to all grid cells that its ``area`` touches.
+
+    The area's extent in y may depend on the index ``grid_x`` of the column of cells.
+    """
 
     def indices(low: Column, high: Column) -> Column:
         return F.explode(F.sequence(F.floor(low / size), F.floor(high / size)))
 
-    return rows.withColumn("grid_x", indices(area.min_x, area.max_x)).withColumn(
-        "grid_y", indices(area.min_y, area.max_y)
+    return (
+        rows.withColumn("grid_x", indices(area.min_x, area.max_x))
+        .withColumn("grid_y", indices(area.min_y, area.max_y))
+        .select(*rows.columns, cell_key(point("grid_")).alias(GRID))
     )
 
 
 def grid_join(
-    left: DataFrame, right: DataFrame, radius: float, on: Sequence[str] = (), prefix: str = ""
+    left: DataFrame,
+    right: DataFrame,
+    radius: float,
+    on: Sequence[str] = (),
+    prefix: str = "",
+    cell_radii: float = 2.0,
 ) -> BalancedJoin:
     """Plan a join of located tables in which rows within ``radius`` and equal in ``on`` meet.
 
-    ``left`` is the side that gets copied; ``prefix`` names its position columns.
+    ``left`` is the side that gets copied, and ``prefix`` names its position columns. Cells are
+    ``cell_radii`` times the radius wide: wider ones mean fewer copies but more pairs to test.
     """
     require_positive("radius", radius)
-    size = 2.0 * radius
+    size = cell_radii * radius
     copies = in_every_cell(left, rect_at(point(prefix)).grown(radius), size)
-    return plan_join(copies, in_own_cell(right, size), [*on, *GRID_KEYS])
+    return plan_join(copies, in_own_cell(right, size), [GRID, *on])
 
 
 def pairs_within(
@@ -111,15 +124,15 @@ def pairs_along_segments(
     crossing = rect_between(Point(west, y_at(west, start.y)), Point(east, y_at(east, end.y))).grown(radius)
     along = in_every_cell(segments, area._replace(min_y=crossing.min_y, max_y=crossing.max_y), size)
     return (
-        balanced_join(along, in_own_cell(points, size, prefix), GRID_KEYS)
+        balanced_join(along, in_own_cell(points, size, prefix), [GRID])
         .where(near_segment(point(prefix), start, end, radius))
         .select(*segments.columns, *points.columns)
     )
 
 
-def with_adjacent_cells(cells: DataFrame, prefix: str = "adjacent_") -> DataFrame:
-    """Copy each row nine times: for the cell ``cell_x, cell_y`` and the eight that touch it."""
+def with_adjacent_cells(cells: DataFrame) -> DataFrame:
+    """Copy each row to ``adjacent_x, adjacent_y``: its ``cell_x, cell_y`` and the eight around."""
     for axis in "xy":
         index = F.col(f"cell_{axis}")
-        cells = cells.withColumn(prefix + axis, F.explode(F.array(index - 1, index, index + 1)))
+        cells = cells.withColumn(f"adjacent_{axis}", F.explode(F.array(index - 1, index, index + 1)))
     return cells

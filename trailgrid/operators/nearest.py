@@ -19,7 +19,6 @@ from trailgrid.functions.geometry import (
     bounding_rect,
     cell,
     cell_key,
-    point,
     rect,
     squared_gap,
     squared_span,
@@ -42,7 +41,7 @@ def nearest_sites(probes: DataFrame, sites: DataFrame, site_id: str, k: int = 1)
     ``x, y, place, <site_id>, distance``, with ``place`` running from 1.
     """
     require_positive("k", k)
-    home = _node(point(), shift=0)
+    home = _finest_cell()
     probes = materialize(probes.select("x", "y", home.alias("home")).distinct())
     contenders = first_per_group(sites, ["x", "y"], [site_id], k)
     sites = materialize(contenders.select(site_id, "x", "y", home.alias("node")))
@@ -59,12 +58,11 @@ def _cells_in_reach(probes: DataFrame, sites: DataFrame, k: int) -> DataFrame:
     frontier = (
         probes.groupBy("home")
         .agg(F.struct(*bounding_rect()).alias("extent"), F.lit(math.inf).alias("bound"))
-        .withColumn("node", _node(point("extent.min_"), _SHIFTS[0]))
+        .withColumn("node", _ancestor("home", _SHIFTS[0]))
     )
-    corner = point("min_")
     for coarse, fine in pairwise(_SHIFTS):
-        level = cells.groupBy(_node(corner, coarse).alias("parent"), _node(corner, fine).alias("node"))
-        summaries = level.agg(*bounding_rect(rect()), F.sum("size").alias("size"))
+        family = _ancestor("node", coarse).alias("parent"), _ancestor("node", fine).alias("node")
+        summaries = cells.groupBy(*family).agg(*bounding_rect(rect()), F.sum("size").alias("size"))
         pairs = frontier.withColumnRenamed("node", "parent").join(summaries, "parent")
         frontier = _prune(pairs, k).select("home", "extent", "bound", "node")
     return frontier.select("home", "node")
@@ -86,11 +84,14 @@ def _prune(pairs: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _node(p: Point, shift: int) -> Column:
-    """The key of a position's cell. Cells at the edge of the grid also take all beyond it."""
-    side = 1 << _SHIFTS[0]
-    clamped = (
-        F.greatest(F.least(index, F.lit(side // 2 - 1)), F.lit(-side // 2)) + side // 2
-        for index in cell(_FINEST_CELL, p)
-    )
-    return cell_key(Point(*(F.shiftright(index, shift) for index in clamped)))
+def _finest_cell() -> Column:
+    """The key of the row's cell. Cells at the edge of the grid also take all beyond it."""
+    half = 1 << (_SHIFTS[0] - 1)
+    indices = (F.greatest(F.least(i, F.lit(half - 1)), F.lit(-half)) for i in cell(_FINEST_CELL))
+    return cell_key(Point(*(index + half for index in indices)))
+
+
+def _ancestor(key: str, shift: int) -> Column:
+    """The key with the low bits of both indices cleared, which a whole coarser cell shares."""
+    low_bits = (1 << shift) - 1
+    return F.col(key).bitwiseAND(~(low_bits << 32 | low_bits))

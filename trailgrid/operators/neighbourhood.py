@@ -17,15 +17,19 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailgrid.functions.geometry import cell, distance, point, within
+from trailgrid.functions.geometry import cell, cell_key, distance, point, within
 from trailgrid.model import padded, require_positive
 from trailgrid.operators.crowded_cells import partial_owner_weights, partial_weights
-from trailgrid.operators.grid import GRID_KEYS, grid_join, in_own_cell, with_adjacent_cells
+from trailgrid.operators.grid import GRID, grid_join, in_own_cell, with_adjacent_cells
 from trailgrid.operators.skew import BalancedJoin
 
 # Above this many candidate pairs per shuffled row, testing them one by one is the slower way.
 CROWDED_PAIRS_PER_ROW = 50
 
+_WIDE_CELL_RADII = 8.0
+# Beyond this, wide cells would be so full that they had to be cut into fragments again.
+_WIDEN_BELOW_PAIRS_PER_ROW = 500
+
 
 def weight_within_radii(
     probes: DataFrame,
@@ -46,7 +50,7 @@ def weight_within_radii(
     for radius in radii:
         require_positive("radius", radius)
 
-    join = grid_join(probes, points.select("x", "y", "weight", *on, *by), radii[-1], on)
+    join = _plan(probes, points.select("x", "y", "weight", *on, *by), radii[-1], on)
     sums = {f"sum_{index}": radius for index, radius in enumerate(radii)}
     if is_crowded(join):
         parts = partial_weights(join, radii, by)
@@ -91,7 +95,7 @@ def weight_by_owner(
     ``other``, or null.
     """
     labels = sorted({other}.union(*same.values()))
-    join = grid_join(rows, rows.select("x", "y", "weight", *labels), radius)
+    join = _plan(rows, rows.select("x", "y", "weight", *labels), radius)
 
     def equal_in(columns: Sequence[str]) -> Column:
         return reduce(and_, (F.col("member")[name] == F.col(name) for name in columns), F.lit(True))
@@ -112,13 +116,20 @@ def with_weight_bound(probes: DataFrame, points: DataFrame, radius: float, name:
     """Add a cheap upper bound on :func:`weight_within`: the weight in the nine cells around."""
     size = padded(radius)
     per_cell = points.groupBy(*cell(size)).agg(F.sum("weight").alias("weight"))
-    per_block = (
-        with_adjacent_cells(per_cell, "grid_").groupBy(*GRID_KEYS).agg(F.sum("weight").alias(name))
-    )
-    joined = in_own_cell(probes, size).join(per_block, list(GRID_KEYS), "left")
+    around = with_adjacent_cells(per_cell).groupBy(cell_key(point("adjacent_")).alias(GRID))
+    per_block = around.agg(F.sum("weight").alias(name))
+    joined = in_own_cell(probes, size).join(per_block, GRID, "left")
     return joined.select(*probes.columns, F.coalesce(name, F.lit(0)).alias(name))
 
 
+def _plan(probes: DataFrame, points: DataFrame, radius: float, on: Sequence[str] = ()) -> BalancedJoin:
+    """Plan the join. Counting in bulk does not mind wider cells, which halve the shuffle."""
+    join = grid_join(probes, points, radius, on)
+    if is_crowded(join) and join.pairs_per_row < _WIDEN_BELOW_PAIRS_PER_ROW:
+        return grid_join(probes, points, radius, on, cell_radii=_WIDE_CELL_RADII)
+    return join
+
+
 def is_crowded(join: BalancedJoin) -> bool:
     """Whether the join has too many pairs to test them one by one."""
     return join.pairs_per_row > CROWDED_PAIRS_PER_ROW

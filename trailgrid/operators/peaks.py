@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailgrid.operators.grid import GRID_KEYS, in_clique_cell, pairs_within
+from trailgrid.operators.grid import GRID, in_clique_cell, pairs_within
 from trailgrid.sources.scratch import materialize
 
 
@@ -19,7 +19,7 @@ def peaks(positions: DataFrame, score: str, separation: float) -> DataFrame:
     candidates = materialize(positions.select("x", "y", rank))
     leaders = (
         in_clique_cell(candidates, separation)
-        .groupBy(*GRID_KEYS)
+        .groupBy(GRID)
         .agg(F.min("rank").alias("leader"))
         .select("leader.x", "leader.y", "leader")
     )

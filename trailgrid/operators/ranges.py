@@ -19,14 +19,14 @@ from trailgrid.functions.geometry import (
 )
 from trailgrid.model import TRAJECTORY
 from trailgrid.operators.cleaning import located
-from trailgrid.operators.grid import GRID_KEYS, in_every_cell, in_own_cell
+from trailgrid.operators.grid import GRID, in_every_cell, in_own_cell
 from trailgrid.operators.skew import lookup_join, plan_join
 
 _FINEST_CELL = 1000.0
 # Each grid is this many times coarser than the one before, and a shape spans at most as many cells.
 _ZOOM = 8
 _LEG_FIXES = 64
-_KEYS = ("grid_level", *GRID_KEYS)
+_KEYS = (GRID, "grid_level")
 
 
 def fixes_per_search(searches: DataFrame, fixes: DataFrame, search_id: str) -> DataFrame:

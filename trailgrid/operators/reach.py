@@ -93,15 +93,16 @@ def _reach(join: BalancedJoin, radius: float, labels: Sequence[str]) -> _Reach:
     )
 
     # A point that is near the whole pack meets one stand-in with all its bits instead.
-    pack = [*join.keys, "pack"]
     stand_in = F.struct(F.min("x").alias("x"), F.min("y").alias("y"), F.bit_or("bit").alias("bit"))
-    packs = slots.groupBy(*pack).agg(
+    packs = slots.groupBy(*join.keys, "pack").agg(
         *bounding_rect(),
         F.collect_list(F.struct("x", "y", "bit")).alias("members"),
         F.array(stand_in).alias("stand_in"),
     )
     here, limit = rect_at(point()), radius * radius
     met = F.when(squared_span(here, rect()) <= limit, F.col("stand_in")).otherwise(F.col("members"))
+    # Each left group of a hot cell meets its own copy of the same packs; their masks are merged.
+    pack = [*(key for key in join.keys if key != "left_group"), "pack"]
     masks = (
         join.partitioned(join.left)
         .hint("merge")
@@ -112,4 +113,5 @@ def _reach(join: BalancedJoin, radius: float, labels: Sequence[str]) -> _Reach:
         .groupBy(*pack, *labels)
         .agg(F.bit_or("member.bit").alias("mask"))
     )
-    return _Reach(masks, slots, pack)
+    one_copy = slots.where(F.col("left_group") == 0) if "left_group" in join.keys else slots
+    return _Reach(masks, one_copy, pack)

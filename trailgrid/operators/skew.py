@@ -51,9 +51,10 @@ class BalancedJoin(NamedTuple):
 
 
 def plan_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> BalancedJoin:
-    """Estimate the join on ``keys`` from a sample, and add a ``fragment`` key if any is heavy.
+    """Estimate the join on ``keys`` from a sample, and cut the heavy keys into fragments.
 
-    This reads both inputs, so costly ones should be materialized.
+    If there are any, both sides get the further keys ``left_group`` and ``right_group``. Planning
+    reads both inputs, so costly ones should be materialized.
     """
     spark = left.sparkSession
     total, large_keys = _estimate(left, right, keys)
@@ -62,7 +63,7 @@ def plan_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Balance
         plan = F.broadcast(local_table(spark, splits, _SPLIT_SCHEMA))
         left = _deal(left, keys, plan, own="left", other="right")
         right = _deal(right, keys, plan, own="right", other="left")
-        keys = [*keys, "fragment"]
+        keys = [*keys, "left_group", "right_group"]
     return BalancedJoin(left, right, list(keys), total.pairs / total.rows)
 
 
@@ -124,10 +125,9 @@ def _plan_splits(large_keys: Sequence[Row], fair_work: float) -> list[tuple]:
 def _deal(rows: DataFrame, keys: Sequence[str], plan: DataFrame, own: str, other: str) -> DataFrame:
     """Put each row into one group of its own side, and copy it for each group of the other."""
     groups = {side: F.coalesce(F.col(f"{side}_groups"), F.lit(1)) for side in (own, other)}
-    fragment = F.col("left_group") * groups["right"] + F.col("right_group")
     return (
         rows.join(plan, F.xxhash64(*keys) == F.col("key_hash"), "left")
-        .withColumn(f"{own}_group", F.pmod(F.xxhash64(*rows.columns), groups[own]))
+        .withColumn(f"{own}_group", F.pmod(F.xxhash64(*rows.columns), groups[own]).cast("int"))
         .withColumn(f"{other}_group", F.explode(F.sequence(F.lit(0), groups[other] - 1)))
-        .select(*rows.columns, fragment.cast("int").alias("fragment"))
+        .select(*rows.columns, "left_group", "right_group")
     )

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from trailgrid.city import CITY_BOX, NEAR_RADIUS
 from trailgrid.functions.geometry import (
-    Point,
-    cell,
+    cell_id,
     cell_key,
     cell_of_key,
     in_box,
@@ -88,7 +87,7 @@ FROM e LEFT JOIN named c ON {near("e", "c")} ORDER BY {squared("e", "c")}, c.x,
 
 def busy_regions(fixes: DataFrame, cell_size: float = 100.0, min_objects: int = 3) -> DataFrame:
     """Join touching cells that each see ``min_objects`` into regions, named by their first cell."""
-    node = cell_key(Point(*cell(cell_size))).alias("node")
+    node = cell_id(cell_size).alias("node")
     visits = materialize(distinct_fixes(fixes).groupBy(node, "oid").agg(F.count("*").alias("n")))
     busy = materialize(visits.groupBy("node").count().where(F.col("count") >= min_objects).select("node"))
     touching = (

@@ -54,7 +54,6 @@ def trace_contacts(
     source: int | None = None,
     radius: float = NEAR_RADIUS,
     max_seconds: int = MEETING_SECONDS,
-    contacts_per_block: int = CONTACTS_PER_BLOCK,
 ) -> DataFrame:
     """When each object can first be reached from ``source`` through meetings in time order.
 
@@ -71,7 +70,7 @@ def trace_contacts(
     )
     contacts = meetings(seen, radius, max_seconds).select("oid_a", "oid_b", "second")
     contacts = materialize(contacts.distinct())
-    n_blocks = max(1, math.ceil(contacts.count() / contacts_per_block))
+    n_blocks = max(1, math.ceil(contacts.count() / CONTACTS_PER_BLOCK))
     both_ways = F.array(
         F.struct(F.col("oid_a").alias("src"), F.col("oid_b").alias("dst")),
         F.struct(F.col("oid_b").alias("src"), F.col("oid_a").alias("dst")),

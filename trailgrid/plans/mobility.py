@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trailgrid.functions.clock import calendar_date
-from trailgrid.functions.geometry import Point, cell, cell_key
+from trailgrid.functions.geometry import cell, cell_id
 from trailgrid.model import TRAJECTORY
 from trailgrid.operators.cleaning import (
     DISTINCT_FIXES_SQL,
@@ -87,7 +87,7 @@ def route_pairs(
 ) -> DataFrame:
     """The pairs of trajectories whose sets of visited cells have a high Jaccard similarity."""
     visited = located(fixes).select(
-        F.struct(*TRAJECTORY).alias("owner"), cell_key(Point(*cell(cell_size))).alias("token")
+        F.struct(*TRAJECTORY).alias("owner"), cell_id(cell_size).alias("token")
     )
     return similar_sets(visited.distinct(), threshold, min_cells).select(
         *(F.col(side)[name].alias(f"{name}_{side}") for side in "ab" for name in TRAJECTORY),

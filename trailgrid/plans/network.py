@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from trailgrid.city import CITY_CENTRE
 from trailgrid.functions.clock import seconds_between
-from trailgrid.functions.geometry import Point, cell, cell_key, cell_of_key, in_circle, point
+from trailgrid.functions.geometry import (
+    Point,
+    cell,
+    cell_id,
+    cell_key,
+    cell_of_key,
+    in_circle,
+    point,
+)
 from trailgrid.model import FIX_COLUMNS, Circle
 from trailgrid.operators.cleaning import timed
 from trailgrid.operators.pagerank import pagerank
@@ -16,6 +24,7 @@ from trailgrid.operators.sequence import fixes_in_sequence, in_sequence
 from trailgrid.sources.scratch import materialize
 from trailgrid.sources.tables import read_table
 
+# One task searches a square of this many cells per side, each with at most eight edges.
 BLOCK_CELLS = 256
 
 
@@ -67,16 +76,10 @@ def crossing_times(fixes: DataFrame, cell_size: float) -> DataFrame:
 
 
 def travel_times(
-    fixes: DataFrame,
-    origin: Circle = CITY_CENTRE,
-    cell_size: float = 500.0,
-    block_cells: int = BLOCK_CELLS,
+    fixes: DataFrame, origin: Circle = CITY_CENTRE, cell_size: float = 500.0
 ) -> DataFrame:
-    """The least ``travel_seconds`` to every cell that can be reached from a fix in ``origin``.
-
-    One task searches a square of ``block_cells`` cells per side, with at most eight edges each.
-    """
-    block = Point(*(F.floor(index / block_cells) for index in cell_of_key(F.col("src"))))
+    """The least ``travel_seconds`` to every cell that can be reached from a fix in ``origin``."""
+    block = Point(*(F.floor(index / BLOCK_CELLS) for index in cell_of_key(F.col("src"))))
     edges = crossing_times(fixes, cell_size).withColumns(
         {"block": cell_key(block), "departure": F.lit(None).cast("long")}
     )
@@ -96,4 +99,4 @@ def travel_time_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _node(cell_size: float, prefix: str = "") -> Column:
-    return cell_key(Point(*cell(cell_size, point(prefix))))
+    return cell_id(cell_size, point(prefix))

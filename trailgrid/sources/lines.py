@@ -21,6 +21,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return text.select(F.monotonically_increasing_id().alias("line_id"), text.value.alias("line"))
 
 
+def stream_lines(spark: SparkSession, path: str, **options: str) -> DataFrame:
+    """The ``line``s of the text files that arrive in a folder, as a stream."""
+    return spark.readStream.options(**options).text(path).toDF("line")
+
+
 def is_accepted(need_time: bool = False) -> Column:
     """Whether a classified line is usable, for a job that can or cannot do without its time."""
     return F.col("status").isin(["ok"] if need_time else ["ok", "no_time"])
