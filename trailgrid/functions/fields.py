@@ -21,6 +21,7 @@ from pyspark.sql.types import (
 CSV_DIALECT = {
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trailgrid.city import NEAR_RADIUS
 from trailgrid.learning.holdout import HOLDOUT_FOLDS, is_held_out
-from trailgrid.operators.cleaning import poi_sites, timed, weighted_positions
+from trailgrid.operators.cleaning import poi_sites, poi_spots, timed, weighted_positions
 from trailgrid.operators.nearest import nearest_sites
 from trailgrid.operators.neighbourhood import weight_within
 from trailgrid.operators.ranking import first_per_group, with_rank
@@ -24,7 +24,7 @@ def known_pois(fixes: DataFrame, pois: DataFrame, radius: float = NEAR_RADIUS) -
     """``oid, poi_id`` for each POI near which one of the object's trajectories ends."""
     sites = poi_sites(pois)
     destinations = materialize(weighted_positions(last_positions(timed(fixes)), "oid"))
-    visitors = weight_within(sites.select("x", "y").distinct(), destinations, radius, by=["oid"])
+    visitors = weight_within(poi_spots(pois), destinations, radius, by=["oid"])
     return sites.join(visitors, ["x", "y"]).select(*_PAIR)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailgrid.functions.geometry import has_position
-from trailgrid.model import FIX_COLUMNS
+from trailgrid.model import FIX_COLUMNS, TRAJECTORY
 from trailgrid.sources.tables import rows_with_ids
 
 
@@ -30,6 +30,11 @@ def track_points(fixes: DataFrame) -> DataFrame:
     return distinct_fixes(timed(fixes))
 
 
+def track_positions(fixes: DataFrame) -> DataFrame:
+    """``x, y, id, oid``: every position of every trajectory once, whatever the time."""
+    return located(fixes).select("x", "y", *TRAJECTORY).distinct()
+
+
 def unseen_fixes(arriving: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct arriving fixes that are not stored yet; null times are equal."""
     related = rows_with_ids(stored, arriving, "id")
@@ -43,6 +48,11 @@ def poi_sites(pois: DataFrame, keyword: str | None = None) -> DataFrame:
     return located(pois).select("poi_id", "x", "y").distinct()
 
 
+def poi_spots(pois: DataFrame) -> DataFrame:
+    """``x, y`` of every position that has a POI. Joining spots spares the pairs of stacked POIs."""
+    return located(pois).select("x", "y").distinct()
+
+
 def weighted_positions(rows: DataFrame, *by: Column | str) -> DataFrame:
     """One row per position and value of ``by``; ``weight`` counts the rows it stands for.
 

@@ -30,6 +30,9 @@ from trailgrid.operators.skew import BalancedJoin, balanced_join, plan_join
 # The column that holds a row's cell. One bigint sorts and shuffles faster than two.
 GRID = "grid"
 
+# Most steps between two fixes fit into a cell of this size.
+_SEGMENT_CELL = 500.0
+
 
 def in_own_cell(rows: DataFrame, size: Column | float, prefix: str = "") -> DataFrame:
     """Add the grid cell of the position ``<prefix>x, <prefix>y``."""
@@ -105,14 +108,14 @@ def pairs_within(
 
 
 def pairs_along_segments(
-    segments: DataFrame, points: DataFrame, radius: float, prefix: str, cell_size: float = 500.0
+    segments: DataFrame, points: DataFrame, radius: float, prefix: str, pair_cost: float = 1
 ) -> DataFrame:
     """Pair each segment (``x, y`` to ``end_x, end_y``) with the points within ``radius`` of it.
 
     The points' positions are ``<prefix>x, <prefix>y``. A segment is copied to the cells along it,
     column by column, so a long diagonal one costs its length and not its area.
     """
-    start, end, size = point(), point("end_"), max(cell_size, 2.0 * radius)
+    start, end, size = point(), point("end_"), max(_SEGMENT_CELL, 2.0 * radius)
     area = rect_between(start, end).grown(radius)
 
     def y_at(x: Column, if_upright: Column) -> Column:
@@ -124,7 +127,7 @@ def pairs_along_segments(
     crossing = rect_between(Point(west, y_at(west, start.y)), Point(east, y_at(east, end.y))).grown(radius)
     along = in_every_cell(segments, area._replace(min_y=crossing.min_y, max_y=crossing.max_y), size)
     return (
-        balanced_join(along, in_own_cell(points, size, prefix), [GRID])
+        balanced_join(along, in_own_cell(points, size, prefix), [GRID], pair_cost)
         .where(near_segment(point(prefix), start, end, radius))
         .select(*segments.columns, *points.columns)
     )

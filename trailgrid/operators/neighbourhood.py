@@ -52,10 +52,10 @@ def weight_within_radii(
 
     join = _plan(probes, points.select("x", "y", "weight", *on, *by), radii[-1], on)
     sums = {f"sum_{index}": radius for index, radius in enumerate(radii)}
-    if is_crowded(join):
+    if _is_crowded(join):
         parts = partial_weights(join, radii, by)
     else:
-        parts = near_members(join, radii[-1], ["weight"], by).withColumns(
+        parts = _near_members(join, radii[-1], ["weight"], by).withColumns(
             {
                 name: F.when(within(point(), point("member."), radius), F.col("member.weight"))
                 for name, radius in sums.items()
@@ -100,12 +100,12 @@ def weight_by_owner(
     def equal_in(columns: Sequence[str]) -> Column:
         return reduce(and_, (F.col("member")[name] == F.col(name) for name in columns), F.lit(True))
 
-    if is_crowded(join):
+    if _is_crowded(join):
         parts = partial_owner_weights(join, radius, same, other)
     else:
         to_other = F.when(~equal_in([other]), distance(point(), point("member.")))
         sums = {name: F.when(equal_in(same[name]), F.col("member.weight")) for name in same}
-        pairs = near_members(join, radius, ["weight", *labels])
+        pairs = _near_members(join, radius, ["weight", *labels])
         parts = pairs.withColumns({**sums, "nearest_other": to_other})
     return parts.groupBy(*rows.columns).agg(
         *(F.sum(name).alias(name) for name in same), F.min("nearest_other").alias("nearest_other")
@@ -125,17 +125,17 @@ def with_weight_bound(probes: DataFrame, points: DataFrame, radius: float, name:
 def _plan(probes: DataFrame, points: DataFrame, radius: float, on: Sequence[str] = ()) -> BalancedJoin:
     """Plan the join. Counting in bulk does not mind wider cells, which halve the shuffle."""
     join = grid_join(probes, points, radius, on)
-    if is_crowded(join) and join.pairs_per_row < _WIDEN_BELOW_PAIRS_PER_ROW:
+    if _is_crowded(join) and join.pairs_per_row < _WIDEN_BELOW_PAIRS_PER_ROW:
         return grid_join(probes, points, radius, on, cell_radii=_WIDE_CELL_RADII)
     return join
 
 
-def is_crowded(join: BalancedJoin) -> bool:
+def _is_crowded(join: BalancedJoin) -> bool:
     """Whether the join has too many pairs to test them one by one."""
     return join.pairs_per_row > CROWDED_PAIRS_PER_ROW
 
 
-def near_members(
+def _near_members(
     join: BalancedJoin, radius: float, values: Sequence[str] = (), by: Sequence[str] = ()
 ) -> DataFrame:
     """Each left row with each right row near it, whose ``x, y`` and ``values`` are ``member``."""

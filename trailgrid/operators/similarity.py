@@ -10,6 +10,8 @@ from trailgrid.sources.scratch import materialize
 
 # Keeps the filters on the safe side of floating-point error; the final test is exact.
 _SLACK = 1e-9
+# Intersecting two sets takes about as long as this many distance tests.
+_PAIR_COST = 20
 
 
 def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> DataFrame:
@@ -62,7 +64,7 @@ def _similar_kinds(kinds: DataFrame, threshold: float) -> DataFrame:
     n_shared = F.col("n_shared")
     smaller, larger = prefixes("a", 2 * overlap_share), prefixes("b", threshold - _SLACK)
     return (
-        balanced_join(smaller, larger, ["token"])
+        balanced_join(smaller, larger, ["token"], _PAIR_COST)
         .where(F.least("rest_a", "rest_b") >= both_sizes * overlap_share)
         .where(by_size("a") <= by_size("b"))
         .withColumn("n_shared", F.size(F.array_intersect("tokens_a", "tokens_b")).cast("long"))

@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from trailgrid.session import local_table, shuffle_partitions
 
@@ -50,14 +51,17 @@ class BalancedJoin(NamedTuple):
         return self.partitioned(self.left).hint("merge").join(self.partitioned(self.right), self.keys)
 
 
-def plan_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> BalancedJoin:
+def plan_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], pair_cost: float = 1
+) -> BalancedJoin:
     """Estimate the join on ``keys`` from a sample, and cut the heavy keys into fragments.
 
     If there are any, both sides get the further keys ``left_group`` and ``right_group``. Planning
-    reads both inputs, so costly ones should be materialized.
+    reads both inputs, so costly ones should be materialized. ``pair_cost`` is the work for a pair
+    as a multiple of one distance test.
     """
     spark = left.sparkSession
-    total, large_keys = _estimate(left, right, keys)
+    total, large_keys = _estimate(left, right, keys, pair_cost)
     fair_work = total.work / (shuffle_partitions(spark) * _FRAGMENTS_PER_TASK)
     if splits := _plan_splits(large_keys, max(MIN_FRAGMENT_PAIRS, fair_work)):
         plan = F.broadcast(local_table(spark, splits, _SPLIT_SCHEMA))
@@ -67,9 +71,11 @@ def plan_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Balance
     return BalancedJoin(left, right, list(keys), total.pairs / total.rows)
 
 
-def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def balanced_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], pair_cost: float = 1
+) -> DataFrame:
     """The inner join on ``keys``, with heavy keys spread over many tasks."""
-    return plan_join(left, right, keys).pairs()
+    return plan_join(left, right, keys, pair_cost).pairs()
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -79,7 +85,9 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Data
     return balanced_join(rows, lookup, keys)
 
 
-def _estimate(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[Row, list[Row]]:
+def _estimate(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], pair_cost: float
+) -> tuple[Row, list[Row]]:
     """The rows, pairs and work of the whole join, and of the keys that may need splitting."""
 
     def tally(rows: DataFrame, side: str, seed: int) -> DataFrame:
@@ -96,7 +104,7 @@ def _estimate(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[R
         .unionByName(tally(right, "n_right", seed=2), allowMissingColumns=True)
         .groupBy("key_hash")
         .agg(*sums("n_left", "n_right"))
-        .withColumn("pairs", n_left * n_right)
+        .withColumn("pairs", n_left * n_right * pair_cost)
         .rollup("key_hash")
         .agg(*sums("n_left", "n_right", "pairs"))
         .withColumn("rows", n_left + n_right)
@@ -125,9 +133,11 @@ def _plan_splits(large_keys: Sequence[Row], fair_work: float) -> list[tuple]:
 def _deal(rows: DataFrame, keys: Sequence[str], plan: DataFrame, own: str, other: str) -> DataFrame:
     """Put each row into one group of its own side, and copy it for each group of the other."""
     groups = {side: F.coalesce(F.col(f"{side}_groups"), F.lit(1)) for side in (own, other)}
+    # A collected array may come in another order when a lost task is redone, so it is not hashed.
+    stable = [field.name for field in rows.schema if not isinstance(field.dataType, ArrayType)]
     return (
         rows.join(plan, F.xxhash64(*keys) == F.col("key_hash"), "left")
-        .withColumn(f"{own}_group", F.pmod(F.xxhash64(*rows.columns), groups[own]).cast("int"))
+        .withColumn(f"{own}_group", F.pmod(F.xxhash64(*stable), groups[own]).cast("int"))
         .withColumn(f"{other}_group", F.explode(F.sequence(F.lit(0), groups[other] - 1)))
         .select(*rows.columns, "left_group", "right_group")
     )

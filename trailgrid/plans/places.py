@@ -12,7 +12,7 @@ from trailgrid.functions.tags import POI_TAGS_SQL, tag_pairs, tag_values
 from trailgrid.model import TRAJECTORY, Box
 from trailgrid.operators.cleaning import TRACK_POINTS_SQL, located, track_points
 from trailgrid.operators.components import proximity_groups
-from trailgrid.operators.reach import labels_within
+from trailgrid.operators.packs import Packs, merged_masks
 from trailgrid.plans.sql_terms import IN_CITY, ON_WORKDAY, near
 from trailgrid.sources.scratch import materialize
 from trailgrid.sources.tables import read_table
@@ -48,7 +48,8 @@ def footfall_by_amenity(pois: DataFrame, fixes: DataFrame, radius: float = NEAR_
     amenity = F.explode(tag_values("amenity")).alias("amenity")
     amenities = materialize(located(pois).select("x", "y", amenity).distinct())
     points = materialize(track_points(fixes))
-    nearby = labels_within(points.select("x", "y").distinct(), amenities, radius, "amenity")
+    packs = Packs(points.select("x", "y").distinct(), radius)
+    nearby = packs.unpack(merged_masks(packs.near(amenities), ["amenity"]))
     return (
         points.join(nearby, ["x", "y"])
         .groupBy("amenity", is_workday().alias("is_workday"), F.hour("ts").alias("hour"))

@@ -16,9 +16,11 @@ from trailgrid.operators.cleaning import (
     distinct_fixes,
     located,
     poi_sites,
+    poi_spots,
     weighted_positions,
 )
 from trailgrid.operators.neighbourhood import weight_within, weight_within_radii
+from trailgrid.operators.packs import PACK, Packs, distinct_tally
 from trailgrid.operators.ranking import first_per_group
 from trailgrid.plans.sql_terms import ON_REPORT_DAY, near, squared
 from trailgrid.sources.csv_files import read_csv, write_sorted_csv
@@ -39,8 +41,8 @@ def fixes_near_spots(
     pois: DataFrame, fixes: DataFrame, radius: float, by: Sequence[str] = ()
 ) -> DataFrame:
     """``x, y, <by>, nearby``: the rows of located ``fixes`` near each position that has a POI."""
-    spots = located(pois).select("x", "y").distinct()
-    return weight_within(spots, materialize(weighted_positions(fixes, *by)), radius, by=by)
+    points = materialize(weighted_positions(fixes, *by))
+    return weight_within(poi_spots(pois), points, radius, by=by)
 
 
 def monthly_popularity(
@@ -128,11 +130,14 @@ def most_visited(
     years: Sequence[int] = REPORT_YEARS,
 ) -> DataFrame:
     """Each month's ``k`` POIs with the most different workday visitors, then the most fixes."""
-    visits = _report_fixes(fixes, years).withColumn("month", month_start())
-    per_spot = (
-        fixes_near_spots(pois, visits, radius, by=["month", "oid"])
-        .groupBy("x", "y", "month")
-        .agg(F.count("*").alias("n_visitors"), F.sum("nearby").alias("n_fixes"))
+    month = month_start().alias("month")
+    visits = materialize(weighted_positions(_report_fixes(fixes, years), month, "oid"))
+    packs = Packs(poi_spots(pois), radius)
+    reached = packs.near(visits)
+    per_spot = packs.totals(
+        distinct_tally(reached, ["oid"], "n_visitors", by=["month"]),
+        reached.groupBy(*PACK, "month", "mask").agg(F.sum("weight").alias("n_fixes")),
+        by=["month"],
     )
     order = [F.desc("n_visitors"), F.desc("n_fixes"), "poi_id"]
     top = first_per_group(poi_sites(pois).join(per_spot, ["x", "y"]), ["month"], order, k)
@@ -173,7 +178,7 @@ def compare_years(
         return F.try_divide(in_year(year), F.lit(totals.get(year, 0)))
 
     per_spot = (
-        weight_within(sites.select("x", "y").distinct(), positions, radius, by=["year"])
+        weight_within(poi_spots(pois), positions, radius, by=["year"])
         .groupBy("x", "y")
         .agg(
             in_year(earlier).alias(f"n_{earlier}"),

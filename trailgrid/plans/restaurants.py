@@ -11,13 +11,13 @@ from trailgrid.model import TRAJECTORY, Box
 from trailgrid.operators.cleaning import (
     DISTINCT_FIXES_SQL,
     DISTINCT_POIS_SQL,
-    located,
     poi_sites,
     timed,
-    weighted_positions,
+    track_positions,
 )
 from trailgrid.operators.nearest import nearest_sites
-from trailgrid.operators.neighbourhood import weight_by_owner, weight_within
+from trailgrid.operators.neighbourhood import weight_by_owner
+from trailgrid.operators.packs import Packs, distinct_tally
 from trailgrid.operators.sequence import LAST_FIXES_SQL, last_positions
 from trailgrid.plans.sql_terms import IN_CITY, near, squared
 from trailgrid.sources.csv_files import write_poi_files
@@ -81,10 +81,11 @@ def competition(
         sites.groupBy("x", "y").agg(F.count("*").alias("weight"), F.min("poi_id").alias("spot"))
     )
     rivals = weight_by_owner(spots, rival_radius, {"nearby": ()}, other="spot")
-    tracks = materialize(weighted_positions(located(fixes), *TRAJECTORY))
-    trade = weight_within(spots, tracks, trade_radius, by=TRAJECTORY).groupBy("spot").count()
+    packs = Packs(spots, trade_radius)
+    passing = packs.near(materialize(track_positions(fixes)))
+    trade = packs.totals(distinct_tally(passing, TRAJECTORY, "count"))
 
-    per_spot = rivals.join(trade, "spot", "left")
+    per_spot = rivals.join(trade, ["x", "y"], "left")
     n_trajectories = F.coalesce("count", F.lit(0))
     return sites.join(per_spot, ["x", "y"]).select(
         "poi_id",

@@ -9,9 +9,15 @@ from trailgrid.city import NEAR_RADIUS
 from trailgrid.functions.clock import seconds_between
 from trailgrid.functions.geometry import point, within
 from trailgrid.model import TRAJECTORY, require_positive
-from trailgrid.operators.cleaning import DISTINCT_POIS_SQL, located, poi_sites, weighted_positions
-from trailgrid.operators.grid import pairs_along_segments, pairs_within
-from trailgrid.operators.neighbourhood import weight_within
+from trailgrid.operators.cleaning import (
+    DISTINCT_POIS_SQL,
+    located,
+    poi_sites,
+    poi_spots,
+    track_positions,
+)
+from trailgrid.operators.grid import pairs_within
+from trailgrid.operators.packs import PACK, Packs, has_slot, merged_masks
 from trailgrid.operators.sequence import SEQUENCE_SQL, fixes_in_sequence, in_sequence
 from trailgrid.plans.sql_terms import near
 from trailgrid.session import local_table
@@ -37,7 +43,7 @@ def visit_spells(
         return F.coalesce(within(point("poi_"), point(f"{neighbour}."), radius), F.lit(False))
 
     borders = materialize(
-        pairs_within(sites.select("x", "y").distinct(), materialize(points), radius, prefix="poi_")
+        pairs_within(poi_spots(pois), materialize(points), radius, prefix="poi_")
         .where(is_inside("previous") != is_inside("following"))
         .select(*_SPOT, *TRAJECTORY, "ts", "fix_no", is_inside("following").alias("arrives"))
     )
@@ -81,15 +87,23 @@ def passing_trajectories(
         for axis in "xy"
     )
     segments = materialize(fixes_in_sequence(fixes).select(*TRAJECTORY, "x", "y", *end).distinct())
-    sites = poi_sites(pois).toDF("poi_id", *_SPOT)
-    per_spot = (
-        pairs_along_segments(segments, sites.select(*_SPOT).distinct(), radius, "poi_")
-        .groupBy(*_SPOT, *TRAJECTORY)
-        .agg(F.bool_or(within(point("poi_"), point(), radius)).alias("has_fix"))
-        .groupBy(*_SPOT)
-        .agg(F.count("*").alias("n_passing"), F.count_if(~F.col("has_fix")).alias("n_between"))
+    packs = Packs(poi_spots(pois), radius)
+    passes = (
+        packs.along(segments)
+        .groupBy(*PACK, *TRAJECTORY)
+        .agg(
+            F.bit_or("mask").alias("by_route"),
+            F.bit_or(F.when(F.col("near_start"), F.col("mask")).otherwise(0)).alias("by_fix"),
+        )
     )
-    return sites.join(per_spot, _SPOT).drop(*_SPOT)
+    passes = materialize(passes.drop(*TRAJECTORY))
+
+    def tally(mask: Column, name: str) -> DataFrame:
+        return passes.groupBy(*PACK, mask.alias("mask")).agg(F.count("*").alias(name))
+
+    by_route, by_fix = F.col("by_route"), F.col("by_fix")
+    per_spot = packs.totals(tally(by_route, "n_passing"), tally(by_route.bitwiseXOR(by_fix), "n_between"))
+    return poi_sites(pois).join(per_spot, ["x", "y"]).drop("x", "y")
 
 
 def pois_along_routes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,20 +136,25 @@ def greedy_coverage(
     Ties go to the smallest id, and picking stops early when nothing is left to cover.
     """
     spots = located(pois).groupBy("x", "y").agg(F.min("poi_id").alias("poi_id"))
-    tracks = materialize(weighted_positions(located(fixes), *TRAJECTORY))
-    covers = weight_within(spots, tracks, radius, by=TRAJECTORY)
-    covers = materialize(covers.select("poi_id", *TRAJECTORY))
-
-    rows, chosen, n_covered = [], [], 0
-    for pick_no in range(1, picks + 1):
-        covered = covers.where(F.col("poi_id").isin(chosen))
-        gains = covers.join(covered, list(TRAJECTORY), "anti").groupBy("poi_id").count()
-        best = gains.orderBy(F.desc("count"), "poi_id").first()
-        if best is None:
+    packs = Packs(spots, radius)
+    covers = materialize(merged_masks(packs.near(materialize(track_positions(fixes))), TRAJECTORY))
+
+    def count(masks: DataFrame, name: str) -> DataFrame:
+        return packs.totals(masks.groupBy(*PACK, "mask").agg(F.count("*").alias(name)))
+
+    # A POI's gain is all that it covers, less the few trajectories that the picks have taken.
+    gains = totals = materialize(packs.slots.join(spots, ["x", "y"]).join(count(covers, "gain"), ["x", "y"]))
+    rows, is_picked, n_covered = [], F.lit(False), 0
+    while len(rows) < picks:
+        best = gains.orderBy(F.desc("gain"), "poi_id").first()
+        if best is None or not best.gain:
             break
-        chosen.append(best.poi_id)
-        n_covered += best["count"]
-        rows.append((pick_no, best.poi_id, best["count"], n_covered))
+        n_covered += best.gain
+        rows.append((len(rows) + 1, best.poi_id, best.gain, n_covered))
+        is_picked |= has_slot(best)
+        taken = count(covers.join(covers.where(is_picked), list(TRAJECTORY), "semi"), "taken")
+        gain = F.col("gain") - F.coalesce("taken", F.lit(0))
+        gains = totals.join(taken, ["x", "y"], "left").withColumn("gain", gain)
     schema = "pick_no int, poi_id bigint, n_new bigint, n_covered bigint"
     return local_table(pois.sparkSession, rows, schema)
 

@@ -14,9 +14,10 @@ from trailgrid.operators.cleaning import (
     TRACK_POINTS_SQL,
     distinct_fixes,
     poi_sites,
+    poi_spots,
     timed,
 )
-from trailgrid.operators.grid import pairs_within
+from trailgrid.operators.packs import PACK, Packs
 from trailgrid.plans.sql_terms import IN_CENTRE, ON_WORKDAY, cell_columns, near
 from trailgrid.sources.scratch import materialize, scratch_path
 from trailgrid.sources.tables import read_table, stream_table
@@ -116,7 +117,7 @@ class LivePopularity(UpsertJob):
     def __init__(self, path: str, pois: DataFrame, radius: float = NEAR_RADIUS):
         super().__init__(pois.sparkSession, path)
         self._sites = materialize(poi_sites(pois))
-        self._radius = radius
+        self._packs = Packs(poi_spots(self._sites), radius)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return distinct_fixes(stream.where(is_workday()))
@@ -126,10 +127,10 @@ class LivePopularity(UpsertJob):
         visits = batch.groupBy("x", "y", month_start().alias("month")).agg(
             F.count("*").alias("n_fixes"), F.max("ts").alias("last_ts")
         )
-        spots = self._sites.select("x", "y").distinct()
+        reached = self._packs.near(materialize(visits)).groupBy(*PACK, "month", "mask").agg(*totals)
         gains = materialize(
-            pairs_within(spots, materialize(visits), self._radius)
-            .groupBy(F.col("left_x").alias("x"), F.col("left_y").alias("y"), "month")
+            self._packs.unpack(reached)
+            .groupBy("x", "y", "month")
             .agg(*totals)
             .join(self._sites, ["x", "y"])
             .drop("x", "y")
