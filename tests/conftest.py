@@ -16,12 +16,15 @@ from trailgrid.sources import tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session that refuses cross joins, in a zone with daylight saving to expose shifted times."""
+    """A session that refuses cross joins, in a zone whose daylight saving exposes time shifts."""
     session = (
         SparkSession.builder.master("local[*]")
         .appName("trailgrid tests")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config(
+            "spark.driver.extraJavaOptions",
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        )
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         .config("spark.sql.shuffle.partitions", "3")
         .config("spark.sql.crossJoin.enabled", "false")

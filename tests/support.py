@@ -34,7 +34,9 @@ COLUMNS = {
         **dict.fromkeys(["from_ts", "to_ts"], _TIME),
     },
     "geofences": {"fence_id": _LONG, "fence_name": _TEXT, **_POSITION, "radius": _DOUBLE},
-    "districts": {"district_id": _LONG, "district_name": _TEXT, "ring": pa.list_(pa.struct(_POSITION))},
+    "districts": {
+        "district_id": _LONG, "district_name": _TEXT, "ring": pa.list_(pa.struct(_POSITION))
+    },
 }
 
 MONDAY = datetime(2008, 2, 4, 8)
@@ -118,7 +120,7 @@ def csv_lines(folder: Path | str) -> list[str]:
 
 @contextmanager
 def stopping_before_commit(entry: int, ledger_name: str = "") -> Iterator[None]:
-    """Expect the block to fail, because it is stopped when it has all but finished a ledger entry."""
+    """Expect the block to fail, as it is stopped when it has all but finished a ledger entry."""
     writing = Ledger.writing
 
     @contextmanager

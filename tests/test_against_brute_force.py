@@ -129,7 +129,11 @@ def test_travelling_groups(spark, any_data):
 
 
 def test_cell_rank(spark, any_data):
-    steps = (step for track in trajectories_in(any_data).values() for step in pairwise(map(cell_of, track)))
+    steps = (
+        step
+        for track in trajectories_in(any_data).values()
+        for step in pairwise(map(cell_of, track))
+    )
     moves = [(a, b) for a, b in steps if a != b]
     leaving, cells = Counter(a for a, _ in moves), {cell for move in moves for cell in move}
     score = dict.fromkeys(cells, 1 / len(cells))
@@ -149,7 +153,9 @@ def test_travel_time_reach(spark, any_data):
         for (a, start), (b, end) in pairwise(entries):
             if math.dist(a, b) < 2:
                 crossings[a, b].append(int((end - start).total_seconds()))
-        best |= {cell_of(f): 0 for f in track if is_near(f[1:], (CITY_CENTRE.x, CITY_CENTRE.y), 2000)}
+        best |= {
+            cell_of(f): 0 for f in track if is_near(f[1:], (CITY_CENTRE.x, CITY_CENTRE.y), 2000)
+        }
     costs, before = {edge: median_low(times) for edge, times in crossings.items()}, None
     while best != before:
         before = dict(best)

@@ -58,5 +58,7 @@ def test_nearest_with_other_label(left, right, radius):
 
 def test_a_crowd_is_mostly_counted_in_bulk():
     crowd = np.random.default_rng(0).random((2, 20_000)) * 150
-    tested = sum(near.size for _, _, near in blocks.near_blocks(crowd, crowd, 100.0) if near is not None)
+    tested = sum(
+        near.size for _, _, near in blocks.near_blocks(crowd, crowd, 100.0) if near is not None
+    )
     assert tested < 0.1 * 20_000**2

@@ -45,7 +45,9 @@ def test_trip_durations_beat_the_median(spark, large_data):
     seconds = {key: (track[-1][0] - track[0][0]).total_seconds() for key, track in tracks.items()}
     usual = median(value for (id_, _), value in seconds.items() if value and id_ % 5)
     rows = rows_of(trips.predict_trip_duration(spark, large_data))
-    assert {row[:2]: row[2] for row in rows} == {k: s for k, s in seconds.items() if s and k[0] % 5 == 0}
+    assert {row[:2]: row[2] for row in rows} == {
+        k: s for k, s in seconds.items() if s and k[0] % 5 == 0
+    }
     error = median(abs(actual - predicted) for _, _, actual, predicted in rows)
     assert error <= 0.85 * median(abs(row[2] - usual) for row in rows)
 
@@ -83,25 +85,43 @@ def test_the_forecast_beats_last_year_and_its_mean(spark, large_data):
     for year, month, hour, n in query(large_data, counts).fetchall():
         traffic[year, month, hour] = n
     before, actual = traffic.reshape(2, -1)
-    _, _, reported, predicted = zip(*sorted(rows_of(forecast.forecast_city_traffic(spark, large_data))))
+    _, _, reported, predicted = zip(
+        *sorted(rows_of(forecast.forecast_city_traffic(spark, large_data)))
+    )
     assert list(reported) == list(actual)
     baselines = [np.linalg.norm(actual - guess) for guess in (before, before.mean())]
     assert np.linalg.norm(actual - predicted) < min(baselines)
 
     history = read_table(spark, large_data, "fixes").where(F.year("ts") < 2009)
-    assert tuple(row[3] for row in sorted(rows_of(forecast.forecast_year(history, 2009)))) == predicted
+    assert tuple(
+        row[3] for row in sorted(rows_of(forecast.forecast_year(history, 2009)))
+    ) == predicted
 
 
 def test_the_forecast_learns_a_season_that_recurs(spark):
-    days = [datetime(year, month, day) for year in (2007, 2008) for month in range(1, 13) for day in range(1, 8)]
-    rows = [(n, k, *CITY_BOX.centre, ts) for n, ts in enumerate(days) for k in range(1 + 3 * (ts.month == 6))]
-    predicted = forecast.forecast_year(frame(spark, "fixes", rows), 2009).where("hour = 0").collect()
+    days = [
+        datetime(year, month, day)
+        for year in (2007, 2008)
+        for month in range(1, 13)
+        for day in range(1, 8)
+    ]
+    rows = [
+        (n, k, *CITY_BOX.centre, ts)
+        for n, ts in enumerate(days)
+        for k in range(1 + 3 * (ts.month == 6))
+    ]
+    predicted = (
+        forecast.forecast_year(frame(spark, "fixes", rows), 2009)
+        .where("hour = 0")
+        .collect()
+    )
     assert predicted[5].forecast_n > 3 * predicted[4].forecast_n
 
 
 def test_suggestions_find_more_held_out_pois_than_popularity(spark, large_data):
     known_pairs = f"""
-    SELECT DISTINCT oid, poi_id FROM ({LAST_FIXES_SQL}) e JOIN ({DISTINCT_POIS_SQL}) p ON {near("e", "p")}"""
+    SELECT DISTINCT oid, poi_id
+    FROM ({LAST_FIXES_SQL}) e JOIN ({DISTINCT_POIS_SQL}) p ON {near("e", "p")}"""
     pairs = set(query(large_data, known_pairs).fetchall())
     held_out = {(oid, poi_id) for oid, poi_id in pairs if (oid - poi_id) % 5 == 0}
     training = pairs - held_out
@@ -125,7 +145,9 @@ def test_suggestions_find_more_held_out_pois_than_popularity(spark, large_data):
 
 def test_short_lists_hold_every_unknown_poi(spark):
     pois = frame(spark, "pois", [(n, None, 1000.0 * n, 0.0) for n in range(5)])
-    known = local_table(spark, [(1, 0), (2, 0), (2, 1), (2, 2), (2, 3), (3, 3)], "oid long, poi_id long")
+    known = local_table(
+        spark, [(1, 0), (2, 0), (2, 1), (2, 2), (2, 3), (3, 3)], "oid long, poi_id long"
+    )
     suggested = recommend.suggest(known, pois, neighbours=1)
     assert_same_rows(suggested, [(1, 1, 1), (1, 2, 3), (1, 3, 2), (3, 1, 2), (3, 2, 0), (3, 3, 1)])
 
@@ -136,7 +158,9 @@ def spread(points, groups):
 
 
 def test_destination_centres_have_settled_and_beat_the_grid(spark, large_data):
-    points = np.array(query(large_data, f"SELECT x, y FROM ({LAST_FIXES_SQL}) WHERE {IN_CITY}").fetchall())
+    points = np.array(
+        query(large_data, f"SELECT x, y FROM ({LAST_FIXES_SQL}) WHERE {IN_CITY}").fetchall()
+    )
     numbers, xs, ys, sizes = zip(*rows_of(destination_centres(spark, large_data)))
     assert numbers == tuple(range(1, 17)) and list(xs) == sorted(xs)
 

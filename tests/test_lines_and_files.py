@@ -1,4 +1,4 @@
-"""Reading raw lines and writing CSV. All lines, the broken ones included, are made up for the tests."""
+"""Reading raw lines and writing CSV. All lines, broken or not, are made up for the tests."""
 
 import csv
 import io
@@ -84,7 +84,12 @@ def test_poi_files_give_back_any_text(spark, tmp_path):
 
 def test_fix_files_lose_no_digit_and_shift_no_time(spark, tmp_path):
     values = [0.1 + 0.2, 5e-324, -1e7 / 3, math.nan, math.inf, -math.inf, None]
-    times = [datetime(2008, 3, 9, 2, 30), datetime(1, 1, 1), datetime(9999, 12, 31, 23, 59, 59), None]
+    times = [
+        datetime(2008, 3, 9, 2, 30),
+        datetime(1, 1, 1),
+        datetime(9999, 12, 31, 23, 59, 59),
+        None,
+    ]
     fixes = [(2**63 - 1, -1, value, value, ts) for value in values for ts in times] * 2
     assert_same_rows(write_fix_files(frame(spark, "fixes", fixes), f"{tmp_path}/fixes"), fixes)
 
@@ -103,7 +108,9 @@ def test_a_load_from_text_files_quarantines_bad_lines(spark, tmp_path):
 
 def test_a_strict_load_fails_on_a_bad_line_and_publishes_nothing(spark, tmp_path):
     with pytest.raises(IngestError, match="1 of 2 lines .* 'junk'"):
-        load_lines(fix_lines(spark, ["1,2,3,4,", "junk"]), classify_fix_lines, f"{tmp_path}/out", True)
+        load_lines(
+            fix_lines(spark, ["1,2,3,4,", "junk"]), classify_fix_lines, f"{tmp_path}/out", True
+        )
     assert not list(tmp_path.iterdir())
     good = fix_lines(spark, ["1,2,3,4,"])
     assert load_lines(good, classify_fix_lines, f"{tmp_path}/out", strict=True).count() == 1

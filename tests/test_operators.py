@@ -40,7 +40,9 @@ def test_distance_join_keeps_repeats_and_skips_rows_without_a_position(spark, an
     right = lattice_points(300, seed=2) + [(901, 100.0, 0.0)]
     nowhere = [(990, None, 0.0), (991, math.nan, math.nan), (992, 0.0, math.inf)]
     schema = "n int, x double, y double"
-    joined = pairs_within(*(local_table(spark, rows + nowhere, schema) for rows in (left, right)), 100.0)
+    joined = pairs_within(
+        *(local_table(spark, rows + nowhere, schema) for rows in (left, right)), 100.0
+    )
     assert joined.columns == ["left_n", "left_x", "left_y", "n", "x", "y", "distance"]
     pairs = [(a, b) for a in left for b in right if is_near(a[1:], b[1:], 100)]
     assert_same_rows(joined, [(*a, *b, math.dist(a[1:], b[1:])) for a, b in pairs])
@@ -73,7 +75,9 @@ def test_segments_meet_the_points_beside_them_once(spark):
     segments = [*pairwise(corners), (500 - 2000j, 500 + 2000j), (-2000 + 0j, 2000 + 0j), (0j, 0j)]
 
     def gap(p, a, b):
-        return abs(p - a - (b - a) * min(max(((p - a) / (b - a)).real, 0), 1)) if a != b else abs(p - a)
+        return abs(
+            p - a - (b - a) * min(max(((p - a) / (b - a)).real, 0), 1)
+        ) if a != b else abs(p - a)
 
     rows = [(n, a.real, a.imag, b.real, b.imag) for n, (a, b) in enumerate(segments)]
     found = pairs_along_segments(
@@ -84,7 +88,12 @@ def test_segments_meet_the_points_beside_them_once(spark):
     )
     assert_same_rows(
         found.select("segment", "n"),
-        [(s, n) for s, ends in enumerate(segments) for n, x, y in points if gap(complex(x, y), *ends) <= 150],
+        [
+            (s, n)
+            for s, ends in enumerate(segments)
+            for n, x, y in points
+            if gap(complex(x, y), *ends) <= 150
+        ],
     )
 
 
@@ -96,11 +105,15 @@ def test_nearest_sites_across_all_scales(spark, k):
         scales = draw.choices([1e2, 1e4, 1e6, 9e7], k=count)
         return [(draw.uniform(-scale, scale), draw.uniform(-scale, scale)) for scale in scales]
 
-    probes, sites = scattered(60), [(n, *p) for n, p in enumerate(scattered(150) + [(0.0, 0.0)] * 9)]
+    probes, sites = scattered(60), [
+        (n, *p) for n, p in enumerate(scattered(150) + [(0.0, 0.0)] * 9)
+    ]
     expected = [
         (*probe, place, n, distance)
         for probe in probes
-        for place, (distance, n) in enumerate(sorted((math.dist(probe, s[1:]), s[0]) for s in sites)[:k], 1)
+        for place, (distance, n) in enumerate(
+            sorted((math.dist(probe, s[1:]), s[0]) for s in sites)[:k], 1
+        )
     ]
     probe_table = local_table(spark, probes, "x double, y double")
     site_table = local_table(spark, sites, "n bigint, x double, y double")
@@ -126,7 +139,9 @@ def test_sequence_is_the_same_within_and_across_slices(spark, any_size):
     fixes = frame(spark, "fixes", [(1, 2, x, y, ts) for ts, x, y in track[::-1] * 2])
     found = in_sequence(fixes).select("x", "previous.x", "following.x", "seq", "seq_length")
     xs = [None, *(x for _, x, _ in track), None]
-    assert_same_rows(map(tuple, found.collect()), [(xs[n], xs[n - 1], xs[n + 1], n, 9) for n in range(1, 10)])
+    assert_same_rows(
+        map(tuple, found.collect()), [(xs[n], xs[n - 1], xs[n + 1], n, 9) for n in range(1, 10)]
+    )
 
 
 def test_components_of_long_shuffled_chains(spark, any_size):
@@ -158,7 +173,9 @@ def test_the_distance_join_is_an_equi_join_without_python(spark, small_data, cap
     tables = (read_table(spark, small_data, name) for name in ("pois", "fixes"))
     plan = plan_of(pairs_within(*tables, 100.0).select("poi_id", "id"), capsys)
     assert "SortMergeJoin" in plan
-    assert not any(word in plan for word in ("NestedLoop", "Cartesian", "Broadcast", "Arrow", "tags"))
+    assert not any(
+        word in plan for word in ("NestedLoop", "Cartesian", "Broadcast", "Arrow", "tags")
+    )
 
 
 @pytest.mark.parametrize(

@@ -25,7 +25,9 @@ def files_in(folder):
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
 
-def test_hotspot_report_is_one_ranked_file_that_is_never_overwritten(spark, awkward_data, tmp_path, capsys):
+def test_hotspot_report_is_one_ranked_file_that_is_never_overwritten(
+    spark, awkward_data, tmp_path, capsys
+):
     report = seasonal_hotspots(spark, awkward_data, f"{tmp_path}/report", fraction=1.0)
     assert "only showing top 20 rows" in capsys.readouterr().out
     assert len(list((tmp_path / "report").glob("*.csv"))) == 1
@@ -80,7 +82,9 @@ def test_a_stopped_run_is_finished_without_redoing_finished_reports(
     assert {path.name for path in tmp_path.iterdir()} == set(list(reports.REPORTS)[:3])
 
     after_stop = files_in(tmp_path)
-    assert_matches_sql(run_reports(spark, awkward_data, str(tmp_path)), awkward_data, RUN_REPORTS_SQL)
+    assert_matches_sql(
+        run_reports(spark, awkward_data, str(tmp_path)), awkward_data, RUN_REPORTS_SQL
+    )
     after_success = files_in(tmp_path)
     assert after_stop.items() < after_success.items()
     run_reports(spark, awkward_data, str(tmp_path))

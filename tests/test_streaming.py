@@ -1,4 +1,4 @@
-"""Streaming jobs give the batch answer, however their input is cut up and however they are stopped."""
+"""Streaming jobs give the batch answer, however their input is cut up or they are stopped."""
 
 import os
 from unittest import mock
@@ -85,7 +85,7 @@ def test_a_running_job_loads_text_files_as_they_arrive(spark, tmp_path):
     inbox.mkdir()
     job = ingest.FixIngest(spark, f"{tmp_path}/output")
     running = job.start(stream_lines(spark, str(inbox)))
-    # Made-up files: the second repeats a reading in another spelling, and each has an unusable line.
+    # Made-up files: the second repeats a reading in another spelling, and each has a bad line.
     files = [f"1,1,10,0,{at(0)}\njunk\n", f'"1", 1 ,1e1,0.0,{at(0)}\n1,1,11,0,{at(0)}\n1,1,1,1,\n']
     try:
         for number, text in enumerate(files, 1):

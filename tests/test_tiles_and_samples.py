@@ -55,9 +55,13 @@ def test_sampled_tile_profile(spark, any_data, tmp_path):
 def test_tile_rectangles(spark, any_data, tmp_path):
     plotted = sorted(rows_of(tile_rectangles(spark, any_data, f"{tmp_path}/out")))
     written = numbers_in(tmp_path / "out")
-    assert [row[1:5] for row in plotted] == [(x0, y0, x1 - x0, y1 - y0) for x0, x1, y0, y1 in written]
+    assert [row[1:5] for row in plotted] == [
+        (x0, y0, x1 - x0, y1 - y0) for x0, x1, y0, y1 in written
+    ]
     tiles = [(row[0], *corners, row[-1]) for row, corners in zip(plotted, written)]
-    assert_fair_tiling(tiles, query(any_data, f"SELECT x, y FROM pois {LOCATED}").fetchall(), most=16)
+    assert_fair_tiling(
+        tiles, query(any_data, f"SELECT x, y FROM pois {LOCATED}").fetchall(), most=16
+    )
 
 
 def test_the_store_reads_only_the_tiles_that_it_needs_and_grows_them(spark, tmp_path):
@@ -93,8 +97,12 @@ def test_sample_without_replacement_thins_every_object(spark, medium_data):
 
 def test_sample_with_replacement_follows_the_poisson_law(spark, large_data):
     n_rows = read_table(spark, large_data, "fixes").count()
-    draws = Counter(Counter(map(repr, rows_of(sample_with_replacement(spark, large_data)))).values())
-    assert sum(times * rows for times, rows in draws.items()) == pytest.approx(0.1 * n_rows, rel=0.03)
+    draws = Counter(
+        Counter(map(repr, rows_of(sample_with_replacement(spark, large_data)))).values()
+    )
+    assert sum(times * rows for times, rows in draws.items()) == pytest.approx(
+        0.1 * n_rows, rel=0.03
+    )
     assert 0.003 < draws[2] / n_rows < 0.007
     assert draws[3]
 

@@ -21,7 +21,9 @@ from trailgrid.sources.tables import read_table
         (updates.upsert_poi_extract, "pois", {"unchanged", "absent"}),
     ],
 )
-def test_a_merge_can_be_interrupted_and_repeated(spark, awkward_data, tmp_path, job, table, settled):
+def test_a_merge_can_be_interrupted_and_repeated(
+    spark, awkward_data, tmp_path, job, table, settled
+):
     first = rows_of(job(spark, awkward_data, str(tmp_path)))
     with stopping_before_commit(entry=1):
         job(spark, awkward_data, str(tmp_path))

@@ -1,7 +1,8 @@
 """A small set of tables that is as awkward as possible. All rows are made up for the tests.
 
-Positions lie on a 20 m lattice and times on a 30 s one, so exact ties with every radius, cell border
-and time limit are common. There are piles, repeats, missing values and deliberately broken lines.
+Positions lie on a 20 m lattice and times on a 30 s one, so exact ties with every radius, cell
+border and time limit are common. There are piles, repeats, missing values and deliberately broken
+lines.
 """
 
 from __future__ import annotations
@@ -34,7 +35,16 @@ _TAGS = [
     "",
     None,
 ]
-_BROKEN_LINES = [None, "", "   ", "id,oid,x,y,time", '1,"2,3,4', "7.5,1,2,3", "1,2,3,4,5,6", "1,a,NaN,4"]
+_BROKEN_LINES = [
+    None,
+    "",
+    "   ",
+    "id,oid,x,y,time",
+    '1,"2,3,4',
+    "7.5,1,2,3",
+    "1,2,3,4,5,6",
+    "1,a,NaN,4",
+]
 _NO_POSITIONS = [(None, None), (math.nan, 1.0), (1.0, math.inf), (-math.inf, None)]
 
 
@@ -46,7 +56,9 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "pois": pois,
         "fix_lines": _fix_lines(draw, draw.sample(fixes, 200) + _walks(draw, first_id=30)),
         "poi_lines": _poi_lines(draw.sample(pois, 50) + _pois(draw)[30:]),
-        "trip_labels": [(1, 1, " Walk"), (1, 1, "walk"), (2, 2, "bus"), (2, 2, "car"), (3, 3, None)],
+        "trip_labels": [
+            (1, 1, " Walk"), (1, 1, "walk"), (2, 2, "bus"), (2, 2, "car"), (3, 3, None)
+        ],
         "search_boxes": _search_boxes(draw),
         "geofences": _geofences(),
         "districts": _districts(),
@@ -122,7 +134,10 @@ def _poi_lines(pois: list[tuple]) -> list[tuple]:
 
 def _search_boxes(draw: random.Random) -> list[tuple]:
     times = [None, None, MONDAY, at(1800), datetime(2009, 7, 1)]
-    searches = [(-1e300, -1e300, 1e300, 1e300, None, None), (*_TOWNS[0], *_TOWNS[0], None, None)] * 2
+    searches = [
+        (-1e300, -1e300, 1e300, 1e300, None, None),
+        (*_TOWNS[0], *_TOWNS[0], None, None),
+    ] * 2
     searches += [(*corner, 5.0, 5.0, None, None) for corner in [*_NO_POSITIONS, (-math.inf, 0.0)]]
     for _ in range(40):
         x, y = _near(draw, draw.choice(_TOWNS), 15)

@@ -41,7 +41,7 @@ def near_blocks(
 
 
 def nearest_points(probes: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The indices and squared distances of each probe's ``k`` nearest points; the first wins ties."""
+    """Indices and squared distances of each probe's ``k`` nearest points; the first wins ties."""
     k = min(k, points.shape[1])
     indices, best = np.empty((probes.shape[1], k), dtype=np.int64), np.empty((probes.shape[1], k))
     pending = [(np.arange(probes.shape[1]), np.arange(points.shape[1]))]

@@ -26,9 +26,13 @@ def with_hilbert_index(points: DataFrame, name: str, resolution: float, bits: in
     column, row = (f"(floor({axis} / {resolution}D) + {1 << (bits - 1)})" for axis in "xy")
     points = points.withColumn(name, F.lit(0).cast("long"))
     for shift in range(bits - _STEP_BITS, -1, -_STEP_BITS):
-        digit_x, digit_y = (f"(shiftright({value}, {shift}) & {_STEP_SIDE - 1})" for value in (column, row))
+        digit_x, digit_y = (
+            f"(shiftright({value}, {shift}) & {_STEP_SIDE - 1})" for value in (column, row)
+        )
         orientation = f"({name} % {_ORIENTATIONS})"
-        entry = F.expr(f"int(({orientation} * {_STEP_SIDE} + {digit_x}) * {_STEP_SIDE} + {digit_y})")
+        entry = F.expr(
+            f"int(({orientation} * {_STEP_SIDE} + {digit_x}) * {_STEP_SIDE} + {digit_y})"
+        )
         so_far = F.expr(f"({name} - {orientation}) * {_STEP_SIDE**2}")
         points = points.withColumn(name, so_far + F.get(table, entry))
     return points

@@ -45,12 +45,16 @@ def find_corridors(
 
     strides = materialize(
         in_strides(pieces, cell_size / 2).select(
-            *TRAJECTORY, "heading", "x", "y", "metres", "pace", lane("").alias("src"), lane("end_").alias("dst")
+            *TRAJECTORY, "heading", "x", "y", "metres", "pace", lane("").alias("src"), lane(
+                "end_"
+            ).alias("dst")
         )
     )
     n_trajectories = F.count_distinct(*TRAJECTORY)
     flows = materialize(
-        strides.where(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(n_trajectories.alias("n"))
+        strides.where(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(
+            n_trajectories.alias("n")
+        )
     )
     links = (
         flows.where(F.col("n") >= min_trajectories)
@@ -66,7 +70,9 @@ def find_corridors(
         F.count_distinct("oid").alias("n_objects"),
         (1 / F.percentile_approx("pace", 0.5, 1000)).alias("median_speed"),
     )
-    return traffic.join(_typical_paths(members, cell_size), "corridor_id").where(F.col("length_m") >= min_length)
+    return traffic.join(_typical_paths(members, cell_size), "corridor_id").where(
+        F.col("length_m") >= min_length
+    )
 
 
 def _typical_paths(members: DataFrame, spacing: float) -> DataFrame:
@@ -74,7 +80,9 @@ def _typical_paths(members: DataFrame, spacing: float) -> DataFrame:
     angle = F.col("heading") * (math.tau / HEADINGS)
     station = F.floor((F.col("x") * F.cos(angle) + F.col("y") * F.sin(angle)) / spacing)
     in_order = F.sort_array(F.collect_list(F.struct("station", "position"))).getField("position")
-    legs = F.zip_with("path", F.slice("path", 2, F.size("path")), lambda a, b: F.hypot(b.x - a.x, b.y - a.y))
+    legs = F.zip_with(
+        "path", F.slice("path", 2, F.size("path")), lambda a, b: F.hypot(b.x - a.x, b.y - a.y)
+    )
     return (
         members.groupBy("corridor_id", station.alias("station"))
         .agg(F.struct(F.avg("x").alias("x"), F.avg("y").alias("y")).alias("position"))

@@ -25,7 +25,9 @@ def traffic_by_month_and_hour(fixes: DataFrame, years: range, box: Box = CITY_BO
     )
 
 
-def forecast_year(fixes: DataFrame, year: int, box: Box = CITY_BOX, history_years: int = 3) -> DataFrame:
+def forecast_year(
+    fixes: DataFrame, year: int, box: Box = CITY_BOX, history_years: int = 3
+) -> DataFrame:
     """The actual traffic in each month and hour of ``year``, and a forecast from the years before.
 
     The forecast is the product of the recent traffic per workday, the workdays in the month, the
@@ -49,7 +51,9 @@ def forecast_year(fixes: DataFrame, year: int, box: Box = CITY_BOX, history_year
         (months[-1, month].item(), hour, int(counts[-1, month, hour]), float(forecast[month, hour]))
         for month, hour in np.ndindex(12, 24)
     ]
-    return local_table(fixes.sparkSession, rows, "month date, hour int, actual_n bigint, forecast_n double")
+    return local_table(
+        fixes.sparkSession, rows, "month date, hour int, actual_n bigint, forecast_n double"
+    )
 
 
 def _seasonal_factors(rates: np.ndarray) -> np.ndarray:

@@ -8,5 +8,5 @@ HOLDOUT_FOLDS = 5
 
 
 def is_held_out(key: Column) -> Column:
-    """True for a fifth of the keys. It follows the key, so a row never changes sides between runs."""
+    """True for a fifth of the keys, so that a row never changes sides between runs."""
     return key % HOLDOUT_FOLDS == 0

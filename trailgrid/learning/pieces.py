@@ -25,11 +25,13 @@ def travel_pieces(fixes: DataFrame) -> DataFrame:
 
 
 def in_strides(pieces: DataFrame, stride: float) -> DataFrame:
-    """Cut pieces into equal parts of at most ``stride`` metres, each with its ends and ``metres``."""
+    """Cut pieces into equal parts of at most ``stride`` metres, with their own ends and length."""
     n_parts = F.ceil(F.col("metres") / stride)
 
     def at(offset: int, axis: str):
-        return F.col(axis) + (F.col(f"end_{axis}") - F.col(axis)) * (F.col("part") + offset) / n_parts
+        return F.col(axis) + (F.col(f"end_{axis}") - F.col(axis)) * (
+            F.col("part") + offset
+        ) / n_parts
 
     ends = {"x": at(0, "x"), "y": at(0, "y"), "end_x": at(1, "x"), "end_y": at(1, "y")}
     return (

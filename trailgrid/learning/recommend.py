@@ -39,7 +39,9 @@ def suggest(known: DataFrame, pois: DataFrame, k: int = 10, neighbours: int = 20
     audience = known.groupBy("poi_id").agg(F.count("*").alias("n_visitors"))
     items, _ = with_rank(audience.join(poi_sites(pois), "poi_id"), [F.desc("n_visitors"), "poi_id"])
 
-    nearby = nearest_sites(items, items.withColumnRenamed("poi_id", "other"), "other", neighbours + 1)
+    nearby = nearest_sites(
+        items, items.withColumnRenamed("poi_id", "other"), "other", neighbours + 1
+    )
     links = items.join(nearby, ["x", "y"]).where(F.col("other") != F.col("poi_id"))
     votes = materialize(
         known.join(links.select("poi_id", "other", "distance", "n_visitors"), "poi_id").join(
@@ -50,7 +52,9 @@ def suggest(known: DataFrame, pois: DataFrame, k: int = 10, neighbours: int = 20
     )
     overlap = votes.groupBy("poi_id", "other").agg(F.count("knows_other").alias("n_both"))
     closeness = F.exp(-F.col("distance") / NEAR_RADIUS)
-    affinity = (F.col("n_both") + closeness * _PRIOR_VISITORS) / (F.col("n_visitors") + _PRIOR_VISITORS)
+    affinity = (F.col("n_both") + closeness * _PRIOR_VISITORS) / (
+        F.col("n_visitors") + _PRIOR_VISITORS
+    )
     voted = (
         votes.where(F.col("knows_other").isNull())
         .join(overlap, ["poi_id", "other"])

@@ -44,13 +44,19 @@ def turning_points(pieces: DataFrame) -> DataFrame:
     crossing = from_start - side_of_line(end, next_start, next_end)
     part = F.try_divide(from_start, crossing)
     corner = Point(start.x + part * (end.x - start.x), start.y + part * (end.y - start.y))
-    least_crossing = F.col("metres") * F.col("following.metres") * math.sin(math.radians(MIN_TURN_DEGREES))
+    least_crossing = F.col("metres") * F.col("following.metres") * math.sin(
+        math.radians(MIN_TURN_DEGREES)
+    )
     between_pieces = (epoch_seconds() + F.col("seconds") + epoch_seconds("following.ts")) / 2
     return (
         in_sequence(reliable, order=["ts", "x", "y", "end_x", "end_y", "metres"])
         .where(F.abs(crossing) >= least_crossing)
-        .where(within(corner, end, MAX_CORNER_METRES) & within(corner, next_start, MAX_CORNER_METRES))
-        .select(*TRAJECTORY, corner.x.alias("x"), corner.y.alias("y"), between_pieces.alias("second"))
+        .where(
+            within(corner, end, MAX_CORNER_METRES) & within(corner, next_start, MAX_CORNER_METRES)
+        )
+        .select(
+            *TRAJECTORY, corner.x.alias("x"), corner.y.alias("y"), between_pieces.alias("second")
+        )
     )
 
 
@@ -66,18 +72,24 @@ def find_junctions(turns: DataFrame, min_turns: int) -> DataFrame:
     )
 
 
-def find_links(pieces: DataFrame, turns: DataFrame, junctions: DataFrame, min_trajectories: int) -> DataFrame:
-    """``a < b``, the trajectories between these two junctions each way, and their median seconds."""
+def find_links(
+    pieces: DataFrame, turns: DataFrame, junctions: DataFrame, min_trajectories: int
+) -> DataFrame:
+    """The junctions ``a < b`` that trajectories pass in succession, with the traffic between."""
     track = (
         pieces.withColumn("second", epoch_seconds().cast("double"))
         .select(*turns.columns, "end_x", "end_y", "seconds", "metres")
         .union(turns.select("*", "x", "y", F.lit(0), F.lit(1.0)))
     )
     part = F.least(distance(point("junction_"), point()) / F.col("metres"), F.lit(1.0))
-    sites = junctions.select("junction", F.col("x").alias("junction_x"), F.col("y").alias("junction_y"))
+    sites = junctions.select(
+        "junction", F.col("x").alias("junction_x"), F.col("y").alias("junction_y")
+    )
     passes = materialize(
         pairs_along_segments(track, sites, JUNCTION_RADIUS, "junction_")
-        .select(*TRAJECTORY, "junction", (F.col("second") + part * F.col("seconds")).alias("moment"))
+        .select(
+            *TRAJECTORY, "junction", (F.col("second") + part * F.col("seconds")).alias("moment")
+        )
         .withColumn("ts", from_epoch_seconds(F.floor("moment")))
     )
     here, there = F.col("junction"), F.col("following.junction")
@@ -88,7 +100,9 @@ def find_links(pieces: DataFrame, turns: DataFrame, junctions: DataFrame, min_tr
         .agg(
             F.count_distinct(*TRAJECTORY).alias("n_trajectories"),
             F.avg((here < there).cast("int")).alias("forward_share"),
-            F.percentile_approx(F.col("following.moment") - F.col("moment"), 0.5, 1000).alias("median_seconds"),
+            F.percentile_approx(F.col("following.moment") - F.col("moment"), 0.5, 1000).alias(
+                "median_seconds"
+            ),
         )
         .where(F.col("n_trajectories") >= min_trajectories)
     )
@@ -96,7 +110,9 @@ def find_links(pieces: DataFrame, turns: DataFrame, junctions: DataFrame, min_tr
 
 def without_shortcuts(links: DataFrame) -> DataFrame:
     """Drop each link whose ends two busier links join: its trajectories only missed a junction."""
-    both_ways = links.select("a", "b", "n_trajectories").union(links.select("b", "a", "n_trajectories"))
+    both_ways = links.select("a", "b", "n_trajectories").union(
+        links.select("b", "a", "n_trajectories")
+    )
     shortcuts = (
         links.join(both_ways.toDF("a", "via", "n_first"), "a")
         .join(both_ways.toDF("via", "b", "n_second"), ["via", "b"])

@@ -42,12 +42,18 @@ def score_routes(
         )
         .withColumn("direct_m", distance(point("from_"), point("to_")))
         .where(F.col("direct_m") >= area_size / 2)
-        .withColumn("areas", F.xxhash64(F.least(origin, destination), F.greatest(origin, destination)))
+        .withColumn(
+            "areas", F.xxhash64(F.least(origin, destination), F.greatest(origin, destination))
+        )
         .withColumn("distance_band", F.floor(F.log2("direct_m")))
     )
 
-    circuity = F.greatest(F.percentile_approx(F.col("length_m") / F.col("direct_m"), 0.5, 1000), F.lit(1.0))
-    peers = trips.groupBy("areas").agg((F.count("*") - 1).alias("n_peers"), circuity.alias("of_peers"))
+    circuity = F.greatest(
+        F.percentile_approx(F.col("length_m") / F.col("direct_m"), 0.5, 1000), F.lit(1.0)
+    )
+    peers = trips.groupBy("areas").agg(
+        (F.count("*") - 1).alias("n_peers"), circuity.alias("of_peers")
+    )
     bands = trips.groupBy("distance_band").agg(circuity.alias("of_band"))
     compared = trips.join(peers, "areas")
     has_peers = F.col("n_peers") >= min_peers
@@ -83,7 +89,10 @@ def _off_route_shares(pieces: DataFrame, trips: DataFrame) -> DataFrame:
         .groupBy("areas", F.col("adjacent_x").alias("cell_x"), F.col("adjacent_y").alias("cell_y"))
         .agg((F.count_distinct(*TRAJECTORY) - 1).alias("n_others"))
     )
-    off_route = F.when(F.col("n_others") < F.col("n_peers") * RARE_SHARE, F.col("metres")).otherwise(0.0)
+    off_route = (
+        F.when(F.col("n_others") < F.col("n_peers") * RARE_SHARE, F.col("metres"))
+        .otherwise(0.0)
+    )
     return (
         footprints.join(usage, ["areas", "cell_x", "cell_y"])
         .groupBy(*TRAJECTORY)

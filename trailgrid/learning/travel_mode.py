@@ -63,8 +63,10 @@ def motion_features(fixes: DataFrame) -> DataFrame:
     )
 
 
-def classify_trajectories(fixes: DataFrame, labels: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Train a random forest on the labelled trajectories that are not held out, and apply it to all.
+def classify_trajectories(
+    fixes: DataFrame, labels: DataFrame, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Train a random forest on the labels that are not held out, and apply it to all trajectories.
 
     ``predicted_mode`` is null only if there is nothing to learn from.
     """

@@ -43,7 +43,9 @@ def predict_durations(fixes: DataFrame) -> DataFrame:
             F.log(distance(point("first."), point("last.")) + PLACE_CELL).alias("log_metres"),
             is_workday("first.ts").alias("workday"),
             F.hour("first.ts").alias("hour"),
-            F.xxhash64(F.least(origin, destination), F.greatest(origin, destination)).alias("errand"),
+            F.xxhash64(
+                F.least(origin, destination), F.greatest(origin, destination)
+            ).alias("errand"),
         )
         .where(F.col("actual_seconds") > 0)
     )
@@ -55,9 +57,13 @@ def predict_durations(fixes: DataFrame) -> DataFrame:
     fitted = trips.rows.withColumn("estimate", trend + F.lit(intercept))
     for keys, half_trust in _DURATION_EFFECTS:
         trust = F.count(target) / (F.count(target) + half_trust)
-        effects = fitted.groupBy(*keys).agg((_median(target - F.col("estimate")) * trust).alias("effect"))
+        effects = fitted.groupBy(*keys).agg(
+            (_median(target - F.col("estimate")) * trust).alias("effect")
+        )
         corrected = F.col("estimate") + F.coalesce("effect", F.lit(0.0))
-        trips.replace(fitted.join(effects, list(keys)).withColumn("estimate", corrected).drop("effect"))
+        trips.replace(
+            fitted.join(effects, list(keys)).withColumn("estimate", corrected).drop("effect")
+        )
         fitted = trips.rows
     return fitted.where(is_held_out(F.col("id"))).select(
         *TRAJECTORY, "actual_seconds", F.exp("estimate").alias("predicted_seconds")
@@ -85,9 +91,15 @@ def predict_destinations(fixes: DataFrame, min_fixes: int = 10, reach: float = 1
         fixes_in_sequence(fixes)
         .where(length >= min_fixes)
         .groupBy(*TRAJECTORY)
-        .agg(*position("start", F.lit(1)), *position("known", F.floor(length / 2)), *position("end", length))
+        .agg(
+            *position("start", F.lit(1)),
+            *position("known", F.floor(length / 2)),
+            *position("end", length),
+        )
+    )
+    held_out, training = trips.where(is_held_out(F.col("id"))), trips.where(
+        ~is_held_out(F.col("id"))
     )
-    held_out, training = trips.where(is_held_out(F.col("id"))), trips.where(~is_held_out(F.col("id")))
 
     start, known, end = point("start_"), point("known_"), point("end_")
     onwards = (end.x - known.x) * (known.x - start.x) + (end.y - known.y) * (known.y - start.y)
@@ -98,18 +110,22 @@ def predict_destinations(fixes: DataFrame, min_fixes: int = 10, reach: float = 1
         extended = F.col(f"known_{axis}") + so_far * (factor or 0.0)
         return F.coalesce(f"habit.goal_{axis}", extended).alias(f"predicted_{axis}")
 
-    return held_out.join(_closest_habits(held_out, training, reach), list(TRAJECTORY), "left").select(
+    return held_out.join(
+        _closest_habits(held_out, training, reach), list(TRAJECTORY), "left"
+    ).select(
         *TRAJECTORY, *known, *end, predicted("x"), predicted("y")
     )
 
 
 def _closest_habits(trips: DataFrame, training: DataFrame, reach: float) -> DataFrame:
-    """For each trip, the goal of its object's most similar earlier trips, if they are similar at all.
+    """For each trip, the goal of its object's most similar known trips, if any is similar.
 
     Earlier trips are merged by cell, so even a fleet has a bounded number of habits per place.
     """
     errands = training.groupBy(
-        "oid", *cell(PLACE_CELL, point("start_")), _place("known_").alias("via"), _place("end_").alias("to")
+        "oid", *cell(
+            PLACE_CELL, point("start_")
+        ), _place("known_").alias("via"), _place("end_").alias("to")
     ).agg(
         F.count("*").alias("n"),
         *(F.avg(f"known_{axis}").alias(axis) for axis in "xy"),
@@ -122,7 +138,12 @@ def _closest_habits(trips: DataFrame, training: DataFrame, reach: float) -> Data
     )
     mismatch = F.col("distance") + distance(point("start_"), point("home_"))
     return (
-        pairs_within(halfway, with_adjacent_cells(materialize(habits)), reach, on=["oid", "adjacent_x", "adjacent_y"])
+        pairs_within(
+            halfway,
+            with_adjacent_cells(materialize(habits)),
+            reach,
+            on=["oid", "adjacent_x", "adjacent_y"],
+        )
         .where(mismatch <= distance(point("known_"), point("start_")) + PLACE_CELL)
         .groupBy(*TRAJECTORY)
         .agg(F.min(F.struct(mismatch, "goal_x", "goal_y")).alias("habit"))

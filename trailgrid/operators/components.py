@@ -74,7 +74,9 @@ def proximity_groups(points: DataFrame, radius: float, on: Sequence[str] = ()) -
 
 
 def _without_repeats(edges: DataFrame) -> DataFrame:
-    ordered = edges.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+    ordered = edges.select(
+        F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
+    )
     return ordered.where(F.col("src") != F.col("dst")).distinct()
 
 

@@ -85,7 +85,9 @@ def partial_owner_weights(
         labels = {name: _label_codes(table, columns) for name, columns in same.items()}
 
         for left, right, probes, points in _cells(table, starts):
-            nearest[left] = nearest_with_other_label(probes, owner[left], points, owner[right], radius)
+            nearest[left] = nearest_with_other_label(
+                probes, owner[left], points, owner[right], radius
+            )
             for rows, columns, near in near_blocks(probes, points, radius):
                 weights = weight[right][columns].astype(float)
                 for name, label in labels.items():

@@ -123,8 +123,13 @@ def pairs_along_segments(
         clamped = F.when(part < 0, 0.0).when(part > 1, 1.0).otherwise(part)
         return F.coalesce(start.y + clamped * (end.y - start.y), if_upright)
 
-    west, east = F.col("grid_x") * size - padded(radius), (F.col("grid_x") + 1) * size + padded(radius)
-    crossing = rect_between(Point(west, y_at(west, start.y)), Point(east, y_at(east, end.y))).grown(radius)
+    west, east = F.col("grid_x") * size - padded(radius), (
+        F.col("grid_x") + 1
+    ) * size + padded(radius)
+    crossing = (
+        rect_between(Point(west, y_at(west, start.y)), Point(east, y_at(east, end.y)))
+        .grown(radius)
+    )
     along = in_every_cell(segments, area._replace(min_y=crossing.min_y, max_y=crossing.max_y), size)
     return (
         balanced_join(along, in_own_cell(points, size, prefix), [GRID], pair_cost)
@@ -137,5 +142,7 @@ def with_adjacent_cells(cells: DataFrame) -> DataFrame:
     """Copy each row to ``adjacent_x, adjacent_y``: its ``cell_x, cell_y`` and the eight around."""
     for axis in "xy":
         index = F.col(f"cell_{axis}")
-        cells = cells.withColumn(f"adjacent_{axis}", F.explode(F.array(index - 1, index, index + 1)))
+        cells = cells.withColumn(
+            f"adjacent_{axis}", F.explode(F.array(index - 1, index, index + 1))
+        )
     return cells

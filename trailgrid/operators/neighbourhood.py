@@ -1,7 +1,7 @@
 """Exact counts of what lies within a radius, without listing the close pairs.
 
-*Probes* are the distinct rows whose surroundings are asked for, and *points* are what is looked for.
-Both need finite ``x`` and ``y`` and are read twice, so costly ones should be materialized.
+*Probes* are the distinct rows whose surroundings are asked for, and *points* are what is looked
+for. Both need finite ``x`` and ``y`` and are read twice, so costly ones should be materialized.
 
 While points have few partners, a grid join with an aggregate on top is fastest. In a city the pairs
 grow with the square of the data; if the join's plan shows that, the cells are handed to
@@ -122,7 +122,9 @@ def with_weight_bound(probes: DataFrame, points: DataFrame, radius: float, name:
     return joined.select(*probes.columns, F.coalesce(name, F.lit(0)).alias(name))
 
 
-def _plan(probes: DataFrame, points: DataFrame, radius: float, on: Sequence[str] = ()) -> BalancedJoin:
+def _plan(
+    probes: DataFrame, points: DataFrame, radius: float, on: Sequence[str] = ()
+) -> BalancedJoin:
     """Plan the join. Counting in bulk does not mind wider cells, which halve the shuffle."""
     join = grid_join(probes, points, radius, on)
     if _is_crowded(join) and join.pairs_per_row < _WIDEN_BELOW_PAIRS_PER_ROW:

@@ -67,7 +67,9 @@ class Packs:
                 F.expr(f"shiftleft(1L, int(number % {_MASK_BITS}))").alias("bit"),
             )
         )
-        stand_in = F.struct(F.min("x").alias("x"), F.min("y").alias("y"), F.bit_or("bit").alias("bit"))
+        stand_in = F.struct(
+            F.min("x").alias("x"), F.min("y").alias("y"), F.bit_or("bit").alias("bit")
+        )
         self._packs = self.slots.groupBy(*PACK).agg(
             *bounding_rect(),
             F.collect_list(F.struct("x", "y", "bit")).alias("members"),
@@ -95,7 +97,9 @@ class Packs:
         box = rect()
         centres = {"mid_x": (box.min_x + box.max_x) / 2, "mid_y": (box.min_y + box.max_y) / 2}
         reach = self._radius + 0.75 * self._cell_size
-        pairs = pairs_along_segments(segments, self._packs.withColumns(centres), reach, "mid_", _PAIR_COST)
+        pairs = pairs_along_segments(
+            segments, self._packs.withColumns(centres), reach, "mid_", _PAIR_COST
+        )
         start, end, member = point(), point("end_"), point("member.")
         return (
             self._opened(pairs, squared_gap(rect_between(start, end), box))

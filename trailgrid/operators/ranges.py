@@ -38,7 +38,9 @@ def fixes_per_search(searches: DataFrame, fixes: DataFrame, search_id: str) -> D
     search does not touch every fix.
     """
     box = rect()
-    usable = F.forall(F.array(*box), is_finite) & (box.min_x <= box.max_x) & (box.min_y <= box.max_y)
+    usable = F.forall(F.array(*box), is_finite) & (box.min_x <= box.max_x) & (
+        box.min_y <= box.max_y
+    )
     search_cells, fix_cells = _on_grids(searches.where(usable), box, fixes)
     join = plan_join(search_cells, fix_cells, _KEYS)
 
@@ -124,7 +126,9 @@ def points_in_polygons(polygons: DataFrame, points: DataFrame, polygon_id: str)
 
     bands = (
         outlines.withColumn("edge", F.explode(F.transform(ring, edge_from)))
-        .withColumn("band", F.explode(F.sequence(band_of(F.col("edge.a.y")), band_of(F.col("edge.b.y")))))
+        .withColumn(
+            "band", F.explode(F.sequence(band_of(F.col("edge.a.y")), band_of(F.col("edge.b.y"))))
+        )
         .groupBy(polygon_id, "band")
         .agg(F.collect_list("edge").alias("edges"))
     )

@@ -1,8 +1,9 @@
 """Time order within trajectories, without ever holding a long trajectory in one task.
 
 A window over a trajectory sends all its fixes to one task, so it is used only after a check that
-all are short. Otherwise fixes are ordered within one-hour slices, and just one summary row per slice
-is ordered across the trajectory. The calendar bounds those rows, however many fixes there are.
+all are short. Otherwise fixes are ordered within one-hour slices, and just one summary row per
+slice is ordered across the trajectory. The calendar bounds those rows, however many fixes there
+are.
 """
 
 from __future__ import annotations
@@ -72,7 +73,7 @@ def fixes_in_sequence(fixes: DataFrame) -> DataFrame:
 
 
 def steps(fixes: DataFrame) -> DataFrame:
-    """Each fix in sequence that has a successor, with the ``metres`` and ``seconds`` to get there."""
+    """Each fix in sequence that has a successor, with the ``metres`` and ``seconds`` to it."""
     return (
         fixes_in_sequence(fixes)
         .where(F.col("following").isNotNull())
@@ -111,7 +112,9 @@ def in_chunks(fixes: DataFrame, look_ahead_slices: int = 0) -> DataFrame:
     routes = (
         sliced.groupBy(*slice_keys)
         .count()
-        .withColumn("filled", F.floor((F.sum("count").over(across) - F.col("count")) / MAX_TASK_ROWS))
+        .withColumn(
+            "filled", F.floor((F.sum("count").over(across) - F.col("count")) / MAX_TASK_ROWS)
+        )
         .withColumn("home", F.dense_rank().over(whole.orderBy("filled")))
         .withColumn("readers", F.array_distinct(F.array_compact(F.array(*readers))))
         .select(*slice_keys, "home", F.explode("readers").alias("chunk"))

@@ -30,7 +30,9 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
         .agg(rarest_first.alias("tokens"))
         .where(F.size("tokens") >= min_size)
     )
-    kinds = materialize(sets.select("tokens").distinct().withColumn("kind", F.monotonically_increasing_id()))
+    kinds = materialize(
+        sets.select("tokens").distinct().withColumn("kind", F.monotonically_increasing_id())
+    )
     owners = materialize(sets.join(kinds, "tokens").select("owner", "kind"))
     matches = materialize(_similar_kinds(kinds, threshold))
 
@@ -68,7 +70,9 @@ def _similar_kinds(kinds: DataFrame, threshold: float) -> DataFrame:
         .where(F.least("rest_a", "rest_b") >= both_sizes * overlap_share)
         .where(by_size("a") <= by_size("b"))
         .withColumn("n_shared", F.size(F.array_intersect("tokens_a", "tokens_b")).cast("long"))
-        .select("kind_a", "kind_b", n_shared, (n_shared / (both_sizes - n_shared)).alias("similarity"))
+        .select(
+            "kind_a", "kind_b", n_shared, (n_shared / (both_sizes - n_shared)).alias("similarity")
+        )
         .where(F.col("similarity") >= threshold)
         .distinct()
     )

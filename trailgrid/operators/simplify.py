@@ -18,7 +18,7 @@ from trailgrid.operators.sequence import in_chunks, map_chunks
 
 
 def simplify(fixes: DataFrame, tolerance: float) -> DataFrame:
-    """Keep few of the timed fixes, such that each dropped one is within ``tolerance`` of the new path.
+    """Keep few timed fixes, such that each dropped one is within ``tolerance`` of the new path.
 
     Very long trajectories are simplified in parallel chunks, which costs two points per chunk.
     """
@@ -28,8 +28,8 @@ def simplify(fixes: DataFrame, tolerance: float) -> DataFrame:
 def straight_pieces(fixes: DataFrame, tolerance: float) -> DataFrame:
     """The segments of the simplified trajectories.
 
-    Each is the fix that it starts at, with ``end_x``, ``end_y``, its ``metres`` and ``seconds``, and
-    the number ``n_steps`` of steps between fixes that it replaces.
+    Each is the fix that it starts at, with ``end_x``, ``end_y``, its ``metres`` and ``seconds``,
+    and the number ``n_steps`` of steps between fixes that it replaces.
     """
     segments = _corners(fixes, tolerance).where(F.col("n_steps") > 0)
     return segments.withColumn("metres", distance(point("end_"), point()))

@@ -48,7 +48,11 @@ class BalancedJoin(NamedTuple):
 
     def pairs(self) -> DataFrame:
         """The inner join. Both sides grow with the data, so neither is ever broadcast."""
-        return self.partitioned(self.left).hint("merge").join(self.partitioned(self.right), self.keys)
+        return (
+            self.partitioned(self.left)
+            .hint("merge")
+            .join(self.partitioned(self.right), self.keys)
+        )
 
 
 def plan_join(

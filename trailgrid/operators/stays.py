@@ -92,7 +92,9 @@ def _hand_over(extents: pd.DataFrame, radius: float) -> pd.DataFrame:
     handed, anchor = [], None
     for chunk in extents.sort_values("chunk").itertuples():
         if anchor is not None:
-            handed.append((chunk.id, chunk.oid, chunk.chunk, int(anchor.second), anchor.x, anchor.y))
+            handed.append(
+                (chunk.id, chunk.oid, chunk.chunk, int(anchor.second), anchor.x, anchor.y)
+            )
             dx = max(chunk.max_x - anchor.x, anchor.x - chunk.min_x)
             dy = max(chunk.max_y - anchor.y, anchor.y - chunk.min_y)
             if dx * dx + dy * dy <= radius * radius:

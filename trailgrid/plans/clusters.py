@@ -39,7 +39,9 @@ def dbscan(points: DataFrame, radius: float = NEAR_RADIUS, min_points: int = 4)
     """
     positions = materialize(weighted_positions(points))
     crowded = weight_within(positions.drop("weight"), positions, radius)
-    crowded = materialize(crowded.select("x", "y", (F.col("nearby") >= min_points).alias("is_core")))
+    crowded = materialize(
+        crowded.select("x", "y", (F.col("nearby") >= min_points).alias("is_core"))
+    )
 
     groups = proximity_groups(crowded.where("is_core"), radius)
     names = groups.groupBy("group").agg(F.min(F.struct("x", "y")).alias("cluster"))
@@ -52,7 +54,9 @@ def dbscan(points: DataFrame, radius: float = NEAR_RADIUS, min_points: int = 4)
         .agg(F.min_by("cluster", closeness).alias("cluster"))
         .toDF(*cores.columns)
     )
-    labelled = cores.withColumn("kind", F.lit("core")).union(borders.withColumn("kind", F.lit("border")))
+    labelled = cores.withColumn("kind", F.lit("core")).union(
+        borders.withColumn("kind", F.lit("border"))
+    )
     return points.join(labelled, ["x", "y"], "left").select(
         *points.columns,
         F.coalesce("kind", F.lit("noise")).alias("point_kind"),
@@ -89,13 +93,17 @@ def busy_regions(fixes: DataFrame, cell_size: float = 100.0, min_objects: int =
     """Join touching cells that each see ``min_objects`` into regions, named by their first cell."""
     node = cell_id(cell_size).alias("node")
     visits = materialize(distinct_fixes(fixes).groupBy(node, "oid").agg(F.count("*").alias("n")))
-    busy = materialize(visits.groupBy("node").count().where(F.col("count") >= min_objects).select("node"))
+    busy = materialize(
+        visits.groupBy("node").count().where(F.col("count") >= min_objects).select("node")
+    )
     touching = (
         with_adjacent_cells(busy.select("node", *cell_of_key(F.col("node"))))
         .select(F.col("node").alias("src"), cell_key(point("adjacent_")).alias("dst"))
         .join(busy.toDF("dst"), "dst")
     )
-    regions = relabel(busy.withColumn("region", F.col("node")), "region", connected_components(touching))
+    regions = relabel(
+        busy.withColumn("region", F.col("node")), "region", connected_components(touching)
+    )
     sizes = regions.groupBy("region").agg(F.count("*").alias("n_cells"))
     traffic = (
         visits.join(regions, "node")

@@ -39,7 +39,7 @@ def density_raster(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DENSITY_RASTER_SQL = """
 SELECT CASE WHEN w = 0 THEN 0 ELSE floor((x - min_x) / w * 500) END::BIGINT AS px,
-       CASE WHEN w = 0 OR h = 0 THEN 0 ELSE floor((y - min_y) / h * (500 * h / w)) END::BIGINT AS py,
+       if(w = 0 OR h = 0, 0, floor((y - min_y) / h * (500 * h / w)))::BIGINT AS py,
        count(*) AS n
 FROM (SELECT x, y, min(x) OVER () AS min_x, min(y) OVER () AS min_y,
              max(x) OVER () - min_x AS w, max(y) OVER () - min_y AS h
@@ -156,7 +156,8 @@ WITH RECURSIVE placed(x, y, quad_path, min_x, max_x, min_y, max_y, n) AS (
     FROM ({DISTINCT_FIXES_SQL}) WHERE {IN_CITY}
     UNION ALL
     SELECT x, y, path, if(x > mid_x, mid_x, min_x), if(x > mid_x, max_x, mid_x),
-           if(y > mid_y, mid_y, min_y), if(y > mid_y, max_y, mid_y), count(*) OVER (PARTITION BY path)
+           if(y > mid_y, mid_y, min_y), if(y > mid_y, max_y, mid_y),
+           count(*) OVER (PARTITION BY path)
     FROM (SELECT *, (min_x + max_x) / 2 AS mid_x, (min_y + max_y) / 2 AS mid_y,
                  quad_path || (2 * (x > mid_x)::INT + (y > mid_y)::INT) AS path
           FROM placed WHERE n > 200 AND len(quad_path) < 12))

@@ -140,11 +140,15 @@ def convoys(
     )
 
 
-def _cluster_history(fixes: DataFrame, radius: float, min_objects: int, min_minutes: int) -> DataFrame:
-    """Each object's ``group`` minute by minute, in its long enough ``run``s of large enough groups."""
+def _cluster_history(
+    fixes: DataFrame, radius: float, min_objects: int, min_minutes: int
+) -> DataFrame:
+    """Each object's ``group`` minute by minute, in each long ``run`` of large enough groups."""
 
     def in_large(rows: DataFrame, key: str) -> DataFrame:
-        return rows.join(rows.groupBy(key).count().where(F.col("count") >= min_objects), key, "semi")
+        return rows.join(
+            rows.groupBy(key).count().where(F.col("count") >= min_objects), key, "semi"
+        )
 
     positions = (
         timed(fixes)

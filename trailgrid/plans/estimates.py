@@ -76,9 +76,13 @@ def estimate_pairs(
     share = sum(weight * F.col(name) / (totals[name] or 1.0) for name in bounds) / len(bounds)
     chance = F.least(share * sample_size, F.lit(1.0))
     drawn = probes.where(uniform_draw(["x", "y"], seed) < chance)
-    counts = weight_within_radii(drawn.select("x", "y", (weight / chance).alias("scale")), points, radii)
+    counts = weight_within_radii(
+        drawn.select("x", "y", (weight / chance).alias("scale")), points, radii
+    )
 
-    every_radius = probes.sparkSession.range(1).select(F.explode(F.lit(list(radii))).alias("radius"))
+    every_radius = probes.sparkSession.range(1).select(
+        F.explode(F.lit(list(radii))).alias("radius")
+    )
     n_pairs = F.round(F.coalesce(F.sum(F.col("scale") * F.col("nearby")), F.lit(0.0)))
     return (
         counts.unionByName(every_radius, allowMissingColumns=True)
@@ -93,7 +97,9 @@ def estimate_join_size(
     """Tell, before the two radius sweeps are run, how many pairs each radius will give."""
     fixes, pois = read_table(spark, data_dir, "fixes"), read_table(spark, data_dir, "pois")
     seasonal, anytime = seasonal_positions(fixes)
-    visits = materialize(weighted_positions(distinct_fixes(fixes.where(on_workday_of(REPORT_YEARS)))))
+    visits = materialize(
+        weighted_positions(distinct_fixes(fixes.where(on_workday_of(REPORT_YEARS))))
+    )
     hotspots = estimate_pairs(seasonal.withColumnRenamed("n_here", "weight"), anytime, radii)
     popularity = estimate_pairs(weighted_positions(poi_sites(pois)), visits, radii)
     return hotspots.select(F.lit("hotspots").alias("report"), "*").union(
@@ -129,18 +135,24 @@ def visitors_by_period(sketches: DataFrame, period: Column) -> DataFrame:
     )
 
 
-def approx_cell_visitors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def approx_cell_visitors(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store yearly sketches per 1 km cell, and estimate its visitors per year and in all years."""
     output = output or scratch_path(spark, "visitor_sketches")
     with publishing(spark, output) as folder:
         yearly_sketches(read_table(spark, data_dir, "fixes")).write.parquet(folder)
-    return visitors_by_period(spark.read.parquet(output), F.explode(F.array("year_label", F.lit("all"))))
+    return visitors_by_period(
+        spark.read.parquet(output), F.explode(F.array("year_label", F.lit("all")))
+    )
 
 
 def speed_quantiles(fixes: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Percentiles of the speed between consecutive fixes, by hour of workdays and weekends."""
     speed = F.col("metres") / F.col("seconds")
-    quantiles = F.percentile_approx(speed, [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
+    quantiles = F.percentile_approx(
+        speed, [percent / 100 for percent in percents], _QUANTILE_ACCURACY
+    )
     return (
         steps(fixes)
         .where(F.col("seconds").between(1, MAX_STEP_SECONDS))

@@ -100,7 +100,9 @@ FROM ({PARSED_POI_LINES_SQL}) l LEFT JOIN ({USABLE_POI_LINES_SQL}) u USING (line
 
 def export_fixes_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export all fixes as headerless CSV ``id,oid,x,y,time``, and read them back."""
-    return write_fix_files(read_table(spark, data_dir, "fixes"), output or scratch_path(spark, "fixes"))
+    return write_fix_files(
+        read_table(spark, data_dir, "fixes"), output or scratch_path(spark, "fixes")
+    )
 
 
 EXPORTED_FIXES_SQL = "SELECT id, oid, x, y, ts FROM fixes"
@@ -108,7 +110,9 @@ EXPORTED_FIXES_SQL = "SELECT id, oid, x, y, ts FROM fixes"
 
 def export_pois_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export all POIs as headerless CSV ``poi_id,tags,x,y``, and read them back."""
-    return write_poi_files(read_table(spark, data_dir, "pois"), output or scratch_path(spark, "pois"))
+    return write_poi_files(
+        read_table(spark, data_dir, "pois"), output or scratch_path(spark, "pois")
+    )
 
 
 EXPORTED_POIS_SQL = "SELECT poi_id, nullif(tags, '') AS tags, x, y FROM pois"

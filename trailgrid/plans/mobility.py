@@ -48,7 +48,9 @@ def mobility_profiles(fixes: DataFrame, cell_size: float = 500.0) -> DataFrame:
         recordings.join(active_days, "oid")
         .join(in_cells, "oid")
         .join(spread, "oid")
-        .select("oid", "n_trajectories", "n_days", "n_cells", "longest_streak", "gyration_m", "entropy")
+        .select(
+            "oid", "n_trajectories", "n_days", "n_cells", "longest_streak", "gyration_m", "entropy"
+        )
     )
 
 

@@ -48,6 +48,7 @@ def cell_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def crossing_times(fixes: DataFrame, cell_size: float) -> DataFrame:
     """``src, dst, duration``: the lower median of the seconds from entering a cell to entering a
     touching one. The exact median is read from a histogram, which stays small for a busy crossing.
+
     """
     entries = materialize(
         fixes_in_sequence(fixes)

@@ -40,7 +40,9 @@ FROM ({POI_TAGS_SQL}) GROUP BY ALL
 """
 
 
-def footfall_by_amenity(pois: DataFrame, fixes: DataFrame, radius: float = NEAR_RADIUS) -> DataFrame:
+def footfall_by_amenity(
+    pois: DataFrame, fixes: DataFrame, radius: float = NEAR_RADIUS
+) -> DataFrame:
     """The fixes and trajectories near each kind of amenity by hour, on workdays and at weekends.
 
     A fix counts once for a kind, however many POIs of that kind are near it.
@@ -83,7 +85,9 @@ def group_duplicates(pois: DataFrame, radius: float = NEAR_RADIUS) -> DataFrame:
     places = materialize(pois.select("poi_id", name, "x", "y").distinct())
     groups = proximity_groups(located(places).where(F.col("name").isNotNull()), radius, ["name"])
     members = places.join(groups, keys).select("poi_id", "group")
-    summaries = members.groupBy("group").agg(F.min("poi_id").alias("first"), F.count("*").alias("size"))
+    summaries = members.groupBy("group").agg(
+        F.min("poi_id").alias("first"), F.count("*").alias("size")
+    )
     return places.join(members.join(summaries, "group"), "poi_id", "left").select(
         "poi_id",
         F.coalesce("first", "poi_id").alias("keep_id"),

@@ -56,7 +56,9 @@ def monthly_popularity(
     POIs at one position add up, and a position without a visit in a month has no row.
     """
     spots = materialize(weighted_positions(located(pois).select(*POI_COLUMNS).distinct()))
-    visits = materialize(weighted_positions(_report_fixes(fixes, years), month_start().alias("day")))
+    visits = materialize(
+        weighted_positions(_report_fixes(fixes, years), month_start().alias("day"))
+    )
     return weight_within_radii(spots, visits, radii, by=["day"]).select(
         "radius",
         year_label("day").alias("year"),
@@ -202,18 +204,23 @@ totals AS (
     SELECT count(*) FILTER (year = 2008) AS t_2008, count(*) FILTER (year = 2009) AS t_2009 FROM f)
 SELECT poi_id, n_2008, n_2009, n_2009 - n_2008 AS n_gain,
        (n_2009 / nullif(t_2009, 0)) / (nullif(n_2008, 0) / t_2008) AS share_ratio
-FROM (SELECT poi_id, count(*) FILTER (year = 2008) AS n_2008, count(*) FILTER (year = 2009) AS n_2009
+FROM (SELECT poi_id, count(*) FILTER (year = 2008) AS n_2008,
+             count(*) FILTER (year = 2009) AS n_2009
       FROM ({DISTINCT_POIS_SQL}) p JOIN f ON {near("p", "f")} GROUP BY ALL), totals
 """
 
 
 def never_visited(
-    pois: DataFrame, fixes: DataFrame, radius: float = NEAR_RADIUS, years: Sequence[int] = REPORT_YEARS
+    pois: DataFrame, fixes: DataFrame, radius: float = NEAR_RADIUS, years: Sequence[
+        int
+    ] = REPORT_YEARS
 ) -> DataFrame:
-    """The located POIs without a workday fix nearby in ``years``, and whether any other came near."""
+    """The located POIs without a workday fix nearby in ``years``, and whether another came near."""
     reported = F.coalesce(on_workday_of(years), F.lit(False))
     seen = (
-        fixes_near_spots(pois, located(fixes).withColumn("reported", reported), radius, ["reported"])
+        fixes_near_spots(
+            pois, located(fixes).withColumn("reported", reported), radius, ["reported"]
+        )
         .groupBy("x", "y")
         .agg(F.bool_or("reported").alias("reported"))
     )

@@ -81,7 +81,9 @@ def with_nearest_poi(fixes: DataFrame, pois: DataFrame) -> DataFrame:
 
 def nearest_poi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to every fix its nearest POI, however far away that is."""
-    return with_nearest_poi(read_table(spark, data_dir, "fixes"), read_table(spark, data_dir, "pois"))
+    return with_nearest_poi(
+        read_table(spark, data_dir, "fixes"), read_table(spark, data_dir, "pois")
+    )
 
 
 NEAREST_POI_SQL = f"""

@@ -69,7 +69,9 @@ class _Inputs:
 
 
 def _restaurants(inputs: _Inputs, settings: ReportSettings, folder: str) -> DataFrame:
-    return write_poi_files(pois_in_box(inputs.pois, settings.box, settings.keyword), f"{folder}/rows")
+    return write_poi_files(
+        pois_in_box(inputs.pois, settings.box, settings.keyword), f"{folder}/rows"
+    )
 
 
 def _traffic(inputs: _Inputs, settings: ReportSettings, folder: str) -> DataFrame:
@@ -129,7 +131,9 @@ def write_reports(
         return spark.read.schema(_RUN_SCHEMA).json([f"{output}/{name}/run" for name in of])
 
     finished = [name for name in names if exists(spark, f"{output}/{name}")]
-    if differing := [run.report for run in runs(finished).collect() if run.settings != repr(settings)]:
+    if differing := [
+        run.report for run in runs(finished).collect() if run.settings != repr(settings)
+    ]:
         raise FileExistsError(f"{output} holds {differing} made with other settings")
 
     for name in names:

@@ -28,7 +28,9 @@ from trailgrid.sources.tables import read_table
 _RESTAURANTS_SQL = f"{DISTINCT_POIS_SQL} AND contains(tags, 'restaurant')"
 
 
-def pois_in_box(pois: DataFrame, box: Box = CITY_BOX, keyword: str = RESTAURANT_KEYWORD) -> DataFrame:
+def pois_in_box(
+    pois: DataFrame, box: Box = CITY_BOX, keyword: str = RESTAURANT_KEYWORD
+) -> DataFrame:
     """The rows in ``box`` whose tags contain ``keyword`` literally and in the same case."""
     return pois.where(in_box(box) & F.col("tags").contains(keyword))
 
@@ -62,7 +64,7 @@ def nearest_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NEAREST_RESTAURANTS_SQL = f"""
 SELECT id, oid,
-       (row_number() OVER (PARTITION BY id, oid ORDER BY {squared("e", "p")}, poi_id))::INT AS place,
+       row_number() OVER (PARTITION BY id, oid ORDER BY {squared("e", "p")}, poi_id)::INT AS place,
        poi_id, sqrt({squared("e", "p")}) AS distance
 FROM ({LAST_FIXES_SQL}) e, ({_RESTAURANTS_SQL}) p QUALIFY place <= 5
 """

@@ -1,4 +1,4 @@
-"""Conditions that the SQL statements of several jobs share, with the city's defaults spelled out."""
+"""Conditions that the SQL of several jobs shares, with the city's defaults spelled out."""
 
 IN_CITY = "(x BETWEEN -339220 AND -309375 AND y BETWEEN 4444725 AND 4478070)"
 IN_CENTRE = "((x + 322357) * (x + 322357) + (y - 4463408) * (y - 4463408) <= 2000 * 2000)"

@@ -58,7 +58,9 @@ def write_tile_profile(
     return tiles
 
 
-def sampled_tile_profile(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def sampled_tile_profile(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Show how a 10% sample of the raw fix lines divides into 64 tiles."""
     lines = read_table(spark, data_dir, "fix_lines")
     return write_tile_profile(lines, output or scratch_path(spark, "tile_profile"))

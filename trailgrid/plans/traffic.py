@@ -64,7 +64,9 @@ def average_workday(fixes: DataFrame, circle: Circle = CITY_CENTRE) -> DataFrame
             F.min_by("day", busiest_first).alias("peak_date"),
         )
     )
-    hours = fixes.sparkSession.range(24, numPartitions=1).select(F.col("id").cast("int").alias("hour"))
+    hours = fixes.sparkSession.range(24, numPartitions=1).select(
+        F.col("id").cast("int").alias("hour")
+    )
     mean_per_day = F.try_divide("n_total", n_days).alias("mean_per_day")
     return (
         hours.join(per_hour, "hour", "left")
@@ -79,7 +81,8 @@ def workday_traffic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WORKDAY_TRAFFIC_PROFILE_SQL = f"""
-WITH f AS (SELECT *, ts::DATE AS day, hour(ts) AS hour FROM ({TRACK_POINTS_SQL}) WHERE {ON_WORKDAY}),
+WITH f AS (
+    SELECT *, ts::DATE AS day, hour(ts) AS hour FROM ({TRACK_POINTS_SQL}) WHERE {ON_WORKDAY}),
 counts AS (SELECT day, hour, count(DISTINCT (id, oid)) AS n FROM f WHERE {IN_CENTRE} GROUP BY ALL)
 SELECT hour::INT AS hour, coalesce(sum(n), 0)::BIGINT AS n_total,
        n_total / (SELECT nullif(count(DISTINCT day), 0) FROM f) AS mean_per_day,

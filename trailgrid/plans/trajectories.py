@@ -93,7 +93,8 @@ def split_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SPLIT_TRIPS_SQL = f"""
 WITH flagged AS (
-    SELECT *, coalesce(ts > lag(ts) OVER (PARTITION BY oid ORDER BY ts) + INTERVAL 1200 SECOND, true) AS opens
+    SELECT *, date_diff('second', lag(ts) OVER (PARTITION BY oid ORDER BY ts), ts) AS pause,
+           coalesce(pause > 1200, true) AS opens
     FROM ({TRACK_POINTS_SQL})),
 numbered AS (
     SELECT id, oid, x, y, ts, count(*) FILTER (opens) OVER (PARTITION BY oid ORDER BY ts) AS trip_no

@@ -47,7 +47,9 @@ def merged_fixes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
         timed(stored)
         .select(*key, position.alias("old"))
         .unionByName(
-            timed(delivered).select(*key, position.alias("new"), "line_id"), allowMissingColumns=True
+            timed(delivered).select(
+                *key, position.alias("new"), "line_id"
+            ), allowMissingColumns=True
         )
         .groupBy(*key)
         .agg(F.min("old").alias("old"), F.max_by("new", "line_id").alias("new"))
@@ -71,7 +73,9 @@ def merge_fix_lines(table: Ledger, lines: DataFrame, initial: DataFrame) -> Data
     return table.latest("fixes")
 
 
-def merge_fix_deliveries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def merge_fix_deliveries(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Merge the deliveries into the stored fixes: corrections replace, repeats do not double."""
     table = Ledger(spark, output or scratch_path(spark, "merged_fixes"))
     lines, fixes = read_table(spark, data_dir, "fix_lines"), read_table(spark, data_dir, "fixes")
@@ -103,7 +107,9 @@ def upserted_pois(stored: DataFrame, extract: DataFrame) -> DataFrame:
     )
     return (
         stored.select("poi_id", values.alias("old"))
-        .unionByName(extract.select("poi_id", values.alias("new"), "line_id"), allowMissingColumns=True)
+        .unionByName(
+            extract.select("poi_id", values.alias("new"), "line_id"), allowMissingColumns=True
+        )
         .groupBy("poi_id")
         .agg(F.max("old").alias("old"), F.max_by("new", "line_id").alias("new"))
         .select("poi_id", F.coalesce(new, old).alias("values"), outcome.alias("outcome"))
@@ -190,7 +196,9 @@ class PopularityTable:
             per_spot = fixes_near_spots(self._pois, visits, self._radius, by=["month"])
             n_added = F.col("nearby") if deliveries else F.lit(0).cast("long")
             counts = poi_sites(self._pois).join(per_spot, ["x", "y"])
-            counts = counts.select("poi_id", "month", F.col("nearby").alias("n"), n_added.alias("n_added"))
+            counts = counts.select(
+                "poi_id", "month", F.col("nearby").alias("n"), n_added.alias("n_added")
+            )
             if deliveries:
                 counts = (
                     counts.unionByName(self.read())
@@ -202,7 +210,9 @@ class PopularityTable:
             applied.coalesce(1).write.parquet(f"{folder}/deliveries")
 
 
-def refresh_poi_popularity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def refresh_poi_popularity(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Build the monthly popularity table if it is missing, and add the pending deliveries."""
     pois = read_table(spark, data_dir, "pois")
     table = PopularityTable(output or scratch_path(spark, "popularity"), pois)

@@ -102,7 +102,9 @@ def passing_trajectories(
         return passes.groupBy(*PACK, mask.alias("mask")).agg(F.count("*").alias(name))
 
     by_route, by_fix = F.col("by_route"), F.col("by_fix")
-    per_spot = packs.totals(tally(by_route, "n_passing"), tally(by_route.bitwiseXOR(by_fix), "n_between"))
+    per_spot = packs.totals(
+        tally(by_route, "n_passing"), tally(by_route.bitwiseXOR(by_fix), "n_between")
+    )
     return poi_sites(pois).join(per_spot, ["x", "y"]).drop("x", "y")
 
 
@@ -114,7 +116,8 @@ def pois_along_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 POIS_ALONG_ROUTES_SQL = f"""
 WITH segments AS (
-    SELECT id, oid, x, y, if(metres <= 2000, next_x - x, 0) AS sx, if(metres <= 2000, next_y - y, 0) AS sy
+    SELECT id, oid, x, y,
+           if(metres <= 2000, next_x - x, 0) AS sx, if(metres <= 2000, next_y - y, 0) AS sy
     FROM ({SEQUENCE_SQL})),
 offsets AS (
     SELECT poi_id, id, oid, sx, sy, p.x - s.x AS dx, p.y - s.y AS dy,
@@ -143,7 +146,9 @@ def greedy_coverage(
         return packs.totals(masks.groupBy(*PACK, "mask").agg(F.count("*").alias(name)))
 
     # A POI's gain is all that it covers, less the few trajectories that the picks have taken.
-    gains = totals = materialize(packs.slots.join(spots, ["x", "y"]).join(count(covers, "gain"), ["x", "y"]))
+    gains = totals = materialize(
+        packs.slots.join(spots, ["x", "y"]).join(count(covers, "gain"), ["x", "y"])
+    )
     rows, is_picked, n_covered = [], F.lit(False), 0
     while len(rows) < picks:
         best = gains.orderBy(F.desc("gain"), "poi_id").first()
@@ -161,4 +166,6 @@ def greedy_coverage(
 
 def best_coverage_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick ten POIs that together are passed by as many trajectories as possible."""
-    return greedy_coverage(read_table(spark, data_dir, "pois"), read_table(spark, data_dir, "fixes"))
+    return greedy_coverage(
+        read_table(spark, data_dir, "pois"), read_table(spark, data_dir, "fixes")
+    )

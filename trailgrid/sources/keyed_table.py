@@ -47,7 +47,9 @@ class KeyedTable:
         snapshot = entries[-1] - entries[-1] % self._snapshot_every
         changes = self.ledger.read("rows", range(snapshot, entries[-1] + 1))
         changes = changes if narrow is None else narrow(changes)
-        return changes.select(*self._schema.names) if snapshot == entries[-1] else self._merge(changes)
+        return changes.select(
+            *self._schema.names
+        ) if snapshot == entries[-1] else self._merge(changes)
 
     def update(self, number: int, rows: DataFrame, remove: DataFrame | None = None) -> None:
         """Remove the keys in ``remove``, then insert or replace ``rows``, in one step."""
@@ -67,5 +69,7 @@ class KeyedTable:
 
     def _merge(self, changes: DataFrame) -> DataFrame:
         values = F.struct("live", *(name for name in self._schema.names if name not in self._key))
-        newest = changes.groupBy(*self._key).agg(F.max_by(values, F.struct("update", "live")).alias("row"))
+        newest = changes.groupBy(*self._key).agg(
+            F.max_by(values, F.struct("update", "live")).alias("row")
+        )
         return newest.where("row.live").select(*self._key, "row.*").select(*self._schema.names)

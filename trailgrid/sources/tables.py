@@ -29,7 +29,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
-    """The table's files as a stream; ``options`` such as ``maxBytesPerTrigger`` size the batches."""
+    """The table's files as a stream; an option like ``maxBytesPerTrigger`` sizes its batches."""
     # A file stream wants a folder or a pattern. The braces make a pattern that fits a file too.
     pattern = f"{data_dir}/{{{name}.parquet}}"
     return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)

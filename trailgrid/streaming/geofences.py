@@ -26,7 +26,9 @@ def fence_events(points: DataFrame, fences: DataFrame) -> DataFrame:
 
     enters = F.col("event_kind") == "enter"
     was_outside = ~F.coalesce(is_inside("previous"), F.lit(False))
-    at_fix = {name: F.when(enters, F.col(name)).otherwise(F.col("following")[name]) for name in FIX_ORDER}
+    at_fix = {
+        name: F.when(enters, F.col(name)).otherwise(F.col("following")[name]) for name in FIX_ORDER
+    }
     return (
         points_in_circles(fences, in_sequence(points), "fence_id")
         .withColumn("event_kind", F.explode(F.lit(["enter", "leave"])))
@@ -71,12 +73,18 @@ class GeofenceEvents(UpsertJob):
         known = of_changed(self._history.read("fixes"))
         lead_in = ends(known.where(~is_affected)).select(*TRAJECTORY, "last.*")
         points = materialize(track_points(known.where(is_affected)).unionByName(lead_in))
-        events = fence_events(points, self._fences).join(changed, list(TRAJECTORY)).where(is_affected)
+        events = (
+            fence_events(points, self._fences)
+            .join(changed, list(TRAJECTORY))
+            .where(is_affected)
+        )
         outdated = self.table.read(narrow=lambda rows: of_changed(rows).where(is_affected))
         self.table.update(number, events, remove=outdated)
 
 
-def stream_geofence_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_geofence_events(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Report each time a moving object enters or leaves a watched circle."""
     fences = read_table(spark, data_dir, "geofences")
     job = GeofenceEvents(output or scratch_path(spark, "geofence_events"), fences)

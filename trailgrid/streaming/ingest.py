@@ -72,7 +72,9 @@ class LateFixes(StreamJob):
 
         earlier = Window.orderBy("delivery").rowsBetween(Window.unboundedPreceding, -1)
         marks = deliveries.select("delivery", F.max("ts").over(earlier).alias("newest_before"))
-        is_late = F.coalesce(seconds_between("ts", "newest_before") > self._grace_seconds, F.lit(False))
+        is_late = F.coalesce(
+            seconds_between("ts", "newest_before") > self._grace_seconds, F.lit(False)
+        )
         judged = lines.join(marks, "delivery")
 
         counts = judged.select(

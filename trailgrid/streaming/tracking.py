@@ -31,11 +31,17 @@ class LatestPositions(UpsertJob):
         self._box = box
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        newest = timed(stream).groupBy("oid").agg(F.max(F.struct("ts", "id", "x", "y")).alias("fix"))
+        newest = (
+            timed(stream)
+            .groupBy("oid")
+            .agg(F.max(F.struct("ts", "id", "x", "y")).alias("fix"))
+        )
         return newest.select("oid", "fix.*").withColumn("in_city", in_box(self._box))
 
 
-def stream_latest_position(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_latest_position(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep a table of every object's last known position."""
     job = LatestPositions(spark, output or scratch_path(spark, "latest_positions"))
     return job.catch_up(stream_table(spark, data_dir, "fixes"))
@@ -80,7 +86,9 @@ class QuadrantFlows(StreamJob):
         return self.ledger.latest("flows")
 
 
-def stream_quadrant_flows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_quadrant_flows(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep the table of start and end quadrants current while trajectories grow."""
     job = QuadrantFlows(spark, output or scratch_path(spark, "quadrant_flows"))
     return job.catch_up(stream_table(spark, data_dir, "fixes"))
@@ -122,7 +130,9 @@ class TripSessions(UpsertJob):
             )
             .drop("period")
         )
-        reach = spans.groupBy("oid").agg(F.min("start_ts").alias("since"), F.max("end_ts").alias("until"))
+        reach = spans.groupBy("oid").agg(
+            F.min("start_ts").alias("since"), F.max("end_ts").alias("until")
+        )
         touched = (
             self.table.read(narrow=lambda rows: rows_with_ids(rows, spans, "oid"))
             .join(reach, "oid")
@@ -143,7 +153,9 @@ class TripSessions(UpsertJob):
         self.table.update(number, trips, remove=touched)
 
 
-def stream_trip_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_trip_sessions(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Assemble streaming fixes into each object's trips."""
     job = TripSessions(spark, output or scratch_path(spark, "trips"))
     return job.catch_up(stream_table(spark, data_dir, "fixes"))

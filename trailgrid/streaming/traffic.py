@@ -48,10 +48,14 @@ class ClockHourTraffic(UpsertJob):
 
     def result(self) -> DataFrame:
         per_hour = self.table.read().groupBy("hour_start")
-        return per_hour.agg(F.sum("n_trajectories").alias("n_trajectories"), F.count("*").alias("n_objects"))
+        return per_hour.agg(
+            F.sum("n_trajectories").alias("n_trajectories"), F.count("*").alias("n_objects")
+        )
 
 
-def stream_hourly_traffic(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_hourly_traffic(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep a live count of the trajectories near the city centre."""
     job = ClockHourTraffic(spark, output or scratch_path(spark, "hourly_traffic"))
     return job.catch_up(stream_table(spark, data_dir, "fixes"))
@@ -139,7 +143,9 @@ class LivePopularity(UpsertJob):
         self.table.update(number, gains.unionByName(so_far).groupBy(*self.key).agg(*totals))
 
 
-def stream_poi_popularity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_poi_popularity(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Match streaming fixes against the stored POIs and keep their monthly traffic current."""
     pois = read_table(spark, data_dir, "pois")
     job = LivePopularity(output or scratch_path(spark, "popularity"), pois)
