@@ -27,12 +27,11 @@ def test_neighbour_counts_lie_between_those_of_90_and_110_metres(spark, any_data
 
 def test_join_sizes_are_close(spark, any_data):
     sweeps = {"hotspots": HOTSPOT_RADIUS_SWEEP_SQL, "poi_popularity": POI_RADIUS_SWEEP_SQL}
+    totals = "SELECT radius, sum(n) FROM ({}) GROUP BY radius"
     exact = {
         (report, radius): float(n)
         for report, sql in sweeps.items()
-        for radius, n in query(
-            any_data, f"SELECT radius, sum(n) FROM ({sql}) GROUP BY 1"
-        ).fetchall()
+        for radius, n in query(any_data, totals.format(sql)).fetchall()
     }
     found = {row[:2]: row[2] for row in rows_of(estimates.estimate_join_size(spark, any_data))}
     assert found == pytest.approx(exact, rel=0.1)

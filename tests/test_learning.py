@@ -93,9 +93,8 @@ def test_the_forecast_beats_last_year_and_its_mean(spark, large_data):
     assert np.linalg.norm(actual - predicted) < min(baselines)
 
     history = read_table(spark, large_data, "fixes").where(F.year("ts") < 2009)
-    assert tuple(
-        row[3] for row in sorted(rows_of(forecast.forecast_year(history, 2009)))
-    ) == predicted
+    without_future = sorted(rows_of(forecast.forecast_year(history, 2009)))
+    assert tuple(row[3] for row in without_future) == predicted
 
 
 def test_the_forecast_learns_a_season_that_recurs(spark):

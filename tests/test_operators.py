@@ -75,9 +75,8 @@ def test_segments_meet_the_points_beside_them_once(spark):
     segments = [*pairwise(corners), (500 - 2000j, 500 + 2000j), (-2000 + 0j, 2000 + 0j), (0j, 0j)]
 
     def gap(p, a, b):
-        return abs(
-            p - a - (b - a) * min(max(((p - a) / (b - a)).real, 0), 1)
-        ) if a != b else abs(p - a)
+        along = min(max(((p - a) / (b - a)).real, 0), 1) if a != b else 0
+        return abs(p - a - (b - a) * along)
 
     rows = [(n, a.real, a.imag, b.real, b.imag) for n, (a, b) in enumerate(segments)]
     found = pairs_along_segments(

@@ -11,7 +11,7 @@ from trailgrid.model import Box, Circle
 from trailgrid.operators.sampling import bernoulli_sample, poisson_sample
 from trailgrid.operators.tiling import tile_bounds
 from trailgrid.plans.inspection import sample_bernoulli, sample_with_replacement
-from trailgrid.plans.tiles import sampled_tile_profile, spatial_tiles, tile_rectangles
+from trailgrid.plans.tiles import sampled_tile_profile, spatial_tiles, tile_mbrs, tile_rectangles
 from trailgrid.sources.lines import USABLE_FIX_LINES_SQL
 from trailgrid.sources.tables import read_table
 from trailgrid.sources.tile_store import TileStore
@@ -38,6 +38,11 @@ def test_spatial_tiles(spark, any_data):
     assert_fair_tiling(rows_of(tile_bounds(tiled)), [fix[2:4] for fix in fixes], most=32)
 
 
+def test_tile_mbrs(spark, any_data):
+    points = query(any_data, f"SELECT x, y FROM fixes {LOCATED}").fetchall()
+    assert_fair_tiling(rows_of(tile_mbrs(spark, any_data, columns=3, rows=5)), points, most=15)
+
+
 def numbers_in(folder):
     return [tuple(map(float, line.split(","))) for line in csv_lines(folder)]
 

@@ -70,9 +70,11 @@ def _reports(args: argparse.Namespace) -> Task:
         single_file=not args.many_files,
     )
     return lambda spark: write_reports(
-        read_lines(spark, args.fixes), read_lines(
-            spark, args.pois
-        ), args.output, args.only, settings
+        read_lines(spark, args.fixes),
+        read_lines(spark, args.pois),
+        args.output,
+        args.only,
+        settings,
     )
 
 

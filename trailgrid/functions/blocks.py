@@ -81,13 +81,16 @@ def nearest_with_other_label(
             gap, span = _squared_bounds(here, points.take(columns, axis=1))
             closest = labels[columns[span.argmin()]]
             serves_all = span[labels[columns] != closest] if closest in present else span
-            columns = columns[gap <= serves_all.min(initial=radius * radius)]
+            # A point that can at best equal the bound is not needed, so a pile is not searched.
+            bound = serves_all.min(initial=np.inf)
+            best[rows] = np.minimum(best[rows], bound)
+            columns = columns[(gap < bound) & (gap <= radius * radius)]
         if _is_large(rows, columns):
             pending += [(half, columns) for half in halves(rows, here)]
         elif columns.size:
             squared = _squared_distances(here, points.take(columns, axis=1))
             squared[present[:, None] == labels[columns]] = np.inf
-            best[rows] = squared.min(axis=1)
+            best[rows] = np.minimum(best[rows], squared.min(axis=1))
     return np.where(best <= radius * radius, np.sqrt(best), np.inf)
 
 

@@ -45,9 +45,12 @@ def find_corridors(
 
     strides = materialize(
         in_strides(pieces, cell_size / 2).select(
-            *TRAJECTORY, "heading", "x", "y", "metres", "pace", lane("").alias("src"), lane(
-                "end_"
-            ).alias("dst")
+            *TRAJECTORY,
+            "heading",
+            *point(),
+            "pace",
+            lane("").alias("src"),
+            lane("end_").alias("dst"),
         )
     )
     n_trajectories = F.count_distinct(*TRAJECTORY)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailgrid.operators.simplify import straight_pieces
@@ -28,10 +28,9 @@ def in_strides(pieces: DataFrame, stride: float) -> DataFrame:
     """Cut pieces into equal parts of at most ``stride`` metres, with their own ends and length."""
     n_parts = F.ceil(F.col("metres") / stride)
 
-    def at(offset: int, axis: str):
-        return F.col(axis) + (F.col(f"end_{axis}") - F.col(axis)) * (
-            F.col("part") + offset
-        ) / n_parts
+    def at(offset: int, axis: str) -> Column:
+        start, end = F.col(axis), F.col(f"end_{axis}")
+        return start + (end - start) * (F.col("part") + offset) / n_parts
 
     ends = {"x": at(0, "x"), "y": at(0, "y"), "end_x": at(1, "x"), "end_y": at(1, "y")}
     return (

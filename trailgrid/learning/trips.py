@@ -110,9 +110,8 @@ def predict_destinations(fixes: DataFrame, min_fixes: int = 10, reach: float = 1
         extended = F.col(f"known_{axis}") + so_far * (factor or 0.0)
         return F.coalesce(f"habit.goal_{axis}", extended).alias(f"predicted_{axis}")
 
-    return held_out.join(
-        _closest_habits(held_out, training, reach), list(TRAJECTORY), "left"
-    ).select(
+    habits = _closest_habits(held_out, training, reach)
+    return held_out.join(habits, list(TRAJECTORY), "left").select(
         *TRAJECTORY, *known, *end, predicted("x"), predicted("y")
     )
 
@@ -123,9 +122,10 @@ def _closest_habits(trips: DataFrame, training: DataFrame, reach: float) -> Data
     Earlier trips are merged by cell, so even a fleet has a bounded number of habits per place.
     """
     errands = training.groupBy(
-        "oid", *cell(
-            PLACE_CELL, point("start_")
-        ), _place("known_").alias("via"), _place("end_").alias("to")
+        "oid",
+        *cell(PLACE_CELL, point("start_")),
+        _place("known_").alias("via"),
+        _place("end_").alias("to"),
     ).agg(
         F.count("*").alias("n"),
         *(F.avg(f"known_{axis}").alias(axis) for axis in "xy"),

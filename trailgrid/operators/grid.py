@@ -123,9 +123,8 @@ def pairs_along_segments(
         clamped = F.when(part < 0, 0.0).when(part > 1, 1.0).otherwise(part)
         return F.coalesce(start.y + clamped * (end.y - start.y), if_upright)
 
-    west, east = F.col("grid_x") * size - padded(radius), (
-        F.col("grid_x") + 1
-    ) * size + padded(radius)
+    west = F.col("grid_x") * size - padded(radius)
+    east = (F.col("grid_x") + 1) * size + padded(radius)
     crossing = (
         rect_between(Point(west, y_at(west, start.y)), Point(east, y_at(east, end.y)))
         .grown(radius)

@@ -1,4 +1,8 @@
-"""Exact set-similarity self-join by prefix filtering (Xiao et al., 2008)."""
+"""Exact set-similarity self-join.
+
+Candidates come from prefix filtering (Xiao et al., 2008) and are thinned by a bitmap filter (Sandes
+et al., 2020), so the sets themselves are shuffled only for pairs that are all but certain.
+"""
 
 from __future__ import annotations
 
@@ -10,8 +14,7 @@ from trailgrid.sources.scratch import materialize
 
 # Keeps the filters on the safe side of floating-point error; the final test is exact.
 _SLACK = 1e-9
-# Intersecting two sets takes about as long as this many distance tests.
-_PAIR_COST = 20
+_BITMAP_WORDS = 4
 
 
 def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> DataFrame:
@@ -27,11 +30,11 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
     sets = materialize(
         members.join(members.groupBy("token").count(), "token")
         .groupBy("owner")
-        .agg(rarest_first.alias("tokens"))
+        .agg(rarest_first.alias("tokens"), _bitmap())
         .where(F.size("tokens") >= min_size)
     )
     kinds = materialize(
-        sets.select("tokens").distinct().withColumn("kind", F.monotonically_increasing_id())
+        sets.drop("owner").distinct().withColumn("kind", F.monotonically_increasing_id())
     )
     owners = materialize(sets.join(kinds, "tokens").select("owner", "kind"))
     matches = materialize(_similar_kinds(kinds, threshold))
@@ -47,32 +50,50 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
 def _similar_kinds(kinds: DataFrame, threshold: float) -> DataFrame:
     """The similar pairs of distinct sets, the smaller set first, and each set with itself."""
     overlap_share = threshold / (1 + threshold) - _SLACK
+    sets = kinds.select("kind", "tokens")
 
     def prefixes(side: str, must_share: float) -> DataFrame:
         size = F.size("tokens")
         prefix = F.slice("tokens", F.lit(1), (size - F.ceil(size * must_share) + 1).cast("int"))
-        return kinds.select("*", F.posexplode(prefix).alias("skipped", "token")).select(
-            "token",
-            F.col("kind").alias(f"kind_{side}"),
-            F.col("tokens").alias(f"tokens_{side}"),
-            size.alias(f"size_{side}"),
-            (size - F.col("skipped")).alias(f"rest_{side}"),
+        return (
+            kinds.select(
+                F.struct(size.alias("size"), "kind", "bitmap").alias(side), prefix.alias("prefix")
+            )
+            .select(side, F.posexplode("prefix").alias(f"skipped_{side}", "token"))
         )
 
-    def by_size(side: str) -> Column:
-        return F.struct(F.col(f"size_{side}").alias("size"), F.col(f"kind_{side}").alias("kind"))
-
-    both_sizes = F.col("size_a") + F.col("size_b")
+    a, b = F.col("a"), F.col("b")
+    both_sizes = a["size"] + b["size"]
+    most_shared = F.least(a["size"] - F.col("skipped_a"), b["size"] - F.col("skipped_b"))
+    least_unshared = sum(
+        F.bit_count(a.bitmap[word].bitwiseXOR(b.bitmap[word])) for word in range(_BITMAP_WORDS)
+    )
+    candidates = (
+        balanced_join(
+            prefixes("a", 2 * overlap_share), prefixes("b", threshold - _SLACK), ["token"]
+        )
+        .where((a["size"] < b["size"]) | ((a["size"] == b["size"]) & (a.kind <= b.kind)))
+        .where(most_shared >= both_sizes * overlap_share)
+        .where(least_unshared <= both_sizes * (1 - 2 * overlap_share))
+        .select(a.kind.alias("kind_a"), b.kind.alias("kind_b"))
+        .distinct()
+    )
     n_shared = F.col("n_shared")
-    smaller, larger = prefixes("a", 2 * overlap_share), prefixes("b", threshold - _SLACK)
     return (
-        balanced_join(smaller, larger, ["token"], _PAIR_COST)
-        .where(F.least("rest_a", "rest_b") >= both_sizes * overlap_share)
-        .where(by_size("a") <= by_size("b"))
-        .withColumn("n_shared", F.size(F.array_intersect("tokens_a", "tokens_b")).cast("long"))
-        .select(
-            "kind_a", "kind_b", n_shared, (n_shared / (both_sizes - n_shared)).alias("similarity")
-        )
+        candidates.join(sets.toDF("kind_a", "a"), "kind_a")
+        .join(sets.toDF("kind_b", "b"), "kind_b")
+        .withColumn("n_shared", F.size(F.array_intersect(a, b)).cast("long"))
+        .withColumn("similarity", n_shared / (F.size(a) + F.size(b) - n_shared))
         .where(F.col("similarity") >= threshold)
-        .distinct()
+        .drop("a", "b")
+    )
+
+
+def _bitmap() -> Column:
+    """An aggregate that sets a bit per token. Sets differ in at least as many tokens as bits."""
+    bit = f"int(pmod(xxhash64(token), {64 * _BITMAP_WORDS}))"
+    words = (
+        F.bit_or(F.expr(f"if({bit} div 64 = {word}, shiftleft(1L, {bit} % 64), 0L)"))
+        for word in range(_BITMAP_WORDS)
     )
+    return F.array(*words).alias("bitmap")

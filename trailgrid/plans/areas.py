@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailgrid.city import RESTAURANT_KEYWORD
-from trailgrid.functions.geometry import RECT_COLUMNS
-from trailgrid.model import TRAJECTORY
+from trailgrid.city import CITY_BOX, CITY_CENTRE, RESTAURANT_KEYWORD
+from trailgrid.functions.geometry import RECT_COLUMNS, in_box, in_circle
+from trailgrid.model import TRAJECTORY, Box, Circle
 from trailgrid.operators.cleaning import (
     DISTINCT_FIXES_SQL,
     DISTINCT_POIS_SQL,
@@ -15,7 +15,7 @@ from trailgrid.operators.cleaning import (
     poi_sites,
 )
 from trailgrid.operators.ranges import fixes_per_search, points_in_circles, points_in_polygons
-from trailgrid.plans.sql_terms import squared
+from trailgrid.plans.sql_terms import IN_CENTRE, IN_CITY, squared
 from trailgrid.sources.scratch import materialize
 from trailgrid.sources.tables import read_table
 
@@ -24,6 +24,22 @@ SELECT * FROM geofences WHERE isfinite(x) AND isfinite(y) AND isfinite(radius) A
 """
 
 
+def box_range(spark: SparkSession, data_dir: str, box: Box = CITY_BOX) -> DataFrame:
+    """Return the stored fixes in one box. The bounds reach the scan, so no index is needed."""
+    return read_table(spark, data_dir, "fixes").where(in_box(box))
+
+
+FIXES_IN_CITY_SQL = f"SELECT * FROM fixes WHERE {IN_CITY}"
+
+
+def circle_range(spark: SparkSession, data_dir: str, circle: Circle = CITY_CENTRE) -> DataFrame:
+    """Return the stored fixes in one circle. The square around it reaches the scan."""
+    return read_table(spark, data_dir, "fixes").where(in_circle(circle))
+
+
+FIXES_IN_CENTRE_SQL = f"SELECT * FROM fixes WHERE {IN_CENTRE}"
+
+
 def answer_searches(boxes: DataFrame, fixes: DataFrame) -> DataFrame:
     """The distinct fixes, trajectories and objects that match each saved box and period.
 

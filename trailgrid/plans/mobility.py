@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trailgrid.functions.clock import calendar_date
@@ -54,7 +54,7 @@ def mobility_profiles(fixes: DataFrame, cell_size: float = 500.0) -> DataFrame:
     )
 
 
-def _entropy(count):
+def _entropy(count: Column) -> Column:
     """An aggregate for the entropy of the shares that the counts have in their sum."""
     bits = F.log2(F.sum(count)) - F.sum(count * F.log2(count)) / F.sum(count)
     return F.when(F.count("*") > 1, bits).otherwise(0.0)

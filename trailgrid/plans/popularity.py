@@ -211,9 +211,10 @@ FROM (SELECT poi_id, count(*) FILTER (year = 2008) AS n_2008,
 
 
 def never_visited(
-    pois: DataFrame, fixes: DataFrame, radius: float = NEAR_RADIUS, years: Sequence[
-        int
-    ] = REPORT_YEARS
+    pois: DataFrame,
+    fixes: DataFrame,
+    radius: float = NEAR_RADIUS,
+    years: Sequence[int] = REPORT_YEARS,
 ) -> DataFrame:
     """The located POIs without a workday fix nearby in ``years``, and whether another came near."""
     reported = F.coalesce(on_workday_of(years), F.lit(False))

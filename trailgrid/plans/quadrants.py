@@ -5,7 +5,7 @@ In this module a trajectory is one ``id``, whatever its ``oid``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailgrid.city import CITY_BOX, quadrant_split
@@ -23,7 +23,7 @@ def clipped(fixes: DataFrame, box: Box) -> DataFrame:
     return fixes.where(in_box(box) & F.col("ts").isNotNull())
 
 
-def quadrant_pairs(fixes: DataFrame, box: Box = CITY_BOX) -> DataFrame:
+def start_end_pairs(fixes: DataFrame, box: Box = CITY_BOX) -> DataFrame:
     """Pair every fix at a trajectory's earliest time with every fix at its latest.
 
     Tied times multiply, so equal pairs come as one row with their number: the result is
@@ -33,7 +33,7 @@ def quadrant_pairs(fixes: DataFrame, box: Box = CITY_BOX) -> DataFrame:
     moments = materialize(clipped(fixes, box).select("id", "ts", in_quadrant))
     spans = moments.groupBy("id").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
 
-    def per_quadrant(time: str):
+    def per_quadrant(time: str) -> Column:
         at_end = F.col("ts") == F.col(time)
         return F.array(*(F.count_if(at_end & (F.col("quadrant") == q)) for q in range(4)))
 
@@ -50,14 +50,14 @@ def quadrant_pairs(fixes: DataFrame, box: Box = CITY_BOX) -> DataFrame:
 
 
 def retention(pairs: DataFrame) -> DataFrame:
-    """Count :func:`quadrant_pairs` by whether they start and end in the same quadrant."""
+    """Count :func:`start_end_pairs` by whether they start and end in the same quadrant."""
     same = (F.col("start_quadrant") == F.col("end_quadrant")).alias("same_quadrant")
     return pairs.groupBy(same).agg(F.sum("n_pairs").alias("n"))
 
 
 def write_quadrant_pairs(fixes: DataFrame, output: str, box: Box = CITY_BOX) -> DataFrame:
-    """Write :func:`quadrant_pairs` as a Parquet table and return that table."""
-    quadrant_pairs(fixes, box).write.parquet(output)
+    """Write :func:`start_end_pairs` as a Parquet table and return that table."""
+    start_end_pairs(fixes, box).write.parquet(output)
     return fixes.sparkSession.read.parquet(output)
 
 
@@ -67,15 +67,30 @@ def quadrant_retention(spark: SparkSession, data_dir: str, output: str | None =
     return retention(write_quadrant_pairs(fixes, output or scratch_path(spark, "quadrant_pairs")))
 
 
+def _pairs_sql(fixes: str) -> str:
+    return f"""
+    WITH f AS (
+        SELECT id, ts, {QUADRANT} AS quadrant, min(ts) OVER w AS first_ts, max(ts) OVER w AS last_ts
+        FROM {fixes} WHERE {IN_CITY} WINDOW w AS (PARTITION BY id))
+    SELECT id, a.first_ts, a.last_ts, a.quadrant AS start_quadrant, b.quadrant AS end_quadrant,
+           count(*) AS n_pairs
+    FROM f a JOIN f b USING (id) WHERE a.ts = a.first_ts AND b.ts = b.last_ts GROUP BY ALL"""
+
+
 QUADRANT_RETENTION_SQL = f"""
-WITH f AS (
-    SELECT id, ts, {QUADRANT} AS quadrant, min(ts) OVER w AS first_ts, max(ts) OVER w AS last_ts
-    FROM ({USABLE_FIX_LINES_SQL}) WHERE {IN_CITY} WINDOW w AS (PARTITION BY id))
-SELECT a.quadrant = b.quadrant AS same_quadrant, count(*) AS n
-FROM f a JOIN f b USING (id) WHERE a.ts = a.first_ts AND b.ts = b.last_ts GROUP BY ALL
+SELECT start_quadrant = end_quadrant AS same_quadrant, sum(n_pairs)::BIGINT AS n
+FROM ({_pairs_sql(f"({USABLE_FIX_LINES_SQL})")}) GROUP BY ALL
 """
 
 
+def quadrant_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each stored trajectory's time span in the city and the quadrants at its ends."""
+    return start_end_pairs(read_table(spark, data_dir, "fixes"))
+
+
+QUADRANT_PAIRS_SQL = _pairs_sql("fixes")
+
+
 def endpoints(fixes: DataFrame, box: Box = CITY_BOX) -> DataFrame:
     """One row per trajectory with its first and last fix and their quadrants.
 

@@ -10,7 +10,7 @@ from trailgrid.functions.geometry import RECT_COLUMNS
 from trailgrid.operators.cleaning import DISTINCT_FIXES_SQL
 from trailgrid.operators.sampling import poisson_sample
 from trailgrid.operators.tiling import tile_bounds, with_tiles
-from trailgrid.plans.sql_terms import IN_CENTRE, IN_CITY
+from trailgrid.plans.sql_terms import IN_CENTRE
 from trailgrid.sources.csv_files import read_csv, write_csv
 from trailgrid.sources.folders import publishing
 from trailgrid.sources.lines import USABLE_FIX_LINES_SQL, parse_fixes
@@ -80,6 +80,11 @@ def spatial_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_tiles(read_table(spark, data_dir, "fixes"), columns=8, rows=4)
 
 
+def tile_mbrs(spark: SparkSession, data_dir: str, columns: int = 8, rows: int = 8) -> DataFrame:
+    """Give the bounding rectangle and size of each tile of all fixes, without sampling."""
+    return tile_bounds(with_tiles(read_table(spark, data_dir, "fixes"), columns, rows))
+
+
 def tiled_range_scan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the fixes by tile, and read those of the city from the tiles that meet it."""
     store = TileStore(spark, output or scratch_path(spark, "tile_store"))
@@ -88,9 +93,6 @@ def tiled_range_scan(spark: SparkSession, data_dir: str, output: str | None = No
     return store.read_box(CITY_BOX)
 
 
-FIXES_IN_CITY_SQL = f"SELECT * FROM fixes WHERE {IN_CITY}"
-
-
 def tiled_store_append(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Add the delivered lines to the tiled store, and read the fixes of the city centre from it."""
     store = TileStore(spark, output or scratch_path(spark, "tile_store"))

@@ -47,9 +47,8 @@ def merged_fixes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
         timed(stored)
         .select(*key, position.alias("old"))
         .unionByName(
-            timed(delivered).select(
-                *key, position.alias("new"), "line_id"
-            ), allowMissingColumns=True
+            timed(delivered).select(*key, position.alias("new"), "line_id"),
+            allowMissingColumns=True,
         )
         .groupBy(*key)
         .agg(F.min("old").alias("old"), F.max_by("new", "line_id").alias("new"))

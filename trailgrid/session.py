@@ -29,6 +29,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Shuffle a file scan if it has too few partitions for costly work on each row.
+
+    That is the case for small and for compressed files; a large table is left as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 3 < cores else scan
+
+
 def local_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
     """A few rows as a DataFrame. Going through Arrow spares each read a Python worker."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

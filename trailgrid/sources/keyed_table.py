@@ -47,9 +47,9 @@ class KeyedTable:
         snapshot = entries[-1] - entries[-1] % self._snapshot_every
         changes = self.ledger.read("rows", range(snapshot, entries[-1] + 1))
         changes = changes if narrow is None else narrow(changes)
-        return changes.select(
-            *self._schema.names
-        ) if snapshot == entries[-1] else self._merge(changes)
+        if snapshot == entries[-1]:
+            return changes.select(*self._schema.names)
+        return self._merge(changes)
 
     def update(self, number: int, rows: DataFrame, remove: DataFrame | None = None) -> None:
         """Remove the keys in ``remove``, then insert or replace ``rows``, in one step."""

@@ -13,12 +13,15 @@ from pyspark.sql.types import StructType
 from trailgrid.functions.fields import CSV_DIALECT, has_fields, is_plain, typed_field
 from trailgrid.functions.geometry import has_position
 from trailgrid.model import FIX_COLUMNS, FIX_SCHEMA, POI_COLUMNS, POI_SCHEMA
+from trailgrid.session import on_all_cores
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``line_id, line`` of a text file or a folder of them. The ids are unique but not in order."""
     text = spark.read.text(path)
-    return text.select(F.monotonically_increasing_id().alias("line_id"), text.value.alias("line"))
+    return on_all_cores(
+        text.select(F.monotonically_increasing_id(), "value").toDF("line_id", "line")
+    )
 
 
 def stream_lines(spark: SparkSession, path: str, **options: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailgrid.model import FIX_SCHEMA, POI_SCHEMA
+from trailgrid.session import on_all_cores
 
 MAX_PUSHED_IDS = 2000
 
@@ -25,7 +26,9 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """The named table. Raw lines come spread over all cores, since parsing them is costly."""
+    table = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return on_all_cores(table) if name.endswith("_lines") else table
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
