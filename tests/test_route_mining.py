@@ -58,7 +58,7 @@ def test_only_shared_stretches_are_corridors(spark):
     assert east.path[0].x < east.path[-1].x and west.path[0].x > west.path[-1].x
     for corridor in (east, west):
         assert corridor.length_m == pytest.approx(3 * BLOCK, abs=300)
-        assert corridor.median_speed == pytest.approx(10, rel=0.05)
+        assert corridor.mean_speed == pytest.approx(10, rel=0.05)
         assert all(abs(vertex.y - TOWN.imag) < 15 for vertex in corridor.path)
 
 

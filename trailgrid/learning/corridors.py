@@ -44,7 +44,7 @@ def find_corridors(
         return F.xxhash64("heading", *cell(cell_size, point(prefix)))
 
     strides = materialize(
-        in_strides(pieces, cell_size / 2).select(
+        in_strides(pieces, cell_size).select(
             *TRAJECTORY,
             "heading",
             *point(),
@@ -53,12 +53,8 @@ def find_corridors(
             lane("end_").alias("dst"),
         )
     )
-    n_trajectories = F.count_distinct(*TRAJECTORY)
-    flows = materialize(
-        strides.where(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(
-            n_trajectories.alias("n")
-        )
-    )
+    moves = strides.where(F.col("src") != F.col("dst"))
+    flows = materialize(moves.groupBy("src", "dst").agg(F.count_distinct(*TRAJECTORY).alias("n")))
     links = (
         flows.where(F.col("n") >= min_trajectories)
         .join(flows.groupBy("src").agg(F.sum("n").alias("n_leaving")), "src")
@@ -67,15 +63,18 @@ def find_corridors(
     )
     members = strides.join(connected_components(links).toDF("src", "corridor_id"), "src")
 
-    traffic = members.groupBy("corridor_id").agg(
-        (F.max("heading") * (360 / HEADINGS)).alias("heading_deg"),
-        n_trajectories.alias("n_trajectories"),
-        F.count_distinct("oid").alias("n_objects"),
-        (1 / F.percentile_approx("pace", 0.5, 1000)).alias("median_speed"),
-    )
-    return traffic.join(_typical_paths(members, cell_size), "corridor_id").where(
-        F.col("length_m") >= min_length
+    traffic = (
+        members.groupBy("corridor_id", "heading", *TRAJECTORY)
+        .agg((1 / F.avg("pace")).alias("speed"))
+        .groupBy("corridor_id", (F.col("heading") * (360 / HEADINGS)).alias("heading_deg"))
+        .agg(
+            F.count("*").alias("n_trajectories"),
+            F.count_distinct("oid").alias("n_objects"),
+            F.avg("speed").alias("mean_speed"),
+        )
     )
+    paths = _typical_paths(members, cell_size).where(F.col("length_m") >= min_length)
+    return traffic.join(paths, "corridor_id")
 
 
 def _typical_paths(members: DataFrame, spacing: float) -> DataFrame:

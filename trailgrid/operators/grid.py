@@ -29,6 +29,8 @@ from trailgrid.operators.skew import BalancedJoin, balanced_join, plan_join
 
 # The column that holds a row's cell. One bigint sorts and shuffles faster than two.
 GRID = "grid"
+# Cell widths as multiples of the radius, with 4 and with 1.6 copies of each left row.
+NARROW_CELL_RADII, WIDE_CELL_RADII = 2, 8
 
 # Most steps between two fixes fit into a cell of this size.
 _SEGMENT_CELL = 500.0
@@ -66,7 +68,7 @@ def grid_join(
     radius: float,
     on: Sequence[str] = (),
     prefix: str = "",
-    cell_radii: float = 2.0,
+    cell_radii: int = NARROW_CELL_RADII,
 ) -> BalancedJoin:
     """Plan a join of located tables in which rows within ``radius`` and equal in ``on`` meet.
 

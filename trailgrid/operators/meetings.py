@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailgrid.functions.clock import epoch_seconds
+from trailgrid.functions.geometry import distance, point, within
 from trailgrid.model import require_positive
 from trailgrid.operators.cleaning import TRACK_POINTS_SQL, weighted_positions
-from trailgrid.operators.grid import pairs_within
+from trailgrid.operators.grid import NARROW_CELL_RADII, WIDE_CELL_RADII, grid_join
+from trailgrid.operators.skew import BalancedJoin
 from trailgrid.sources.scratch import materialize
 
 MEETING_SECONDS = 60
 
+_MAX_WIDE_PAIRS_PER_ROW = 150
+
 
 def sightings(points: DataFrame) -> DataFrame:
     """Track points as ``x, y, oid, second, weight``, merged over an object's trajectories."""
@@ -27,23 +31,34 @@ def meetings(seen: DataFrame, radius: float, max_seconds: int) -> DataFrame:
     busy corner are compared only if they are minutes apart.
     """
     require_positive("max_seconds", max_seconds)
-    period, second = 2 * max_seconds, F.col("second")
-    in_reach = F.sequence(F.floor(second / period), F.floor((second + max_seconds) / period))
-    pairs = pairs_within(
-        seen.withColumn("period", F.explode(in_reach)),
-        seen.withColumn("period", F.floor(second / period)),
-        radius,
-        on=["period"],
-        prefix="earlier_",
-    )
-    wait, one, other = second - F.col("earlier_second"), F.col("earlier_oid"), F.col("oid")
+    second = F.col("second")
+    earlier = seen.toDF(*(f"earlier_{name}" for name in seen.columns))
+    since = F.col("earlier_second")
+
+    def plan(scale: int) -> BalancedJoin:
+        period = scale * max_seconds
+        in_reach = F.sequence(F.floor(since / period), F.floor((since + max_seconds) / period))
+        left = earlier.withColumn("period", F.explode(in_reach))
+        right = seen.withColumn("period", F.floor(second / period))
+        return grid_join(left, right, radius, ["period"], "earlier_", cell_radii=scale)
+
+    # Wide cells and periods need a third of the copies, which pays unless they are crowded.
+    join = plan(WIDE_CELL_RADII)
+    if join.pairs_per_row > _MAX_WIDE_PAIRS_PER_ROW:
+        join = plan(NARROW_CELL_RADII)
+
+    wait, one, other = second - since, F.col("earlier_oid"), F.col("oid")
     in_order = ((wait > 0) & (one != other)) | ((wait == 0) & (one < other))
-    return pairs.where(in_order & (wait <= max_seconds)).select(
-        F.least(one, other).alias("oid_a"),
-        F.greatest(one, other).alias("oid_b"),
-        second,
-        "distance",
-        (F.col("earlier_weight") * F.col("weight")).alias("weight"),
+    return (
+        join.pairs()
+        .where(in_order & (wait <= max_seconds) & within(point("earlier_"), point(), radius))
+        .select(
+            F.least(one, other).alias("oid_a"),
+            F.greatest(one, other).alias("oid_b"),
+            second,
+            distance(point("earlier_"), point()).alias("distance"),
+            (F.col("earlier_weight") * F.col("weight")).alias("weight"),
+        )
     )
 
 

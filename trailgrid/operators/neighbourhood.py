@@ -20,13 +20,18 @@ from pyspark.sql import functions as F
 from trailgrid.functions.geometry import cell, cell_key, distance, point, within
 from trailgrid.model import padded, require_positive
 from trailgrid.operators.crowded_cells import partial_owner_weights, partial_weights
-from trailgrid.operators.grid import GRID, grid_join, in_own_cell, with_adjacent_cells
+from trailgrid.operators.grid import (
+    GRID,
+    WIDE_CELL_RADII,
+    grid_join,
+    in_own_cell,
+    with_adjacent_cells,
+)
 from trailgrid.operators.skew import BalancedJoin
 
 # Above this many candidate pairs per shuffled row, testing them one by one is the slower way.
 CROWDED_PAIRS_PER_ROW = 50
 
-_WIDE_CELL_RADII = 8.0
 # Beyond this, wide cells would be so full that they had to be cut into fragments again.
 _WIDEN_BELOW_PAIRS_PER_ROW = 500
 
@@ -128,7 +133,7 @@ def _plan(
     """Plan the join. Counting in bulk does not mind wider cells, which halve the shuffle."""
     join = grid_join(probes, points, radius, on)
     if _is_crowded(join) and join.pairs_per_row < _WIDEN_BELOW_PAIRS_PER_ROW:
-        return grid_join(probes, points, radius, on, cell_radii=_WIDE_CELL_RADII)
+        return grid_join(probes, points, radius, on, cell_radii=WIDE_CELL_RADII)
     return join
 
 

@@ -42,7 +42,7 @@ _PAIR_COST = 16
 
 
 class Packs:
-    """Distinct, located positions (``x, y``), packed for questions about one ``radius``.
+    """Distinct rows with a finite position ``x, y``, packed for questions about one ``radius``.
 
     ``slots`` gives each position its ``PACK`` and ``bit``. The other side of a join is read twice,
     so a costly one should be materialized.
@@ -50,20 +50,20 @@ class Packs:
 
     def __init__(self, positions: DataFrame, radius: float):
         require_positive("radius", radius)
+        self._columns = positions.columns
         self._radius = radius
         self._cell_size = 2.0 * radius
 
-        in_cells = in_own_cell(positions.select("x", "y"), self._cell_size)
+        in_cells = in_own_cell(positions, self._cell_size)
         resolution = 2 * self._cell_size / 2**_CURVE_BITS
         self.slots = materialize(
             with_hilbert_index(in_cells, "on_curve", resolution, _CURVE_BITS)
-            .orderBy(GRID, "on_curve", "x", "y")
+            .orderBy(GRID, "on_curve", *positions.columns)
             .withColumn("number", F.monotonically_increasing_id())
             .select(
                 F.expr(f"number div {_MASK_BITS}").alias("pack_no"),
                 F.col(GRID).alias("pack_cell"),
-                "x",
-                "y",
+                *positions.columns,
                 F.expr(f"shiftleft(1L, int(number % {_MASK_BITS}))").alias("bit"),
             )
         )
@@ -109,16 +109,16 @@ class Packs:
         )
 
     def unpack(self, masked: DataFrame) -> DataFrame:
-        """Replace ``PACK`` and ``mask`` with one row for each position ``x, y`` in the mask."""
+        """Replace ``PACK`` and ``mask`` with the columns of each packed row in the mask."""
         is_set = F.col("mask").bitwiseAND(F.col("bit")) != 0
         return masked.join(self.slots, list(PACK)).where(is_set).drop(*PACK, "mask", "bit")
 
     def totals(self, *tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        """Sum each tally's last column by position and ``by``; without any row, the sum is 0."""
+        """Sum each tally's last column by packed row and ``by``; without any row, the sum is 0."""
         names = [tally.columns[-1] for tally in tallies]
         stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tallies)
         sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names)
-        return self.unpack(stacked).groupBy("x", "y", *by).agg(*sums)
+        return self.unpack(stacked).groupBy(*self._columns, *by).agg(*sums)
 
     def _opened(self, pairs: DataFrame, gap: Column) -> DataFrame:
         """A row per ``member`` of the packs in reach; if ``x, y`` is near them all, one for all."""

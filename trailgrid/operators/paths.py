@@ -7,12 +7,14 @@ that something new has reached, so the passes count the blocks on a path and not
 from __future__ import annotations
 
 import heapq
-from collections import defaultdict
+import math
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailgrid.session import shuffle_partitions
 from trailgrid.sources.scratch import LoopState, materialize
 
 _EDGE_COLUMNS = ("src", "dst", "departure", "duration")
@@ -26,6 +28,7 @@ def earliest_arrivals(edges: DataFrame, sources: DataFrame) -> DataFrame:
     Durations must not be negative.
     """
     edges = materialize(edges.select("block", *_EDGE_COLUMNS))
+    tasks = shuffle_partitions(edges.sparkSession)
     gates = edges.select("block", F.col("src").alias("node")).distinct()
     # `found_in` is the block that has just improved the arrival, and has therefore made use of it.
     unexplored = {"is_new": F.lit(True), "found_in": F.lit(None).cast("long")}
@@ -40,10 +43,15 @@ def earliest_arrivals(edges: DataFrame, sources: DataFrame) -> DataFrame:
         )
         if seeds.isEmpty():
             return best.rows.select("node", "arrival")
+        reached = best.rows.select(F.col("node").alias("dst"), "arrival")
+        too_late = F.col("departure") + F.col("duration") >= F.col("arrival")
         found = (
-            edges.join(seeds, "block", "semi")
+            edges.join(seeds.select("block").distinct(), "block", "semi")
+            .join(reached, "dst", "left")
+            .where(~too_late.eqNullSafe(True))
+            .repartition(tasks, "block")
             .groupBy("block")
-            .cogroup(seeds.groupBy("block"))
+            .cogroup(seeds.repartition(tasks, "block").groupBy("block"))
             .applyInArrow(_search_block, "node bigint, arrival bigint, found_in bigint")
         )
         best.replace(
@@ -56,21 +64,25 @@ def earliest_arrivals(edges: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def _search_block(key: tuple, edges: pa.Table, seeds: pa.Table) -> pa.Table:
-    leaving = defaultdict(list)
-    for src, *edge in zip(*(edges[name].to_pylist() for name in _EDGE_COLUMNS)):
-        leaving[src].append(edge)
+    """Dijkstra's search from the seeds."""
+    edges = edges.sort_by("src")
+    is_scheduled = edges["departure"].is_valid().to_numpy()
+    src, dst, departure, duration = (edges[name].fill_null(0).to_numpy() for name in _EDGE_COLUMNS)
 
-    queue = sorted(zip(seeds["arrival"].to_pylist(), seeds["node"].to_pylist()))
-    arrivals = {}
+    arrivals = dict(zip(seeds["node"].to_pylist(), seeds["arrival"].to_pylist()))
+    queue = sorted((time, node) for node, time in arrivals.items())
     while queue:
         time, node = heapq.heappop(queue)
-        if node in arrivals:
+        if time > arrivals[node]:
             continue
-        arrivals[node] = time
-        for dst, departure, duration in leaving[node]:
-            start = time if departure is None else departure
-            if start >= time and dst not in arrivals:
-                heapq.heappush(queue, (start + duration, dst))
+        leaving = slice(src.searchsorted(node), src.searchsorted(node, "right"))
+        start = np.where(is_scheduled[leaving], departure[leaving], time)
+        is_open = start >= time
+        onward = zip((start + duration[leaving])[is_open].tolist(), dst[leaving][is_open].tolist())
+        for arrival, other in onward:
+            if arrival < arrivals.get(other, math.inf):
+                arrivals[other] = arrival
+                heapq.heappush(queue, (arrival, other))
     return pa.table(
         {
             "node": list(arrivals),

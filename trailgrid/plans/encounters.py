@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from trailgrid.city import NEAR_RADIUS
 from trailgrid.functions.clock import calendar_date, from_epoch_seconds, period_index
+from trailgrid.functions.geometry import point, rect_at
 from trailgrid.model import FIX_ORDER
 from trailgrid.operators.cleaning import TRACK_POINTS_SQL, timed, track_points
 from trailgrid.operators.components import proximity_groups
+from trailgrid.operators.grid import GRID, WIDE_CELL_RADII, in_every_cell, in_own_cell
 from trailgrid.operators.meetings import MEETING_SECONDS, MEETINGS_SQL, meetings, sightings
 from trailgrid.operators.paths import earliest_arrivals
 from trailgrid.sources.scratch import materialize
@@ -144,21 +146,23 @@ def _cluster_history(
     fixes: DataFrame, radius: float, min_objects: int, min_minutes: int
 ) -> DataFrame:
     """Each object's ``group`` minute by minute, in each long ``run`` of large enough groups."""
-
-    def in_large(rows: DataFrame, key: str) -> DataFrame:
-        return rows.join(
-            rows.groupBy(key).count().where(F.col("count") >= min_objects), key, "semi"
-        )
-
-    positions = (
+    positions = materialize(
         timed(fixes)
         .groupBy("oid", period_index(60).alias("minute"))
         .agg(F.min(F.struct(*FIX_ORDER)).alias("fix"))
         .select("oid", "minute", "fix.x", "fix.y")
     )
-    positions = materialize(in_large(positions, "minute"))
-    groups = proximity_groups(positions, radius, on=["minute"])
-    members = in_large(positions.join(groups, ["minute", "x", "y"]), "group")
+
+    def frequent(rows: DataFrame, keys: list[str], at_least: int) -> DataFrame:
+        return rows.groupBy(*keys).count().where(F.col("count") >= at_least)
+
+    # Most of the time an object is alone, which a count on a coarse grid shows cheaply.
+    size, place = WIDE_CELL_RADII * radius, ["minute", GRID]
+    company = frequent(in_every_cell(positions, rect_at(point()).grown(radius), size), place, 2)
+    positions = materialize(in_own_cell(positions, size).join(company, place, "semi").drop(GRID))
+
+    grouped = positions.join(proximity_groups(positions, radius, ["minute"]), ["minute", "x", "y"])
+    members = grouped.join(frequent(grouped, ["group"], min_objects), "group", "semi")
 
     by_minute = Window.partitionBy("oid").orderBy("minute")
     in_run = Window.partitionBy("oid", "run").orderBy("minute")

@@ -49,11 +49,9 @@ def footfall_by_amenity(
     """
     amenity = F.explode(tag_values("amenity")).alias("amenity")
     amenities = materialize(located(pois).select("x", "y", amenity).distinct())
-    points = materialize(track_points(fixes))
-    packs = Packs(points.select("x", "y").distinct(), radius)
-    nearby = packs.unpack(merged_masks(packs.near(amenities), ["amenity"]))
+    packs = Packs(track_points(fixes), radius)
     return (
-        points.join(nearby, ["x", "y"])
+        packs.unpack(merged_masks(packs.near(amenities), ["amenity"]))
         .groupBy("amenity", is_workday().alias("is_workday"), F.hour("ts").alias("hour"))
         .agg(F.count("*").alias("n_fixes"), F.count_distinct(*TRAJECTORY).alias("n_trajectories"))
     )

@@ -83,7 +83,7 @@ def competition(
         sites.groupBy("x", "y").agg(F.count("*").alias("weight"), F.min("poi_id").alias("spot"))
     )
     rivals = weight_by_owner(spots, rival_radius, {"nearby": ()}, other="spot")
-    packs = Packs(spots, trade_radius)
+    packs = Packs(spots.select("x", "y"), trade_radius)
     passing = packs.near(materialize(track_positions(fixes)))
     trade = packs.totals(distinct_tally(passing, TRAJECTORY, "count"))
 

@@ -143,12 +143,11 @@ def greedy_coverage(
     covers = materialize(merged_masks(packs.near(materialize(track_positions(fixes))), TRAJECTORY))
 
     def count(masks: DataFrame, name: str) -> DataFrame:
-        return packs.totals(masks.groupBy(*PACK, "mask").agg(F.count("*").alias(name)))
+        tally = masks.groupBy(*PACK, "mask").agg(F.count("*").alias(name))
+        return packs.totals(tally).select("poi_id", name)
 
     # A POI's gain is all that it covers, less the few trajectories that the picks have taken.
-    gains = totals = materialize(
-        packs.slots.join(spots, ["x", "y"]).join(count(covers, "gain"), ["x", "y"])
-    )
+    gains = totals = materialize(packs.slots.join(count(covers, "gain"), "poi_id"))
     rows, is_picked, n_covered = [], F.lit(False), 0
     while len(rows) < picks:
         best = gains.orderBy(F.desc("gain"), "poi_id").first()
@@ -159,7 +158,7 @@ def greedy_coverage(
         is_picked |= has_slot(best)
         taken = count(covers.join(covers.where(is_picked), list(TRAJECTORY), "semi"), "taken")
         gain = F.col("gain") - F.coalesce("taken", F.lit(0))
-        gains = totals.join(taken, ["x", "y"], "left").withColumn("gain", gain)
+        gains = totals.join(taken, "poi_id", "left").withColumn("gain", gain)
     schema = "pick_no int, poi_id bigint, n_new bigint, n_covered bigint"
     return local_table(pois.sparkSession, rows, schema)
 

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailgrid.city import CITY_CENTRE, NEAR_RADIUS
-from trailgrid.functions.clock import is_workday, month_start, period_start
+from trailgrid.functions.clock import (
+    from_epoch_seconds,
+    is_workday,
+    month_start,
+    period_index,
+    period_start,
+)
 from trailgrid.functions.geometry import cell, in_circle
 from trailgrid.model import Circle
 from trailgrid.operators.cleaning import (
@@ -19,8 +25,9 @@ from trailgrid.operators.cleaning import (
 )
 from trailgrid.operators.packs import PACK, Packs
 from trailgrid.plans.sql_terms import IN_CENTRE, ON_WORKDAY, cell_columns, near
+from trailgrid.sources.ledger import Ledger
 from trailgrid.sources.scratch import materialize, scratch_path
-from trailgrid.sources.tables import read_table, stream_table
+from trailgrid.sources.tables import read_table, rows_with_ids, stream_table
 from trailgrid.streaming.job import UpsertJob
 
 
@@ -69,7 +76,12 @@ FROM fixes WHERE {IN_CENTRE} AND {ON_WORKDAY} GROUP BY ALL
 
 
 class CrowdAlerts(UpsertJob):
-    """Keeps one alert per cell and sliding window in which ``min_objects`` or more were seen."""
+    """Keeps one alert per cell and sliding window in which ``min_objects`` or more were seen.
+
+    A window is ``window_steps`` steps of ``step_seconds`` long. Few windows ever become alerts, so
+    they are not held as state. Instead the job records who was where in each step, and counts again
+    just the windows that a batch touches.
+    """
 
     schema = "window_start timestamp_ntz, cell_x bigint, cell_y bigint, n_objects bigint"
     key = ("window_start", "cell_x", "cell_y")
@@ -80,23 +92,42 @@ class CrowdAlerts(UpsertJob):
         path: str,
         min_objects: int = 3,
         cell_size: float = 500.0,
-        window: str = "15 minutes",
-        slide: str = "5 minutes",
+        step_seconds: int = 300,
+        window_steps: int = 3,
     ):
         super().__init__(spark, path)
         self._min_objects = min_objects
         self._cell_size = cell_size
-        self._window = F.window("ts", window, slide)
+        self._step_seconds = step_seconds
+        self._window_steps = window_steps
+        self._history = Ledger(spark, f"{path}/history")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            timed(stream)
-            .select(self._window.start.alias("window_start"), *cell(self._cell_size), "oid")
-            .dropDuplicates()
-            .groupBy(*self.key)
-            .agg(F.count("*").alias("n_objects"))
+        step = period_index(self._step_seconds).alias("step")
+        return timed(stream).select(step, *cell(self._cell_size), "oid")
+
+    def apply(self, batch: DataFrame, number: int) -> None:
+        if number not in self._history.entries():
+            self._history.commit(number, visits=batch.distinct().sortWithinPartitions("step"))
+        arrived = self._history.read("visits", [number])
+
+        def spread(visits: DataFrame, back: int, ahead: int) -> DataFrame:
+            step = F.col("step")
+            return visits.withColumn("step", F.explode(F.sequence(step - back, step + ahead)))
+
+        window, overlap = ["step", "cell_x", "cell_y"], self._window_steps - 1
+        in_windows = spread(arrived, overlap, 0)
+        if number:
+            steps = spread(arrived, overlap, overlap)
+            related = rows_with_ids(self._history.read("visits"), steps, "step")
+            in_windows = spread(related, overlap, 0).join(in_windows, window, "semi")
+        alerts = (
+            in_windows.groupBy(*window)
+            .agg(F.count_distinct("oid").alias("n_objects"))
             .where(F.col("n_objects") >= self._min_objects)
+            .withColumn("window_start", from_epoch_seconds(F.col("step") * self._step_seconds))
         )
+        self.table.update(number, alerts)
 
 
 def stream_crowd_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
