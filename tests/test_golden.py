@@ -9,7 +9,7 @@ from trailgrid.city import CITY_BOX
 from trailgrid.model import Box
 from trailgrid.plans.hotspots import hotspot_counts
 from trailgrid.plans.popularity import monthly_popularity
-from trailgrid.plans.quadrants import endpoints, quadrant_pairs, retention
+from trailgrid.plans.quadrants import endpoints, retention, start_end_pairs
 from trailgrid.plans.restaurants import pois_in_box
 from trailgrid.plans.traffic import trajectories_per_hour
 
@@ -59,12 +59,12 @@ def test_hours_come_in_order_with_the_mean_of_the_busy_ones(fixes):
 
 
 def test_tied_times_multiply_quadrant_pairs(fixes):
-    assert_same_rows(retention(quadrant_pairs(fixes)), [(True, 2), (False, 3)])
+    assert_same_rows(retention(start_end_pairs(fixes)), [(True, 2), (False, 3)])
 
 
 def test_other_boxes_are_split_at_their_true_centre(fixes):
     wider = Box(CITY_BOX.min_x - 1, CITY_BOX.min_y, CITY_BOX.max_x + 1, CITY_BOX.max_y)
-    assert_same_rows(retention(quadrant_pairs(fixes, wider)), [(True, 3), (False, 2)])
+    assert_same_rows(retention(start_end_pairs(fixes, wider)), [(True, 3), (False, 2)])
 
 
 def test_endpoints_count_each_trajectory_once(fixes):

@@ -19,7 +19,7 @@ from trailgrid.operators.nearest import nearest_sites
 from trailgrid.operators.neighbourhood import weight_within_radii
 from trailgrid.operators.ranking import with_rank
 from trailgrid.operators.sequence import in_sequence
-from trailgrid.operators.skew import plan_join
+from trailgrid.operators.skew import join_summary, plan_join
 from trailgrid.plans.traffic import trajectories_per_hour
 from trailgrid.session import local_table
 from trailgrid.sources.tables import read_table
@@ -132,6 +132,18 @@ def test_a_hot_key_is_cut_into_even_fragments(spark):
     assert largest < total / 5
 
 
+def test_a_hot_key_is_split_when_it_meets_its_summary(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.shuffle.partitions", 40)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    rows = session.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, -1, id) AS key", "id")
+    joined = join_summary(rows, rows.groupBy("key").count(), ["key"])
+    assert len(joined.collect()) == 90_000
+    assert "skew=true" in plan_of(joined, capsys)
+
+
 def test_sequence_is_the_same_within_and_across_slices(spark, any_size):
     times = [at(seconds) for seconds in (0, 0, 1, 3599, 3600, 3601, 90_000, 90_001, 500_000)]
     track = [(ts, float(n), 0.0) for n, ts in enumerate(times)]
@@ -158,8 +170,8 @@ def test_the_curve_steps_from_each_square_to_one_beside_it(spark):
 
 
 def test_rank_has_no_gaps_between_partitions(spark):
-    ranked, count = with_rank(spark.range(400_000).withColumn("pad", F.rand(1)), [F.desc("id")])
-    assert count == 400_000
+    ranked = with_rank(spark.range(400_000).withColumn("pad", F.rand(1)), [F.desc("id")])
+    assert len(ranked.inputFiles()) > 1
     assert ranked.where(F.col("rank") != 399_999 - F.col("id")).isEmpty()
 
 

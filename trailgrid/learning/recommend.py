@@ -37,24 +37,19 @@ def suggest(known: DataFrame, pois: DataFrame, k: int = 10, neighbours: int = 20
     """
     known = materialize(known)
     audience = known.groupBy("poi_id").agg(F.count("*").alias("n_visitors"))
-    items, _ = with_rank(audience.join(poi_sites(pois), "poi_id"), [F.desc("n_visitors"), "poi_id"])
+    items = with_rank(audience.join(poi_sites(pois), "poi_id"), [F.desc("n_visitors"), "poi_id"])
 
-    nearby = nearest_sites(
-        items, items.withColumnRenamed("poi_id", "other"), "other", neighbours + 1
-    )
-    links = items.join(nearby, ["x", "y"]).where(F.col("other") != F.col("poi_id"))
-    votes = materialize(
-        known.join(links.select("poi_id", "other", "distance", "n_visitors"), "poi_id").join(
-            known.select("oid", F.col("poi_id").alias("other"), F.lit(True).alias("knows_other")),
-            ["oid", "other"],
-            "left",
-        )
+    others = items.withColumnRenamed("poi_id", "other")
+    links = nearest_sites(items.drop("rank"), others, "other", neighbours + 1)
+    links = links.where(F.col("other") != F.col("poi_id")).drop("x", "y", "place")
+    also_known = known.select(
+        "oid", F.col("poi_id").alias("other"), F.lit(True).alias("knows_other")
     )
+    votes = materialize(known.join(links, "poi_id").join(also_known, ["oid", "other"], "left"))
+
     overlap = votes.groupBy("poi_id", "other").agg(F.count("knows_other").alias("n_both"))
-    closeness = F.exp(-F.col("distance") / NEAR_RADIUS)
-    affinity = (F.col("n_both") + closeness * _PRIOR_VISITORS) / (
-        F.col("n_visitors") + _PRIOR_VISITORS
-    )
+    prior = F.exp(-F.col("distance") / NEAR_RADIUS) * _PRIOR_VISITORS
+    affinity = (F.col("n_both") + prior) / (F.col("n_visitors") + _PRIOR_VISITORS)
     voted = (
         votes.where(F.col("knows_other").isNull())
         .join(overlap, ["poi_id", "other"])

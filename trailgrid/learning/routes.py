@@ -9,6 +9,7 @@ from trailgrid.functions.geometry import cell, cell_id, distance, point
 from trailgrid.learning.pieces import in_strides, travel_pieces
 from trailgrid.model import TRAJECTORY
 from trailgrid.operators.grid import with_adjacent_cells
+from trailgrid.operators.skew import join_summary
 from trailgrid.sources.scratch import materialize
 from trailgrid.sources.tables import read_table
 
@@ -55,13 +56,13 @@ def score_routes(
         (F.count("*") - 1).alias("n_peers"), circuity.alias("of_peers")
     )
     bands = trips.groupBy("distance_band").agg(circuity.alias("of_band"))
-    compared = trips.join(peers, "areas")
+    compared = join_summary(trips, peers, ["areas"])
     has_peers = F.col("n_peers") >= min_peers
     usual = F.col("direct_m") * F.when(has_peers, F.col("of_peers")).otherwise(F.col("of_band"))
     detour = F.col("length_m") / usual
     strays = F.coalesce(F.col("off_route_share") > max_off_route, F.lit(False))
     return (
-        compared.join(bands, "distance_band")
+        join_summary(compared, bands, ["distance_band"])
         .join(_off_route_shares(pieces, compared.where(has_peers)), list(TRAJECTORY), "left")
         .select(
             *TRAJECTORY,

@@ -13,6 +13,7 @@ from trailgrid.operators.cleaning import timed
 from trailgrid.operators.grid import pairs_within, with_adjacent_cells
 from trailgrid.operators.ranking import first_per_group
 from trailgrid.operators.sequence import ends, fixes_in_sequence
+from trailgrid.operators.skew import join_summary
 from trailgrid.sources.scratch import LoopState, materialize
 from trailgrid.sources.tables import read_table
 
@@ -35,6 +36,7 @@ def predict_durations(fixes: DataFrame) -> DataFrame:
     the time of day, the traveller and the errand. Medians keep forgotten loggers from mattering.
     """
     origin, destination = _place("first."), _place("last.")
+    either_way = F.xxhash64(F.least(origin, destination), F.greatest(origin, destination))
     trips = LoopState(
         ends(timed(fixes))
         .select(
@@ -43,9 +45,7 @@ def predict_durations(fixes: DataFrame) -> DataFrame:
             F.log(distance(point("first."), point("last.")) + PLACE_CELL).alias("log_metres"),
             is_workday("first.ts").alias("workday"),
             F.hour("first.ts").alias("hour"),
-            F.xxhash64(
-                F.least(origin, destination), F.greatest(origin, destination)
-            ).alias("errand"),
+            either_way.alias("errand"),
         )
         .where(F.col("actual_seconds") > 0)
     )
@@ -62,7 +62,7 @@ def predict_durations(fixes: DataFrame) -> DataFrame:
         )
         corrected = F.col("estimate") + F.coalesce("effect", F.lit(0.0))
         trips.replace(
-            fitted.join(effects, list(keys)).withColumn("estimate", corrected).drop("effect")
+            join_summary(fitted, effects, keys).withColumn("estimate", corrected).drop("effect")
         )
         fitted = trips.rows
     return fitted.where(is_held_out(F.col("id"))).select(

@@ -110,21 +110,25 @@ def partial_owner_weights(
 
 
 def partial_nearest(join: BalancedJoin, site_id: str, k: int) -> DataFrame:
-    """Per fragment and left row: the ``k`` nearest right rows and their ``squared`` distance."""
+    """Per fragment and left row: the ``k`` nearest right rows, by ``squared`` distance."""
     left_columns = join.left.columns
 
     def scan(table: pa.Table, starts: np.ndarray) -> Iterator[Columns]:
         found = []
         for left, right, probes, points in _cells(table, starts):
             indices, squared = nearest_points(probes, points, k)
-            left_rows = np.arange(left.start, left.stop).repeat(indices.shape[1])
-            found.append((left_rows, right.start + indices.ravel(), squared.ravel()))
+            row, place = np.indices(indices.shape).reshape(2, -1)
+            found.append((left.start + row, right.start + indices.ravel(), place, squared.ravel()))
         if found:
-            left_rows, right_rows, squared = map(np.concatenate, zip(*found))
-            carried = {name: table[name].take(left_rows) for name in left_columns}
-            yield {**carried, site_id: table[site_id].take(right_rows), "squared": squared}
+            left_rows, right_rows, place, squared = map(np.concatenate, zip(*found))
+            yield {
+                **{name: table[name].take(left_rows) for name in left_columns},
+                site_id: table[site_id].take(right_rows),
+                "place": place + 1,
+                "squared": squared,
+            }
 
-    return _map_cells(join, scan, [site_id], "squared double")
+    return _map_cells(join, scan, [site_id], "place int, squared double")
 
 
 def _map_cells(join: BalancedJoin, scan: GroupScan, by: Sequence[str], results: str) -> DataFrame:

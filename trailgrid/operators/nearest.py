@@ -35,21 +35,23 @@ _SHIFTS = (17, 10, 6, 3, 0)
 
 
 def nearest_sites(probes: DataFrame, sites: DataFrame, site_id: str, k: int = 1) -> DataFrame:
-    """The ``k`` sites nearest to each distinct position of ``probes``; ties go to the smaller id.
+    """The ``k`` sites nearest to each of the distinct ``probes``; ties go to the smaller id.
 
-    Both tables need finite ``x`` and ``y``, and ``site_id`` must be unique. The result is
-    ``x, y, place, <site_id>, distance``, with ``place`` running from 1.
+    Both tables need finite ``x`` and ``y``, and ``site_id`` must be unique. The result has the
+    probe's columns, the ``place`` from 1, ``site_id`` and the ``distance``.
     """
     require_positive("k", k)
-    home = _finest_cell()
-    probes = materialize(probes.select("x", "y", home.alias("home")).distinct())
+    columns, home = probes.columns, _finest_cell()
+    probes = materialize(probes.withColumn("home", home))
     contenders = first_per_group(sites, ["x", "y"], [site_id], k)
     sites = materialize(contenders.select(site_id, "x", "y", home.alias("node")))
 
     candidates = materialize(_cells_in_reach(probes, sites, k)).join(sites, "node").drop("node")
-    finalists = partial_nearest(plan_join(probes, candidates, ["home"]), site_id, k)
-    closest = first_per_group(finalists, ["x", "y"], ["squared", site_id], k)
-    return closest.select("x", "y", "place", site_id, F.sqrt("squared").alias("distance"))
+    join = plan_join(probes, candidates, ["home"])
+    closest = partial_nearest(join, site_id, k)
+    if join.is_split:
+        closest = first_per_group(closest, columns, ["squared", site_id], k)
+    return closest.select(*columns, "place", site_id, F.sqrt("squared").alias("distance"))
 
 
 def _cells_in_reach(probes: DataFrame, sites: DataFrame, k: int) -> DataFrame:

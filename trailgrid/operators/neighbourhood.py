@@ -27,7 +27,7 @@ from trailgrid.operators.grid import (
     in_own_cell,
     with_adjacent_cells,
 )
-from trailgrid.operators.skew import BalancedJoin
+from trailgrid.operators.skew import BalancedJoin, join_summary
 
 # Above this many candidate pairs per shuffled row, testing them one by one is the slower way.
 CROWDED_PAIRS_PER_ROW = 50
@@ -123,7 +123,7 @@ def with_weight_bound(probes: DataFrame, points: DataFrame, radius: float, name:
     per_cell = points.groupBy(*cell(size)).agg(F.sum("weight").alias("weight"))
     around = with_adjacent_cells(per_cell).groupBy(cell_key(point("adjacent_")).alias(GRID))
     per_block = around.agg(F.sum("weight").alias(name))
-    joined = in_own_cell(probes, size).join(per_block, GRID, "left")
+    joined = join_summary(in_own_cell(probes, size), per_block, [GRID], "left")
     return joined.select(*probes.columns, F.coalesce(name, F.lit(0)).alias(name))
 
 

@@ -31,11 +31,11 @@ def first_per_group(
     return rows.withColumn("place", place).where(F.col("place") <= k)
 
 
-def with_rank(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, int]:
-    """The rows with a gapless ``rank`` from 0, and their number. No task sees all of them."""
+def with_rank(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """The rows with a gapless ``rank`` from 0; no task sees all of them."""
     rows = materialize(rows.orderBy(*order).withColumn("rank", F.monotonically_increasing_id()))
     part = F.shiftright("rank", _ROW_BITS).cast("int")
     sizes = dict(rows.groupBy(part).count().collect())
-    offsets = [0, *accumulate(sizes.get(number, 0) for number in range(max(sizes, default=0) + 1))]
+    offsets = [0, *accumulate(sizes.get(number, 0) for number in range(max(sizes, default=0)))]
     rank = F.get(F.lit(offsets), part) + F.col("rank").bitwiseAND(2**_ROW_BITS - 1)
-    return rows.withColumn("rank", rank), offsets[-1]
+    return rows.withColumn("rank", rank)

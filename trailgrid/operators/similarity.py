@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailgrid.operators.skew import balanced_join
+from trailgrid.operators.skew import balanced_join, join_summary
 from trailgrid.sources.scratch import materialize
 
 # Keeps the filters on the safe side of floating-point error; the final test is exact.
@@ -26,9 +26,10 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
+    members = materialize(members)
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "token"))).getField("token")
     sets = materialize(
-        members.join(members.groupBy("token").count(), "token")
+        join_summary(members, members.groupBy("token").count(), ["token"])
         .groupBy("owner")
         .agg(rarest_first.alias("tokens"), _bitmap())
         .where(F.size("tokens") >= min_size)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from trailgrid.session import local_table, shuffle_partitions
+from trailgrid.sources.scratch import materialize
 
 # A key with fewer pairs than this is not worth splitting for the sake of balance.
 MIN_FRAGMENT_PAIRS = 20_000_000
@@ -26,7 +27,9 @@ BROADCAST_ROWS = 200_000
 
 # Only so many keys are split, the largest first. This bounds the plan, which is broadcast.
 _MAX_SPLIT_KEYS = 100_000
-_FRAGMENTS_PER_TASK = 2
+# How finely the work is cut at most, for each of the session's shuffle partitions.
+_FRAGMENTS_PER_PARTITION, _TASKS_PER_PARTITION = 2, 4
+_PAIRS_PER_TASK = 50_000_000
 _PLANNING_FRACTION = 0.05
 # Shuffling and sorting one row takes about as long as testing this many pairs.
 _PAIRS_PER_ROW = 30
@@ -41,10 +44,16 @@ class BalancedJoin(NamedTuple):
     keys: list[str]
     # The estimated number of pairs that the join tests for each row that it shuffles.
     pairs_per_row: float
+    tasks: int
+
+    @property
+    def is_split(self) -> bool:
+        """Whether any key was cut into fragments."""
+        return "left_group" in self.keys
 
     def partitioned(self, rows: DataFrame) -> DataFrame:
-        """Shuffle by the keys into all tasks; few bytes can mean much work, so none are merged."""
-        return rows.repartition(shuffle_partitions(rows.sparkSession), *self.keys)
+        """Shuffle by the keys. The tasks follow the estimated work, which few bytes can hide."""
+        return rows.repartition(self.tasks, *self.keys)
 
     def pairs(self) -> DataFrame:
         """The inner join. Both sides grow with the data, so neither is ever broadcast."""
@@ -66,13 +75,17 @@ def plan_join(
     """
     spark = left.sparkSession
     total, large_keys = _estimate(left, right, keys, pair_cost)
-    fair_work = total.work / (shuffle_partitions(spark) * _FRAGMENTS_PER_TASK)
+    partitions = shuffle_partitions(spark)
+    fair_work = total.work / (partitions * _FRAGMENTS_PER_PARTITION)
     if splits := _plan_splits(large_keys, max(MIN_FRAGMENT_PAIRS, fair_work)):
         plan = F.broadcast(local_table(spark, splits, _SPLIT_SCHEMA))
         left = _deal(left, keys, plan, own="left", other="right")
         right = _deal(right, keys, plan, own="right", other="left")
         keys = [*keys, "left_group", "right_group"]
-    return BalancedJoin(left, right, list(keys), total.pairs / total.rows)
+
+    fewest = min(partitions, spark.sparkContext.defaultParallelism)
+    wanted = min(math.ceil(total.work / _PAIRS_PER_TASK), partitions * _TASKS_PER_PARTITION)
+    return BalancedJoin(left, right, list(keys), total.pairs / total.rows, max(fewest, wanted))
 
 
 def balanced_join(
@@ -82,6 +95,18 @@ def balanced_join(
     return plan_join(left, right, keys, pair_cost).pairs()
 
 
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows with an aggregate that has one row per key, where a key may hold most of the rows.
+
+    Joined directly, the aggregate would keep its partitioning, and with it a hot key its one task.
+    As a written table it is broadcast if its true size allows; if not, adaptive execution is free
+    to split the hot key's partition.
+    """
+    return rows.join(materialize(summary), list(keys), how)
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The inner join with a table of narrow rows: by broadcast if it is small, else balanced."""
     if lookup.count() <= BROADCAST_ROWS:

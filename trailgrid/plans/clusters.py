@@ -26,6 +26,7 @@ from trailgrid.operators.grid import pairs_within, with_adjacent_cells
 from trailgrid.operators.kmeans import grid_kmeans
 from trailgrid.operators.neighbourhood import weight_within
 from trailgrid.operators.sequence import LAST_FIXES_SQL, last_positions
+from trailgrid.operators.skew import join_summary
 from trailgrid.plans.sql_terms import cell_columns, near, squared
 from trailgrid.sources.scratch import materialize
 from trailgrid.sources.tables import read_table
@@ -45,7 +46,7 @@ def dbscan(points: DataFrame, radius: float = NEAR_RADIUS, min_points: int = 4)
 
     groups = proximity_groups(crowded.where("is_core"), radius)
     names = groups.groupBy("group").agg(F.min(F.struct("x", "y")).alias("cluster"))
-    cores = materialize(groups.join(names, "group").drop("group"))
+    cores = materialize(join_summary(groups, names, ["group"]).drop("group"))
 
     closeness = F.struct(squared_distance(point("left_"), point()), "x", "y")
     borders = (

@@ -13,6 +13,7 @@ from trailgrid.model import TRAJECTORY, Box
 from trailgrid.operators.cleaning import TRACK_POINTS_SQL, located, track_points
 from trailgrid.operators.components import proximity_groups
 from trailgrid.operators.packs import Packs, merged_masks
+from trailgrid.operators.skew import join_summary
 from trailgrid.plans.sql_terms import IN_CITY, ON_WORKDAY, near
 from trailgrid.sources.scratch import materialize
 from trailgrid.sources.tables import read_table
@@ -86,7 +87,7 @@ def group_duplicates(pois: DataFrame, radius: float = NEAR_RADIUS) -> DataFrame:
     summaries = members.groupBy("group").agg(
         F.min("poi_id").alias("first"), F.count("*").alias("size")
     )
-    return places.join(members.join(summaries, "group"), "poi_id", "left").select(
+    return places.join(join_summary(members, summaries, ["group"]), "poi_id", "left").select(
         "poi_id",
         F.coalesce("first", "poi_id").alias("keep_id"),
         F.coalesce("size", F.lit(1)).alias("group_size"),

@@ -73,10 +73,14 @@ FROM ({DISTINCT_FIXES_SQL}) a JOIN ({DISTINCT_FIXES_SQL}) b ON {near("a", "b")}
 
 
 def with_nearest_poi(fixes: DataFrame, pois: DataFrame) -> DataFrame:
-    """Each distinct fix with its nearest POI; ties go to the smallest id."""
-    nearest = nearest_sites(located(fixes), poi_sites(pois), "poi_id")
-    joined = distinct_fixes(fixes).join(nearest, ["x", "y"], "left")
-    return joined.select(*FIX_COLUMNS, "poi_id", "distance")
+    """Each distinct fix with its nearest POI, the smallest id on a tie; null without any POI."""
+    fixes = distinct_fixes(fixes)
+    if located(pois).isEmpty():
+        nothing = F.lit(None)
+        return fixes.withColumns(
+            {"poi_id": nothing.cast("long"), "distance": nothing.cast("double")}
+        )
+    return nearest_sites(fixes, poi_sites(pois), "poi_id").drop("place")
 
 
 def nearest_poi(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ In this module a trajectory is one ``id``, whatever its ``oid``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailgrid.city import CITY_BOX, quadrant_split
@@ -14,7 +14,7 @@ from trailgrid.model import FIX_ORDER, Box
 from trailgrid.operators.sequence import ends
 from trailgrid.plans.sql_terms import IN_CITY, QUADRANT
 from trailgrid.sources.lines import USABLE_FIX_LINES_SQL, parse_fixes
-from trailgrid.sources.scratch import materialize, scratch_path
+from trailgrid.sources.scratch import scratch_path
 from trailgrid.sources.tables import read_table
 
 
@@ -29,23 +29,24 @@ def start_end_pairs(fixes: DataFrame, box: Box = CITY_BOX) -> DataFrame:
     Tied times multiply, so equal pairs come as one row with their number: the result is
     ``id, first_ts, last_ts, start_quadrant, end_quadrant, n_pairs``, at most 16 rows per id.
     """
-    in_quadrant = quadrant(point(), quadrant_split(box)).alias("quadrant")
-    moments = materialize(clipped(fixes, box).select("id", "ts", in_quadrant))
-    spans = moments.groupBy("id").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
-
-    def per_quadrant(time: str) -> Column:
-        at_end = F.col("ts") == F.col(time)
-        return F.array(*(F.count_if(at_end & (F.col("quadrant") == q)) for q in range(4)))
-
+    in_quadrant = quadrant(point(), quadrant_split(box))
+    per_quadrant = F.array(*(F.count_if(in_quadrant == number) for number in range(4)))
     return (
-        moments.join(spans, "id")
-        .groupBy(*spans.columns)
-        .agg(per_quadrant("first_ts").alias("starts"), per_quadrant("last_ts").alias("ends"))
+        clipped(fixes, box)
+        .groupBy("id", "ts")
+        .agg(per_quadrant.alias("counts"))
+        .groupBy("id")
+        .agg(
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+            F.min_by("counts", "ts").alias("starts"),
+            F.max_by("counts", "ts").alias("ends"),
+        )
         .select("*", F.posexplode("starts").alias("start_quadrant", "n_starts"))
         .select("*", F.posexplode("ends").alias("end_quadrant", "n_ends"))
         .withColumn("n_pairs", F.col("n_starts") * F.col("n_ends"))
         .where(F.col("n_pairs") > 0)
-        .select(*spans.columns, "start_quadrant", "end_quadrant", "n_pairs")
+        .select("id", "first_ts", "last_ts", "start_quadrant", "end_quadrant", "n_pairs")
     )
 
 

@@ -51,9 +51,8 @@ def pois_nearest_to_ends(
     fixes: DataFrame, pois: DataFrame, keyword: str = RESTAURANT_KEYWORD, k: int = 5
 ) -> DataFrame:
     """The ``k`` matching POIs nearest to each trajectory's last fix, however far away."""
-    destinations = materialize(last_positions(timed(fixes)))
-    nearest = nearest_sites(destinations, poi_sites(pois, keyword), "poi_id", k)
-    return destinations.join(nearest, ["x", "y"]).select(*TRAJECTORY, "place", "poi_id", "distance")
+    destinations = last_positions(timed(fixes))
+    return nearest_sites(destinations, poi_sites(pois, keyword), "poi_id", k).drop("x", "y")
 
 
 def nearest_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ Unlike cached blocks, they survive the loss of any executor, and they give the o
 from __future__ import annotations
 
 import tempfile
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -35,7 +36,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path for intermediate data that does not exist yet."""
-    return f"{_scratch_folder(spark).path}/{name}"
+    return f"{_scope.get() or _scratch_folder(spark).path}/{name}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -64,7 +64,7 @@ class GeofenceEvents(UpsertJob):
             self.table.update(number, fence_events(arrived, self._fences))
             return
 
-        changed = arrived.groupBy(*TRAJECTORY).agg(F.min("ts").alias("since"))
+        changed = materialize(arrived.groupBy(*TRAJECTORY).agg(F.min("ts").alias("since")))
         is_affected = F.col("ts") >= F.col("since")
 
         def of_changed(rows: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ class FixIngest(StreamJob):
     """
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        lines = materialize(classify_fix_lines(batch))
+        lines = self.land(classify_fix_lines(batch))
         arriving = accepted(lines, need_time=True).select(*FIX_COLUMNS)
         new = unseen_fixes(arriving, self.result()) if number else arriving.distinct()
         self.ledger.commit(
@@ -66,7 +66,7 @@ class LateFixes(StreamJob):
         self._grace_seconds = grace_seconds
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        lines = materialize(classify_fix_lines(batch).where(is_accepted(need_time=True)))
+        lines = self.land(classify_fix_lines(batch).where(is_accepted(need_time=True)))
         times = self._with_earlier("deliveries", lines.select("delivery", "ts"), number)
         deliveries = materialize(times.groupBy("delivery").agg(F.max("ts").alias("ts")))
 

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trailgrid.sources.keyed_table import KeyedTable
 from trailgrid.sources.ledger import Ledger
-from trailgrid.sources.scratch import scratch_scope
+from trailgrid.sources.scratch import scratch_path, scratch_scope
 
 # Without a watermark state is never dropped, so it belongs on disk and not on the heap.
 _STATE_DEFAULTS = {
@@ -60,6 +60,15 @@ class StreamJob(ABC):
         self.start(stream, availableNow=True).awaitTermination()
         return self.result()
 
+    def land(self, batch: DataFrame) -> DataFrame:
+        """Run a micro-batch once, and return it as a table that lasts until the batch is done.
+
+        The table belongs to the job's session; that of a stateful stream lacks adaptive execution.
+        """
+        path = scratch_path(self.spark, "batch")
+        batch.write.parquet(path)
+        return self.spark.read.schema(batch.schema).parquet(path)
+
     def _apply_once(self, batch: DataFrame, number: int) -> None:
         if number in self.ledger.entries():
             # A replay must still run through the stateful operators, so that they save their state.

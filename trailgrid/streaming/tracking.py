@@ -15,7 +15,7 @@ from trailgrid.plans.quadrants import TRAJECTORY_ENDPOINTS_SQL, endpoints
 from trailgrid.plans.sql_terms import IN_CITY
 from trailgrid.plans.trajectories import SPLIT_TRIPS_SQL
 from trailgrid.sources.keyed_table import KeyedTable
-from trailgrid.sources.scratch import materialize, scratch_path
+from trailgrid.sources.scratch import scratch_path
 from trailgrid.sources.tables import rows_with_ids, stream_table
 from trailgrid.streaming.job import StreamJob, UpsertJob
 
@@ -71,7 +71,7 @@ class QuadrantFlows(StreamJob):
         return endpoints(stream, self._box).select("id", *self._PAIR)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        moved = materialize(batch)
+        moved = self.land(batch)
         if number not in self._pairs.ledger.entries():
             self._pairs.update(number, moved)
 
@@ -120,7 +120,7 @@ class TripSessions(UpsertJob):
         return track_points(stream)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        spans = materialize(
+        spans = self.land(
             batch.groupBy("oid", period_index(self._max_pause).alias("period"))
             .agg(
                 F.min("ts").alias("start_ts"),

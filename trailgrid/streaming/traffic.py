@@ -162,7 +162,7 @@ class LivePopularity(UpsertJob):
         visits = batch.groupBy("x", "y", month_start().alias("month")).agg(
             F.count("*").alias("n_fixes"), F.max("ts").alias("last_ts")
         )
-        reached = self._packs.near(materialize(visits)).groupBy(*PACK, "month", "mask").agg(*totals)
+        reached = self._packs.near(self.land(visits)).groupBy(*PACK, "month", "mask").agg(*totals)
         gains = materialize(
             self._packs.unpack(reached)
             .groupBy("x", "y", "month")
