@@ -23,7 +23,7 @@ from trailgrid.operators.sequence import in_sequence
 from trailgrid.sources.scratch import materialize
 from trailgrid.sources.tables import read_table
 
-MIN_TURN_DEGREES = 45.0
+MIN_TURN = math.radians(45)
 # A shorter piece has no reliable direction.
 MIN_PIECE_METRES = 100.0
 # How far a corner may lie from the last fix before it and from the first fix after it.
@@ -44,9 +44,7 @@ def turning_points(pieces: DataFrame) -> DataFrame:
     crossing = from_start - side_of_line(end, next_start, next_end)
     part = F.try_divide(from_start, crossing)
     corner = Point(start.x + part * (end.x - start.x), start.y + part * (end.y - start.y))
-    least_crossing = F.col("metres") * F.col("following.metres") * math.sin(
-        math.radians(MIN_TURN_DEGREES)
-    )
+    least_crossing = F.col("metres") * F.col("following.metres") * math.sin(MIN_TURN)
     between_pieces = (epoch_seconds() + F.col("seconds") + epoch_seconds("following.ts")) / 2
     return (
         in_sequence(reliable, order=["ts", "x", "y", "end_x", "end_y", "metres"])
@@ -93,6 +91,7 @@ def find_links(
         .withColumn("ts", from_epoch_seconds(F.floor("moment")))
     )
     here, there = F.col("junction"), F.col("following.junction")
+    seconds = F.col("following.moment") - F.col("moment")
     return (
         in_sequence(passes, order=["ts", "moment", "junction"])
         .where(here != there)
@@ -100,9 +99,7 @@ def find_links(
         .agg(
             F.count_distinct(*TRAJECTORY).alias("n_trajectories"),
             F.avg((here < there).cast("int")).alias("forward_share"),
-            F.percentile_approx(F.col("following.moment") - F.col("moment"), 0.5, 1000).alias(
-                "median_seconds"
-            ),
+            F.percentile_approx(seconds, 0.5, 1000).alias("median_seconds"),
         )
         .where(F.col("n_trajectories") >= min_trajectories)
     )

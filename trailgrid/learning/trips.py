@@ -97,9 +97,8 @@ def predict_destinations(fixes: DataFrame, min_fixes: int = 10, reach: float = 1
             *position("end", length),
         )
     )
-    held_out, training = trips.where(is_held_out(F.col("id"))), trips.where(
-        ~is_held_out(F.col("id"))
-    )
+    held_out = trips.where(is_held_out(F.col("id")))
+    training = trips.where(~is_held_out(F.col("id")))
 
     start, known, end = point("start_"), point("known_"), point("end_")
     onwards = (end.x - known.x) * (known.x - start.x) + (end.y - known.y) * (known.y - start.y)

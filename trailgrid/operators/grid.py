@@ -25,7 +25,7 @@ from trailgrid.functions.geometry import (
 )
 from trailgrid.model import padded, require_positive
 from trailgrid.operators.cleaning import located
-from trailgrid.operators.skew import BalancedJoin, balanced_join, plan_join
+from trailgrid.operators.skew import BalancedJoin, balanced_join, lookup_join, plan_join
 
 # The column that holds a row's cell. One bigint sorts and shuffles faster than two.
 GRID = "grid"
@@ -81,6 +81,13 @@ def grid_join(
     return plan_join(copies, in_own_cell(right, size), [GRID, *on])
 
 
+def around(points: DataFrame, probes: DataFrame, radius: float) -> DataFrame:
+    """The points in the cells that the probes reach. With few probes, that spares a shuffle."""
+    size = NARROW_CELL_RADII * radius
+    cells = in_every_cell(probes, rect_at(point()).grown(radius), size).select(GRID).distinct()
+    return lookup_join(in_own_cell(points, size), cells, [GRID]).drop(GRID)
+
+
 def pairs_within(
     left: DataFrame,
     right: DataFrame,

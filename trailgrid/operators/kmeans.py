@@ -33,9 +33,8 @@ def grid_kmeans(positions: DataFrame, box: Box, side: int, tolerance: float = 0.
         return F.least(F.floor((value - low) / (extent or 1.0) * side), F.lit(side - 1))
 
     here = point()
-    rectangle = grid_index(here.x, box.min_x, box.width) * side + grid_index(
-        here.y, box.min_y, box.height
-    )
+    column = grid_index(here.x, box.min_x, box.width)
+    rectangle = column * side + grid_index(here.y, box.min_y, box.height)
     clusters = _summarize(positions.withColumns({"cluster": rectangle, "squared": F.lit(0.0)}))
     while True:
         centres = _filled_up([(cluster.x, cluster.y) for cluster in clusters], positions, k)

@@ -38,9 +38,8 @@ def fixes_per_search(searches: DataFrame, fixes: DataFrame, search_id: str) -> D
     search does not touch every fix.
     """
     box = rect()
-    usable = F.forall(F.array(*box), is_finite) & (box.min_x <= box.max_x) & (
-        box.min_y <= box.max_y
-    )
+    in_order = (box.min_x <= box.max_x) & (box.min_y <= box.max_y)
+    usable = in_order & F.forall(F.array(*box), is_finite)
     search_cells, fix_cells = _on_grids(searches.where(usable), box, fixes)
     join = plan_join(search_cells, fix_cells, _KEYS)
 

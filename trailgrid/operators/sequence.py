@@ -1,13 +1,13 @@
 """Time order within trajectories, without ever holding a long trajectory in one task.
 
 A window over a trajectory sends all its fixes to one task, so it is used only after a check that
-all are short. Otherwise fixes are ordered within one-hour slices, and just one summary row per
-slice is ordered across the trajectory. The calendar bounds those rows, however many fixes there
-are.
+all are short. Otherwise fixes are ordered within slices of time, an hour or as much less as the
+densest trajectory needs, and just one summary row per slice is ordered across the trajectory.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,9 +21,12 @@ from trailgrid.operators.groups import GroupScan, map_groups
 
 # The most rows of one trajectory that a task is asked to order on its own.
 MAX_TASK_ROWS = 250_000
-SLICE_SECONDS = 3600
 CHUNK_KEYS = (*TRAJECTORY, "chunk")
 
+_MAX_SLICE_SECONDS = 3600
+# Slices are sized for bursts of this many times a trajectory's mean rate of fixes.
+_BURST_FACTOR = 10
+
 
 def in_sequence(
     rows: DataFrame, keys: Sequence[str] = TRAJECTORY, order: Sequence[str] = FIX_ORDER
@@ -35,12 +38,13 @@ def in_sequence(
     structs, null at the ends), ``seq`` (from 1) and ``seq_length``. Unused ones are not computed.
     The keys are read once more for the size check, so a costly input should be materialized.
     """
-    if _all_short(rows, keys):
+    slice_seconds = _slice_seconds(rows, keys, order[0])
+    if slice_seconds is None:
         return rows.repartition(*keys).distinct().withColumns(_places(keys, order))
 
     slice_keys = [*keys, "slice"]
-    hour = period_index(SLICE_SECONDS, order[0])
-    sliced = rows.distinct().withColumn("slice", hour).repartition(*slice_keys)
+    period = period_index(slice_seconds, order[0])
+    sliced = rows.distinct().withColumn("slice", period).repartition(*slice_keys)
     entry, whole = F.struct(*order), Window.partitionBy(*keys)
     across = whole.orderBy("slice")
     seams = (
@@ -93,22 +97,23 @@ def last_positions(fixes: DataFrame) -> DataFrame:
     return ends(fixes).select(*TRAJECTORY, "last.x", "last.y")
 
 
-def in_chunks(fixes: DataFrame, look_ahead_slices: int = 0) -> DataFrame:
+def in_chunks(fixes: DataFrame, look_ahead: int = 0) -> DataFrame:
     """Cut long trajectories between slices into numbered chunks of about ``MAX_TASK_ROWS`` fixes.
 
-    The result is ``id, oid, chunk, second, x, y, own``. With ``look_ahead_slices``, a chunk also
-    gets copies of that many following non-empty slices, for which ``own`` is false.
+    The result is ``id, oid, chunk, second, x, y, own``. With ``look_ahead``, a chunk also gets the
+    fixes after it, at least up to the first that is so many seconds later; they are not ``own``.
     """
     points = timed(fixes).select(*FIX_COLUMNS)
     columns = [*CHUNK_KEYS, epoch_seconds().alias("second"), "x", "y", "own"]
-    if _all_short(points, TRAJECTORY):
+    slice_seconds = _slice_seconds(points, TRAJECTORY, "ts")
+    if slice_seconds is None:
         return points.withColumns({"chunk": F.lit(1), "own": F.lit(True)}).select(*columns)
 
     slice_keys = [*TRAJECTORY, "slice"]
-    sliced = points.distinct().withColumn("slice", period_index(SLICE_SECONDS))
+    sliced = points.distinct().withColumn("slice", period_index(slice_seconds))
     whole = Window.partitionBy(*TRAJECTORY)
     across = whole.orderBy("slice")
-    readers = (F.lag("home", back).over(across) for back in range(look_ahead_slices + 1))
+    slices_back = math.ceil(look_ahead / slice_seconds) + 1 if look_ahead else 0
     routes = (
         sliced.groupBy(*slice_keys)
         .count()
@@ -116,7 +121,7 @@ def in_chunks(fixes: DataFrame, look_ahead_slices: int = 0) -> DataFrame:
             "filled", F.floor((F.sum("count").over(across) - F.col("count")) / MAX_TASK_ROWS)
         )
         .withColumn("home", F.dense_rank().over(whole.orderBy("filled")))
-        .withColumn("readers", F.array_distinct(F.array_compact(F.array(*readers))))
+        .withColumn("readers", F.collect_set("home").over(across.rowsBetween(-slices_back, 0)))
         .select(*slice_keys, "home", F.explode("readers").alias("chunk"))
         .withColumn("own", F.col("chunk") == F.col("home"))
     )
@@ -129,8 +134,15 @@ def map_chunks(chunks: DataFrame, scan: GroupScan, schema: str) -> DataFrame:
     return map_groups(distinct, CHUNK_KEYS, ["second", "x", "y"], scan, schema)
 
 
-def _all_short(rows: DataFrame, keys: Sequence[str]) -> bool:
-    return (rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0) <= MAX_TASK_ROWS
+def _slice_seconds(rows: DataFrame, keys: Sequence[str], time: str) -> int | None:
+    """How long a slice may be for the keys with too many rows; ``None`` if there is no such key."""
+    size = F.count("*")
+    spacing = (seconds_between(F.min(time), F.max(time)) / size).alias("spacing")
+    per_key = rows.groupBy(*keys).agg(size.alias("size"), spacing)
+    densest = per_key.where(F.col("size") > MAX_TASK_ROWS).agg(F.min("spacing")).first()[0]
+    if densest is None:
+        return None
+    return min(max(int(densest * MAX_TASK_ROWS / _BURST_FACTOR), 1), _MAX_SLICE_SECONDS)
 
 
 def _places(keys: Sequence[str], order: Sequence[str]) -> dict[str, Column]:

@@ -7,7 +7,6 @@ only the chunks for which that proves wrong are scanned again, with the anchor h
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -21,7 +20,7 @@ from trailgrid.functions.clock import from_epoch_seconds
 from trailgrid.functions.geometry import bounding_rect
 from trailgrid.model import TRAJECTORY, require_positive
 from trailgrid.operators.groups import Columns, GroupScan
-from trailgrid.operators.sequence import CHUNK_KEYS, SLICE_SECONDS, in_chunks, map_chunks
+from trailgrid.operators.sequence import CHUNK_KEYS, in_chunks, map_chunks
 from trailgrid.sources.scratch import LoopState, materialize
 
 _ANCHOR = "id bigint, oid bigint, chunk int, second bigint, x double, y double"
@@ -39,7 +38,7 @@ def find_stays(fixes: DataFrame, radius: float, min_seconds: int) -> DataFrame:
     require_positive("radius", radius)
     require_positive("min_seconds", min_seconds)
     scan = partial(_scan, radius=radius, min_seconds=min_seconds)
-    chunks = in_chunks(fixes, math.ceil(min_seconds / SLICE_SECONDS) + 1)
+    chunks = in_chunks(fixes, look_ahead=min_seconds)
     pieces = LoopState(map_chunks(chunks, scan, _PIECE))
 
     crossing = pieces.rows.where("runs_on")

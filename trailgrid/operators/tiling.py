@@ -16,7 +16,8 @@ from trailgrid.functions.geometry import bounding_rect
 from trailgrid.model import require_positive
 from trailgrid.operators.cleaning import located
 
-_QUANTILE_ACCURACY = 10_000
+# A border may be off by this share of the rows between two borders.
+_ERROR_PER_PART = 0.005
 
 
 @dataclass(frozen=True)
@@ -45,11 +46,11 @@ def fit_tiling(points: DataFrame, columns: int, rows: int) -> Tiling:
     require_positive("columns", columns)
     require_positive("rows", rows)
     points = located(points)
-    x_cuts = (points.agg(_upper_borders("x", columns)).first()[0] or [])[:-1]
+    [x_cuts] = _cuts(points.select("x"), columns)
     slabs = range(len(x_cuts) + 1)
     slab = _choose(F.col("x"), x_cuts, [F.lit(number) for number in slabs])
-    borders = dict(points.groupBy(slab.alias("slab")).agg(_upper_borders("y", rows)).collect())
-    return Tiling(x_cuts, [borders.get(number, [])[:-1] for number in slabs])
+    y_per_slab = (F.when(slab == number, F.col("y")).alias(f"y_{number}") for number in slabs)
+    return Tiling(x_cuts, _cuts(points.select(*y_per_slab), rows))
 
 
 def with_tiles(points: DataFrame, columns: int = 8, rows: int = 8) -> DataFrame:
@@ -62,9 +63,15 @@ def tile_bounds(tiled: DataFrame) -> DataFrame:
     return tiled.groupBy("tile_id").agg(*bounding_rect(), F.count("*").alias("n"))
 
 
-def _upper_borders(column: str, parts: int) -> Column:
+def _cuts(values: DataFrame, parts: int) -> list[list[float]]:
+    """For each column, the borders between equal parts of its non-null values.
+
+    ``approxQuantile`` merges the tasks' sketches in a tree; an aggregate would send all to one
+    task.
+    """
     shares = [(part + 1) / parts for part in range(parts)]
-    return F.percentile_approx(column, shares, _QUANTILE_ACCURACY)
+    quantiles = values.approxQuantile(values.columns, shares, _ERROR_PER_PART / parts)
+    return [borders[:-1] for borders in quantiles]
 
 
 def _choose(value: Column, cuts: Sequence[float], outcomes: Sequence[Column]) -> Column:

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailgrid.city import DEFAULT_SEED, HOTSPOT_SEASON, NEAR_RADIUS, REPORT_YEARS, SWEEP_RADII
-from trailgrid.functions.clock import is_workday, on_workday_of, year_label
+from trailgrid.functions.clock import in_season, is_workday, on_workday_of, year_label
 from trailgrid.functions.geometry import cell
 from trailgrid.model import TRAJECTORY, Season, require_positive
 from trailgrid.operators.cleaning import distinct_fixes, poi_sites, timed, weighted_positions
+from trailgrid.operators.grid import around
 from trailgrid.operators.neighbourhood import weight_within, weight_within_radii, with_weight_bound
 from trailgrid.operators.sampling import uniform_draw
 from trailgrid.operators.sequence import steps
@@ -76,9 +77,8 @@ def estimate_pairs(
     share = sum(weight * F.col(name) / (totals[name] or 1.0) for name in bounds) / len(bounds)
     chance = F.least(share * sample_size, F.lit(1.0))
     drawn = probes.where(uniform_draw(["x", "y"], seed) < chance)
-    counts = weight_within_radii(
-        drawn.select("x", "y", (weight / chance).alias("scale")), points, radii
-    )
+    drawn = drawn.select("x", "y", (weight / chance).alias("scale"))
+    counts = weight_within_radii(drawn, around(points, drawn, max(radii)), radii)
 
     every_radius = probes.sparkSession.range(1).select(
         F.explode(F.lit(list(radii))).alias("radius")
@@ -96,12 +96,21 @@ def estimate_join_size(
 ) -> DataFrame:
     """Tell, before the two radius sweeps are run, how many pairs each radius will give."""
     fixes, pois = read_table(spark, data_dir, "fixes"), read_table(spark, data_dir, "pois")
-    seasonal, anytime = seasonal_positions(fixes)
-    visits = materialize(
-        weighted_positions(distinct_fixes(fixes.where(on_workday_of(REPORT_YEARS))))
+    positions = materialize(
+        distinct_fixes(fixes)
+        .groupBy("x", "y")
+        .agg(
+            F.count("*").alias("anytime"),
+            F.count_if(in_season(HOTSPOT_SEASON)).alias("seasonal"),
+            F.count_if(on_workday_of(REPORT_YEARS)).alias("reported"),
+        )
     )
-    hotspots = estimate_pairs(seasonal.withColumnRenamed("n_here", "weight"), anytime, radii)
-    popularity = estimate_pairs(weighted_positions(poi_sites(pois)), visits, radii)
+
+    def weighted(count: str) -> DataFrame:
+        return positions.where(F.col(count) > 0).select("x", "y", F.col(count).alias("weight"))
+
+    hotspots = estimate_pairs(weighted("seasonal"), weighted("anytime"), radii)
+    popularity = estimate_pairs(weighted_positions(poi_sites(pois)), weighted("reported"), radii)
     return hotspots.select(F.lit("hotspots").alias("report"), "*").union(
         popularity.select(F.lit("poi_popularity"), "*")
     )

@@ -131,9 +131,8 @@ def write_reports(
         return spark.read.schema(_RUN_SCHEMA).json([f"{output}/{name}/run" for name in of])
 
     finished = [name for name in names if exists(spark, f"{output}/{name}")]
-    if differing := [
-        run.report for run in runs(finished).collect() if run.settings != repr(settings)
-    ]:
+    differing = [run.report for run in runs(finished).collect() if run.settings != repr(settings)]
+    if differing:
         raise FileExistsError(f"{output} holds {differing} made with other settings")
 
     for name in names:
@@ -146,14 +145,17 @@ def write_reports(
     return runs(names).drop("settings")
 
 
-def run_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Run the five standard reports on the raw lines, without sampling, and count their rows."""
-    return write_reports(
-        read_table(spark, data_dir, "fix_lines"),
-        read_table(spark, data_dir, "poi_lines"),
-        output or scratch_path(spark, "reports"),
-        settings=ReportSettings(fraction=1.0),
-    ).select("report", "n_rows")
+def run_reports(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    names: Sequence[str] = tuple(REPORTS),
+    settings: ReportSettings = ReportSettings(fraction=1.0),
+) -> DataFrame:
+    """Run the standard reports on the raw lines, by default unsampled, and count their rows."""
+    lines = (read_table(spark, data_dir, name) for name in ("fix_lines", "poi_lines"))
+    runs = write_reports(*lines, output or scratch_path(spark, "reports"), names, settings)
+    return runs.select("report", "n_rows")
 
 
 RUN_REPORTS_SQL = f"""

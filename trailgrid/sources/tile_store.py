@@ -103,8 +103,7 @@ class TileStore:
         """Write the fixes, and measure the tiles from what was written."""
         # Rebalancing lets many tasks share a large tile. Sorting by x lets a scan skip row groups.
         arranged = tiled.hint("rebalance", "tile_id").sortWithinPartitions("tile_id", "x")
-        arranged.select(*_TILED_SCHEMA.names).write.partitionBy("tile_id").parquet(
-            f"{folder}/fixes"
-        )
+        writer = arranged.select(*_TILED_SCHEMA.names).write
+        writer.partitionBy("tile_id").parquet(f"{folder}/fixes")
         written = self._spark.read.schema(_TILED_SCHEMA).parquet(f"{folder}/fixes")
         return tile_bounds(written).withColumn("entries", F.array(F.lit(entry)))

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from trailgrid.functions.geometry import point, within
 from trailgrid.model import FIX_COLUMNS, FIX_ORDER, TRAJECTORY
-from trailgrid.operators.cleaning import track_points
+from trailgrid.operators.cleaning import timed
 from trailgrid.operators.ranges import points_in_circles
 from trailgrid.operators.sequence import SEQUENCE_SQL, ends, in_sequence
 from trailgrid.plans.areas import USABLE_FENCES_SQL
 from trailgrid.plans.sql_terms import squared
-from trailgrid.sources.ledger import Ledger
 from trailgrid.sources.scratch import materialize, scratch_path
 from trailgrid.sources.tables import read_table, rows_with_ids, stream_table
+from trailgrid.streaming.history import History
 from trailgrid.streaming.job import UpsertJob
 
 
@@ -54,12 +54,13 @@ class GeofenceEvents(UpsertJob):
     def __init__(self, path: str, fences: DataFrame):
         super().__init__(fences.sparkSession, path)
         self._fences = fences
-        self._history = Ledger(self.spark, f"{path}/history")
+        self._history = History(self.spark, f"{path}/history", lookup="id")
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return timed(stream).select(*FIX_COLUMNS)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        if number not in self._history.entries():
-            self._history.commit(number, fixes=track_points(batch).sortWithinPartitions("id"))
-        arrived = self._history.read("fixes", [number])
+        arrived = self._history.add(batch, number)
         if not number:
             self.table.update(number, fence_events(arrived, self._fences))
             return
@@ -67,19 +68,14 @@ class GeofenceEvents(UpsertJob):
         changed = materialize(arrived.groupBy(*TRAJECTORY).agg(F.min("ts").alias("since")))
         is_affected = F.col("ts") >= F.col("since")
 
-        def of_changed(rows: DataFrame) -> DataFrame:
-            return rows_with_ids(rows, arrived, "id").join(changed, list(TRAJECTORY))
+        def affected(rows: DataFrame) -> DataFrame:
+            return rows.join(changed, list(TRAJECTORY)).where(is_affected)
 
-        known = of_changed(self._history.read("fixes"))
+        known = self._history.related(changed).join(changed, list(TRAJECTORY))
         lead_in = ends(known.where(~is_affected)).select(*TRAJECTORY, "last.*")
-        points = materialize(track_points(known.where(is_affected)).unionByName(lead_in))
-        events = (
-            fence_events(points, self._fences)
-            .join(changed, list(TRAJECTORY))
-            .where(is_affected)
-        )
-        outdated = self.table.read(narrow=lambda rows: of_changed(rows).where(is_affected))
-        self.table.update(number, events, remove=outdated)
+        points = materialize(known.where(is_affected).drop("since").unionByName(lead_in))
+        outdated = self.table.read(narrow=lambda rows: affected(rows_with_ids(rows, changed, "id")))
+        self.table.update(number, affected(fence_events(points, self._fences)), remove=outdated)
 
 
 def stream_geofence_events(

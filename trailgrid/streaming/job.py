@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trailgrid.sources.keyed_table import KeyedTable
 from trailgrid.sources.ledger import Ledger
-from trailgrid.sources.scratch import scratch_path, scratch_scope
+from trailgrid.sources.scratch import scratch_scope
 
 # Without a watermark state is never dropped, so it belongs on disk and not on the heap.
 _STATE_DEFAULTS = {
@@ -52,7 +52,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.path}/checkpoint")
             .foreachBatch(self._apply_once)
         )
-        with _default_settings(self.spark, _STATE_DEFAULTS):
+        with _default_settings(self.spark):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -60,15 +60,6 @@ class StreamJob(ABC):
         self.start(stream, availableNow=True).awaitTermination()
         return self.result()
 
-    def land(self, batch: DataFrame) -> DataFrame:
-        """Run a micro-batch once, and return it as a table that lasts until the batch is done.
-
-        The table belongs to the job's session; that of a stateful stream lacks adaptive execution.
-        """
-        path = scratch_path(self.spark, "batch")
-        batch.write.parquet(path)
-        return self.spark.read.schema(batch.schema).parquet(path)
-
     def _apply_once(self, batch: DataFrame, number: int) -> None:
         if number in self.ledger.entries():
             # A replay must still run through the stateful operators, so that they save their state.
@@ -96,8 +87,12 @@ class UpsertJob(StreamJob):
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
+def _default_settings(spark: SparkSession) -> Iterator[None]:
     """Fill in unset settings for a moment. A query copies the settings when it starts."""
+    defaults, context = dict(_STATE_DEFAULTS), spark.sparkContext
+    if context.master.startswith("local"):
+        # Every partition is a state store of its own, and one machine has no use for 200.
+        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, defaults[name])

@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from trailgrid.city import CITY_BOX
 from trailgrid.functions.clock import period_index, seconds_between
 from trailgrid.functions.geometry import bounding_rect, in_box, rect
-from trailgrid.model import Box
-from trailgrid.operators.cleaning import TRACK_POINTS_SQL, timed, track_points
+from trailgrid.model import FIX_COLUMNS, Box
+from trailgrid.operators.cleaning import TRACK_POINTS_SQL, timed
 from trailgrid.operators.sessions import TRIP_PAUSE_SECONDS, number_sessions
 from trailgrid.plans.quadrants import TRAJECTORY_ENDPOINTS_SQL, endpoints
 from trailgrid.plans.sql_terms import IN_CITY
 from trailgrid.plans.trajectories import SPLIT_TRIPS_SQL
 from trailgrid.sources.keyed_table import KeyedTable
-from trailgrid.sources.scratch import scratch_path
+from trailgrid.sources.scratch import materialize, scratch_path
 from trailgrid.sources.tables import rows_with_ids, stream_table
+from trailgrid.streaming.history import History
 from trailgrid.streaming.job import StreamJob, UpsertJob
 
 
@@ -71,7 +72,7 @@ class QuadrantFlows(StreamJob):
         return endpoints(stream, self._box).select("id", *self._PAIR)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        moved = self.land(batch)
+        moved = materialize(batch)
         if number not in self._pairs.ledger.entries():
             self._pairs.update(number, moved)
 
@@ -115,13 +116,15 @@ class TripSessions(UpsertJob):
     def __init__(self, spark: SparkSession, path: str, max_pause: int = TRIP_PAUSE_SECONDS):
         super().__init__(spark, path)
         self._max_pause = max_pause
+        self._history = History(spark, f"{path}/history", lookup="id")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return track_points(stream)
+        return timed(stream).select(*FIX_COLUMNS)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        spans = self.land(
-            batch.groupBy("oid", period_index(self._max_pause).alias("period"))
+        spans = materialize(
+            self._history.add(batch, number)
+            .groupBy("oid", period_index(self._max_pause).alias("period"))
             .agg(
                 F.min("ts").alias("start_ts"),
                 F.max("ts").alias("end_ts"),

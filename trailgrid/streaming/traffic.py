@@ -14,49 +14,44 @@ from trailgrid.functions.clock import (
     period_start,
 )
 from trailgrid.functions.geometry import cell, in_circle
-from trailgrid.model import Circle
+from trailgrid.model import FIX_COLUMNS, Circle
 from trailgrid.operators.cleaning import (
     DISTINCT_POIS_SQL,
     TRACK_POINTS_SQL,
-    distinct_fixes,
     poi_sites,
     poi_spots,
     timed,
 )
 from trailgrid.operators.packs import PACK, Packs
 from trailgrid.plans.sql_terms import IN_CENTRE, ON_WORKDAY, cell_columns, near
-from trailgrid.sources.ledger import Ledger
 from trailgrid.sources.scratch import materialize, scratch_path
-from trailgrid.sources.tables import read_table, rows_with_ids, stream_table
+from trailgrid.sources.tables import read_table, stream_table
+from trailgrid.streaming.history import History
 from trailgrid.streaming.job import UpsertJob
 
 
 class ClockHourTraffic(UpsertJob):
-    """Keeps the trajectories and objects in ``circle`` for every clock hour of every workday.
+    """Keeps the trajectories and objects in ``circle`` for every clock hour of every workday."""
 
-    The table has one row per hour and object, so that a busy hour is shared by many tasks.
-    """
-
-    schema = "hour_start timestamp_ntz, oid bigint, n_trajectories bigint"
-    key = ("hour_start", "oid")
+    schema = "hour_start timestamp_ntz, n_trajectories bigint, n_objects bigint"
+    key = ("hour_start",)
 
     def __init__(self, spark: SparkSession, path: str, circle: Circle = CITY_CENTRE):
         super().__init__(spark, path)
         self._circle = circle
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        # Each fix is a sighting of its trajectory and, with a null id, one of its object.
+        sighted = F.explode(F.array("id", F.lit(None))).alias("id")
         return (
             stream.where(in_circle(self._circle) & is_workday())
-            .select(period_start(3600).alias("hour_start"), "oid", "id")
+            .select(period_start(3600).alias("hour_start"), "oid", sighted)
             .dropDuplicates()
-            .groupBy(*self.key)
-            .agg(F.count("*").alias("n_trajectories"))
-        )
-
-    def result(self) -> DataFrame:
-        per_hour = self.table.read().groupBy("hour_start")
-        return per_hour.agg(
-            F.sum("n_trajectories").alias("n_trajectories"), F.count("*").alias("n_objects")
+            .groupBy("hour_start")
+            .agg(
+                F.count("id").alias("n_trajectories"),
+                F.count_if(F.col("id").isNull()).alias("n_objects"),
+            )
         )
 
 
@@ -100,16 +95,14 @@ class CrowdAlerts(UpsertJob):
         self._cell_size = cell_size
         self._step_seconds = step_seconds
         self._window_steps = window_steps
-        self._history = Ledger(spark, f"{path}/history")
+        self._history = History(spark, f"{path}/history", lookup="step")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         step = period_index(self._step_seconds).alias("step")
         return timed(stream).select(step, *cell(self._cell_size), "oid")
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        if number not in self._history.entries():
-            self._history.commit(number, visits=batch.distinct().sortWithinPartitions("step"))
-        arrived = self._history.read("visits", [number])
+        arrived = self._history.add(batch, number)
 
         def spread(visits: DataFrame, back: int, ahead: int) -> DataFrame:
             step = F.col("step")
@@ -118,8 +111,7 @@ class CrowdAlerts(UpsertJob):
         window, overlap = ["step", "cell_x", "cell_y"], self._window_steps - 1
         in_windows = spread(arrived, overlap, 0)
         if number:
-            steps = spread(arrived, overlap, overlap)
-            related = rows_with_ids(self._history.read("visits"), steps, "step")
+            related = self._history.related(spread(arrived, overlap, overlap))
             in_windows = spread(related, overlap, 0).join(in_windows, window, "semi")
         alerts = (
             in_windows.groupBy(*window)
@@ -153,16 +145,19 @@ class LivePopularity(UpsertJob):
         super().__init__(pois.sparkSession, path)
         self._sites = materialize(poi_sites(pois))
         self._packs = Packs(poi_spots(self._sites), radius)
+        self._history = History(self.spark, f"{path}/history", lookup="id")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return distinct_fixes(stream.where(is_workday()))
+        return timed(stream).where(is_workday()).select(*FIX_COLUMNS)
 
     def apply(self, batch: DataFrame, number: int) -> None:
         totals = [F.sum("n_fixes").alias("n_fixes"), F.max("last_ts").alias("last_ts")]
-        visits = batch.groupBy("x", "y", month_start().alias("month")).agg(
-            F.count("*").alias("n_fixes"), F.max("ts").alias("last_ts")
+        visits = materialize(
+            self._history.add(batch, number)
+            .groupBy("x", "y", month_start().alias("month"))
+            .agg(F.count("*").alias("n_fixes"), F.max("ts").alias("last_ts"))
         )
-        reached = self._packs.near(self.land(visits)).groupBy(*PACK, "month", "mask").agg(*totals)
+        reached = self._packs.near(visits).groupBy(*PACK, "month", "mask").agg(*totals)
         gains = materialize(
             self._packs.unpack(reached)
             .groupBy("x", "y", "month")
