@@ -18,7 +18,7 @@ from trailgrid.operators.grid import pairs_along_segments, pairs_within
 from trailgrid.operators.nearest import nearest_sites
 from trailgrid.operators.neighbourhood import weight_within_radii
 from trailgrid.operators.ranking import with_rank
-from trailgrid.operators.sequence import in_sequence
+from trailgrid.operators.sequence import fixes_in_sequence
 from trailgrid.operators.skew import join_summary, plan_join
 from trailgrid.plans.traffic import trajectories_per_hour
 from trailgrid.session import local_table
@@ -148,7 +148,7 @@ def test_sequence_is_the_same_within_and_across_slices(spark, any_size):
     times = [at(seconds) for seconds in (0, 0, 1, 3599, 3600, 3601, 90_000, 90_001, 500_000)]
     track = [(ts, float(n), 0.0) for n, ts in enumerate(times)]
     fixes = frame(spark, "fixes", [(1, 2, x, y, ts) for ts, x, y in track[::-1] * 2])
-    found = in_sequence(fixes).select("x", "previous.x", "following.x", "seq", "seq_length")
+    found = fixes_in_sequence(fixes).select("x", "previous.x", "following.x", "seq", "seq_length")
     xs = [None, *(x for _, x, _ in track), None]
     assert_same_rows(
         map(tuple, found.collect()), [(xs[n], xs[n - 1], xs[n + 1], n, 9) for n in range(1, 10)]

@@ -47,7 +47,7 @@ def turning_points(pieces: DataFrame) -> DataFrame:
     least_crossing = F.col("metres") * F.col("following.metres") * math.sin(MIN_TURN)
     between_pieces = (epoch_seconds() + F.col("seconds") + epoch_seconds("following.ts")) / 2
     return (
-        in_sequence(reliable, order=["ts", "x", "y", "end_x", "end_y", "metres"])
+        in_sequence(reliable, pieces, order=["ts", "x", "y", "end_x", "end_y", "metres"])
         .where(F.abs(crossing) >= least_crossing)
         .where(
             within(corner, end, MAX_CORNER_METRES) & within(corner, next_start, MAX_CORNER_METRES)
@@ -83,17 +83,18 @@ def find_links(
     sites = junctions.select(
         "junction", F.col("x").alias("junction_x"), F.col("y").alias("junction_y")
     )
-    passes = materialize(
+    passes = (
         pairs_along_segments(track, sites, JUNCTION_RADIUS, "junction_")
         .select(
             *TRAJECTORY, "junction", (F.col("second") + part * F.col("seconds")).alias("moment")
         )
+        .distinct()
         .withColumn("ts", from_epoch_seconds(F.floor("moment")))
     )
     here, there = F.col("junction"), F.col("following.junction")
     seconds = F.col("following.moment") - F.col("moment")
     return (
-        in_sequence(passes, order=["ts", "moment", "junction"])
+        in_sequence(passes, pieces, order=["ts", "moment", "junction"])
         .where(here != there)
         .groupBy(F.least(here, there).alias("a"), F.greatest(here, there).alias("b"))
         .agg(

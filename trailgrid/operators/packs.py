@@ -41,32 +41,53 @@ _CURVE_BITS = 12
 _PAIR_COST = 16
 
 
-class Packs:
-    """Distinct rows with a finite position ``x, y``, packed for questions about one ``radius``.
+class Slots:
+    """Distinct rows, each with a ``bit`` in a ``PACK``; ``slots`` is that table.
 
-    ``slots`` gives each position its ``PACK`` and ``bit``. The other side of a join is read twice,
-    so a costly one should be materialized.
+    ``rows`` must have the two further columns ``GRID`` and ``on_curve``. A pack is a run along the
+    curve within one cell.
     """
 
-    def __init__(self, positions: DataFrame, radius: float):
-        require_positive("radius", radius)
-        self._columns = positions.columns
-        self._radius = radius
-        self._cell_size = 2.0 * radius
-
-        in_cells = in_own_cell(positions, self._cell_size)
-        resolution = 2 * self._cell_size / 2**_CURVE_BITS
+    def __init__(self, rows: DataFrame):
+        self._columns = [name for name in rows.columns if name not in (GRID, "on_curve")]
         self.slots = materialize(
-            with_hilbert_index(in_cells, "on_curve", resolution, _CURVE_BITS)
-            .orderBy(GRID, "on_curve", *positions.columns)
+            rows.orderBy(GRID, "on_curve", *self._columns)
             .withColumn("number", F.monotonically_increasing_id())
             .select(
                 F.expr(f"number div {_MASK_BITS}").alias("pack_no"),
                 F.col(GRID).alias("pack_cell"),
-                *positions.columns,
+                *self._columns,
                 F.expr(f"shiftleft(1L, int(number % {_MASK_BITS}))").alias("bit"),
             )
         )
+
+    def unpack(self, masked: DataFrame) -> DataFrame:
+        """Replace ``PACK`` and ``mask`` with the columns of each packed row in the mask."""
+        is_set = F.col("mask").bitwiseAND(F.col("bit")) != 0
+        return masked.join(self.slots, list(PACK)).where(is_set).drop(*PACK, "mask", "bit")
+
+    def totals(self, *tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """Sum each tally's last column by packed row and ``by``; without any row, the sum is 0."""
+        names = [tally.columns[-1] for tally in tallies]
+        stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tallies)
+        sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names)
+        return self.unpack(stacked).groupBy(*self._columns, *by).agg(*sums)
+
+
+class Packs(Slots):
+    """Distinct rows with a finite position ``x, y``, packed for questions about one ``radius``.
+
+    The other side of a join is read twice, so a costly one should be materialized.
+    """
+
+    def __init__(self, positions: DataFrame, radius: float):
+        require_positive("radius", radius)
+        self._radius = radius
+        self._cell_size = 2.0 * radius
+
+        in_cells = in_own_cell(positions, self._cell_size)
+        resolution = 2 * self._cell_size / 2**_CURVE_BITS
+        super().__init__(with_hilbert_index(in_cells, "on_curve", resolution, _CURVE_BITS))
         stand_in = F.struct(
             F.min("x").alias("x"), F.min("y").alias("y"), F.bit_or("bit").alias("bit")
         )
@@ -108,18 +129,6 @@ class Packs:
             .select(*segments.columns, *PACK, F.col("member.bit").alias("mask"), "near_start")
         )
 
-    def unpack(self, masked: DataFrame) -> DataFrame:
-        """Replace ``PACK`` and ``mask`` with the columns of each packed row in the mask."""
-        is_set = F.col("mask").bitwiseAND(F.col("bit")) != 0
-        return masked.join(self.slots, list(PACK)).where(is_set).drop(*PACK, "mask", "bit")
-
-    def totals(self, *tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        """Sum each tally's last column by packed row and ``by``; without any row, the sum is 0."""
-        names = [tally.columns[-1] for tally in tallies]
-        stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tallies)
-        sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names)
-        return self.unpack(stacked).groupBy(*self._columns, *by).agg(*sums)
-
     def _opened(self, pairs: DataFrame, gap: Column) -> DataFrame:
         """A row per ``member`` of the packs in reach; if ``x, y`` is near them all, one for all."""
         limit = self._radius * self._radius

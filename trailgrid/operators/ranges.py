@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trailgrid.functions.curve import with_hilbert_index
 from trailgrid.functions.geometry import (
     Point,
     Rect,
@@ -17,34 +18,62 @@ from trailgrid.functions.geometry import (
     side_of_line,
     within,
 )
-from trailgrid.model import TRAJECTORY
+from trailgrid.model import FIX_ORDER, TRAJECTORY
 from trailgrid.operators.cleaning import located
 from trailgrid.operators.grid import GRID, in_every_cell, in_own_cell
+from trailgrid.operators.packs import PACK, Slots, distinct_tally
 from trailgrid.operators.skew import lookup_join, plan_join
+from trailgrid.sources.scratch import materialize
 
 _FINEST_CELL = 1000.0
 # Each grid is this many times coarser than the one before, and a shape spans at most as many cells.
 _ZOOM = 8
 _LEG_FIXES = 64
+# The curve that puts neighbouring searches side by side repeats after this many metres.
+_CURVE_METRES, _CURVE_BITS = 2.0**27, 20
 _KEYS = (GRID, "grid_level")
 
 
-def fixes_per_search(searches: DataFrame, fixes: DataFrame, search_id: str) -> DataFrame:
-    """Count the located fixes in each box and period: ``<search_id>, id, oid, n_fixes``.
+def traffic_per_search(searches: DataFrame, fixes: DataFrame) -> DataFrame:
+    """Add ``n_fixes``, ``n_trajectories`` and ``n_objects`` to the searches that find anything.
 
-    A search has ``min_x`` to ``max_y`` and the period ``[from_ts, to_ts)``, where null is an open
-    end; with swapped or non-finite corners it finds nothing. Fixes meet searches in legs of one
-    trajectory, and only a leg that crosses a border of the search is looked into, so a city-wide
-    search does not touch every fix.
+    A search is a distinct row with ``min_x`` to ``max_y`` and the period ``[from_ts, to_ts)``,
+    where null is an open end; with swapped or non-finite corners it finds nothing. Neighbouring
+    searches share a bit mask per trajectory, so there is no row per search and trajectory.
     """
     box = rect()
     in_order = (box.min_x <= box.max_x) & (box.min_y <= box.max_y)
-    usable = in_order & F.forall(F.array(*box), is_finite)
-    search_cells, fix_cells = _on_grids(searches.where(usable), box, fixes)
-    join = plan_join(search_cells, fix_cells, _KEYS)
+    usable = searches.where(in_order & F.forall(F.array(*box), is_finite))
+    corners = {axis: F.col(f"min_{axis}") % _CURVE_METRES for axis in "xy"}
+    placed = usable.withColumns({**corners, GRID: _grid_level(box)})
+    placed = with_hilbert_index(placed, "on_curve", _CURVE_METRES / 2**_CURVE_BITS, _CURVE_BITS)
+    packed = Slots(placed.drop("x", "y"))
+
+    per_trajectory, per_search = [*PACK, *TRAJECTORY], [*PACK, "bit"]
+    found = materialize(
+        _matches(packed.slots, fixes)
+        .withColumn("mask", F.col("bit"))
+        .groupingSets([per_trajectory, per_search], *per_trajectory, "bit")
+        .agg(F.bit_or("mask").alias("mask"), F.sum("member.n").alias("n_fixes"))
+    )
+    visits = found.where(F.col("bit").isNull())
+    return packed.totals(
+        found.where(F.col("bit").isNotNull()).select(*PACK, "mask", "n_fixes"),
+        visits.groupBy(*PACK, "mask").agg(F.count("*").alias("n_trajectories")),
+        distinct_tally(visits, ["oid"], "n_objects"),
+    )
+
 
+def _matches(searches: DataFrame, fixes: DataFrame) -> DataFrame:
+    """Pair searches with trajectories, by a ``member`` that stands for ``n`` matching fixes.
+
+    Fixes meet searches in legs of one trajectory, and only a leg that crosses a border of the
+    search is opened, so a city-wide search does not touch every fix.
+    """
+    join = plan_join(*_on_grids(searches, rect(), fixes), _KEYS)
     in_time = Window.partitionBy(*join.keys, *TRAJECTORY).orderBy("ts", "x", "y")
     all_timed = F.count("ts") == F.count("*")
+    stand_in = F.struct(*(F.min(name).alias(name) for name in FIX_ORDER), F.count("*").alias("n"))
     legs = (
         join.partitioned(join.right)
         .withColumn("leg", F.floor(F.row_number().over(in_time) / _LEG_FIXES))
@@ -53,29 +82,23 @@ def fixes_per_search(searches: DataFrame, fixes: DataFrame, search_id: str) -> D
             F.struct(*bounding_rect()).alias("extent"),
             F.when(all_timed, F.min("ts")).alias("first_ts"),
             F.when(all_timed, F.max("ts")).alias("last_ts"),
-            F.collect_list(F.struct("x", "y", "ts")).alias("members"),
+            F.collect_list(F.struct(*FIX_ORDER, F.lit(1).cast("long").alias("n"))).alias("members"),
+            F.array(stand_in).alias("stand_in"),
         )
     )
 
-    def in_period(first: Column, last: Column) -> Column:
+    def in_period(first: str, last: str) -> Column:
         start, end = F.col("from_ts"), F.col("to_ts")
-        return (start.isNull() | (start <= first)) & (end.isNull() | (last < end))
+        return (start.isNull() | (start <= F.col(first))) & (end.isNull() | (F.col(last) < end))
 
-    def matches(fix: Column) -> Column:
-        return rect().holds(rect_at(Point(fix.x, fix.y))) & in_period(fix.ts, fix.ts)
-
-    first_ts, last_ts = F.col("first_ts"), F.col("last_ts")
-    overlaps = rect().meets(rect("extent.")) & F.coalesce(in_period(last_ts, first_ts), F.lit(True))
-    inside = rect().holds(rect("extent.")) & in_period(first_ts, last_ts)
-    found = F.size(F.when(inside, F.col("members")).otherwise(F.filter("members", matches)))
+    may_overlap = F.coalesce(in_period("last_ts", "first_ts"), F.lit(True))
+    is_whole = rect().holds(rect("extent.")) & in_period("first_ts", "last_ts")
+    members = F.when(is_whole, F.col("stand_in")).otherwise(F.col("members"))
     return (
-        join.partitioned(join.left)
-        .hint("merge")
-        .join(legs, join.keys)
-        .where(overlaps)
-        .groupBy(search_id, *TRAJECTORY)
-        .agg(F.sum(found).alias("n_fixes"))
-        .where(F.col("n_fixes") > 0)
+        legs.join(join.partitioned(join.left).hint("merge"), join.keys)
+        .where(rect().meets(rect("extent.")) & may_overlap)
+        .withColumn("member", F.explode(members))
+        .where(rect().holds(rect_at(point("member."))) & in_period("member.ts", "member.ts"))
     )
 
 
@@ -158,10 +181,13 @@ def _on_grids(shapes: DataFrame, area: Rect, points: DataFrame) -> tuple[DataFra
 
     A shape covers at most 9 by 9 cells, whether it is a single position or a continent.
     """
-    half_side = F.greatest(area.max_x / 2 - area.min_x / 2, area.max_y / 2 - area.min_y / 2)
-    level = F.floor(F.log(float(_ZOOM), F.greatest(half_side / (_FINEST_CELL / 2), F.lit(1.0))))
-    shapes = shapes.withColumn("grid_level", level)
+    shapes = shapes.withColumn("grid_level", _grid_level(area))
     levels = [row.grid_level for row in shapes.select("grid_level").distinct().collect()]
     points = points.withColumn("grid_level", F.explode(F.lit(levels).cast("array<bigint>")))
     size = F.pow(F.lit(_ZOOM), "grid_level") * _FINEST_CELL
     return in_every_cell(shapes, area, size), in_own_cell(points, size)
+
+
+def _grid_level(area: Rect) -> Column:
+    half_side = F.greatest(area.max_x / 2 - area.min_x / 2, area.max_y / 2 - area.min_y / 2)
+    return F.floor(F.log(float(_ZOOM), F.greatest(half_side / (_FINEST_CELL / 2), F.lit(1.0))))

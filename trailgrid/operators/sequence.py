@@ -28,52 +28,28 @@ _MAX_SLICE_SECONDS = 3600
 _BURST_FACTOR = 10
 
 
-def in_sequence(
-    rows: DataFrame, keys: Sequence[str] = TRAJECTORY, order: Sequence[str] = FIX_ORDER
-) -> DataFrame:
-    """Give each distinct row its place among the rows with the same ``keys``.
+def fixes_in_sequence(fixes: DataFrame) -> DataFrame:
+    """Give each distinct fix with a position and a time its place in its trajectory.
 
-    ``order`` must start with a non-null time and tell the distinct rows of a key apart. The added
-    columns are ``previous`` and ``following`` (the ``order`` columns of the adjacent rows as
+    The added columns are ``previous`` and ``following`` (``ts, x, y`` of the adjacent fixes as
     structs, null at the ends), ``seq`` (from 1) and ``seq_length``. Unused ones are not computed.
-    The keys are read once more for the size check, so a costly input should be materialized.
     """
-    slice_seconds = _slice_seconds(rows, keys, order[0])
+    points, slice_seconds = timed(fixes).select(*FIX_COLUMNS), _slice_seconds(fixes)
     if slice_seconds is None:
-        return rows.repartition(*keys).distinct().withColumns(_places(keys, order))
+        # One shuffle then serves both the removal of repeats and the window.
+        points = points.repartition(*TRAJECTORY)
+    return _ordered(points.distinct(), TRAJECTORY, FIX_ORDER, slice_seconds)
 
-    slice_keys = [*keys, "slice"]
-    period = period_index(slice_seconds, order[0])
-    sliced = rows.distinct().withColumn("slice", period).repartition(*slice_keys)
-    entry, whole = F.struct(*order), Window.partitionBy(*keys)
-    across = whole.orderBy("slice")
-    seams = (
-        sliced.groupBy(*slice_keys)
-        .agg(F.min(entry).alias("first"), F.max(entry).alias("last"), F.count("*").alias("size"))
-        .select(
-            *slice_keys,
-            F.lag("last").over(across).alias("before_slice"),
-            F.lead("first").over(across).alias("after_slice"),
-            (F.sum("size").over(across) - F.col("size")).alias("rows_before"),
-            F.sum("size").over(whole).alias("all_rows"),
-        )
-    )
-    return (
-        sliced.withColumns(_places(slice_keys, order))
-        .join(seams, slice_keys)
-        .select(
-            *rows.columns,
-            F.coalesce("previous", "before_slice").alias("previous"),
-            F.coalesce("following", "after_slice").alias("following"),
-            (F.col("rows_before") + F.col("seq")).alias("seq"),
-            F.col("all_rows").alias("seq_length"),
-        )
-    )
 
+def in_sequence(
+    rows: DataFrame, fixes: DataFrame, per: Sequence[str] = (), order: Sequence[str] = FIX_ORDER
+) -> DataFrame:
+    """As :func:`fixes_in_sequence`, for rows derived from ``fixes``, which give the size check.
 
-def fixes_in_sequence(fixes: DataFrame) -> DataFrame:
-    """:func:`in_sequence` for the fixes that have a position and a time."""
-    return in_sequence(timed(fixes).select(*FIX_COLUMNS))
+    There is one sequence for each trajectory and value of ``per``. ``order`` must start with a
+    non-null time and be unique in a sequence; ``previous`` and ``following`` hold its columns.
+    """
+    return _ordered(rows, [*per, *TRAJECTORY], order, _slice_seconds(fixes))
 
 
 def steps(fixes: DataFrame) -> DataFrame:
@@ -105,7 +81,7 @@ def in_chunks(fixes: DataFrame, look_ahead: int = 0) -> DataFrame:
     """
     points = timed(fixes).select(*FIX_COLUMNS)
     columns = [*CHUNK_KEYS, epoch_seconds().alias("second"), "x", "y", "own"]
-    slice_seconds = _slice_seconds(points, TRAJECTORY, "ts")
+    slice_seconds = _slice_seconds(fixes)
     if slice_seconds is None:
         return points.withColumns({"chunk": F.lit(1), "own": F.lit(True)}).select(*columns)
 
@@ -134,17 +110,52 @@ def map_chunks(chunks: DataFrame, scan: GroupScan, schema: str) -> DataFrame:
     return map_groups(distinct, CHUNK_KEYS, ["second", "x", "y"], scan, schema)
 
 
-def _slice_seconds(rows: DataFrame, keys: Sequence[str], time: str) -> int | None:
-    """How long a slice may be for the keys with too many rows; ``None`` if there is no such key."""
-    size = F.count("*")
-    spacing = (seconds_between(F.min(time), F.max(time)) / size).alias("spacing")
-    per_key = rows.groupBy(*keys).agg(size.alias("size"), spacing)
-    densest = per_key.where(F.col("size") > MAX_TASK_ROWS).agg(F.min("spacing")).first()[0]
+def _slice_seconds(fixes: DataFrame) -> int | None:
+    """How long a slice may be if any trajectory has too many fixes; otherwise ``None``."""
+    size = F.count("ts")
+    spacing = F.try_divide(seconds_between(F.min("ts"), F.max("ts")), size).alias("spacing")
+    trajectories = fixes.groupBy(*TRAJECTORY).agg(size.alias("size"), spacing)
+    densest = trajectories.where(F.col("size") > MAX_TASK_ROWS).agg(F.min("spacing")).first()[0]
     if densest is None:
         return None
     return min(max(int(densest * MAX_TASK_ROWS / _BURST_FACTOR), 1), _MAX_SLICE_SECONDS)
 
 
+def _ordered(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_seconds: int | None
+) -> DataFrame:
+    if slice_seconds is None:
+        return rows.withColumns(_places(keys, order))
+
+    slice_keys = [*keys, "slice"]
+    sliced = rows.withColumn("slice", period_index(slice_seconds, order[0]))
+    sliced = sliced.repartition(*slice_keys)
+    entry, whole = F.struct(*order), Window.partitionBy(*keys)
+    across = whole.orderBy("slice")
+    seams = (
+        sliced.groupBy(*slice_keys)
+        .agg(F.min(entry).alias("first"), F.max(entry).alias("last"), F.count("*").alias("size"))
+        .select(
+            *slice_keys,
+            F.lag("last").over(across).alias("before_slice"),
+            F.lead("first").over(across).alias("after_slice"),
+            (F.sum("size").over(across) - F.col("size")).alias("rows_before"),
+            F.sum("size").over(whole).alias("all_rows"),
+        )
+    )
+    return (
+        sliced.withColumns(_places(slice_keys, order))
+        .join(seams, slice_keys)
+        .select(
+            *rows.columns,
+            F.coalesce("previous", "before_slice").alias("previous"),
+            F.coalesce("following", "after_slice").alias("following"),
+            (F.col("rows_before") + F.col("seq")).alias("seq"),
+            F.col("all_rows").alias("seq_length"),
+        )
+    )
+
+
 def _places(keys: Sequence[str], order: Sequence[str]) -> dict[str, Column]:
     in_order = Window.partitionBy(*keys).orderBy(*order)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

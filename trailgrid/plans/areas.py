@@ -14,7 +14,7 @@ from trailgrid.operators.cleaning import (
     distinct_fixes,
     poi_sites,
 )
-from trailgrid.operators.ranges import fixes_per_search, points_in_circles, points_in_polygons
+from trailgrid.operators.ranges import points_in_circles, points_in_polygons, traffic_per_search
 from trailgrid.plans.sql_terms import IN_CENTRE, IN_CITY, squared
 from trailgrid.sources.scratch import materialize
 from trailgrid.sources.tables import read_table
@@ -45,19 +45,14 @@ def answer_searches(boxes: DataFrame, fixes: DataFrame) -> DataFrame:
 
     A search that is saved under several ids is answered once.
     """
-    terms = F.struct(*RECT_COLUMNS, "from_ts", "to_ts").alias("terms")
-    saved = boxes.select("box_id", terms)
-    searches = materialize(saved.groupBy("terms").agg(F.min("box_id").alias("search_id")))
-    found = fixes_per_search(
-        searches.select("search_id", "terms.*"), materialize(distinct_fixes(fixes)), "search_id"
-    )
-    answers = found.groupBy("search_id").agg(
-        F.sum("n_fixes").alias("n_fixes"),
-        F.count("*").alias("n_trajectories"),
-        F.count_distinct("oid").alias("n_objects"),
-    )
+    columns = [*RECT_COLUMNS, "from_ts", "to_ts"]
+    searches = boxes.select(*columns).distinct()
+    answers = materialize(traffic_per_search(searches, materialize(distinct_fixes(fixes))))
+    # Structs are equal also where both have an open end.
+    terms = F.struct(*columns)
     return (
-        saved.join(searches.join(answers, "search_id"), "terms", "left")
+        boxes.select("box_id", terms.alias("terms"))
+        .join(answers.withColumn("terms", terms), "terms", "left")
         .select("box_id", "n_fixes", "n_trajectories", "n_objects")
         .fillna(0)
     )

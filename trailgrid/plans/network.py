@@ -21,7 +21,6 @@ from trailgrid.operators.cleaning import timed
 from trailgrid.operators.pagerank import pagerank
 from trailgrid.operators.paths import earliest_arrivals
 from trailgrid.operators.sequence import fixes_in_sequence, in_sequence
-from trailgrid.sources.scratch import materialize
 from trailgrid.sources.tables import read_table
 
 # One task searches a square of this many cells per side, each with at most eight edges.
@@ -50,14 +49,14 @@ def crossing_times(fixes: DataFrame, cell_size: float) -> DataFrame:
     touching one. The exact median is read from a histogram, which stays small for a busy crossing.
 
     """
-    entries = materialize(
+    entries = (
         fixes_in_sequence(fixes)
         .where(~_node(cell_size).eqNullSafe(_node(cell_size, "previous.")))
         .select(*FIX_COLUMNS)
     )
     here, there = Point(*cell(cell_size)), Point(*cell(cell_size, point("following.")))
     histogram = (
-        in_sequence(entries)
+        in_sequence(entries, fixes)
         .where((F.abs(there.x - here.x) <= 1) & (F.abs(there.y - here.y) <= 1))
         .groupBy(
             cell_key(here).alias("src"),

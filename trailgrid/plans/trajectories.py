@@ -14,7 +14,7 @@ from trailgrid.operators.sessions import TRIP_PAUSE_SECONDS, with_sessions
 from trailgrid.operators.simplify import simplify
 from trailgrid.operators.stays import find_stays
 from trailgrid.sources.folders import publishing
-from trailgrid.sources.scratch import materialize, scratch_path
+from trailgrid.sources.scratch import scratch_path
 from trailgrid.sources.tables import read_table
 
 
@@ -110,7 +110,7 @@ def resample(fixes: DataFrame, every: int = 60, max_gap: int = 300) -> DataFrame
     Positions are interpolated between fixes that are at most ``max_gap`` seconds apart. Of several
     fixes in one second, the one with the smallest x, then y, counts.
     """
-    one_per_second = materialize(
+    one_per_second = (
         timed(fixes)
         .groupBy(*TRAJECTORY, "ts")
         .agg(F.min(F.struct("x", "y")).alias("position"))
@@ -126,7 +126,7 @@ def resample(fixes: DataFrame, every: int = 60, max_gap: int = 300) -> DataFrame
         return F.when(tick == start, here).otherwise(between).alias(axis)
 
     return (
-        in_sequence(one_per_second)
+        in_sequence(one_per_second, fixes)
         .withColumns({"start": epoch_seconds(), "gap": seconds_between("ts", "following.ts")})
         .where(first_tick <= last_covered)
         .withColumn("tick", F.explode(F.sequence(first_tick, last_covered, F.lit(every))))

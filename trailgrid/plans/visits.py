@@ -42,12 +42,12 @@ def visit_spells(
     def is_inside(neighbour: str) -> Column:
         return F.coalesce(within(point("poi_"), point(f"{neighbour}."), radius), F.lit(False))
 
-    borders = materialize(
+    borders = (
         pairs_within(poi_spots(pois), materialize(points), radius, prefix="poi_")
         .where(is_inside("previous") != is_inside("following"))
         .select(*_SPOT, *TRAJECTORY, "ts", "fix_no", is_inside("following").alias("arrives"))
     )
-    spells = in_sequence(borders, [*_SPOT, *TRAJECTORY], ["ts", "fix_no"]).where(
+    spells = in_sequence(borders, fixes, per=_SPOT, order=["ts", "fix_no"]).where(
         F.col("arrives") & (seconds_between("ts", "following.ts") >= min_seconds)
     )
     return spells.join(sites.toDF("poi_id", *_SPOT), _SPOT).select(
