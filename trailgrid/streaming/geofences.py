@@ -9,7 +9,7 @@ from trailgrid.functions.geometry import point, within
 from trailgrid.model import FIX_COLUMNS, FIX_ORDER, TRAJECTORY
 from trailgrid.operators.cleaning import timed
 from trailgrid.operators.ranges import points_in_circles
-from trailgrid.operators.sequence import SEQUENCE_SQL, ends, in_sequence
+from trailgrid.operators.sequence import SEQUENCE_SQL, ends, fixes_in_sequence
 from trailgrid.plans.areas import USABLE_FENCES_SQL
 from trailgrid.plans.sql_terms import squared
 from trailgrid.sources.scratch import materialize, scratch_path
@@ -18,8 +18,8 @@ from trailgrid.streaming.history import History
 from trailgrid.streaming.job import UpsertJob
 
 
-def fence_events(points: DataFrame, fences: DataFrame) -> DataFrame:
-    """The track points at which a trajectory is first inside a fence, or first outside it again."""
+def fence_events(fixes: DataFrame, fences: DataFrame) -> DataFrame:
+    """The fixes at which a trajectory is first inside a fence, or first outside it again."""
 
     def is_inside(neighbour: str) -> Column:
         return within(point(f"{neighbour}."), point("circle."), F.col("circle.radius"))
@@ -30,7 +30,7 @@ def fence_events(points: DataFrame, fences: DataFrame) -> DataFrame:
         name: F.when(enters, F.col(name)).otherwise(F.col("following")[name]) for name in FIX_ORDER
     }
     return (
-        points_in_circles(fences, in_sequence(points), "fence_id")
+        points_in_circles(fences, fixes_in_sequence(fixes), "fence_id")
         .withColumn("event_kind", F.explode(F.lit(["enter", "leave"])))
         .where(F.when(enters, was_outside).otherwise(~is_inside("following")))
         .withColumns(at_fix)
