@@ -97,3 +97,17 @@ def any_data(request) -> str:
     if request.param == "awkward_data":
         request.getfixturevalue("as_if_huge")
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def in_small_pieces(spark):
+    """Keep small shuffles in several partitions, and send rows to Python in many small batches."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "100",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)

@@ -25,6 +25,8 @@ from trailgrid.plans.proximity import DISTANCE_JOIN_SQL
 from trailgrid.plans.trajectories import simplify_trajectories, stay_points
 from trailgrid.plans.visits import best_coverage_sites
 
+pytestmark = pytest.mark.usefixtures("in_small_pieces")
+
 MINUTE = timedelta(minutes=1)
 
 

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_matches_sql, at, rows_of, stopping_before_commit, write_tables
+from trailgrid.sources import tables
 from trailgrid.sources.lines import stream_lines
 from trailgrid.sources.tables import stream_table
 from trailgrid.streaming import geofences, ingest, tracking, traffic
@@ -67,8 +68,10 @@ def test_out_of_order_with_stops_before_and_after_a_write(spark, awkward_data, t
         with pytest.raises(Exception, match="stopped on purpose"):
             run()
 
+    # The last batch is treated as too large for its ids to be pushed into a scan.
     deliver(awkward_data, tmp_path, 2)
-    assert_matches_sql(run(), awkward_data, STATEMENTS[job])
+    with mock.patch.object(tables, "MAX_PUSHED_IDS", 2):
+        assert_matches_sql(run(), awkward_data, STATEMENTS[job])
 
 
 def test_late_lines_are_set_aside(spark, tmp_path):

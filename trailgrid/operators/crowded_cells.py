@@ -144,7 +144,7 @@ def _map_cells(join: BalancedJoin, scan: GroupScan, by: Sequence[str], results:
     def scan_sorted(table: pa.Table, starts: np.ndarray) -> Iterable[Columns]:
         return scan(table.sort_by(order), starts)
 
-    return map_groups(join.partitioned(stacked), join.keys, (), scan_sorted, schema)
+    return map_groups(stacked, join.keys, (), scan_sorted, schema, join.tasks)
 
 
 def _cells(table: pa.Table, starts: np.ndarray) -> Iterator[_Cell]:

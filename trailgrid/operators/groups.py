@@ -26,10 +26,12 @@ def map_groups(
     order: Sequence[str],
     scan: GroupScan,
     schema: StructType | str,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Collect what ``scan(table, starts)`` yields for whole groups that begin at ``starts``.
 
-    ``rows`` must be partitioned by ``keys``. Within a group they come sorted by ``order``.
+    A group is the rows that are equal in ``keys``, sorted by ``order``. Without ``tasks``, Spark
+    chooses the number of partitions.
     """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
@@ -51,7 +53,8 @@ def map_groups(
         if held:
             yield from scan_batches(held)
 
-    return rows.sortWithinPartitions(*keys, *order).mapInArrow(scan_partition, schema)
+    grouped = rows.repartition(*keys) if tasks is None else rows.repartition(tasks, *keys)
+    return grouped.sortWithinPartitions(*keys, *order).mapInArrow(scan_partition, schema)
 
 
 def starts_run(table: pa.Table | pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:

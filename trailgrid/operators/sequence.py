@@ -8,8 +8,10 @@ densest trajectory needs, and just one summary row per slice is ordered across t
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from trailgrid.functions.clock import epoch_seconds, period_index, seconds_betwe
 from trailgrid.functions.geometry import distance, point
 from trailgrid.model import FIX_COLUMNS, FIX_ORDER, TRAJECTORY
 from trailgrid.operators.cleaning import TRACK_POINTS_SQL, timed
-from trailgrid.operators.groups import GroupScan, map_groups
+from trailgrid.operators.groups import Columns, GroupScan, map_groups, starts_run
 
 # The most rows of one trajectory that a task is asked to order on its own.
 MAX_TASK_ROWS = 250_000
@@ -106,8 +108,13 @@ def in_chunks(fixes: DataFrame, look_ahead: int = 0) -> DataFrame:
 
 def map_chunks(chunks: DataFrame, scan: GroupScan, schema: str) -> DataFrame:
     """Run ``scan`` on the distinct rows of whole chunks, in their order in time."""
-    distinct = chunks.repartition(*CHUNK_KEYS).distinct()
-    return map_groups(distinct, CHUNK_KEYS, ["second", "x", "y"], scan, schema)
+    order = ["second", "x", "y"]
+
+    def scan_distinct(table: pa.Table, starts: np.ndarray) -> Iterable[Columns]:
+        kept = np.flatnonzero(starts_run(table, [*CHUNK_KEYS, *order]))
+        return scan(table.take(kept), kept.searchsorted(starts))
+
+    return map_groups(chunks, CHUNK_KEYS, order, scan_distinct, schema)
 
 
 def _slice_seconds(fixes: DataFrame) -> int | None:
