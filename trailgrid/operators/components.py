@@ -86,11 +86,17 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if not parts:
         return
     nodes, ends = np.unique(np.hstack(parts).ravel(), return_inverse=True)
-    ends, root = ends.reshape(2, -1), np.arange(len(nodes))
+    root = smallest_connected(ends.reshape(2, -1), len(nodes))
+    yield pa.record_batch({"node": nodes, "component": nodes[root]})
+
+
+def smallest_connected(ends: np.ndarray, n_nodes: int) -> np.ndarray:
+    """For nodes numbered from 0, the smallest node each reaches by the 2 x n edges ``ends``."""
+    root = np.arange(n_nodes)
     while ends.size:
         np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
         while (root[root] != root).any():
             root = root[root]
         ends = root[ends]
         ends = ends[:, ends[0] != ends[1]]
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})
+    return root
