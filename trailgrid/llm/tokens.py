@@ -71,13 +71,13 @@ def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     These lie before a space that touches visible ASCII, between a letter and the punctuation or
     line break after it, and after a line break that stands alone.
     """
-    visible = (data > 32) & (data < 127)
-    letter, closing = (
-        np.isin(np.arange(256), list(chars.encode())) for chars in (string.ascii_letters, ".,;:!?\n")
-    )
+    letter, closing = np.zeros((2, 256), bool)
+    letter[list(string.ascii_letters.encode())] = closing[list(b".,;:!?\n")] = True
     cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = (data[1:] == 32) & visible[:-1] | letter[data[:-1]] & closing[data[1:]]
-    cut[:-2] |= (data[:-1] == 32) & visible[1:]
-    cut[2:-1] |= visible[:-2] & (data[1:-1] == 10) & visible[2:]
     cut[offsets] = True
+    visible = (data > 32) & (data < 127)
+    visible_in_same_text = visible & ~cut[:-1]
+    cut[1:-1] |= (data[1:] == 32) & visible[:-1] | letter[data[:-1]] & closing[data[1:]]
+    cut[:-2] |= (data[:-1] == 32) & visible_in_same_text[1:]
+    cut[2:-1] |= visible[:-2] & (data[1:-1] == 10) & visible_in_same_text[2:]
     return np.flatnonzero(cut)
