@@ -60,8 +60,7 @@ def assign_shards(
     shards = shards or max(1, math.ceil(total / target_bytes))
     leaf_bytes = total / shards
 
-    nodes = _as_units(points, max(largest, WHOLE_GROUP_SHARE * leaf_bytes))
-    nodes = nodes.withColumns({"shard": F.lit(0), "leaves": F.lit(shards)})
+    nodes = _root(points, shards, max(largest, WHOLE_GROUP_SHARE * leaf_bytes))
     for _ in range((shards - 1).bit_length()):
         nodes = _split_nodes(nodes, full_widths, leaf_bytes)
 
@@ -109,16 +108,17 @@ def _width(axis: int) -> Column:
 
 
 @staged_step
-def _as_units(points: DataFrame, max_unit_bytes: float) -> DataFrame:
+def _root(points: DataFrame, shards: int, max_unit_bytes: float) -> DataFrame:
     """Move each group to one point. Its rows act as one unit unless the group is large."""
-    groups = staged(
-        points.groupBy("group").agg(F.min("point").alias("point"), F.sum("size").alias("unit_size"))
+    groups = points.groupBy("group").agg(
+        F.min("point").alias("point"), F.sum("size").alias("unit_size")
     )
+    divisible = F.col("unit_size") > max_unit_bytes
     return (
         points.drop("point")
-        .join(groups, "group")
-        .withColumn("divisible", F.col("unit_size") > max_unit_bytes)
-        .withColumn("unit_size", F.when(F.col("divisible"), F.col("size")).otherwise(F.col("unit_size")))
+        .join(staged(groups), "group")
+        .withColumns({"divisible": divisible, "shard": F.lit(0), "leaves": F.lit(shards)})
+        .withColumn("unit_size", F.when(divisible, F.col("size")).otherwise(F.col("unit_size")))
     )
 
 
