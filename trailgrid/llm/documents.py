@@ -46,6 +46,11 @@ def spare_name(rows: DataFrame, stem: str) -> str:
     return stem
 
 
+def growing(rows: DataFrame) -> DataFrame:
+    """Mark a side of a join that grows with the corpus: never broadcast, so one plan at any size."""
+    return rows.hint("merge")
+
+
 def attach(docs: DataFrame, results: DataFrame, key: Column | None = None) -> DataFrame:
     """``docs`` with the columns of ``results``, whose unique ``row`` column holds ``key``.
 
@@ -54,7 +59,7 @@ def attach(docs: DataFrame, results: DataFrame, key: Column | None = None) -> Da
     name = spare_name(docs, "row")
     keyed = docs.withColumn(name, row_key() if key is None else key)
     keyed = keyed.drop(*(column for column in results.columns if column != "row"))
-    return keyed.join(results.withColumnRenamed("row", name), name, "left").drop(name)
+    return keyed.join(growing(results.withColumnRenamed("row", name)), name, "left").drop(name)
 
 
 def one_row_each(docs: DataFrame, wanted: DataFrame, key: Column) -> DataFrame:
@@ -66,6 +71,6 @@ def one_row_each(docs: DataFrame, wanted: DataFrame, key: Column) -> DataFrame:
         docs.withColumn(name, key)
         .withColumn(place, F.row_number().over(repeats))
         .where(F.col(place) == 1)
-        .join(wanted.select(F.col("row").alias(name)), name, "semi")
+        .join(growing(wanted.select(F.col("row").alias(name))), name, "semi")
         .drop(name, place)
     )

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailgrid.llm.documents import row_key, words_of
+from trailgrid.llm.documents import growing, row_key, words_of
 from trailgrid.llm.expressions import bind
 from trailgrid.llm.linking import groups_within_buckets, in_shared_buckets, with_root
 from trailgrid.llm.staging import staged, staged_step
@@ -108,7 +108,7 @@ def fingerprint_classes(
             F.min("row.doc_id").alias("doc_id"),
         )
     )
-    contents = signed.select("node", "content")
+    contents = growing(signed.select("node", "content"))
     members = _prefix_buckets(contents.join(sets.select("node"), "node"), threshold)
     members = staged(members.join(sets.select("node", "weight"), "node"))
 

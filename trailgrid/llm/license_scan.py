@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailgrid.llm.documents import attach, whole_text, words_of
+from trailgrid.llm.documents import attach, growing, whole_text, words_of
 from trailgrid.llm.expressions import bind
 from trailgrid.llm.license_templates import TEMPLATES
 from trailgrid.llm.staging import staged, staged_step
@@ -142,7 +142,8 @@ def _unit_vectors(texts: DataFrame, rarity: DataFrame) -> DataFrame:
     """``key, term, weight, norm``: sparse TF-IDF vectors of length 1, and their former length."""
     terms = texts.select("key", F.explode_outer(words_of(F.col("text"))).alias("term"))
     weight = ((1 + F.log("count")) * F.col("idf")).alias("weight")
-    weights = staged(terms.groupBy("key", "term").count().join(rarity, "term").select("key", "term", weight))
+    counts = terms.groupBy("key", "term").count()
+    weights = staged(counts.join(growing(rarity), "term").select("key", "term", weight))
     norms = weights.groupBy("key").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
     unit_weight = (F.col("weight") / F.col("norm")).alias("weight")
     return weights.join(norms, "key").select("key", "term", unit_weight, "norm")

@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trailgrid.llm.documents import growing
 from trailgrid.llm.staging import staged, staged_step
 
 # With fewer open pairs than this per member, listing them is cheaper than another round of leaders.
@@ -53,7 +54,7 @@ def in_shared_buckets(members: DataFrame) -> DataFrame:
     """The rows that are not alone in their ``bucket``, with its size ``n_members``."""
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n_members"))
     # As a table of its own, the aggregate leaves Spark free to split a hot bucket in the join.
-    return members.join(staged(sizes.where(F.col("n_members") > 1)), "bucket")
+    return members.join(growing(staged(sizes.where(F.col("n_members") > 1))), "bucket")
 
 
 @staged_step
