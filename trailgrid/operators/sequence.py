@@ -25,6 +25,9 @@ from trailgrid.operators.groups import Columns, GroupScan, map_groups, starts_ru
 MAX_TASK_ROWS = 250_000
 CHUNK_KEYS = (*TRAJECTORY, "chunk")
 
+# Between two fixes that are farther apart than this, the way taken is unknown.
+MAX_STEP_METRES, MAX_STEP_SECONDS = 2000.0, 300
+
 _MAX_SLICE_SECONDS = 3600
 # Slices are sized for bursts of this many times a trajectory's mean rate of fixes.
 _BURST_FACTOR = 10
@@ -44,14 +47,24 @@ def fixes_in_sequence(fixes: DataFrame) -> DataFrame:
 
 
 def in_sequence(
-    rows: DataFrame, fixes: DataFrame, per: Sequence[str] = (), order: Sequence[str] = FIX_ORDER
+    rows: DataFrame,
+    fixes: DataFrame,
+    per: Sequence[str] = (),
+    order: Sequence[str] = FIX_ORDER,
+    running: Sequence[str] = (),
 ) -> DataFrame:
     """As :func:`fixes_in_sequence`, for rows derived from ``fixes``, which give the size check.
 
     There is one sequence for each trajectory and value of ``per``. ``order`` must start with a
-    non-null time and be unique in a sequence; ``previous`` and ``following`` hold its columns.
+    non-null time and be unique in a sequence; ``previous`` and ``following`` hold its columns. The
+    non-null ``running`` columns are replaced with their sums up to and including each row.
     """
-    return _ordered(rows, [*per, *TRAJECTORY], order, _slice_seconds(fixes))
+    return _ordered(rows, [*per, *TRAJECTORY], order, _slice_seconds(fixes), running)
+
+
+def is_gap(squared_metres, seconds):
+    """Whether a step, given by columns or by arrays, is a gap in the recording."""
+    return (squared_metres > MAX_STEP_METRES**2) | (seconds > MAX_STEP_SECONDS)
 
 
 def steps(fixes: DataFrame) -> DataFrame:
@@ -129,10 +142,14 @@ def _slice_seconds(fixes: DataFrame) -> int | None:
 
 
 def _ordered(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_seconds: int | None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    slice_seconds: int | None,
+    running: Sequence[str] = (),
 ) -> DataFrame:
     if slice_seconds is None:
-        return rows.withColumns(_places(keys, order))
+        return rows.withColumns(_places(keys, order, running))
 
     slice_keys = [*keys, "slice"]
     sliced = rows.withColumn("slice", period_index(slice_seconds, order[0]))
@@ -141,9 +158,15 @@ def _ordered(
     across = whole.orderBy("slice")
     seams = (
         sliced.groupBy(*slice_keys)
-        .agg(F.min(entry).alias("first"), F.max(entry).alias("last"), F.count("*").alias("size"))
+        .agg(
+            F.min(entry).alias("first"),
+            F.max(entry).alias("last"),
+            F.count("*").alias("size"),
+            *(F.sum(name).alias(name) for name in running),
+        )
         .select(
             *slice_keys,
+            *((F.sum(name).over(across) - F.col(name)).alias(f"{name}_before") for name in running),
             F.lag("last").over(across).alias("before_slice"),
             F.lead("first").over(across).alias("after_slice"),
             (F.sum("size").over(across) - F.col("size")).alias("rows_before"),
@@ -151,8 +174,9 @@ def _ordered(
         )
     )
     return (
-        sliced.withColumns(_places(slice_keys, order))
+        sliced.withColumns(_places(slice_keys, order, running))
         .join(seams, slice_keys)
+        .withColumns({name: F.col(name) + F.col(f"{name}_before") for name in running})
         .select(
             *rows.columns,
             F.coalesce("previous", "before_slice").alias("previous"),
@@ -163,7 +187,7 @@ def _ordered(
     )
 
 
-def _places(keys: Sequence[str], order: Sequence[str]) -> dict[str, Column]:
+def _places(keys: Sequence[str], order: Sequence[str], running: Sequence[str]) -> dict[str, Column]:
     in_order = Window.partitionBy(*keys).orderBy(*order)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return {
@@ -171,6 +195,7 @@ def _places(keys: Sequence[str], order: Sequence[str]) -> dict[str, Column]:
         "following": F.lead(F.struct(*order)).over(in_order),
         "seq": F.row_number().over(in_order).cast("long"),
         "seq_length": F.count("*").over(whole),
+        **{name: F.sum(name).over(in_order) for name in running},
     }
 
 

@@ -1,86 +1,189 @@
-"""Douglas-Peucker simplification of trajectories."""
+"""Douglas-Peucker simplification of trajectories.
+
+A trajectory that is too long for one task gets its first splits from Spark, until all its stretches
+are short. Both ways use the same arithmetic, so the kept fixes do not depend on the length.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailgrid.functions.clock import from_epoch_seconds
-from trailgrid.functions.geometry import distance, point
-from trailgrid.model import FIX_COLUMNS, require_positive
+from trailgrid.functions.clock import epoch_seconds, from_epoch_seconds, seconds_between
+from trailgrid.functions.geometry import Point, distance, point, squared_distance
+from trailgrid.model import FIX_COLUMNS, TRAJECTORY, require_positive
+from trailgrid.operators import sequence
+from trailgrid.operators.cleaning import timed
 from trailgrid.operators.groups import Columns
-from trailgrid.operators.sequence import in_chunks, map_chunks
+from trailgrid.operators.sequence import CHUNK_KEYS, fixes_in_sequence, is_gap, map_chunks
+from trailgrid.sources.scratch import LoopState, materialize
 
+# A regular zigzag loses only a few fixes to each split. After so many, long chunks are halved
+# instead.
+MAX_FARTHEST_SPLITS = 40
 
-def simplify(fixes: DataFrame, tolerance: float) -> DataFrame:
-    """Keep few timed fixes, such that each dropped one is within ``tolerance`` of the new path.
+_POINT_COLUMNS = (*CHUNK_KEYS, "second", "x", "y", "own")
+_LONG_POINT_COLUMNS = (*_POINT_COLUMNS, "seq", "n_steps", "gap_m")
 
-    Very long trajectories are simplified in parallel chunks, which costs two points per chunk.
-    """
-    return _corners(fixes, tolerance).select(*FIX_COLUMNS)
+
+def simplify(fixes: DataFrame, tolerance: float) -> DataFrame:
+    """Keep few timed fixes, such that each dropped one is within ``tolerance`` of the new path."""
+    return _corners(fixes, tolerance).where("own").select(*FIX_COLUMNS)
 
 
 def straight_pieces(fixes: DataFrame, tolerance: float) -> DataFrame:
     """The segments of the simplified trajectories.
 
     Each is the fix that it starts at, with ``end_x``, ``end_y``, its ``metres`` and ``seconds``,
-    and the number ``n_steps`` of steps between fixes that it replaces.
+    the number ``n_steps`` of steps that it replaces, and the length ``gap_m`` of their longest gap.
     """
-    segments = _corners(fixes, tolerance).where(F.col("n_steps") > 0)
+    segments = _corners(fixes, tolerance).where(F.col("n_steps") > 0).drop("own")
     return segments.withColumn("metres", distance(point("end_"), point()))
 
 
 def _corners(fixes: DataFrame, tolerance: float) -> DataFrame:
     require_positive("tolerance", tolerance)
     schema = (
-        "id bigint, oid bigint, x double, y double, second bigint, "
-        "end_x double, end_y double, seconds bigint, n_steps bigint"
+        "id bigint, oid bigint, x double, y double, second bigint, own boolean, "
+        "end_x double, end_y double, seconds bigint, n_steps bigint, gap_m double"
     )
-    kept = map_chunks(in_chunks(fixes), partial(_keep_corners, tolerance=tolerance), schema)
+    chunks = _short_chunks(timed(fixes), tolerance)
+    kept = map_chunks(chunks, partial(_keep_corners, tolerance=tolerance), schema)
     return kept.withColumn("ts", from_epoch_seconds(F.col("second"))).drop("second")
 
 
+def _short_chunks(fixes: DataFrame, tolerance: float) -> DataFrame:
+    """The fixes in chunks that begin and end at corners. A corner is ``own`` in one of its two.
+
+    In long trajectories, ``n_steps`` and ``gap_m`` describe the way to the next fix that is left.
+    """
+    as_one_chunk = {"chunk": F.lit(0).cast("long"), "second": epoch_seconds(), "own": F.lit(True)}
+    long = fixes.groupBy(*TRAJECTORY).count().where(F.col("count") > sequence.MAX_TASK_ROWS)
+    if not long.count():
+        return fixes.withColumns(as_one_chunk).select(*_POINT_COLUMNS)
+
+    long = materialize(long)
+    short = fixes.join(long, list(TRAJECTORY), "anti").withColumns(as_one_chunk)
+    squared = squared_distance(point("following."), point())
+    gap_m = F.when(is_gap(squared, seconds_between("ts", "following.ts")), F.sqrt(squared))
+    pending = LoopState(
+        fixes_in_sequence(fixes.join(long, list(TRAJECTORY), "semi"))
+        .withColumns(as_one_chunk)
+        .withColumns({"n_steps": F.lit(1), "gap_m": gap_m.otherwise(0.0)})
+        .select(*_LONG_POINT_COLUMNS)
+    )
+    finished = [short.select(*_POINT_COLUMNS)]
+    while not (splits := _splits(pending.rows, len(finished) > MAX_FARTHEST_SPLITS)).isEmpty():
+        finished.append(materialize(pending.rows.join(splits, list(CHUNK_KEYS), "anti")))
+        pending.replace(_split(pending.rows.join(splits, list(CHUNK_KEYS)), tolerance))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), finished, pending.rows)
+
+
+def _fix() -> Column:
+    return F.struct("second", "x", "y")
+
+
+def _splits(points: DataFrame, halve: bool) -> DataFrame:
+    """Per long chunk: its ends, its greatest squared ``error`` and the ``corner`` to cut at."""
+    ends = points.groupBy(*CHUNK_KEYS).agg(
+        F.min(_fix()).alias("first"),
+        F.max(_fix()).alias("last"),
+        F.count("*").alias("size"),
+        F.avg("seq").alias("middle"),
+    )
+    ends = materialize(ends.where(F.col("size") > sequence.MAX_TASK_ROWS))
+
+    def share(along: Column, length: Column) -> Column:
+        return F.least(F.greatest(F.try_divide(along, length), F.lit(0.0)), F.lit(1.0))
+
+    error = _squared_error(point(), point("first."), point("last."), share)
+    preference = F.abs(F.col("seq") - F.col("middle")) if halve else -error
+    return materialize(
+        points.join(ends, list(CHUNK_KEYS))
+        .where(_fix() < F.col("last"))
+        .groupBy(*ends.columns)
+        .agg(
+            F.min_by(_fix(), F.struct(preference, "seq")).alias("corner"),
+            F.max(error).alias("error"),
+            F.max("gap_m").alias("longest_gap"),
+        )
+    )
+
+
+def _split(points: DataFrame, tolerance: float) -> DataFrame:
+    """Cut each chunk at its corner, or keep just its ends if it is straight."""
+    fix, corner, bends = _fix(), F.col("corner"), F.col("error") > tolerance * tolerance
+    halves = F.when(bends & (fix == corner), F.lit([False, True]))
+    is_later = F.col("is_later")
+    return (
+        points.where(bends | (fix == F.col("first")) | (fix == F.col("last")))
+        .withColumn("is_later", F.explode(halves.otherwise(F.array(bends & (fix > corner)))))
+        .withColumns(
+            {
+                "chunk": F.when(is_later, F.xxhash64(corner)).otherwise(F.col("chunk")),
+                "own": F.col("own") & (is_later | ~bends | (fix != corner)),
+                "n_steps": F.when(bends, 1).otherwise(F.col("size") - 1),
+                "gap_m": F.when(bends, F.col("gap_m")).otherwise(F.col("longest_gap")),
+            }
+        )
+        .select(*_LONG_POINT_COLUMNS)
+    )
+
+
 def _keep_corners(points: pa.Table, starts: np.ndarray, tolerance: float) -> Iterator[Columns]:
     """Split all segments of all chunks at their farthest point, one level of depth per pass."""
-    position = points["x"].to_numpy() + 1j * points["y"].to_numpy()
+    x, y, second = (points[name].to_numpy() for name in ("x", "y", "second"))
     keep = np.zeros(len(points), dtype=bool)
     keep[starts] = keep[starts - 1] = True
 
+    def at(rows: np.ndarray | slice) -> Point:
+        return Point(x[rows], y[rows])
+
+    def share(along: np.ndarray, length: np.ndarray) -> np.ndarray:
+        return np.divide(along, length, out=np.zeros_like(along), where=length != 0).clip(0, 1)
+
     undecided = np.flatnonzero(~keep)
     while undecided.size:
         corners = np.flatnonzero(keep)
         after = np.searchsorted(corners, undecided)
-        start, end = position[corners[after - 1]], position[corners[after]]
-        error = _distance_to_segment(position[undecided] - start, end - start)
+        error = _squared_error(at(undecided), at(corners[after - 1]), at(corners[after]), share)
 
         is_first = np.r_[True, after[1:] != after[:-1]]
         segment = np.cumsum(is_first) - 1
         worst = np.maximum.reduceat(error, np.flatnonzero(is_first))[segment]
-        too_far = worst > tolerance
+        too_far = worst > tolerance * tolerance
         farthest = np.flatnonzero(too_far & (error == worst))
         _, first_of_ties = np.unique(segment[farthest], return_index=True)
         keep[undecided[farthest[first_of_ties]]] = True
         undecided = undecided[too_far & ~keep[undecided]]
 
+    squared = squared_distance(at(np.s_[1:]), at(np.s_[:-1]))
+    gap_m = np.append(np.sqrt(squared) * is_gap(squared, np.diff(second)), 0.0)
+    n_steps = np.ones(len(points), dtype=np.int64)
+    if "gap_m" in points.column_names:
+        gap_m = points["gap_m"].fill_null(pa.array(gap_m)).to_numpy()
+        n_steps = points["n_steps"].fill_null(1).to_numpy()
+
     corners = np.flatnonzero(keep)
     ends_chunk = np.isin(np.roll(corners, -1), starts)
     following = np.where(ends_chunk, corners, np.roll(corners, -1))
-    second = points["second"].to_numpy()
     yield {
-        **{name: points[name].take(corners) for name in ("id", "oid", "x", "y", "second")},
-        "end_x": position.real[following],
-        "end_y": position.imag[following],
+        **{name: points[name].take(corners) for name in ("id", "oid", "x", "y", "second", "own")},
+        "end_x": x[following],
+        "end_y": y[following],
         "seconds": second[following] - second[corners],
-        "n_steps": following - corners,
+        "n_steps": np.add.reduceat(n_steps, corners) * ~ends_chunk,
+        "gap_m": np.maximum.reduceat(gap_m, corners) * ~ends_chunk,
     }
 
 
-def _distance_to_segment(offset: np.ndarray, segment: np.ndarray) -> np.ndarray:
-    """The distance from ``offset`` to the segment from 0 to ``segment``, as complex numbers."""
-    along = np.divide(offset, segment, out=np.zeros_like(offset), where=segment != 0).real
-    return np.abs(offset - np.clip(along, 0, 1) * segment)
+def _squared_error(p: Point, start: Point, end: Point, share: Callable):
+    """The squared distance to a segment, for columns or arrays; ``share`` divides into 0 to 1."""
+    dx, dy, run, rise = p.x - start.x, p.y - start.y, end.x - start.x, end.y - start.y
+    part = share(dx * run + dy * rise, run * run + rise * rise)
+    return squared_distance(Point(dx, dy), Point(part * run, part * rise))
