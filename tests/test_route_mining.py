@@ -5,6 +5,7 @@ import random
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import at, frame
 from trailgrid.learning.corridors import find_corridors
@@ -73,3 +74,39 @@ def test_detours_and_lonely_ways_are_unusual(spark):
     assert trips[12].detour_ratio == pytest.approx(1, abs=0.05) and trips[12].off_route_share > 0.7
     assert trips[13].detour_ratio == pytest.approx(2, abs=0.1)
     assert trips[15].n_peers == 1 and trips[15].off_route_share is None
+    assert trips[99].kind == "no_travel"
+
+
+def test_no_street_spans_a_gap_in_the_recording(spark):
+    ring = [(0, 0), (1, 0), (1, 1), (0, 1), (0, 0), (1, 0), (1, 1)]
+    first = drives(spark, [ring] * 4)
+    later = first.withColumns({"x": first.x + 50_000, "ts": F.expr("ts + INTERVAL 6 HOURS")})
+    links = street_map(first.union(later)).collect()
+    assert [link.length_m for link in links] == [pytest.approx(BLOCK, abs=40)] * 8
+
+
+def test_a_fleet_s_detours_and_round_trips_are_found(spark):
+    draw = random.Random(4)
+
+    def way(*stops):
+        route = [stops[0]]
+        for stop in stops[1:]:
+            for axis in draw.sample([0, 1], 2):
+                while route[-1][axis] != stop[axis]:
+                    step = 1 if stop[axis] > route[-1][axis] else -1
+                    route.append(tuple(v + step * (n == axis) for n, v in enumerate(route[-1])))
+        return route
+
+    corners = [(x, y) for x in range(8) for y in range(8)]
+    rides = [way(*draw.sample(corners, 2)) for _ in range(200)]
+    detours = [way((x, y), (x, y + 3), (x + 3, y + 3), (x + 3, y)) for x, y in corners[:40:4]]
+    rounds = [way((x, 0), (x + 2, 0), (x + 2, 2), (x, 2), (x, 0)) for x in (0, 3, 6)]
+    scored = score_routes(drives(spark, [*detours, *rounds, *rides]).withColumn("oid", F.lit(1)))
+    trips = {row.id: row for row in scored.collect()}
+
+    assert len(trips) == 213
+    assert [trips[id_].kind for id_ in (9, 10)] == ["one_way", "round_trip"]
+    flagged, planted = {id_ for id_, trip in trips.items() if trip.is_unusual}, set(range(13))
+    assert len(flagged & planted) >= 0.9 * len(planted)
+    assert len(flagged & planted) >= 0.8 * len(flagged)
+    assert sum(trip.off_route_share is not None for trip in trips.values()) >= 0.9 * len(trips)

@@ -5,26 +5,40 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trailgrid.operators.sequence import in_sequence
 from trailgrid.operators.simplify import straight_pieces
 from trailgrid.plans.traffic import MAX_TRAVEL_SPEED
+from trailgrid.sources.scratch import materialize
 
 # Simplifying by this many metres removes GPS noise but keeps street corners.
 NOISE_METRES = 25.0
-# Between fixes that are farther apart than this, the way taken is unknown.
-MAX_STEP_METRES = 2000.0
+# A piece with a longer gap in its recording, or an impossible speed, was not seen to be travelled.
+MAX_GAP_METRES = 200.0
 
 
 def travel_pieces(fixes: DataFrame) -> DataFrame:
     """The straight pieces of all trajectories, without GPS jumps and gaps in the recording."""
+    return straight_pieces(fixes, NOISE_METRES).where(_is_travel())
+
+
+def travel_runs(fixes: DataFrame) -> DataFrame:
+    """:func:`travel_pieces` with a ``run`` number that changes at each jump or gap."""
+    breaks_run = (F.col("metres") > NOISE_METRES) & ~_is_travel()
+    pieces = straight_pieces(fixes, NOISE_METRES).withColumn("run", breaks_run.cast("long"))
+    pieces = materialize(pieces)
+    return in_sequence(pieces, pieces, running=["run"]).where(_is_travel()).select(*pieces.columns)
+
+
+def _is_travel() -> Column:
     metres = F.col("metres")
-    return straight_pieces(fixes, NOISE_METRES).where(
+    return (
         (metres > NOISE_METRES)
         & (metres <= F.col("seconds") * MAX_TRAVEL_SPEED)
-        & (metres <= F.col("n_steps") * MAX_STEP_METRES)
+        & (F.col("gap_m") <= MAX_GAP_METRES)
     )
 
 
-def in_strides(pieces: DataFrame, stride: float) -> DataFrame:
+def in_strides(pieces: DataFrame, stride: Column | float) -> DataFrame:
     """Cut pieces into equal parts of at most ``stride`` metres, with their own ends and length."""
     n_parts = F.ceil(F.col("metres") / stride)
 

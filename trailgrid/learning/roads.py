@@ -1,7 +1,7 @@
 """A street map from trajectories alone, junctions first (after Karagiorgou and Pfoser, 2012).
 
 Junctions are the places where trajectories often turn. Links join the junctions that trajectories
-pass one after the other.
+pass one after the other, without a gap in the recording between them.
 """
 
 from __future__ import annotations
@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from trailgrid.functions.clock import epoch_seconds, from_epoch_seconds
 from trailgrid.functions.geometry import Point, cell_id, distance, point, side_of_line, within
-from trailgrid.learning.pieces import NOISE_METRES, travel_pieces
+from trailgrid.learning.pieces import NOISE_METRES, travel_runs
 from trailgrid.model import TRAJECTORY
 from trailgrid.operators.cleaning import weighted_positions
 from trailgrid.operators.grid import pairs_along_segments, pairs_within
 from trailgrid.operators.neighbourhood import weight_within
 from trailgrid.operators.peaks import peaks
 from trailgrid.operators.sequence import in_sequence
+from trailgrid.operators.skew import join_summary
 from trailgrid.sources.scratch import materialize
 from trailgrid.sources.tables import read_table
 
@@ -30,10 +31,15 @@ MIN_PIECE_METRES = 100.0
 MAX_CORNER_METRES = 500.0
 JUNCTION_RADIUS = 1.5 * NOISE_METRES
 JUNCTION_SPACING = 120.0
+# Noise grows with the traffic. So a junction needs this share of its passers to turn, and a link
+# this share of the traffic at its quieter end.
+MIN_TRAFFIC_SHARE = 0.02
+# Whoever takes longer from one junction to the next has stopped, and does not count for the time.
+MAX_LINK_SECONDS = 1200
 
 
 def turning_points(pieces: DataFrame) -> DataFrame:
-    """``id, oid, x, y, second`` of each sharp turn.
+    """``id, oid, run, x, y, second`` of each sharp turn.
 
     Fixes rarely fall on a corner, so the corner is where the pieces before and after it would meet.
     """
@@ -47,14 +53,13 @@ def turning_points(pieces: DataFrame) -> DataFrame:
     least_crossing = F.col("metres") * F.col("following.metres") * math.sin(MIN_TURN)
     between_pieces = (epoch_seconds() + F.col("seconds") + epoch_seconds("following.ts")) / 2
     return (
-        in_sequence(reliable, pieces, order=["ts", "x", "y", "end_x", "end_y", "metres"])
+        in_sequence(reliable, pieces, ["run"], ["ts", "x", "y", "end_x", "end_y", "metres"])
         .where(F.abs(crossing) >= least_crossing)
         .where(
             within(corner, end, MAX_CORNER_METRES) & within(corner, next_start, MAX_CORNER_METRES)
         )
-        .select(
-            *TRAJECTORY, corner.x.alias("x"), corner.y.alias("y"), between_pieces.alias("second")
-        )
+        .select(*TRAJECTORY, "run", *corner, between_pieces)
+        .toDF(*TRAJECTORY, "run", "x", "y", "second")
     )
 
 
@@ -83,29 +88,49 @@ def find_links(
     sites = junctions.select(
         "junction", F.col("x").alias("junction_x"), F.col("y").alias("junction_y")
     )
-    passes = (
+    moment = (F.col("second") + part * F.col("seconds")).alias("moment")
+    passes = materialize(
         pairs_along_segments(track, sites, JUNCTION_RADIUS, "junction_")
-        .select(
-            *TRAJECTORY, "junction", (F.col("second") + part * F.col("seconds")).alias("moment")
-        )
+        .select(*TRAJECTORY, "run", "junction", moment)
         .distinct()
         .withColumn("ts", from_epoch_seconds(F.floor("moment")))
     )
+    confirmed = (
+        passes.groupBy("junction")
+        .agg(F.count_distinct(*TRAJECTORY).alias("n_passers"))
+        .join(junctions, "junction")
+        .where(F.col("n_turns") >= F.col("n_passers") * MIN_TRAFFIC_SHARE)
+    )
+    passes = join_summary(passes, confirmed.select("junction"), ["junction"])
+
     here, there = F.col("junction"), F.col("following.junction")
     seconds = F.col("following.moment") - F.col("moment")
+    on_the_way = F.when(seconds <= MAX_LINK_SECONDS, seconds)
     return (
-        in_sequence(passes, pieces, order=["ts", "moment", "junction"])
+        in_sequence(passes, pieces, ["run"], ["ts", "moment", "junction"])
         .where(here != there)
         .groupBy(F.least(here, there).alias("a"), F.greatest(here, there).alias("b"))
         .agg(
             F.count_distinct(*TRAJECTORY).alias("n_trajectories"),
             F.avg((here < there).cast("int")).alias("forward_share"),
-            F.percentile_approx(seconds, 0.5, 1000).alias("median_seconds"),
+            F.percentile_approx(on_the_way, 0.5, 1000).alias("median_seconds"),
         )
         .where(F.col("n_trajectories") >= min_trajectories)
     )
 
 
+def without_stray_links(links: DataFrame) -> DataFrame:
+    """Drop each link that carries a negligible part of the traffic at both its ends."""
+    ends = links.select(F.explode(F.array("a", "b")).alias("end"), "n_trajectories")
+    traffic = ends.groupBy("end").agg(F.sum("n_trajectories"))
+    return (
+        links.join(traffic.toDF("a", "at_a"), "a")
+        .join(traffic.toDF("b", "at_b"), "b")
+        .where(F.col("n_trajectories") >= F.least("at_a", "at_b") * MIN_TRAFFIC_SHARE)
+        .select(*links.columns)
+    )
+
+
 def without_shortcuts(links: DataFrame) -> DataFrame:
     """Drop each link whose ends two busier links join: its trajectories only missed a junction."""
     both_ways = links.select("a", "b", "n_trajectories").union(
@@ -124,10 +149,11 @@ def street_map(fixes: DataFrame, min_turns: int = 2, min_trajectories: int = 2)
 
     ``forward_share`` is the part of the traffic that runs from the first junction to the second.
     """
-    pieces = materialize(travel_pieces(fixes))
+    pieces = materialize(travel_runs(fixes))
     turns = materialize(turning_points(pieces))
     junctions = materialize(find_junctions(turns, min_turns))
-    links = without_shortcuts(materialize(find_links(pieces, turns, junctions, min_trajectories)))
+    links = materialize(find_links(pieces, turns, junctions, min_trajectories))
+    links = without_shortcuts(materialize(without_stray_links(links)))
 
     def as_end(name: str) -> DataFrame:
         return junctions.drop("n_turns").toDF(f"{name}_junction", f"{name}_x", f"{name}_y")

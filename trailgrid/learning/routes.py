@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailgrid.functions.geometry import cell, cell_id, distance, point
@@ -13,7 +13,9 @@ from trailgrid.operators.skew import join_summary
 from trailgrid.sources.scratch import materialize
 from trailgrid.sources.tables import read_table
 
-ROUTE_CELL = 200.0
+# Where a trip has too few peers, its areas and the cells of its way are widened by these factors.
+ZOOMS = (1, 2, 4, 8, 16)
+CELLS_PER_AREA = 5
 # A cell is off the usual ways if fewer than this share of a trip's peers pass through or beside it.
 RARE_SHARE = 0.1
 
@@ -25,64 +27,109 @@ def score_routes(
     max_detour: float = 1.5,
     max_off_route: float = 0.5,
 ) -> DataFrame:
-    """Compare each trip of at least half an area with its peers: the trips between the same areas.
+    """One row per trajectory, comparing it with its peers: the trips between the same areas.
 
-    ``detour_ratio`` is its length over the ``usual_m`` that the peers would need for its distance,
-    and ``off_route_share`` is the part of its length where hardly any peer goes. With fewer than
-    ``min_peers``, as for most taxi rides, all trips of similar distance set the usual length and
-    the share is null. A trip ``is_unusual`` if either measure is above its limit.
+    Its ``kind`` is ``one_way``, or ``round_trip`` if it ends within half an area of its start; then
+    the far end of the trip stands for its destination. A ``local`` trajectory never gets half an
+    area away, and one with ``no_travel`` has no usable movement; these two are not scored.
+
+    ``area_m`` is the smallest size of area that gives ``min_peers``. ``detour_ratio`` is the length
+    over the ``usual_m`` that the peers would need for the distance, and ``off_route_share`` is the
+    part of the length where hardly any peer goes. If no size gives enough peers, all trips of
+    similar distance set the usual length, and the share is null. A trip ``is_unusual`` if either
+    measure is above its limit, or if it is a round trip that nobody else makes.
     """
     pieces = materialize(travel_pieces(fixes))
-    origin, destination = (cell_id(area_size, point(end)) for end in ("from_", "to_"))
-    trips = materialize(
-        pieces.groupBy(*TRAJECTORY)
-        .agg(
+    trips = materialize(_trips(pieces, area_size))
+    scored = trips.where(F.col("kind") != "local")
+    grouped = materialize(_with_peers(scored, area_size))
+
+    has_peers = F.col("n_peers") >= min_peers
+    usable = (F.when(has_peers, F.col(name)).alias(name) for name in ("areas", "of_peers"))
+    finest = F.min_by(F.struct("area_m", "n_peers", *usable), F.struct(~has_peers, "area_m"))
+    compared = grouped.groupBy(*TRAJECTORY).agg(finest.alias("finest"))
+    compared = materialize(compared.select(*TRAJECTORY, "finest.*"))
+    alone = grouped.where((F.col("area_m") == area_size * ZOOMS[1]) & (F.col("n_peers") == 0))
+    bands = scored.groupBy("distance_band").agg(_usual_circuity().alias("of_band"))
+
+    rows = fixes.select(*TRAJECTORY).distinct()
+    for findings in (
+        join_summary(trips, bands, ["distance_band"], "left"),
+        compared,
+        _off_route_shares(pieces, grouped, compared),
+        alone.select(*TRAJECTORY, (F.col("kind") == "round_trip").alias("is_lone_round")),
+    ):
+        rows = rows.join(findings, list(TRAJECTORY), "left")
+    usual = F.when(F.col("kind") != "local", F.col("direct_m") * F.coalesce("of_peers", "of_band"))
+    detour = F.col("length_m") / usual
+    strays = (F.col("off_route_share") > max_off_route) | F.col("is_lone_round")
+    return rows.select(
+        *TRAJECTORY,
+        F.coalesce("kind", F.lit("no_travel")).alias("kind"),
+        *point("from_"),
+        *point("to_"),
+        "area_m",
+        "n_peers",
+        "length_m",
+        usual.alias("usual_m"),
+        detour.alias("detour_ratio"),
+        "off_route_share",
+        ((detour > max_detour) | strays).eqNullSafe(True).alias("is_unusual"),
+    )
+
+
+def _trips(pieces: DataFrame, area_size: float) -> DataFrame:
+    """Each moving trajectory's ends and length, its ``goal``, and the ``direct_m`` by that goal."""
+    ends = materialize(
+        pieces.groupBy(*TRAJECTORY).agg(
             *(F.min_by(axis, "ts").alias(f"from_{axis}") for axis in "xy"),
             *(F.max_by(f"end_{axis}", "ts").alias(f"to_{axis}") for axis in "xy"),
             F.sum("metres").alias("length_m"),
         )
-        .withColumn("direct_m", distance(point("from_"), point("to_")))
-        .where(F.col("direct_m") >= area_size / 2)
-        .withColumn(
-            "areas", F.xxhash64(F.least(origin, destination), F.greatest(origin, destination))
-        )
+    )
+    start, end, goal = point("from_"), point("to_"), point("goal_")
+    reach = F.struct(distance(start, point("end_")).alias("metres"), "end_x", "end_y")
+    returns = distance(start, end) < area_size / 2
+    kind = F.when(~returns, "one_way").when(F.col("far.metres") >= area_size / 2, "round_trip")
+    goals = {
+        f"goal_{axis}": F.when(returns, F.col(f"far.end_{axis}")).otherwise(F.col(f"to_{axis}"))
+        for axis in "xy"
+    }
+    return (
+        pieces.join(ends, list(TRAJECTORY))
+        .groupBy(*ends.columns)
+        .agg(F.max(reach).alias("far"))
+        .withColumns({**goals, "kind": kind.otherwise("local")})
+        .withColumn("direct_m", distance(start, goal) + distance(goal, end))
         .withColumn("distance_band", F.floor(F.log2("direct_m")))
     )
 
-    circuity = F.greatest(
-        F.percentile_approx(F.col("length_m") / F.col("direct_m"), 0.5, 1000), F.lit(1.0)
-    )
-    peers = trips.groupBy("areas").agg(
-        (F.count("*") - 1).alias("n_peers"), circuity.alias("of_peers")
+
+def _usual_circuity() -> Column:
+    median = F.percentile_approx(F.col("length_m") / F.col("direct_m"), 0.5, 1000)
+    return F.greatest(median, F.lit(1.0))
+
+
+def _with_peers(trips: DataFrame, area_size: float) -> DataFrame:
+    """Each trip once per size of area, with the other trips of its kind between the two areas."""
+    origin, goal = (cell_id(F.col("area_m"), point(end)) for end in ("from_", "goal_"))
+    placed = trips.withColumn("area_m", F.explode(F.lit([area_size * zoom for zoom in ZOOMS])))
+    placed = placed.withColumn(
+        "areas", F.xxhash64("area_m", "kind", F.least(origin, goal), F.greatest(origin, goal))
     )
-    bands = trips.groupBy("distance_band").agg(circuity.alias("of_band"))
-    compared = join_summary(trips, peers, ["areas"])
-    has_peers = F.col("n_peers") >= min_peers
-    usual = F.col("direct_m") * F.when(has_peers, F.col("of_peers")).otherwise(F.col("of_band"))
-    detour = F.col("length_m") / usual
-    strays = F.coalesce(F.col("off_route_share") > max_off_route, F.lit(False))
-    return (
-        join_summary(compared, bands, ["distance_band"])
-        .join(_off_route_shares(pieces, compared.where(has_peers)), list(TRAJECTORY), "left")
-        .select(
-            *TRAJECTORY,
-            *point("from_"),
-            *point("to_"),
-            "n_peers",
-            "length_m",
-            usual.alias("usual_m"),
-            detour.alias("detour_ratio"),
-            "off_route_share",
-            ((detour > max_detour) | strays).alias("is_unusual"),
-        )
+    peers = placed.groupBy("areas").agg(
+        (F.count("*") - 1).alias("n_peers"), _usual_circuity().alias("of_peers")
     )
+    return join_summary(placed.select(*TRAJECTORY, "kind", "area_m", "areas"), peers, ["areas"])
 
 
-def _off_route_shares(pieces: DataFrame, trips: DataFrame) -> DataFrame:
+def _off_route_shares(pieces: DataFrame, grouped: DataFrame, compared: DataFrame) -> DataFrame:
     """Trips are compared with a count of their peers per cell, never with each other."""
+    cell_size = F.col("area_m") / CELLS_PER_AREA
+    members = join_summary(grouped, compared.select("areas").distinct(), ["areas"])
     footprints = materialize(
-        in_strides(pieces.join(trips, list(TRAJECTORY)), ROUTE_CELL / 2)
-        .groupBy(*TRAJECTORY, "areas", "n_peers", *cell(ROUTE_CELL))
+        in_strides(pieces.join(members, list(TRAJECTORY)), cell_size / 2)
+        .groupBy(*TRAJECTORY, "areas", *cell(cell_size))
         .agg(F.sum("metres").alias("metres"))
     )
     usage = (
@@ -90,12 +137,11 @@ def _off_route_shares(pieces: DataFrame, trips: DataFrame) -> DataFrame:
         .groupBy("areas", F.col("adjacent_x").alias("cell_x"), F.col("adjacent_y").alias("cell_y"))
         .agg((F.count_distinct(*TRAJECTORY) - 1).alias("n_others"))
     )
-    off_route = (
-        F.when(F.col("n_others") < F.col("n_peers") * RARE_SHARE, F.col("metres"))
-        .otherwise(0.0)
-    )
+    is_rare = F.col("n_others") < F.col("n_peers") * RARE_SHARE
+    off_route = F.when(is_rare, F.col("metres")).otherwise(0.0)
+    own = footprints.join(compared, [*TRAJECTORY, "areas"])
     return (
-        footprints.join(usage, ["areas", "cell_x", "cell_y"])
+        join_summary(own, usage, ["areas", "cell_x", "cell_y"])
         .groupBy(*TRAJECTORY)
         .agg((F.sum(off_route) / F.sum("metres")).alias("off_route_share"))
     )
