@@ -142,6 +142,19 @@ def test_suggestions_find_more_held_out_pois_than_popularity(spark, large_data):
     assert hits >= 5 * popular_hits
 
 
+def test_a_far_place_is_suggested_for_being_visited_together(spark):
+    pois = frame(spark, "pois", [(n, None, 1000.0 * n, 0.0) for n in range(40)])
+    pairs = [(oid, poi) for oid in range(2, 6) for poi in (0, 39)] + [(1, 0)]
+    pairs += [(10 * poi + n, poi) for poi in range(1, 39) for n in range(6)]
+    known = local_table(spark, pairs, "oid long, poi_id long")
+    assert rows_of(recommend.suggest(known, pois, k=1).where("oid = 1")) == [(1, 1, 39)]
+
+
+def test_all_years_are_history_but_those_of_reset_clocks():
+    assert forecast.first_recorded_year([2000, 2007, 2008, 2010, 2011, 2012], before=2012) == 2007
+    assert forecast.first_recorded_year([2012], before=2012) == 2011
+
+
 def test_short_lists_hold_every_unknown_poi(spark):
     pois = frame(spark, "pois", [(n, None, 1000.0 * n, 0.0) for n in range(5)])
     known = local_table(

@@ -2,42 +2,56 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import date
+from itertools import pairwise
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailgrid.city import CITY_BOX
-from trailgrid.functions.clock import month_start, on_workday_of
+from trailgrid.functions.clock import is_workday, midnight, month_start
 from trailgrid.functions.geometry import in_box
 from trailgrid.model import TRAJECTORY, Box
 from trailgrid.session import local_table
 from trailgrid.sources.tables import read_table
 
 HALF_LIFE_MONTHS = 4.0
+# Dates from before a silence of more than so many years come from clocks that were reset.
+MAX_SILENT_YEARS = 2
 
 
-def traffic_by_month_and_hour(fixes: DataFrame, years: range, box: Box = CITY_BOX) -> DataFrame:
-    """``month, hour, n``: the trajectories in ``box`` on the workdays of the given years."""
+def traffic_by_month_and_hour(fixes: DataFrame, last_year: int, box: Box = CITY_BOX) -> DataFrame:
+    """``month, hour, n``: the trajectories in ``box`` on all workdays to the end of a year."""
+    end = midnight(date(last_year + 1, 1, 1))
     return (
-        fixes.where(in_box(box) & on_workday_of(years))
+        fixes.where(in_box(box) & is_workday() & (F.col("ts") < end))
         .groupBy(month_start().alias("month"), F.hour("ts").alias("hour"))
         .agg(F.count_distinct(*TRAJECTORY).alias("n"))
     )
 
 
-def forecast_year(
-    fixes: DataFrame, year: int, box: Box = CITY_BOX, history_years: int = 3
-) -> DataFrame:
-    """The actual traffic in each month and hour of ``year``, and a forecast from the years before.
+def first_recorded_year(years: Iterable[int], before: int) -> int:
+    """Where the last run of ``years`` before a year begins that no long silence interrupts."""
+    earlier = sorted({year for year in years if year < before} or {before - 1})
+    restarts = [b for a, b in pairwise(earlier) if b - a - 1 > MAX_SILENT_YEARS]
+    return max([earlier[0], *restarts])
+
+
+def forecast_year(fixes: DataFrame, year: int, box: Box = CITY_BOX) -> DataFrame:
+    """The actual traffic in each month and hour of ``year``, and a forecast from all years before.
 
     The forecast is the product of the recent traffic per workday, the workdays in the month, the
     month's seasonal factor and the hour's share of a day. Spark reduces the fixes to 288 counts per
     year, and the factors are fitted to those.
     """
-    years = range(year - history_years, year + 1)
+    traffic = traffic_by_month_and_hour(fixes, year, box).collect()
+    years = range(first_recorded_year((row.month.year for row in traffic), year), year + 1)
     counts = np.zeros((len(years), 12, 24), dtype=np.int64)
-    for month, hour, n in traffic_by_month_and_hour(fixes, years, box).collect():
-        counts[month.year - years.start, month.month - 1, hour] = n
+    for month, hour, n in traffic:
+        if month.year in years:
+            counts[month.year - years.start, month.month - 1, hour] = n
 
     months = np.datetime64(f"{years.start:04d}-01") + np.arange(len(years) * 12).reshape(-1, 12)
     workdays = np.busday_count(months, months + 1)

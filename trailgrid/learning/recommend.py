@@ -10,14 +10,16 @@ from trailgrid.learning.holdout import HOLDOUT_FOLDS, is_held_out
 from trailgrid.operators.cleaning import poi_sites, poi_spots, timed, weighted_positions
 from trailgrid.operators.nearest import nearest_sites
 from trailgrid.operators.neighbourhood import weight_within
-from trailgrid.operators.ranking import first_per_group, with_rank
+from trailgrid.operators.ranking import counted_out, first_per_group, with_rank
 from trailgrid.operators.sequence import last_positions
+from trailgrid.operators.skew import join_summary
 from trailgrid.sources.scratch import materialize
 from trailgrid.sources.tables import read_table
 
 _PAIR = ["oid", "poi_id"]
 # Closeness alone is worth as much as the evidence of this many visitors.
 _PRIOR_VISITORS = 2.0
+_COMMUNITIES_PER_OBJECT = 8
 
 
 def known_pois(fixes: DataFrame, pois: DataFrame, radius: float = NEAR_RADIUS) -> DataFrame:
@@ -31,14 +33,58 @@ def known_pois(fixes: DataFrame, pois: DataFrame, radius: float = NEAR_RADIUS) -
 def suggest(known: DataFrame, pois: DataFrame, k: int = 10, neighbours: int = 20) -> DataFrame:
     """``oid, place, poi_id``: for each object, the ``k`` best POIs in ``known`` that are new to it.
 
-    This is item-based collaborative filtering over each POI's nearest ``neighbours``: a known POI
-    votes for a neighbour with the share of its visitors who know that one too, smoothed towards
-    their closeness. Lists that stay short are filled up with the most popular POIs.
+    Two kinds of votes add up. Objects that know the same places vote for all their other POIs,
+    however far away those are. And each known POI votes for its nearest ``neighbours``, which also
+    serves an object that resembles no other. Lists that stay short are filled up by popularity.
     """
     known = materialize(known)
     audience = known.groupBy("poi_id").agg(F.count("*").alias("n_visitors"))
     items = with_rank(audience.join(poi_sites(pois), "poi_id"), [F.desc("n_visitors"), "poi_id"])
 
+    # Among its first n + k, any ranking has k POIs that an object with n does not know.
+    depths = materialize(known.groupBy("oid").agg((F.count("*") + k).alias("depth")))
+    popular = counted_out(depths, F.col("depth"), "rank").join(items, "rank").select(*_PAIR, "rank")
+    candidates = (
+        _community_votes(known, depths)
+        .unionByName(_neighbour_votes(known, items, neighbours))
+        .unionByName(popular, allowMissingColumns=True)
+        .groupBy(*_PAIR)
+        .agg(F.round(F.sum("score"), 9).alias("score"), F.min("rank").alias("rank"))
+        .join(known, _PAIR, "anti")
+    )
+    best_first = [F.desc_nulls_last("score"), F.asc_nulls_last("rank"), "poi_id"]
+    return first_per_group(candidates, ["oid"], best_first, k).select("oid", "place", "poi_id")
+
+
+def _community_votes(known: DataFrame, depths: DataFrame) -> DataFrame:
+    """Collaborative filtering by MinHash clustering (Das et al., 2007), which counts every pair.
+
+    Two objects share a community as often as their POIs overlap. Each community ranks all POIs of
+    its members and offers each member the head of that list, so no two POIs are ever paired.
+    """
+    minima = (F.min(F.xxhash64("poi_id", F.lit(n))) for n in range(_COMMUNITIES_PER_OBJECT))
+    members = known.groupBy("oid").agg(F.array(*minima).alias("communities"))
+    members = materialize(members.select("oid", F.explode("communities").alias("community")))
+    sizes = members.groupBy("community").agg(F.count("*").alias("n_members"))
+    shared = join_summary(members, sizes.where(F.col("n_members") > 1), ["community"])
+
+    share = F.count("*") / (F.col("n_members") + _PRIOR_VISITORS) / _COMMUNITIES_PER_OBJECT
+    lists = known.join(shared, "oid").groupBy("community", "n_members", "poi_id")
+    lists = with_rank(lists.agg(share.alias("score")), ["community", F.desc("score"), "poi_id"])
+    heads = lists.groupBy("community").agg(
+        F.min("rank").alias("head"), F.count("*").alias("length")
+    )
+    offers = join_summary(shared.join(depths, "oid"), heads, ["community"])
+    return (
+        counted_out(offers, F.least("depth", "length"), "step")
+        .select("oid", (F.col("head") + F.col("step")).alias("rank"))
+        .join(lists, "rank")
+        .select(*_PAIR, "score")
+    )
+
+
+def _neighbour_votes(known: DataFrame, items: DataFrame, neighbours: int) -> DataFrame:
+    """The share of a POI's visitors who know a neighbour too, smoothed towards their closeness."""
     others = items.withColumnRenamed("poi_id", "other")
     links = nearest_sites(items.drop("rank"), others, "other", neighbours + 1)
     links = links.where(F.col("other") != F.col("poi_id")).drop("x", "y", "place")
@@ -50,28 +96,12 @@ def suggest(known: DataFrame, pois: DataFrame, k: int = 10, neighbours: int = 20
     overlap = votes.groupBy("poi_id", "other").agg(F.count("knows_other").alias("n_both"))
     prior = F.exp(-F.col("distance") / NEAR_RADIUS) * _PRIOR_VISITORS
     affinity = (F.col("n_both") + prior) / (F.col("n_visitors") + _PRIOR_VISITORS)
-    voted = (
+    return (
         votes.where(F.col("knows_other").isNull())
         .join(overlap, ["poi_id", "other"])
         .select("oid", F.col("other").alias("poi_id"), affinity.alias("score"))
     )
 
-    # Among its first n + k, the popularity ranking has k POIs that an object with n does not know.
-    popular = (
-        known.groupBy("oid")
-        .count()
-        .select("oid", F.explode(F.sequence(F.lit(0), F.col("count") + k - 1)).alias("rank"))
-        .join(items.select("rank", "poi_id"), "rank")
-        .join(known, _PAIR, "anti")
-    )
-    candidates = (
-        voted.unionByName(popular, allowMissingColumns=True)
-        .groupBy(*_PAIR)
-        .agg(F.round(F.sum("score"), 9).alias("score"), F.min("rank").alias("rank"))
-    )
-    best_first = [F.desc_nulls_last("score"), F.asc_nulls_last("rank"), "poi_id"]
-    return first_per_group(candidates, ["oid"], best_first, k).select("oid", "place", "poi_id")
-
 
 def recommend_pois(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest ten POIs to each object, keeping a fifth of the known pairs back as a test."""

@@ -12,6 +12,7 @@ from trailgrid.sources.scratch import materialize
 
 # monotonically_increasing_id() counts a partition's rows in this many low bits.
 _ROW_BITS = 33
+_COUNTING_BLOCK = 100_000
 
 
 def first_rows(rows: DataFrame, order: Sequence[Column | str], k: int, number: str) -> DataFrame:
@@ -39,3 +40,11 @@ def with_rank(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     offsets = [0, *accumulate(sizes.get(number, 0) for number in range(max(sizes, default=0)))]
     rank = F.get(F.lit(offsets), part) + F.col("rank").bitwiseAND(2**_ROW_BITS - 1)
     return rows.withColumn("rank", rank)
+
+
+def counted_out(rows: DataFrame, count: Column, name: str) -> DataFrame:
+    """Repeat each row a positive ``count`` of times, numbered from 0, without one long array."""
+    first = F.col(name)
+    blocks = F.sequence(F.lit(0), count - 1, F.lit(_COUNTING_BLOCK))
+    numbers = F.sequence(first, F.least(first + _COUNTING_BLOCK, count) - 1)
+    return rows.withColumn(name, F.explode(blocks)).withColumn(name, F.explode(numbers))
