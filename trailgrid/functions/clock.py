@@ -39,7 +39,7 @@ def from_epoch_seconds(seconds: Column) -> Column:
     return midnight(_EPOCH) + seconds.cast("interval second")
 
 
-def period_index(seconds: int, ts: Column | str = "ts") -> Column:
+def period_index(seconds: float, ts: Column | str = "ts") -> Column:
     """The number of the period that holds ``ts``, when time is cut every ``seconds``."""
     return F.floor(epoch_seconds(ts) / seconds)
 
@@ -57,6 +57,11 @@ def month_start(ts: Column | str = "ts") -> Column:
     return F.trunc(calendar_date(ts), "month")
 
 
+def month_index(ts: Column | str = "ts") -> Column:
+    """The number of the month, counted from January of the year 0."""
+    return F.year(calendar_date(ts)) * 12 + F.month(calendar_date(ts)) - 1
+
+
 def is_workday(ts: Column | str = "ts") -> Column:
     """Monday to Friday; holidays count as workdays."""
     return F.weekday(calendar_date(ts)) < 5

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -28,6 +28,23 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def write_text(spark: SparkSession, path: str, text: str, followed_by: Iterable[str] = ()) -> None:
+    """Create a file from a short ``text`` and the bytes of other files, which are only streamed."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location, False)) as target:
+        target.write(text.encode())
+        for part in followed_by:
+            with closing(file_system.open(_resolve(spark, part)[1])) as source:
+                source.transferTo(target)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a short file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as source:
+        return bytes(source.readAllBytes()).decode()
+
+
 class TemporaryFolder:
     """A new, uniquely named folder in ``parent`` that lasts until the application ends."""
 
