@@ -9,8 +9,8 @@ from pyspark.sql import SparkSession
 
 from tests.support import write_tables
 from tests.world import awkward_tables
-from trailgrid.operators import components, neighbourhood, sequence, skew
-from trailgrid.plans import encounters, network
+from trailgrid.operators import components, nearest, neighbourhood, sequence, skew
+from trailgrid.plans import encounters, hotspots, network
 from trailgrid.sources import tables
 
 
@@ -77,6 +77,9 @@ def as_if_huge(monkeypatch):
     monkeypatch.setattr(skew, "MIN_FRAGMENT_PAIRS", 1)
     monkeypatch.setattr(skew, "MAX_GROUP_ROWS", 30)
     monkeypatch.setattr(skew, "BROADCAST_ROWS", -1)
+    monkeypatch.setattr(skew, "MAX_LISTED_KEYS", 20)
+    monkeypatch.setattr(nearest, "MAX_CELL_SITES", 3)
+    monkeypatch.setattr(hotspots, "MAX_BROADCAST_PROBES", 20)
     monkeypatch.setattr(neighbourhood, "CROWDED_PAIRS_PER_ROW", -1)
     monkeypatch.setattr(components, "EDGES_PER_TASK", 40)
     monkeypatch.setattr(encounters, "CONTACTS_PER_BLOCK", 200)

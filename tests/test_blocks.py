@@ -25,13 +25,13 @@ def all_squared(probes, points):
 
 @tiny_blocks
 @settings(deadline=None, database=None)
-@given(labelled, labelled, radii)
-def test_blocks_hold_each_near_pair_once(left, right, radius):
+@given(labelled, labelled, st.lists(radii, min_size=1, max_size=3))
+def test_blocks_hold_each_near_pair_once_per_radius(left, right, several):
     (probes, _), (points, _) = split(left), split(right)
-    seen = np.zeros((len(left), len(right)), dtype=int)
-    for rows, columns, near in blocks.near_blocks(probes, points, radius):
-        seen[np.ix_(rows, columns)] += 1 if near is None else near
-    assert (seen == (all_squared(probes, points) <= radius * radius)).all()
+    seen = np.zeros((len(several), len(left), len(right)), dtype=int)
+    for number, rows, columns, near in blocks.near_blocks(probes, points, several):
+        seen[number][np.ix_(rows, columns)] += 1 if near is None else near
+    assert (seen == [all_squared(probes, points) <= radius * radius for radius in several]).all()
 
 
 @tiny_blocks
@@ -58,7 +58,6 @@ def test_nearest_with_other_label(left, right, radius):
 
 def test_a_crowd_is_mostly_counted_in_bulk():
     crowd = np.random.default_rng(0).random((2, 20_000)) * 150
-    tested = sum(
-        near.size for _, _, near in blocks.near_blocks(crowd, crowd, 100.0) if near is not None
-    )
+    found = blocks.near_blocks(crowd, crowd, [100.0])
+    tested = sum(near.size for *_, near in found if near is not None)
     assert tested < 0.1 * 20_000**2

@@ -7,7 +7,7 @@ points a circle thus costs about ``sqrt(n)`` tests. Positions are arrays of shap
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
@@ -17,27 +17,34 @@ _BLOCK_PROBES = 8
 
 
 def near_blocks(
-    probes: np.ndarray, points: np.ndarray, radius: float
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray | None]]:
-    """Yield blocks ``(rows, columns, near)`` that together hold each near pair exactly once.
+    probes: np.ndarray, points: np.ndarray, radii: Sequence[float]
+) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray | None]]:
+    """Yield blocks ``(number, rows, columns, near)`` that hold each near pair once per radius.
 
-    ``rows`` index the probes and the ascending ``columns`` the points. ``near`` is their boolean
-    matrix, or ``None`` if it is true throughout.
+    ``number`` indexes the radii, ``rows`` the probes and the ascending ``columns`` the points.
+    ``near`` is their boolean matrix, or ``None`` if it is true throughout. One search serves all
+    radii: it follows a point for as long as it lies on the rim of any of them.
     """
-    limit = radius * radius
-    pending = [(np.arange(probes.shape[1]), np.arange(points.shape[1]))]
+    limits = np.square(np.array(radii, dtype=float))[:, None]
+    on_rim = np.ones((len(radii), points.shape[1]), dtype=bool)
+    pending = [(np.arange(probes.shape[1]), np.arange(points.shape[1]), on_rim)]
     while pending:
-        rows, columns = pending.pop()
+        rows, columns, on_rim = pending.pop()
         here = probes.take(rows, axis=1)
         if len(rows) * len(columns) > _BLOCK_PAIRS:
             gap, span = _squared_bounds(here, points.take(columns, axis=1))
-            if (everywhere := columns[span <= limit]).size:
-                yield rows, everywhere, None
-            columns = columns[(gap <= limit) & (span > limit)]
+            for number, inside in enumerate(on_rim & (span <= limits)):
+                yield number, rows, columns[inside], None
+            on_rim = on_rim & (gap <= limits) & (span > limits)
+            unsettled = on_rim.any(axis=0)
+            columns, on_rim = columns[unsettled], on_rim.compress(unsettled, axis=1)
         if _is_large(rows, columns):
-            pending += [(half, columns) for half in halves(rows, here)]
+            pending += [(half, columns, on_rim) for half in halves(rows, here)]
         elif columns.size:
-            yield rows, columns, _squared_distances(here, points.take(columns, axis=1)) <= limit
+            squared = _squared_distances(points.take(columns, axis=1), here)
+            for number, rim in enumerate(on_rim):
+                if rim.any():
+                    yield number, rows, columns[rim], (squared <= limits[number])[rim].T
 
 
 def nearest_points(probes: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

@@ -7,6 +7,7 @@ results. The functions here replace only the pair-by-pair join inside a fragment
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -88,7 +89,7 @@ def partial_owner_weights(
             nearest[left] = nearest_with_other_label(
                 probes, owner[left], points, owner[right], radius
             )
-            for rows, columns, near in near_blocks(probes, points, radius):
+            for _, rows, columns, near in near_blocks(probes, points, [radius] if same else []):
                 weights = weight[right][columns].astype(float)
                 for name, label in labels.items():
                     mine, theirs = label[left][rows], label[right][columns]
@@ -109,6 +110,36 @@ def partial_owner_weights(
     return _map_cells(join, scan, (), results)
 
 
+def partial_masks(
+    join: BalancedJoin, radius: float, pack: Sequence[str], labels: Sequence[str]
+) -> DataFrame:
+    """Per fragment, ``pack`` of left rows and right ``labels``: a ``mask`` of each near ``bit``."""
+
+    def scan(table: pa.Table, starts: np.ndarray) -> Iterator[Columns]:
+        bits = table["bit"].fill_null(0).to_numpy()
+        is_new = starts_run(table, ["is_right", *pack, *labels])
+        for left, right, probes, points in _cells(table, starts):
+            firsts, found = np.flatnonzero(is_new[right]), []
+            for start, end in pairwise([*np.flatnonzero(is_new[left]), probes.shape[1]]):
+                masks = np.zeros(points.shape[1], dtype=np.int64)
+                for _, rows, columns, near in near_blocks(probes[:, start:end], points, [radius]):
+                    own = bits[left.start + start + rows]
+                    masks[columns] |= own.sum() if near is None else own @ near
+                merged = np.bitwise_or.reduceat(masks, firsts)
+                reached = np.flatnonzero(merged)
+                found.append((np.full(len(reached), start), firsts[reached], merged[reached]))
+                if end == probes.shape[1] or len(found) * len(firsts) > _MAX_SUMS:
+                    left_rows, right_rows, mask = map(np.concatenate, zip(*found))
+                    found = []
+                    yield {
+                        **{name: table[name].take(left.start + left_rows) for name in pack},
+                        **{name: table[name].take(right.start + right_rows) for name in labels},
+                        "mask": mask,
+                    }
+
+    return _map_cells(join, scan, [*pack, *labels], "mask bigint", with_left_columns=False)
+
+
 def partial_nearest(join: BalancedJoin, site_id: str, k: int) -> DataFrame:
     """Per fragment and left row: the ``k`` nearest right rows, by ``squared`` distance."""
     left_columns = join.left.columns
@@ -131,12 +162,19 @@ def partial_nearest(join: BalancedJoin, site_id: str, k: int) -> DataFrame:
     return _map_cells(join, scan, [site_id], "place int, squared double")
 
 
-def _map_cells(join: BalancedJoin, scan: GroupScan, by: Sequence[str], results: str) -> DataFrame:
+def _map_cells(
+    join: BalancedJoin,
+    scan: GroupScan,
+    by: Sequence[str],
+    results: str,
+    with_left_columns: bool = True,
+) -> DataFrame:
     """Scan each fragment's left rows followed by its right rows, the latter sorted by ``by``."""
     stacked = join.left.withColumn("is_right", F.lit(False)).unionByName(
         join.right.withColumn("is_right", F.lit(True)), allowMissingColumns=True
     )
-    carried = (stacked.schema[name] for name in (*join.left.columns, *by))
+    left_columns = join.left.columns if with_left_columns else []
+    carried = (stacked.schema[name] for name in (*left_columns, *by))
     schema = StructType([*carried, *StructType.fromDDL(results)])
     order = [(name, "ascending") for name in (*join.keys, "is_right", *by)]
 
@@ -179,17 +217,17 @@ def _sums(
     """The near weight by probe, label and radius. The points' labels ascend from 0."""
     probes = np.ascontiguousarray(probes)
     sums = np.zeros((len(radii), probes.shape[1], label[-1] + 1))
-    for radius, total in zip(radii, sums):
-        for rows, columns, near in near_blocks(probes, points, radius):
-            if near is None:
-                total[rows] += np.bincount(label[columns], weight[columns], total.shape[1])
-            elif label[-1] == 0:
-                total[rows, 0] += near @ weight[columns]
-            else:
-                present = label[columns]
-                firsts = np.flatnonzero(np.diff(present, prepend=-1))
-                by_label = np.add.reduceat(near * weight[columns], firsts, axis=1)
-                total[rows[:, None], present[firsts]] += by_label
+    for number, rows, columns, near in near_blocks(probes, points, radii):
+        total = sums[number]
+        if near is None:
+            total[rows] += np.bincount(label[columns], weight[columns], total.shape[1])
+        elif label[-1] == 0:
+            total[rows, 0] += near @ weight[columns]
+        else:
+            present = label[columns]
+            firsts = np.flatnonzero(np.diff(present, prepend=-1))
+            by_label = np.add.reduceat(near * weight[columns], firsts, axis=1)
+            total[rows[:, None], present[firsts]] += by_label
     return np.moveaxis(sums, 0, -1)
 
 

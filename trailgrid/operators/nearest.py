@@ -4,6 +4,7 @@ The sites are summed up by their number and bounding rectangle on a few nested g
 probes is joined with these summaries from the coarsest grid to the finest, and after each join it
 drops what is too far away to matter. What remains are the few cells whose sites it has to meet, in
 a dense city as well as far out at sea. The search handles one row per cell, however full it is.
+Where the sites are dense, the cells are refined until each holds few of them.
 """
 
 from __future__ import annotations
@@ -26,12 +27,16 @@ from trailgrid.functions.geometry import (
 from trailgrid.model import require_positive
 from trailgrid.operators.crowded_cells import partial_nearest
 from trailgrid.operators.ranking import first_per_group
-from trailgrid.operators.skew import plan_join
+from trailgrid.operators.skew import join_summary, plan_join
 from trailgrid.sources.scratch import materialize
 
-_FINEST_CELL = 2048.0
-# The cells of each grid are 2 ** shift finest cells wide. The coarsest grid is a single cell.
+MAX_CELL_SITES = 4000
+
+_BASE_CELL = 2048.0
+# The cells of each grid are 2 ** shift base cells wide. The coarsest grid is a single cell.
 _SHIFTS = (17, 10, 6, 3, 0)
+# So often can a base cell be halved before its indices outgrow a cell key.
+_MAX_HALVINGS = 12
 
 
 def nearest_sites(probes: DataFrame, sites: DataFrame, site_id: str, k: int = 1) -> DataFrame:
@@ -41,12 +46,23 @@ def nearest_sites(probes: DataFrame, sites: DataFrame, site_id: str, k: int = 1)
     probe's columns, the ``place`` from 1, ``site_id`` and the ``distance``.
     """
     require_positive("k", k)
-    columns, home = probes.columns, _finest_cell()
-    probes = materialize(probes.withColumn("home", home))
-    contenders = first_per_group(sites, ["x", "y"], [site_id], k)
-    sites = materialize(contenders.select(site_id, "x", "y", home.alias("node")))
-
-    candidates = materialize(_cells_in_reach(probes, sites, k)).join(sites, "node").drop("node")
+    columns = probes.columns
+    sites = materialize(first_per_group(sites, ["x", "y"], [site_id], k).select(site_id, "x", "y"))
+    needed = F.least(F.ceil(F.log(4.0, F.count("*") / MAX_CELL_SITES)), F.lit(_MAX_HALVINGS))
+    dense = sites.groupBy(_cell(0).alias("base")).agg(needed.cast("int").alias("halvings"))
+    dense = dense.where(F.col("halvings") > 0)
+    depth = dense.agg(F.max("halvings")).first()[0] or 0
+
+    probes = probes.withColumn("home", _cell(depth))
+    if depth:
+        probes = join_summary(probes.withColumn("base", _cell(0)), dense, ["base"], "left")
+        unneeded = depth - F.coalesce("halvings", F.lit(0))
+        probes = probes.select(*columns, _ancestor("home", unneeded).alias("home"))
+    probes, sites = materialize(probes), sites.withColumn("node", _cell(depth))
+
+    shifts = [*(shift + depth for shift in _SHIFTS), *reversed(range(0, depth, 3))]
+    in_reach = materialize(_cells_in_reach(probes, sites, k, shifts))
+    candidates = in_reach.join(sites, "node").drop("node")
     join = plan_join(probes, candidates, ["home"])
     closest = partial_nearest(join, site_id, k)
     if join.is_split:
@@ -54,15 +70,15 @@ def nearest_sites(probes: DataFrame, sites: DataFrame, site_id: str, k: int = 1)
     return closest.select(*columns, "place", site_id, F.sqrt("squared").alias("distance"))
 
 
-def _cells_in_reach(probes: DataFrame, sites: DataFrame, k: int) -> DataFrame:
+def _cells_in_reach(probes: DataFrame, sites: DataFrame, k: int, shifts: list[int]) -> DataFrame:
     """``home, node``: the cells that can hold one of the nearest sites of a probe in ``home``."""
     cells = sites.groupBy("node").agg(*bounding_rect(), F.count("*").alias("size"))
     frontier = (
         probes.groupBy("home")
         .agg(F.struct(*bounding_rect()).alias("extent"), F.lit(math.inf).alias("bound"))
-        .withColumn("node", _ancestor("home", _SHIFTS[0]))
+        .withColumn("node", _ancestor("home", shifts[0]))
     )
-    for coarse, fine in pairwise(_SHIFTS):
+    for coarse, fine in pairwise(shifts):
         family = _ancestor("node", coarse).alias("parent"), _ancestor("node", fine).alias("node")
         summaries = cells.groupBy(*family).agg(*bounding_rect(rect()), F.sum("size").alias("size"))
         pairs = frontier.withColumnRenamed("node", "parent").join(summaries, "parent")
@@ -86,14 +102,14 @@ def _prune(pairs: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _finest_cell() -> Column:
+def _cell(halvings: int) -> Column:
     """The key of the row's cell. Cells at the edge of the grid also take all beyond it."""
-    half = 1 << (_SHIFTS[0] - 1)
-    indices = (F.greatest(F.least(i, F.lit(half - 1)), F.lit(-half)) for i in cell(_FINEST_CELL))
+    half, size = 1 << (_SHIFTS[0] + halvings - 1), _BASE_CELL / 2**halvings
+    indices = (F.greatest(F.least(i, F.lit(half - 1)), F.lit(-half)) for i in cell(size))
     return cell_key(Point(*(index + half for index in indices)))
 
 
-def _ancestor(key: str, shift: int) -> Column:
+def _ancestor(key: str, shift: Column | int) -> Column:
     """The key with the low bits of both indices cleared, which a whole coarser cell shares."""
-    low_bits = (1 << shift) - 1
-    return F.col(key).bitwiseAND(~(low_bits << 32 | low_bits))
+    low_bits = F.call_function("shiftleft", F.lit(1).cast("long"), F.lit(shift)) - 1
+    return F.col(key).bitwiseAND(F.bitwise_not(F.shiftleft(low_bits, 32) + low_bits))

@@ -5,7 +5,8 @@ for. Both need finite ``x`` and ``y`` and are read twice, so costly ones should
 
 While points have few partners, a grid join with an aggregate on top is fastest. In a city the pairs
 grow with the square of the data; if the join's plan shows that, the cells are handed to
-:mod:`trailgrid.operators.crowded_cells`, which counts most pairs in bulk. The results are the same.
+:mod:`trailgrid.operators.crowded_cells`, which counts most pairs in bulk. Cells too full for a task
+are first split by space in :mod:`trailgrid.operators.hot_cells`. The results are always the same.
 """
 
 from __future__ import annotations
@@ -17,16 +18,18 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailgrid.functions.geometry import cell, cell_key, distance, point, within
+from trailgrid.functions.geometry import cell, cell_key, distance, point, rect_at, within
 from trailgrid.model import padded, require_positive
 from trailgrid.operators.crowded_cells import partial_owner_weights, partial_weights
 from trailgrid.operators.grid import (
     GRID,
     WIDE_CELL_RADII,
     grid_join,
+    in_every_cell,
     in_own_cell,
     with_adjacent_cells,
 )
+from trailgrid.operators.hot_cells import nearest_other_join, rim_join
 from trailgrid.operators.skew import BalancedJoin, join_summary
 
 # Above this many candidate pairs per shuffled row, testing them one by one is the slower way.
@@ -55,9 +58,12 @@ def weight_within_radii(
     for radius in radii:
         require_positive("radius", radius)
 
-    join = _plan(probes, points.select("x", "y", "weight", *on, *by), radii[-1], on)
+    points = points.select("x", "y", "weight", *on, *by)
+    join = _plan(probes, points, radii[-1], on)
     sums = {f"sum_{index}": radius for index, radius in enumerate(radii)}
-    if _is_crowded(join):
+    if join.is_quadratic:
+        parts = partial_weights(rim_join(probes, points, radii, on, by), radii, by)
+    elif is_crowded(join):
         parts = partial_weights(join, radii, by)
     else:
         parts = _near_members(join, radii[-1], ["weight"], by).withColumns(
@@ -90,29 +96,49 @@ def weight_within(
     return weight_within_radii(probes, points, [radius], on=on, by=by).drop("radius")
 
 
+def weight_around_few(probes: DataFrame, points: DataFrame, radius: float) -> DataFrame:
+    """:func:`weight_within` for probes known to be few: they are broadcast, and no point moves."""
+    cells = in_every_cell(probes, rect_at(point()).grown(radius), radius)
+    members = in_own_cell(points, radius).select(GRID, F.struct("x", "y", "weight").alias("member"))
+    return (
+        members.join(F.broadcast(cells), GRID)
+        .where(within(point(), point("member."), radius))
+        .groupBy(*probes.columns)
+        .agg(F.sum("member.weight").alias("nearby"))
+    )
+
+
 def weight_by_owner(
-    rows: DataFrame, radius: float, same: dict[str, Sequence[str]], other: str
+    probes: DataFrame, points: DataFrame, radius: float, same: dict[str, Sequence[str]], other: str
 ) -> DataFrame:
-    """For each of the distinct ``rows``, sum the ``weight`` of those near it, itself included.
+    """For each probe, sum the ``weight`` of the points near it. A point must lie at every probe.
 
-    ``same`` maps each sum to the bigint columns in which a neighbour must equal the row.
-    ``nearest_other`` is the distance to the nearest neighbour that differs in the bigint column
+    ``same`` maps each sum to the bigint columns in which a point must equal the probe.
+    ``nearest_other`` is the distance to the nearest near point that differs in the bigint column
     ``other``, or null.
     """
     labels = sorted({other}.union(*same.values()))
-    join = _plan(rows, rows.select("x", "y", "weight", *labels), radius)
+    points = points.select("x", "y", "weight", *labels)
+    join = _plan(probes, points, radius)
 
     def equal_in(columns: Sequence[str]) -> Column:
         return reduce(and_, (F.col("member")[name] == F.col(name) for name in columns), F.lit(True))
 
-    if _is_crowded(join):
+    if join.is_quadratic:
+        candidates = nearest_other_join(probes, points, radius, other)
+        parts = partial_owner_weights(candidates, radius, {}, other)
+        for name, columns in same.items():
+            sums = weight_within(probes, points, radius, on=columns)
+            sums = sums.withColumnRenamed("nearby", name)
+            parts = parts.unionByName(sums, allowMissingColumns=True)
+    elif is_crowded(join):
         parts = partial_owner_weights(join, radius, same, other)
     else:
         to_other = F.when(~equal_in([other]), distance(point(), point("member.")))
         sums = {name: F.when(equal_in(same[name]), F.col("member.weight")) for name in same}
         pairs = _near_members(join, radius, ["weight", *labels])
         parts = pairs.withColumns({**sums, "nearest_other": to_other})
-    return parts.groupBy(*rows.columns).agg(
+    return parts.groupBy(*probes.columns).agg(
         *(F.sum(name).alias(name) for name in same), F.min("nearest_other").alias("nearest_other")
     )
 
@@ -132,12 +158,12 @@ def _plan(
 ) -> BalancedJoin:
     """Plan the join. Counting in bulk does not mind wider cells, which halve the shuffle."""
     join = grid_join(probes, points, radius, on)
-    if _is_crowded(join) and join.pairs_per_row < _WIDEN_BELOW_PAIRS_PER_ROW:
+    if is_crowded(join) and join.pairs_per_row < _WIDEN_BELOW_PAIRS_PER_ROW:
         return grid_join(probes, points, radius, on, cell_radii=WIDE_CELL_RADII)
     return join
 
 
-def _is_crowded(join: BalancedJoin) -> bool:
+def is_crowded(join: BalancedJoin) -> bool:
     """Whether the join has too many pairs to test them one by one."""
     return join.pairs_per_row > CROWDED_PAIRS_PER_ROW
 

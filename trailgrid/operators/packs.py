@@ -4,7 +4,8 @@ Questions like "how many different trajectories come near each position" need a
 trajectory, and in a city those are almost as many as the close pairs. So the positions are sorted
 along a Hilbert curve and cut into *packs* of up to 64, each position being one bit. What reaches a
 pack is then a single *mask*; masks are combined with ``bit_or`` and unpacked only at the end. A
-point that is near all of a pack, or none of it, is settled by the pack's bounding rectangle.
+point that is near all of a pack, or none of it, is settled by the pack's bounding rectangle, and in
+crowded cells the points of one label are merged before any row is made.
 """
 
 from __future__ import annotations
@@ -28,7 +29,15 @@ from trailgrid.functions.geometry import (
     within,
 )
 from trailgrid.model import require_positive
-from trailgrid.operators.grid import GRID, in_every_cell, in_own_cell, pairs_along_segments
+from trailgrid.operators.crowded_cells import partial_masks
+from trailgrid.operators.grid import (
+    GRID,
+    grid_join,
+    in_every_cell,
+    in_own_cell,
+    pairs_along_segments,
+)
+from trailgrid.operators.neighbourhood import is_crowded
 from trailgrid.operators.skew import balanced_join
 from trailgrid.sources.scratch import materialize
 
@@ -110,6 +119,19 @@ class Packs(Slots):
             .select(*points.columns, *PACK, F.col("member.bit").alias("mask"))
         )
 
+    def reached_by(self, points: DataFrame, labels: Sequence[str]) -> DataFrame:
+        """One ``mask`` per pack and label: the positions that any point of the label is near.
+
+        In crowded cells a label's masks are merged as they are made, with no row per point.
+        """
+        points = points.select("x", "y", *labels)
+        join = grid_join(self.slots.select(*PACK, "x", "y", "bit"), points, self._radius)
+        if is_crowded(join):
+            return merged_masks(partial_masks(join, self._radius, PACK, labels), labels)
+        visitors = join.right.withColumnsRenamed({"x": "at_x", "y": "at_y"})
+        pairs = join._replace(right=visitors).pairs().withColumnRenamed("bit", "mask")
+        return merged_masks(pairs.where(within(point("at_"), point(), self._radius)), labels)
+
     def along(self, segments: DataFrame) -> DataFrame:
         """As :meth:`near`, for segments from ``x, y`` to ``end_x, end_y``.
 

@@ -24,16 +24,15 @@ MIN_FRAGMENT_PAIRS = 20_000_000
 # A side of a key is always split into groups of about this many rows at most.
 MAX_GROUP_ROWS = 500_000
 BROADCAST_ROWS = 200_000
+# The plan for up to so many large keys is broadcast. A longer one is joined as a table.
+MAX_LISTED_KEYS = 100_000
 
-# Only so many keys are split, the largest first. This bounds the plan, which is broadcast.
-_MAX_SPLIT_KEYS = 100_000
 # How finely the work is cut at most, for each of the session's shuffle partitions.
 _FRAGMENTS_PER_PARTITION, _TASKS_PER_PARTITION = 2, 4
 _PAIRS_PER_TASK = 50_000_000
 _PLANNING_FRACTION = 0.05
 # Shuffling and sorting one row takes about as long as testing this many pairs.
 _PAIRS_PER_ROW = 30
-_SPLIT_SCHEMA = "key_hash bigint, left_groups int, right_groups int"
 
 
 class BalancedJoin(NamedTuple):
@@ -45,6 +44,8 @@ class BalancedJoin(NamedTuple):
     # The estimated number of pairs that the join tests for each row that it shuffles.
     pairs_per_row: float
     tasks: int
+    # Whether both sides of a key need over two groups, so that its copies grow with its pairs.
+    is_quadratic: bool
 
     @property
     def is_split(self) -> bool:
@@ -74,18 +75,29 @@ def plan_join(
     as a multiple of one distance test.
     """
     spark = left.sparkSession
-    total, large_keys = _estimate(left, right, keys, pair_cost)
+    sizes = _estimate(left, right, keys, pair_cost)
+    is_total, shorter_side = F.col("key_hash").isNull(), F.least("n_left", "n_right")
+    listed = sizes.orderBy(is_total.desc(), shorter_side.desc()).take(MAX_LISTED_KEYS + 2)
+    total, *large_keys = listed or [Row(work=0, pairs=0, rows=1)]
     partitions = shuffle_partitions(spark)
-    fair_work = total.work / (partitions * _FRAGMENTS_PER_PARTITION)
-    if splits := _plan_splits(large_keys, max(MIN_FRAGMENT_PAIRS, fair_work)):
-        plan = F.broadcast(local_table(spark, splits, _SPLIT_SCHEMA))
+    fair_work = max(MIN_FRAGMENT_PAIRS, total.work / (partitions * _FRAGMENTS_PER_PARTITION))
+
+    plan = None
+    if len(large_keys) > MAX_LISTED_KEYS:
+        plan = materialize(_plan_splits(sizes.where(~is_total), fair_work))
+    elif any(key.work > fair_work or key.rows > MAX_GROUP_ROWS for key in large_keys):
+        plan = F.broadcast(_plan_splits(local_table(spark, large_keys, sizes.schema), fair_work))
+    if plan is not None:
         left = _deal(left, keys, plan, own="left", other="right")
         right = _deal(right, keys, plan, own="right", other="left")
         keys = [*keys, "left_group", "right_group"]
 
     fewest = min(partitions, spark.sparkContext.defaultParallelism)
     wanted = min(math.ceil(total.work / _PAIRS_PER_TASK), partitions * _TASKS_PER_PARTITION)
-    return BalancedJoin(left, right, list(keys), total.pairs / total.rows, max(fewest, wanted))
+    is_quadratic = any(min(key.n_left, key.n_right) > 2 * MAX_GROUP_ROWS for key in large_keys)
+    return BalancedJoin(
+        left, right, list(keys), total.pairs / total.rows, max(fewest, wanted), is_quadratic
+    )
 
 
 def balanced_join(
@@ -116,8 +128,8 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Data
 
 def _estimate(
     left: DataFrame, right: DataFrame, keys: Sequence[str], pair_cost: float
-) -> tuple[Row, list[Row]]:
-    """The rows, pairs and work of the whole join, and of the keys that may need splitting."""
+) -> DataFrame:
+    """The rows, pairs and work of the keys that may need splitting, and under null of all keys."""
 
     def tally(rows: DataFrame, side: str, seed: int) -> DataFrame:
         return rows.sample(_PLANNING_FRACTION, seed).select(
@@ -128,7 +140,7 @@ def _estimate(
         return [F.coalesce(F.sum(name), F.lit(1.0)).alias(name) for name in names]
 
     n_left, n_right, is_total = F.col("n_left"), F.col("n_right"), F.col("key_hash").isNull()
-    estimates = (
+    return (
         tally(left, "n_left", seed=1)
         .unionByName(tally(right, "n_right", seed=2), allowMissingColumns=True)
         .groupBy("key_hash")
@@ -139,24 +151,20 @@ def _estimate(
         .withColumn("rows", n_left + n_right)
         .withColumn("work", F.col("pairs") + F.col("rows") * _PAIRS_PER_ROW)
         .where(is_total | (F.col("work") > MIN_FRAGMENT_PAIRS) | (F.col("rows") > MAX_GROUP_ROWS))
-        .orderBy(is_total.desc(), F.desc("rows"))
-        .take(_MAX_SPLIT_KEYS + 1)
     )
-    return (estimates[0], estimates[1:]) if estimates else (Row(work=0, pairs=0, rows=1), [])
-
-
-def _plan_splits(large_keys: Sequence[Row], fair_work: float) -> list[tuple]:
-    """The numbers of left and right groups for each key with too much work or too many rows."""
-    splits = []
-    for key in large_keys:
-        fragments = math.ceil(key.work / fair_work)
-        # Groups of equal size on both sides need the fewest copies.
-        even = min(round(math.sqrt(fragments * key.n_right / key.n_left)), fragments)
-        right_groups = max(even, math.ceil(key.n_right / MAX_GROUP_ROWS))
-        left_groups = math.ceil(max(fragments / right_groups, key.n_left / MAX_GROUP_ROWS))
-        if left_groups * right_groups > 1:
-            splits.append((key.key_hash, left_groups, right_groups))
-    return splits
+
+
+def _plan_splits(large_keys: DataFrame, fair_work: float) -> DataFrame:
+    """The numbers of left and right groups that bound each key's work and rows."""
+    n_left, n_right = F.col("n_left"), F.col("n_right")
+    fragments = F.ceil(F.col("work") / fair_work)
+    # Groups of equal size on both sides need the fewest copies.
+    even = F.least(F.round(F.sqrt(fragments * n_right / n_left)), fragments)
+    right_groups = F.greatest(even, F.ceil(n_right / MAX_GROUP_ROWS)).cast("int")
+    left_groups = F.ceil(F.greatest(fragments / right_groups, n_left / MAX_GROUP_ROWS)).cast("int")
+    return large_keys.select(
+        "key_hash", left_groups.alias("left_groups"), right_groups.alias("right_groups")
+    )
 
 
 def _deal(rows: DataFrame, keys: Sequence[str], plan: DataFrame, own: str, other: str) -> DataFrame:

@@ -12,7 +12,7 @@ from trailgrid.functions.tags import POI_TAGS_SQL, tag_pairs, tag_values
 from trailgrid.model import TRAJECTORY, Box
 from trailgrid.operators.cleaning import TRACK_POINTS_SQL, located, track_points
 from trailgrid.operators.components import proximity_groups
-from trailgrid.operators.packs import Packs, merged_masks
+from trailgrid.operators.packs import Packs
 from trailgrid.operators.skew import join_summary
 from trailgrid.plans.sql_terms import IN_CITY, ON_WORKDAY, near
 from trailgrid.sources.scratch import materialize
@@ -52,7 +52,7 @@ def footfall_by_amenity(
     amenities = materialize(located(pois).select("x", "y", amenity).distinct())
     packs = Packs(track_points(fixes), radius)
     return (
-        packs.unpack(merged_masks(packs.near(amenities), ["amenity"]))
+        packs.unpack(packs.reached_by(amenities, ["amenity"]))
         .groupBy("amenity", is_workday().alias("is_workday"), F.hour("ts").alias("hour"))
         .agg(F.count("*").alias("n_fixes"), F.count_distinct(*TRAJECTORY).alias("n_trajectories"))
     )

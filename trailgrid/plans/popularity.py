@@ -20,7 +20,7 @@ from trailgrid.operators.cleaning import (
     weighted_positions,
 )
 from trailgrid.operators.neighbourhood import weight_within, weight_within_radii
-from trailgrid.operators.packs import PACK, Packs, distinct_tally
+from trailgrid.operators.packs import Packs, distinct_tally
 from trailgrid.operators.ranking import first_per_group
 from trailgrid.plans.sql_terms import ON_REPORT_DAY, near, squared
 from trailgrid.sources.csv_files import read_csv, write_sorted_csv
@@ -73,12 +73,11 @@ def write_popularity_report(
     counts: DataFrame, output: str, years: Sequence[int] = REPORT_YEARS, single_file: bool = True
 ) -> DataFrame:
     """Write ``x,y,month,n`` of one radius to a folder per year, and return what these hold."""
-    rows = materialize(counts.drop("radius"))
-    with publishing(rows.sparkSession, output) as folder:
-        for year in sorted(set(years)):
-            of_year = rows.where(F.col("year") == f"{year:04d}").drop("year")
-            path = f"{folder}/year={year:04d}"
-            write_sorted_csv(of_year, path, _most_popular_first(), single_file=single_file)
+    rows, folders = counts.drop("radius"), _year_folders(years)
+    with publishing(rows.sparkSession, output) as path:
+        write_sorted_csv(
+            rows, path, _most_popular_first(), folders=folders, single_file=single_file
+        )
     return read_csv(rows.sparkSession, output, rows.schema, header=True).select(*rows.columns)
 
 
@@ -111,7 +110,8 @@ def poi_radius_sweep(
     output = output or scratch_path(spark, "popularity_sweep")
     with publishing(spark, output) as folder:
         counts = monthly_popularity(pois, fixes, radii)
-        write_sorted_csv(counts, folder, _most_popular_first(), folders=["radius", "year"])
+        folders = {"radius": radii, **_year_folders(REPORT_YEARS)}
+        write_sorted_csv(counts, folder, _most_popular_first(), folders=folders)
     return read_csv(spark, output, counts.schema, header=True).select(*counts.columns)
 
 
@@ -135,11 +135,11 @@ def most_visited(
     month = month_start().alias("month")
     visits = materialize(weighted_positions(_report_fixes(fixes, years), month, "oid"))
     packs = Packs(poi_spots(pois), radius)
-    reached = packs.near(visits)
-    per_spot = packs.totals(
-        distinct_tally(reached, ["oid"], "n_visitors", by=["month"]),
-        reached.groupBy(*PACK, "month", "mask").agg(F.sum("weight").alias("n_fixes")),
-        by=["month"],
+    reached = packs.reached_by(visits, ["month", "oid"])
+    visitors = distinct_tally(reached, ["oid"], "n_visitors", by=["month"])
+    n_fixes = weight_within(poi_spots(pois), visits, radius, by=["month"])
+    per_spot = packs.totals(visitors, by=["month"]).join(
+        n_fixes.withColumnRenamed("nearby", "n_fixes"), ["x", "y", "month"]
     )
     order = [F.desc("n_visitors"), F.desc("n_fixes"), "poi_id"]
     top = first_per_group(poi_sites(pois).join(per_spot, ["x", "y"]), ["month"], order, k)
@@ -251,5 +251,9 @@ def _report_fixes(fixes: DataFrame, years: Sequence[int]) -> DataFrame:
     return distinct_fixes(fixes.where(on_workday_of(years)))
 
 
+def _year_folders(years: Sequence[int]) -> dict[str, list[str]]:
+    return {"year": [f"{year:04d}" for year in years]}
+
+
 def _most_popular_first() -> list[Column]:
     return [F.desc("n"), F.asc("x"), F.asc("y"), F.asc("month")]

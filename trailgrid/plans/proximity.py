@@ -45,11 +45,10 @@ def neighbours_by_owner(fixes: DataFrame, radius: float = NEAR_RADIUS) -> DataFr
 
     ``nearest_foreign`` is the distance to the nearest one of another object, or null.
     """
-    fixes = distinct_fixes(fixes)
+    fixes = materialize(distinct_fixes(fixes))
     same = {"n_neighbours": (), "n_same_trajectory": TRAJECTORY, "n_same_object": ("oid",)}
     tracks = materialize(weighted_positions(fixes, *TRAJECTORY))
-    counted = weight_by_owner(tracks, radius, same, other="oid")
-    return fixes.join(counted, ["x", "y", *TRAJECTORY]).select(
+    return weight_by_owner(fixes, tracks, radius, same, other="oid").select(
         *FIX_COLUMNS,
         "n_neighbours",
         "n_same_trajectory",

@@ -45,6 +45,7 @@ class ReportSettings:
     fraction: float = city.SAMPLE_FRACTION
     seed: int = city.DEFAULT_SEED
     single_file: bool = True
+    both_in_season: bool = False
 
     def __post_init__(self) -> None:
         require_positive("radius", self.radius)
@@ -84,8 +85,9 @@ def _quadrants(inputs: _Inputs, settings: ReportSettings, folder: str) -> DataFr
 
 
 def _hotspots(inputs: _Inputs, settings: ReportSettings, folder: str) -> DataFrame:
+    sample = settings.fraction, settings.seed
     counts = hotspot_counts(
-        inputs.fixes, [settings.radius], settings.season, settings.fraction, settings.seed
+        inputs.fixes, [settings.radius], settings.season, *sample, settings.both_in_season
     )
     return write_hotspot_report(counts, f"{folder}/rows", settings.single_file)
 

@@ -81,9 +81,9 @@ def competition(
     spots = materialize(
         sites.groupBy("x", "y").agg(F.count("*").alias("weight"), F.min("poi_id").alias("spot"))
     )
-    rivals = weight_by_owner(spots, rival_radius, {"nearby": ()}, other="spot")
+    rivals = weight_by_owner(spots, spots, rival_radius, {"nearby": ()}, other="spot")
     packs = Packs(spots.select("x", "y"), trade_radius)
-    passing = packs.near(materialize(track_positions(fixes)))
+    passing = packs.reached_by(materialize(track_positions(fixes)), TRAJECTORY)
     trade = packs.totals(distinct_tally(passing, TRAJECTORY, "count"))
 
     per_spot = rivals.join(trade, ["x", "y"], "left")

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trailgrid.city import NEAR_RADIUS
-from trailgrid.functions.clock import seconds_between
-from trailgrid.functions.geometry import point, within
-from trailgrid.model import TRAJECTORY, require_positive
+from trailgrid.functions.clock import period_index, seconds_between
+from trailgrid.functions.geometry import bounding_rect, point, rect, rect_between, within
+from trailgrid.model import TRAJECTORY, padded, require_positive
 from trailgrid.operators.cleaning import (
     DISTINCT_POIS_SQL,
     located,
@@ -17,7 +17,7 @@ from trailgrid.operators.cleaning import (
     track_positions,
 )
 from trailgrid.operators.grid import pairs_within
-from trailgrid.operators.packs import PACK, Packs, has_slot, merged_masks
+from trailgrid.operators.packs import PACK, Packs, has_slot
 from trailgrid.operators.sequence import SEQUENCE_SQL, fixes_in_sequence, in_sequence
 from trailgrid.plans.sql_terms import near
 from trailgrid.session import local_table
@@ -32,12 +32,14 @@ def visit_spells(
 ) -> DataFrame:
     """The runs of consecutive fixes that stay within ``radius`` of a POI for ``min_seconds``.
 
-    Each fix knows its neighbours in the trajectory, so only the first and the last fix of a run
-    leave the distance join. In time order these alternate, and each arrival takes the next row.
+    Passing traffic does not enter the distance join. Each other fix knows its neighbours in the
+    trajectory, so only the first and the last fix of a run leave the join. In time order these
+    alternate, and each arrival takes the next row.
     """
     require_positive("min_seconds", min_seconds)
     sites = poi_sites(pois)
     points = fixes_in_sequence(fixes).withColumnRenamed("seq", "fix_no").drop("seq_length")
+    points = slow_stretches(materialize(points), 2 * radius, min_seconds)
 
     def is_inside(neighbour: str) -> Column:
         return F.coalesce(within(point("poi_"), point(f"{neighbour}."), radius), F.lit(False))
@@ -45,9 +47,10 @@ def visit_spells(
     borders = (
         pairs_within(poi_spots(pois), materialize(points), radius, prefix="poi_")
         .where(is_inside("previous") != is_inside("following"))
-        .select(*_SPOT, *TRAJECTORY, "ts", "fix_no", is_inside("following").alias("arrives"))
+        .withColumn("arrives", is_inside("following"))
+        .select(*_SPOT, *TRAJECTORY, "stretch", "ts", "fix_no", "arrives")
     )
-    spells = in_sequence(borders, fixes, per=_SPOT, order=["ts", "fix_no"]).where(
+    spells = in_sequence(borders, fixes, per=[*_SPOT, "stretch"], order=["ts", "fix_no"]).where(
         F.col("arrives") & (seconds_between("ts", "following.ts") >= min_seconds)
     )
     return spells.join(sites.toDF("poi_id", *_SPOT), _SPOT).select(
@@ -59,6 +62,27 @@ def visit_spells(
     )
 
 
+def slow_stretches(points: DataFrame, diameter: float, seconds: int) -> DataFrame:
+    """The fixes in sequence that may be part of ``seconds`` spent within ``diameter``.
+
+    Such a stay covers whole periods of half its length, and each of its fixes lies in or next to
+    one of them. So a fix goes if the trajectory moves too far in its period and in both beside it.
+    The fixes between two that go have the same ``stretch``.
+    """
+    keys, period, way = [*TRAJECTORY, "period"], F.col("period"), rect()
+    points = points.withColumn("period", period_index(seconds / 2))
+    is_fast = F.greatest(way.max_x - way.min_x, way.max_y - way.min_y) > padded(diameter)
+    in_time = Window.partitionBy(*TRAJECTORY).orderBy(period)
+    periods = (
+        points.groupBy(*keys)
+        .agg(*bounding_rect(rect_between(point(), point("following."))))
+        .withColumn("passes", F.count_if(is_fast).over(in_time.rangeBetween(-1, 1)) == 3)
+        .withColumn("stretch", F.count_if("passes").over(in_time))
+        .where(~F.col("passes"))
+    )
+    return points.join(periods.select(*keys, "stretch"), keys).drop("period")
+
+
 def poi_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each spell of five minutes or more that a trajectory spends at a POI."""
     return visit_spells(read_table(spark, data_dir, "pois"), read_table(spark, data_dir, "fixes"))
@@ -140,7 +164,7 @@ def greedy_coverage(
     """
     spots = located(pois).groupBy("x", "y").agg(F.min("poi_id").alias("poi_id"))
     packs = Packs(spots, radius)
-    covers = materialize(merged_masks(packs.near(materialize(track_positions(fixes))), TRAJECTORY))
+    covers = materialize(packs.reached_by(materialize(track_positions(fixes)), TRAJECTORY))
 
     def count(masks: DataFrame, name: str) -> DataFrame:
         tally = masks.groupBy(*PACK, "mask").agg(F.count("*").alias(name))
