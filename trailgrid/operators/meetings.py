@@ -28,7 +28,8 @@ def meetings(seen: DataFrame, radius: float, max_seconds: int) -> DataFrame:
 
     The result is ``oid_a < oid_b``, the later ``second``, the ``distance``, and in ``weight`` the
     pairs of fixes that the row stands for. Time is part of the join key, so sightings on the same
-    busy corner are compared only if they are minutes apart.
+    busy corner are compared only if they are minutes apart. The sightings of an object are joined
+    as one bundle per key, so those of a fleet in its depot are never paired with each other.
     """
     require_positive("max_seconds", max_seconds)
     second = F.col("second")
@@ -47,10 +48,21 @@ def meetings(seen: DataFrame, radius: float, max_seconds: int) -> DataFrame:
     if join.pairs_per_row > _MAX_WIDE_PAIRS_PER_ROW:
         join = plan(NARROW_CELL_RADII)
 
+    def bundles(rows: DataFrame, prefix: str) -> DataFrame:
+        """The plan bounds the rows of a key, and with them a bundle."""
+        members = F.struct(*(prefix + name for name in ("x", "y", "second", "weight")))
+        per_object = join.partitioned(rows).groupBy(*join.keys, f"{prefix}oid")
+        return per_object.agg(F.collect_list(members).alias(f"{prefix}members"))
+
     wait, one, other = second - since, F.col("earlier_oid"), F.col("oid")
-    in_order = ((wait > 0) & (one != other)) | ((wait == 0) & (one < other))
+    in_order = (wait > 0) | ((wait == 0) & (one < other))
     return (
-        join.pairs()
+        bundles(join.left, "earlier_")
+        .hint("merge")
+        .join(bundles(join.right, ""), join.keys)
+        .where(one != other)
+        .select(one, other, F.inline("earlier_members"), "members")
+        .select("*", F.inline("members"))
         .where(in_order & (wait <= max_seconds) & within(point("earlier_"), point(), radius))
         .select(
             F.least(one, other).alias("oid_a"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from trailgrid.city import NEAR_RADIUS
@@ -21,6 +21,8 @@ from trailgrid.sources.tables import read_table
 
 CONTACTS_PER_BLOCK = 250_000
 
+_BLOCK_MINUTES = 16
+
 
 def daily_encounters(
     fixes: DataFrame, radius: float = NEAR_RADIUS, max_seconds: int = MEETING_SECONDS
@@ -112,21 +114,10 @@ def convoys(
     Every object proposes those spans of its own history, signed with a 64-bit hash of the clusters
     it is in meanwhile. The objects with equal proposals are the members, so no two are compared.
     """
-    history = materialize(_cluster_history(fixes, radius, min_objects, min_minutes))
-    changes = history.groupBy("group").agg(
-        _is_mixed("group_before").alias("forms"), _is_mixed("group_after").alias("parts")
-    )
-    starts = history.join(changes.where("forms"), "group", "semi").select(
-        "oid", "run", F.col("minute").alias("first"), "group_before", "signature_before"
-    )
-    ends = history.join(changes.where("parts"), "group", "semi").select(
-        "oid", "run", F.col("minute").alias("last"), "group", "group_after", "signature"
-    )
     members = F.sort_array(F.collect_list("oid")).cast("array<string>")
     return (
-        starts.join(ends, ["oid", "run"])
-        .where(F.col("last") - F.col("first") + 1 >= min_minutes)
-        .groupBy("first", "last", "group", F.col("signature").bitwiseXOR(F.col("signature_before")))
+        proposed_spans(fixes, radius, min_objects, min_minutes)
+        .groupBy(*_same_span())
         .agg(
             F.array_join(members, ",").alias("member_oids"),
             F.count("*").alias("n_objects"),
@@ -142,6 +133,58 @@ def convoys(
     )
 
 
+def proposed_spans(
+    fixes: DataFrame, radius: float, min_objects: int, min_minutes: int
+) -> DataFrame:
+    """Each object's spans from the ``first`` to the ``last`` minute that could be a convoy's.
+
+    A start is probed at doubling distances, and is followed only as long as enough objects stay
+    with it that were not all together before. A start thus costs about as much as its convoy lasts.
+    """
+    history = materialize(_cluster_history(fixes, radius, min_objects, min_minutes))
+    changes = history.groupBy("group").agg(
+        _is_mixed("group_before").alias("forms"), _is_mixed("group_after").alias("parts")
+    )
+    starts = history.join(changes.where("forms"), "group", "semi").select(
+        "oid", F.col("minute").alias("first"), "run_end", "group_before", "signature_before"
+    )
+    later = history.select(
+        "oid", F.col("minute").alias("last"), "group", "group_after", "signature"
+    )
+    first, last = F.col("first"), F.col("last")
+
+    def lasting(candidates: DataFrame, lengths: Column) -> DataFrame:
+        company = Window.partitionBy(*_same_span())
+        is_new = _is_mixed("group_before", company)
+        return (
+            candidates.select(*starts.columns, F.explode(lengths).alias("length"))
+            .withColumn("last", first + F.col("length") - 1)
+            .where(last <= F.col("run_end"))
+            .join(later, ["oid", "last"])
+            .withColumn("holds", is_new & (F.count("*").over(company) >= min_objects))
+            .where("holds")
+        )
+
+    doublings = F.sequence(F.lit(0), F.ceil(F.log2((F.col("run_end") - first + 1) / min_minutes)))
+    lengths = F.transform(doublings, lambda n: (min_minutes * 2**n).cast("long"))
+    horizon = F.least(first + 2 * F.max("length") - 2, F.col("run_end"))
+    blocks = F.sequence(*(F.floor(F.col(end) / _BLOCK_MINUTES) for end in ("first", "horizon")))
+    ends = later.join(changes.where("parts"), "group", "semi")
+    return (
+        lasting(lasting(starts, F.array(F.lit(min_minutes))), lengths)
+        .groupBy(*starts.columns)
+        .agg(horizon.alias("horizon"))
+        .withColumn("block", F.explode(blocks))
+        .join(ends.withColumn("block", F.floor(last / _BLOCK_MINUTES)), ["oid", "block"])
+        .where(last.between(first + min_minutes - 1, F.col("horizon")))
+    )
+
+
+def _same_span() -> list[Column | str]:
+    """Keys that are equal for the objects that share every cluster of a span."""
+    return ["first", "last", "group", F.col("signature").bitwiseXOR(F.col("signature_before"))]
+
+
 def _cluster_history(
     fixes: DataFrame, radius: float, min_objects: int, min_minutes: int
 ) -> DataFrame:
@@ -177,6 +220,7 @@ def _cluster_history(
                 "group_after": F.lead("group").over(in_run),
                 "signature": F.bit_xor(mark).over(in_run),
                 "run_minutes": F.count("*").over(whole_run),
+                "run_end": F.max("minute").over(whole_run),
             }
         )
         .where(F.col("run_minutes") >= min_minutes)
@@ -184,9 +228,11 @@ def _cluster_history(
     )
 
 
-def _is_mixed(group: str) -> Column:
-    """An aggregate for whether the rows fail to share one non-null group."""
-    return (F.count(group) < F.count("*")) | (F.min(group) != F.max(group))
+def _is_mixed(group: str, window: WindowSpec | None = None) -> Column:
+    """An aggregate, maybe over a window, for whether the rows fail to share one non-null group."""
+    facts = F.bool_or(F.isnull(group)), F.min(group), F.max(group)
+    has_null, low, high = (fact if window is None else fact.over(window) for fact in facts)
+    return has_null | (low != high)
 
 
 def travelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
