@@ -83,6 +83,27 @@ def test_late_lines_are_set_aside(spark, tmp_path):
     assert rows_of(job.late_lines().select("line_id", "delivery", "line")) == [lines[3]]
 
 
+def test_deliveries_out_of_order_are_judged_again_batch_by_batch(
+    spark, small_data, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(tables, "BATCH_BYTES_PER_CORE", 1)
+    lines, inbox = pq.read_table(f"{small_data}/fix_lines.parquet"), tmp_path / "fix_lines.parquet"
+    inbox.mkdir()
+    size = len(lines) // PARTS + 1
+    for arrival, part in enumerate([2, 0, 1]):
+        pq.write_table(
+            lines.sort_by("delivery").slice(part * size, size), inbox / f"{part}.parquet"
+        )
+        os.utime(inbox / f"{part}.parquet", (10**9 + arrival, 10**9 + arrival))
+
+    job = ingest.LateFixes(spark, f"{tmp_path}/output")
+    daily = job.catch_up(stream_table(spark, str(tmp_path), "fix_lines"))
+    assert job.ledger.entries() == [0, 1, 2]
+    assert_matches_sql(daily, small_data, ingest.DAILY_LATENESS_SQL)
+    late = rows_of(job.late_lines().select("line_id"))
+    assert len(set(late)) == len(late) == sum(row.n_late for row in daily.collect())
+
+
 def test_a_running_job_loads_text_files_as_they_arrive(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()

@@ -4,31 +4,44 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, stopping_before_commit
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    frame,
+    rows_of,
+    stopping_before_commit,
+)
+from trailgrid.functions.clock import month_index
+from trailgrid.operators.cleaning import at_times_of
 from trailgrid.plans import tiles, updates
 from trailgrid.session import local_table
+from trailgrid.sources import partitioned_table
 from trailgrid.sources.folders import exists
 from trailgrid.sources.keyed_table import KeyedTable
 from trailgrid.sources.ledger import Ledger
 from trailgrid.sources.scratch import materialize, scratch_path, scratch_scope
 from trailgrid.sources.tables import read_table
+from trailgrid.streaming.history import History
+
+MONTH = 31 * 24 * 3600
 
 
 @pytest.mark.parametrize(
-    ("job", "table", "settled"),
+    ("job", "read", "settled"),
     [
-        (updates.merge_fix_deliveries, "fixes", {"kept"}),
-        (updates.upsert_poi_extract, "pois", {"unchanged", "absent"}),
+        (updates.merge_fix_deliveries, updates.read_merged_fixes, {"kept"}),
+        (updates.upsert_poi_extract, lambda ledger: ledger.latest("pois"), {"unchanged", "absent"}),
     ],
 )
 def test_a_merge_can_be_interrupted_and_repeated(
-    spark, awkward_data, tmp_path, job, table, settled
+    spark, awkward_data, tmp_path, job, read, settled
 ):
     first = rows_of(job(spark, awkward_data, str(tmp_path)))
     with stopping_before_commit(entry=1):
         job(spark, awkward_data, str(tmp_path))
     ledger = Ledger(spark, str(tmp_path))
-    assert_same_rows(ledger.latest(table), first)
+    assert_same_rows(read(ledger), first)
     assert {"bad_shape", "bad_id"} <= {row.status for row in ledger.latest("rejected").collect()}
 
     again = rows_of(job(spark, awkward_data, str(tmp_path)))
@@ -51,6 +64,50 @@ def test_popularity_is_refreshed_delivery_by_delivery(spark, awkward_data, tmp_p
     assert_matches_sql(table.read(), awkward_data, updates.REFRESHED_POPULARITY_SQL)
 
 
+def test_a_delivery_that_arrives_in_two_parts_is_counted_whole(spark, awkward_data, tmp_path):
+    lines = read_table(spark, awkward_data, "fix_lines")
+    table = updates.PopularityTable(str(tmp_path), read_table(spark, awkward_data, "pois"))
+    table.create(read_table(spark, awkward_data, "fixes"))
+    table.apply(lines.where("delivery < 4 OR line_id % 2 = 0"))
+    table.apply(lines)
+    assert_matches_sql(table.read(), awkward_data, updates.REFRESHED_POPULARITY_SQL)
+
+
+def test_a_small_delivery_rewrites_only_its_month(spark, tmp_path):
+    stored = frame(spark, "fixes", [(1, 1, 0.0, 0.0, at(n * MONTH)) for n in range(5)])
+    ledger = Ledger(spark, str(tmp_path))
+    for line_id, month in enumerate([7, 2]):
+        lines = frame(spark, "fix_lines", [(line_id, 1, f"1,1,5,5,{at(month * MONTH)}")])
+        merged = updates.merge_fix_lines(ledger, lines, stored)
+    assert [row.outcome for row in merged.orderBy("ts").collect()] == [
+        "updated" if n == 2 else "kept" for n in range(6)
+    ]
+    assert sum(ledger.folder(1) in path for path in merged.inputFiles()) == 1
+
+
+def test_a_history_reads_only_touched_months_and_is_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitioned_table, "FOLDERS_PER_COMPACTION", 2)
+    history = History(spark, str(tmp_path), "id", month_index())
+    old = [(1, 1, 0.0, 0.0, at(n * MONTH)) for n in range(4)]
+    recent = [(1, 1, 0.0, 0.0, at(9 * MONTH + n)) for n in range(6)]
+    for number, fix in enumerate(recent):
+        batch = frame(spark, "fixes", recent[: number + 1] + old)
+        assert_same_rows(history.add(batch, number), [fix] + old * (number == 0))
+
+    related = history.related(frame(spark, "fixes", recent[:1]))
+    assert_same_rows(related, recent)
+    assert len({path.split("/")[-2] for path in related.inputFiles()}) == 1
+    assert len(related.inputFiles()) == 3
+    assert_same_rows(history.table.read(), old + recent)
+
+
+def test_a_search_for_repeats_skips_the_times_between_those_that_arrive(spark):
+    stored = [(1, 1, 0.0, 0.0, ts) for ts in (None, *(at(n * MONTH) for n in range(5)))]
+    arriving = [stored[0], stored[1], stored[5]]
+    wanted = at_times_of(frame(spark, "fixes", arriving))
+    assert_same_rows(frame(spark, "fixes", stored).where(wanted), arriving)
+
+
 def test_an_interrupted_append_to_the_tiled_store_is_redone(spark, awkward_data, tmp_path):
     with stopping_before_commit(entry=1):
         tiles.tiled_store_append(spark, awkward_data, str(tmp_path))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trailgrid.functions.clock import month_index
 from trailgrid.functions.geometry import has_position
 from trailgrid.model import FIX_COLUMNS, TRAJECTORY
 from trailgrid.sources.tables import rows_with_ids
@@ -41,6 +42,20 @@ def unseen_fixes(arriving: DataFrame, stored: DataFrame) -> DataFrame:
     return arriving.select(*FIX_COLUMNS).subtract(related.select(*FIX_COLUMNS))
 
 
+def at_times_of(fixes: DataFrame) -> Column:
+    """A filter for a scan that passes all times of ``fixes``, as one range per month."""
+    bounds = (extreme("ts").cast("string") for extreme in (F.min, F.max))
+    terms = [
+        F.col("ts").between(*(F.lit(time).cast("timestamp_ntz") for time in (first, last)))
+        if first
+        else F.col("ts").isNull()
+        for _, first, last in fixes.groupBy(month_index()).agg(*bounds).collect()
+    ]
+    while len(terms) > 1:
+        terms = [*terms[2:], terms[0] | terms[1]]
+    return terms[0] if terms else F.lit(False)
+
+
 def poi_sites(pois: DataFrame, keyword: str | None = None) -> DataFrame:
     """``poi_id, x, y`` of every located POI once; with ``keyword``, of those whose tags hold it."""
     if keyword is not None:

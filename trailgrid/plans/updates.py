@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailgrid.city import NEAR_RADIUS
-from trailgrid.functions.clock import is_workday, month_start
+from trailgrid.functions.clock import is_workday, month_index, month_start
 from trailgrid.operators.cleaning import (
     DISTINCT_POIS_SQL,
     TRACK_POINTS_SQL,
@@ -30,6 +30,7 @@ from trailgrid.sources.lines import (
     parse_fixes,
     rejected,
 )
+from trailgrid.sources.partitioned_table import PartitionedTable
 from trailgrid.sources.scratch import materialize, scratch_path
 from trailgrid.sources.tables import read_table
 
@@ -57,19 +58,29 @@ def merged_fixes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     )
 
 
-def merge_fix_lines(table: Ledger, lines: DataFrame, initial: DataFrame) -> DataFrame:
-    """Merge raw lines into the ledger's ``fixes``, or into ``initial`` if it has none yet.
+def merge_fix_lines(ledger: Ledger, lines: DataFrame, initial: DataFrame) -> DataFrame:
+    """Merge raw lines into the ledger's fixes, or into ``initial`` if it has none yet.
 
-    The new entry holds the merged ``fixes``, which are returned, and the ``rejected`` lines.
+    After the first load, only the months that the lines touch are read and rewritten. The new entry
+    also holds the ``rejected`` lines. The whole table is returned.
     """
-    stored = table.latest("fixes") if table.entries() else initial
+    table, entry = _fixes_by_month(ledger), ledger.next_entry()
     classified = materialize(classify_fix_lines(lines))
-    table.commit(
-        table.next_entry(),
-        fixes=merged_fixes(stored, accepted(classified, need_time=True)),
-        rejected=rejected(classified, need_time=True),
-    )
-    return table.latest("fixes")
+    delivered = accepted(classified, need_time=True)
+    merged = merged_fixes(table.read(table.touched_by(delivered)) if entry else initial, delivered)
+    table.commit(entry, merged, replace=True, rejected=rejected(classified, need_time=True))
+    return read_merged_fixes(ledger)
+
+
+def read_merged_fixes(ledger: Ledger) -> DataFrame:
+    """All fixes with their ``outcome`` in the last complete merge."""
+    table, last = _fixes_by_month(ledger), ledger.next_entry() - 1
+    untouched = table.read(before=last).withColumn("outcome", F.lit("kept"))
+    return table.written_by(last).unionByName(untouched)
+
+
+def _fixes_by_month(ledger: Ledger) -> PartitionedTable:
+    return PartitionedTable(ledger, month_index(), ["id"])
 
 
 def merge_fix_deliveries(
@@ -167,18 +178,22 @@ class PopularityTable:
         self._count(0, distinct_fixes(fixes.where(is_workday())), deliveries=[])
 
     def applied_deliveries(self) -> list[int]:
-        return sorted(row.delivery for row in self._ledger.read("deliveries").collect())
+        return sorted({row.delivery for row in self._ledger.read("deliveries").collect()})
 
     def apply(self, lines: DataFrame, deliveries_per_update: int | None = None) -> None:
         """Add the deliveries in ``lines`` that are still pending, in ascending order.
 
-        By default they form one update, which looks at the fixes counted before only once.
+        A delivery is known by its number and the count and checksum of its lines, so one that has
+        grown since it was applied is pending again. By default all pending ones form one update,
+        which looks at the fixes counted before only once.
         """
-        delivered = {row.delivery for row in lines.select("delivery").distinct().collect()}
-        pending = sorted(delivered - set(self.applied_deliveries()))
+        contents = F.count("*"), F.bit_xor(F.xxhash64("line_id", "line"))
+        delivered = set(map(tuple, lines.groupBy("delivery").agg(*contents).collect()))
+        pending = sorted(delivered - set(map(tuple, self._ledger.read("deliveries").collect())))
         while pending:
             due = pending[: deliveries_per_update or len(pending)]
-            fixes = parse_fixes(lines.where(F.col("delivery").isin(due))).where(is_workday())
+            is_due = F.col("delivery").isin([number for number, *_ in due])
+            fixes = parse_fixes(lines.where(is_due)).where(is_workday())
             new = unseen_fixes(materialize(fixes), self._ledger.read("fixes"))
             self._count(self._ledger.next_entry(), new, due)
             pending = pending[len(due) :]
@@ -187,7 +202,7 @@ class PopularityTable:
         """``poi_id, month, n``, and in ``n_added`` the part of ``n`` that deliveries brought."""
         return self._ledger.latest("popularity")
 
-    def _count(self, entry: int, new_fixes: DataFrame, deliveries: Sequence[int]) -> None:
+    def _count(self, entry: int, new_fixes: DataFrame, deliveries: Sequence[tuple]) -> None:
         spark = self._ledger.spark
         with self._ledger.writing(entry) as folder:
             new_fixes.write.parquet(f"{folder}/fixes")
@@ -205,7 +220,9 @@ class PopularityTable:
                     .agg(F.sum("n").alias("n"), F.sum("n_added").alias("n_added"))
                 )
             counts.write.parquet(f"{folder}/popularity")
-            applied = local_table(spark, [(number,) for number in deliveries], "delivery int")
+            applied = local_table(
+                spark, deliveries, "delivery int, n_lines bigint, checksum bigint"
+            )
             applied.coalesce(1).write.parquet(f"{folder}/deliveries")
 
 

@@ -14,6 +14,7 @@ from trailgrid.functions.fields import CSV_DIALECT, has_fields, is_plain, typed_
 from trailgrid.functions.geometry import has_position
 from trailgrid.model import FIX_COLUMNS, FIX_SCHEMA, POI_COLUMNS, POI_SCHEMA
 from trailgrid.session import on_all_cores
+from trailgrid.sources.tables import bounded_stream
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -26,7 +27,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """The ``line``s of the text files that arrive in a folder, as a stream."""
-    return spark.readStream.options(**options).text(path).toDF("line")
+    return bounded_stream(spark, **options).text(path).toDF("line")
 
 
 def is_accepted(need_time: bool = False) -> Column:

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from trailgrid.model import FIX_SCHEMA, POI_SCHEMA
 from trailgrid.session import on_all_cores
 
 MAX_PUSHED_IDS = 2000
+# A backlog is worked off in micro-batches of this size, so that a stop loses only one of them.
+BATCH_BYTES_PER_CORE = 128 << 20
 
 SCHEMAS = {
     "fixes": FIX_SCHEMA,
@@ -32,10 +35,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
-    """The table's files as a stream; an option like ``maxBytesPerTrigger`` sizes its batches."""
+    """The table's files as a stream, in the batches of :func:`bounded_stream`."""
     # A file stream wants a folder or a pattern. The braces make a pattern that fits a file too.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)
+    return bounded_stream(spark, **options).schema(SCHEMAS[name]).parquet(pattern)
+
+
+def bounded_stream(spark: SparkSession, **options: str) -> DataStreamReader:
+    """A reader of files whose batches suit the cluster, unless an option sets their size."""
+    if "maxFilesPerTrigger" not in options:
+        size = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        options = {"maxBytesPerTrigger": str(size), **options}
+    return spark.readStream.options(**options)
 
 
 def rows_with_ids(stored: DataFrame, wanted: DataFrame, column: str) -> DataFrame:

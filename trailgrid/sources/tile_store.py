@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from trailgrid.functions.clock import month_index
 from trailgrid.functions.geometry import (
     Point,
     bounding_rect,
@@ -17,7 +18,7 @@ from trailgrid.functions.geometry import (
     squared_gap,
 )
 from trailgrid.model import FIX_COLUMNS, FIX_SCHEMA, Box, Circle
-from trailgrid.operators.cleaning import distinct_fixes, unseen_fixes
+from trailgrid.operators.cleaning import at_times_of, distinct_fixes, unseen_fixes
 from trailgrid.operators.tiling import Tiling, fit_tiling, tile_bounds
 from trailgrid.session import local_table
 from trailgrid.sources.ledger import Ledger
@@ -55,12 +56,14 @@ class TileStore:
     def append(self, fixes: DataFrame) -> None:
         """Add the located fixes that are not stored yet, all at once or not at all.
 
-        Only the tiles that the fixes fall into are read, and none is rewritten.
+        Of the tiles that the fixes fall into, only the times of these fixes are searched for
+        repeats. No tile is rewritten.
         """
         tiling = Tiling(*self._ledger.read("borders", [0]).first())
         arriving = materialize(tiling.label(fixes.select(*FIX_COLUMNS)))
         touched = [row.tile_id for row in arriving.select("tile_id").distinct().collect()]
-        new = unseen_fixes(arriving, self._read_tiles(F.col("tile_id").isin(touched)))
+        stored = self._read_tiles(F.col("tile_id").isin(touched))
+        new = unseen_fixes(arriving, stored.where(at_times_of(arriving)))
 
         entry = self._ledger.next_entry()
         with self._ledger.writing(entry) as folder:
@@ -101,8 +104,9 @@ class TileStore:
 
     def _write_fixes(self, tiled: DataFrame, folder: str, entry: int) -> DataFrame:
         """Write the fixes, and measure the tiles from what was written."""
-        # Rebalancing lets many tasks share a large tile. Sorting by x lets a scan skip row groups.
-        arranged = tiled.hint("rebalance", "tile_id").sortWithinPartitions("tile_id", "x")
+        # Rebalancing lets many tasks share a large tile. The order lets a scan skip by time and x.
+        arranged = tiled.hint("rebalance", "tile_id")
+        arranged = arranged.sortWithinPartitions("tile_id", month_index(), "x")
         writer = arranged.select(*_TILED_SCHEMA.names).write
         writer.partitionBy("tile_id").parquet(f"{folder}/fixes")
         written = self._spark.read.schema(_TILED_SCHEMA).parquet(f"{folder}/fixes")

@@ -17,6 +17,10 @@ from trailgrid.sources.tables import read_table, rows_with_ids, stream_table
 from trailgrid.streaming.history import History
 from trailgrid.streaming.job import UpsertJob
 
+# A trajectory is needed whole, so the history is kept by ranges of ids, which are given out in
+# order.
+ID_RANGE_BITS, ID_RANGES = 20, 1024
+
 
 def fence_events(fixes: DataFrame, fences: DataFrame) -> DataFrame:
     """The fixes at which a trajectory is first inside a fence, or first outside it again."""
@@ -54,7 +58,8 @@ class GeofenceEvents(UpsertJob):
     def __init__(self, path: str, fences: DataFrame):
         super().__init__(fences.sparkSession, path)
         self._fences = fences
-        self._history = History(self.spark, f"{path}/history", lookup="id")
+        id_range = F.pmod(F.shiftright("id", ID_RANGE_BITS), F.lit(ID_RANGES))
+        self._history = History(self.spark, f"{path}/history", "id", id_range)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return timed(stream).select(*FIX_COLUMNS)

@@ -2,34 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from trailgrid.sources.ledger import Ledger
+from trailgrid.sources.partitioned_table import PartitionedTable
 from trailgrid.sources.scratch import materialize
 from trailgrid.sources.tables import rows_with_ids
 
 
 class History:
-    """A stream's distinct rows, as Parquet at ``path``, sorted by the bigint column ``lookup``.
+    """A stream's distinct rows at ``path``, by ``partition`` and sorted by the bigint ``lookup``.
 
     Unlike ``dropDuplicates`` on a stream, it removes repeats before the shuffle, keeps the rows
-    compressed, and can be asked for the earlier rows that a late one affects.
+    compressed, and can be asked for the earlier rows that a late one affects. A batch reads only
+    the partitions that it touches.
     """
 
-    def __init__(self, spark: SparkSession, path: str, lookup: str):
-        self._ledger = Ledger(spark, path)
+    def __init__(self, spark: SparkSession, path: str, lookup: str, partition: Column):
+        self.table = PartitionedTable(Ledger(spark, path), partition, [lookup])
         self._lookup = lookup
 
-    def add(self, batch: DataFrame, number: int) -> DataFrame:
+    def add(self, batch: DataFrame, number: int, **others: DataFrame) -> DataFrame:
         """Record a micro-batch and return its new rows, which are the same in a replay."""
-        if number not in self._ledger.entries():
+        if number not in self.table.ledger.entries():
             new = batch.distinct()
             if number:
                 arriving = materialize(new)
                 new = arriving.subtract(self.related(arriving))
-            self._ledger.commit(number, rows=new.sortWithinPartitions(self._lookup))
-        return self._ledger.read("rows", [number])
+            self.table.commit(number, new, **others)
+        return self.table.written_by(number)
 
     def related(self, wanted: DataFrame) -> DataFrame:
-        """The recorded rows whose ``lookup`` value occurs in ``wanted``."""
-        return rows_with_ids(self._ledger.read("rows"), wanted, self._lookup)
+        """The recorded rows whose partition and ``lookup`` value occur in ``wanted``."""
+        return rows_with_ids(self.table.read(self.table.touched_by(wanted)), wanted, self._lookup)

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trailgrid.functions.clock import calendar_date, seconds_between
+from trailgrid.functions.clock import calendar_date, month_index, seconds_between
 from trailgrid.model import FIX_COLUMNS
-from trailgrid.operators.cleaning import unseen_fixes
+from trailgrid.operators.skew import join_summary
 from trailgrid.sources.lines import (
     USABLE_FIX_LINES_SQL,
     accepted,
@@ -17,6 +17,7 @@ from trailgrid.sources.lines import (
 )
 from trailgrid.sources.scratch import materialize, scratch_path
 from trailgrid.sources.tables import stream_table
+from trailgrid.streaming.history import History
 from trailgrid.streaming.job import StreamJob
 
 
@@ -26,16 +27,17 @@ class FixIngest(StreamJob):
     New readings are looked up in the table itself; streaming state would be a second copy of it.
     """
 
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._fixes = History(spark, self.ledger.path, "id", month_index())
+
     def apply(self, batch: DataFrame, number: int) -> None:
         lines = materialize(classify_fix_lines(batch))
         arriving = accepted(lines, need_time=True).select(*FIX_COLUMNS)
-        new = unseen_fixes(arriving, self.result()) if number else arriving.distinct()
-        self.ledger.commit(
-            number, fixes=new.sortWithinPartitions("id"), rejected=rejected(lines, need_time=True)
-        )
+        self._fixes.add(arriving, number, rejected=rejected(lines, need_time=True))
 
     def result(self) -> DataFrame:
-        return self.ledger.read("fixes")
+        return self._fixes.table.read()
 
     def quarantine(self) -> DataFrame:
         """The rejected lines with their text and status."""
@@ -58,7 +60,9 @@ class LateFixes(StreamJob):
 
     A line is late if its time is more than ``grace_seconds`` before the newest time in the earlier
     deliveries. A watermark would tie that to the borders of micro-batches and lose the late lines.
-    Deliveries must arrive in ascending order; a batch may hold several, or a part of one.
+    A batch may hold several deliveries, or a part of one. If a lower delivery comes after higher
+    ones, their timely lines are judged again, so the result does not depend on the order of
+    arrival.
     """
 
     def __init__(self, spark: SparkSession, path: str, grace_seconds: int = 24 * 3600):
@@ -67,27 +71,31 @@ class LateFixes(StreamJob):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         lines = materialize(classify_fix_lines(batch).where(is_accepted(need_time=True)))
-        times = self._with_earlier("deliveries", lines.select("delivery", "ts"), number)
-        deliveries = materialize(times.groupBy("delivery").agg(F.max("ts").alias("ts")))
-
+        seen = lines.select("delivery", "ts", F.lit(number).alias("since_entry"))
         earlier = Window.orderBy("delivery").rowsBetween(Window.unboundedPreceding, -1)
-        marks = deliveries.select("delivery", F.max("ts").over(earlier).alias("newest_before"))
-        is_late = F.coalesce(
-            seconds_between("ts", "newest_before") > self._grace_seconds, F.lit(False)
+        deliveries = materialize(
+            self._with_earlier("deliveries", seen, number)
+            .groupBy("delivery")
+            .agg(F.max("ts").alias("ts"), F.min("since_entry").alias("since_entry"))
+            .withColumn("newest_before", F.max("ts").over(earlier))
         )
-        judged = lines.join(marks, "delivery")
+        marks = deliveries.select("delivery", "newest_before")
+        judged, is_late = lines.join(marks, "delivery"), self._is_late("newest_before")
+        late, timely = judged.where(is_late), judged.where(~is_late).drop("newest_before")
 
-        counts = judged.select(
-            calendar_date().alias("fix_date"),
-            (~is_late).cast("long").alias("n_on_time"),
-            is_late.cast("long").alias("n_late"),
-        )
+        def tally(rows: DataFrame, n_on_time: int, n_late: int) -> DataFrame:
+            counts = rows.select(calendar_date(), F.lit(n_on_time), F.lit(n_late))
+            return counts.toDF("fix_date", "n_on_time", "n_late")
+
+        counts = tally(timely, 1, 0).union(tally(late, 0, 1))
+        if number and (overtaken := self._overtaken(marks, number)) is not None:
+            counts, late = counts.union(tally(overtaken, -1, 1)), late.unionByName(overtaken)
         daily = (
             self._with_earlier("daily", counts, number)
             .groupBy("fix_date")
             .agg(F.sum("n_on_time").alias("n_on_time"), F.sum("n_late").alias("n_late"))
         )
-        self.ledger.commit(number, daily=daily, deliveries=deliveries, late=judged.where(is_late))
+        self.ledger.commit(number, daily=daily, deliveries=deliveries, late=late, timely=timely)
 
     def result(self) -> DataFrame:
         return self.ledger.latest("daily")
@@ -96,7 +104,21 @@ class LateFixes(StreamJob):
         return self.ledger.read("late")
 
     def _with_earlier(self, table: str, rows: DataFrame, number: int) -> DataFrame:
-        return rows.unionByName(self.ledger.latest(table)) if number else rows
+        return rows.union(self.ledger.latest(table).select(*rows.columns)) if number else rows
+
+    def _is_late(self, mark: str) -> Column:
+        return (seconds_between("ts", mark) > self._grace_seconds).eqNullSafe(True)
+
+    def _overtaken(self, marks: DataFrame, number: int) -> DataFrame | None:
+        """The lines of earlier batches that only the new marks make late, if any mark has moved."""
+        known = self.ledger.latest("deliveries").withColumnRenamed("newest_before", "old_mark")
+        moved = known.drop("ts").join(marks, "delivery")
+        moved = moved.where(~F.col("old_mark").eqNullSafe(F.col("newest_before")))
+        if (first := moved.agg(F.min("since_entry")).first()[0]) is None:
+            return None
+        timely = join_summary(self.ledger.read("timely", range(first, number)), moved, ["delivery"])
+        overtaken = timely.where(self._is_late("newest_before") & ~self._is_late("old_mark"))
+        return materialize(overtaken.drop("old_mark", "since_entry"))
 
 
 def stream_late_fixes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

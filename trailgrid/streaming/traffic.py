@@ -9,6 +9,7 @@ from trailgrid.city import CITY_CENTRE, NEAR_RADIUS
 from trailgrid.functions.clock import (
     from_epoch_seconds,
     is_workday,
+    month_index,
     month_start,
     period_index,
     period_start,
@@ -95,7 +96,8 @@ class CrowdAlerts(UpsertJob):
         self._cell_size = cell_size
         self._step_seconds = step_seconds
         self._window_steps = window_steps
-        self._history = History(spark, f"{path}/history", lookup="step")
+        month = month_index(from_epoch_seconds(F.col("step") * step_seconds))
+        self._history = History(spark, f"{path}/history", "step", month)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         step = period_index(self._step_seconds).alias("step")
@@ -145,7 +147,7 @@ class LivePopularity(UpsertJob):
         super().__init__(pois.sparkSession, path)
         self._sites = materialize(poi_sites(pois))
         self._packs = Packs(poi_spots(self._sites), radius)
-        self._history = History(self.spark, f"{path}/history", lookup="id")
+        self._history = History(self.spark, f"{path}/history", "id", month_index())
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return timed(stream).where(is_workday()).select(*FIX_COLUMNS)
