@@ -11,8 +11,14 @@ from trailgrid.model import Box, Circle
 from trailgrid.operators.sampling import bernoulli_sample, poisson_sample
 from trailgrid.operators.tiling import tile_bounds
 from trailgrid.plans.inspection import sample_bernoulli, sample_with_replacement
-from trailgrid.plans.tiles import sampled_tile_profile, spatial_tiles, tile_mbrs, tile_rectangles
-from trailgrid.sources.lines import USABLE_FIX_LINES_SQL
+from trailgrid.plans.tiles import (
+    sampled_tile_profile,
+    spatial_tiles,
+    tile_mbrs,
+    tile_rectangles,
+    write_tile_profile,
+)
+from trailgrid.sources.lines import USABLE_FIX_LINES_SQL, read_lines
 from trailgrid.sources.tables import read_table
 from trailgrid.sources.tile_store import TileStore
 
@@ -57,6 +63,21 @@ def test_sampled_tile_profile(spark, any_data, tmp_path):
     assert_fair_tiling(tiles, points, most=64)
 
 
+def test_the_sample_of_a_file_does_not_depend_on_how_it_is_split(spark, tmp_path):
+    lines = [f"1,1,{n},{n % 50},\n" for n in range(3000)] + ["1,1,-5,-5,\n"] * 2000
+    (tmp_path / "fixes.csv").write_text("".join(lines))
+
+    def sample(split_bytes):
+        session, output = spark.newSession(), tmp_path / str(split_bytes)
+        session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+        write_tile_profile(read_lines(session, f"{tmp_path}/fixes.csv"), str(output))
+        return Counter(numbers_in(output / "points"))
+
+    drawn = sample(10_000)
+    assert drawn == sample(1_000_000)
+    assert drawn[-5, -5] == pytest.approx(200, abs=60)
+
+
 def test_tile_rectangles(spark, any_data, tmp_path):
     plotted = sorted(rows_of(tile_rectangles(spark, any_data, f"{tmp_path}/out")))
     written = numbers_in(tmp_path / "out")

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from trailgrid.city import CITY_BOX, CITY_CENTRE, DEFAULT_SEED, SAMPLE_FRACTION
 from trailgrid.functions.geometry import RECT_COLUMNS
+from trailgrid.model import Box, Circle
 from trailgrid.operators.cleaning import DISTINCT_FIXES_SQL
+from trailgrid.operators.ranking import counted_out
 from trailgrid.operators.sampling import poisson_sample
 from trailgrid.operators.tiling import tile_bounds, with_tiles
 from trailgrid.plans.sql_terms import IN_CENTRE
@@ -44,13 +46,19 @@ def write_tile_profile(
     seed: int = DEFAULT_SEED,
     columns: int = 8,
     rows: int = 8,
+    stable_ids: bool = False,
 ) -> DataFrame:
     """Tile a sample with replacement of raw fix lines, and return each tile's rectangle and size.
 
-    The sampled ``x,y`` go to ``<output>/points`` and the rectangles to ``<output>/rectangles``.
+    The sampled ``x,y`` go to ``<output>/points`` and the rectangles to ``<output>/rectangles``. A
+    line's draw depends on its text and its number among equal lines, so not on how files are split.
+    Stored lines have ``stable_ids`` in ``line_id``, which spare the shuffle that this takes.
     """
+    key = ["line_id"] if stable_ids else ["line", "copy"]
+    if not stable_ids:
+        lines = counted_out(lines.groupBy("line").count(), F.col("count"), "copy")
     with publishing(lines.sparkSession, output) as folder:
-        drawn = poisson_sample(lines.select("line_id", "line"), fraction, seed, key=["line_id"])
+        drawn = poisson_sample(lines, fraction, seed, key)
         points = materialize(parse_fixes(drawn).select("x", "y"))
         tiles = materialize(tile_bounds(with_tiles(points, columns, rows)))
         write_csv(points, f"{folder}/points")
@@ -85,21 +93,25 @@ def tile_mbrs(spark: SparkSession, data_dir: str, columns: int = 8, rows: int =
     return tile_bounds(with_tiles(read_table(spark, data_dir, "fixes"), columns, rows))
 
 
-def tiled_range_scan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the fixes by tile, and read those of the city from the tiles that meet it."""
+def tiled_range_scan(
+    spark: SparkSession, data_dir: str, output: str | None = None, box: Box = CITY_BOX
+) -> DataFrame:
+    """Store the fixes by tile, and read those in a box from the tiles that meet it."""
     store = TileStore(spark, output or scratch_path(spark, "tile_store"))
     if not store.exists():
         store.create(read_table(spark, data_dir, "fixes"))
-    return store.read_box(CITY_BOX)
+    return store.read_box(box)
 
 
-def tiled_store_append(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Add the delivered lines to the tiled store, and read the fixes of the city centre from it."""
+def tiled_store_append(
+    spark: SparkSession, data_dir: str, output: str | None = None, circle: Circle = CITY_CENTRE
+) -> DataFrame:
+    """Add the delivered lines to the tiled store, and read the fixes in a circle from it."""
     store = TileStore(spark, output or scratch_path(spark, "tile_store"))
     if not store.exists():
         store.create(read_table(spark, data_dir, "fixes"), keep_repeats=False)
     store.append(parse_fixes(read_table(spark, data_dir, "fix_lines")))
-    return store.read_circle(CITY_CENTRE)
+    return store.read_circle(circle)
 
 
 DELIVERED_FIXES_IN_CENTRE_SQL = f"""
