@@ -12,6 +12,7 @@ import pytest
 from tests.support import (
     assert_same_rows,
     at,
+    frame,
     is_near,
     query,
     rows_of,
@@ -19,9 +20,12 @@ from tests.support import (
     write_tables,
 )
 from trailgrid.city import CITY_CENTRE
+from trailgrid.operators import sequence, simplify
+from trailgrid.operators.simplify import straight_pieces
 from trailgrid.plans.encounters import travelling_groups
 from trailgrid.plans.network import cell_rank, travel_time_reach
 from trailgrid.plans.proximity import DISTANCE_JOIN_SQL
+from trailgrid.plans.routines import frequent_travel_sequences
 from trailgrid.plans.trajectories import simplify_trajectories, stay_points
 from trailgrid.plans.visits import best_coverage_sites
 
@@ -90,6 +94,51 @@ def test_simplified_trajectories_stay_close_to_every_fix(spark, any_data):
         assert (corners[0], corners[-1]) == (0, len(track) - 1)
         for a, b in pairwise(corners):
             assert max(off_segment(fix, track[a], track[b]) for fix in track[a:b]) <= 25 + 1e-6
+    assert sum(map(len, kept.values())) <= 1.02 * sum(map(douglas_peucker_size, tracks.values()))
+
+
+def test_long_trajectories_give_the_same_pieces_as_short_ones(spark, monkeypatch):
+    draw, position, fixes = random.Random(2), 0j, []
+    for n in range(300):
+        position += complex(draw.randint(-1, 3), draw.randint(-2, 2)) * 20
+        fixes += [(1, 1, position.real, position.imag, at(n * 10))]
+        fixes += [(2, 1, 10.0 * n + 5000 * (n > 99), 0.0, at(n * 10))]
+    table = frame(spark, "fixes", [*fixes, *fixes[:9], (3, 1, 0.0, 0.0, at(0))])
+    whole = rows_of(straight_pieces(table, 25.0))
+    monkeypatch.setattr(sequence, "MAX_TASK_ROWS", 60)
+    pieces = straight_pieces(table, 25.0)
+    assert_same_rows(pieces, whole)
+    assert sum(row.n_steps for row in pieces.collect()) == 2 * 299
+    assert rows_of(pieces.where("id = 2").select("n_steps", "gap_m")) == [(299, 5010.0)]
+
+
+def test_a_long_zigzag_takes_few_splits(spark, monkeypatch):
+    monkeypatch.setattr(sequence, "MAX_TASK_ROWS", 60)
+    monkeypatch.setattr(simplify, "MAX_FARTHEST_SPLITS", 1)
+    fixes = [(1, 1, 100.0 * n, 100.0 * (n % 2), at(n)) for n in range(200)]
+    assert_same_rows(simplify.simplify(frame(spark, "fixes", fixes), 25.0), fixes)
+
+
+def test_frequent_travel_sequences(spark, any_data):
+    days = defaultdict(list)
+    for (_, oid), track in sorted(
+        trajectories_in(any_data).items(), key=lambda t: (t[1][0][0], t[0])
+    ):
+        for ts, x, y in (track[0], track[-1]):
+            days[oid, track[0][0].date()].append(f"{math.floor(x / 1000)},{math.floor(y / 1000)}")
+
+    def grow(prefix, rests):
+        for cell in {cell for _, cells in rests for cell in cells}:
+            after = [(oid, cells[cells.index(cell) + 1 :]) for oid, cells in rests if cell in cells]
+            if (n_objects := len({oid for oid, _ in after})) >= 3:
+                if prefix:
+                    yield ">".join([*prefix, cell]), len(prefix) + 1, len(after), n_objects
+                yield from grow([*prefix, cell], after)
+
+    merged = [(oid, [cell for cell, _ in groupby(cells)]) for (oid, _), cells in days.items()]
+    expected = list(grow([], merged))
+    assert expected
+    assert_same_rows(frequent_travel_sequences(spark, any_data), expected)
 
 
 def test_simplification_keeps_no_more_than_douglas_peucker(spark, medium_data):

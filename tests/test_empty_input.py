@@ -9,6 +9,7 @@ FIXED_ROW_COUNTS = {
     "estimate_join_size": 10,
     "forecast_city_traffic": 288,
     "hotspot_significance": 4020,
+    "run_radius_study": 15,
     "run_reports": 5,
     "workday_traffic_profile": 24,
 }

@@ -4,13 +4,15 @@ import csv
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, csv_lines, query, rows_of
 from trailgrid import cli
-from trailgrid.plans import reports
+from trailgrid.plans import radius_study, reports
 from trailgrid.plans.hotspots import hotspot_radius_sweep, seasonal_hotspots
 from trailgrid.plans.popularity import poi_monthly_popularity, poi_radius_sweep
 from trailgrid.plans.reports import RUN_REPORTS_SQL, ReportSettings, run_reports, write_reports
+from trailgrid.sources.csv_files import write_sorted_csv
 from trailgrid.sources.tables import read_table
 
 
@@ -67,6 +69,46 @@ def test_sweeps_write_a_ranked_report_for_each_given_radius(spark, awkward_data,
         assert_ranked(tmp_path / f"pois/radius={radius}/year=2008", "x,y,month,n")
 
 
+def test_sweeps_write_a_header_where_a_report_has_no_rows(spark, empty_data, tmp_path):
+    hotspot_radius_sweep(spark, empty_data, f"{tmp_path}/hotspots", radii=[50, 2.5])
+    poi_radius_sweep(spark, empty_data, f"{tmp_path}/pois", radii=[50])
+    assert csv_lines(tmp_path / "hotspots/radius=50.0") == ["x,y,n"]
+    for year in (2008, 2009):
+        assert csv_lines(tmp_path / f"pois/radius=50/year={year}") == ["x,y,month,n"]
+
+
+def test_one_file_is_joined_from_parts_sorted_in_parallel(spark, tmp_path, in_small_pieces):
+    write_sorted_csv(spark.range(1000), f"{tmp_path}/report", [F.desc("id")], single_file=True)
+    assert len(list((tmp_path / "report").glob("*.csv"))) == 1
+    assert csv_lines(tmp_path / "report") == ["id", *map(str, range(999, -1, -1))]
+
+
+def test_a_stopped_study_keeps_its_finished_reports(spark, awkward_data, tmp_path, monkeypatch):
+    def run():
+        return radius_study.run_radius_study(
+            spark, awkward_data, str(tmp_path), ["hotspots"], [100, 300]
+        )
+
+    write_text = radius_study.write_text
+
+    def stop_at_the_second(*arguments):
+        if (tmp_path / "hotspots/radius=100").exists():
+            raise InterruptedError
+        write_text(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(radius_study, "write_text", stop_at_the_second)
+        run()
+    assert [path.name for path in (tmp_path / "hotspots").iterdir()] == ["radius=100"]
+    after_stop = files_in(tmp_path)
+    chosen = "report = 'hotspots' AND radius IN (100, 300)"
+    assert_matches_sql(
+        run(), awkward_data, f"FROM ({radius_study.RADIUS_STUDY_SQL}) WHERE {chosen}"
+    )
+    assert after_stop.items() < files_in(tmp_path).items()
+    assert_ranked(tmp_path / "hotspots/radius=300/rows", "x,y,n")
+
+
 def test_a_stopped_run_is_finished_without_redoing_finished_reports(
     spark, awkward_data, tmp_path, monkeypatch
 ):
@@ -105,12 +147,43 @@ def test_bad_arguments_are_refused_before_any_work(tmp_path):
             ReportSettings(**wrong)
 
 
-def test_command_line_on_csv_files(spark, small_data, tmp_path, capsys):
+@pytest.fixture
+def csv_options(small_data, tmp_path):
     for name in ("fix_lines", "poi_lines"):
         lines = query(small_data, f"SELECT line FROM {name} WHERE line IS NOT NULL").fetchall()
         (tmp_path / name).write_text("".join(f"{line}\n" for (line,) in lines), encoding="utf-8")
-    fixes, pois = f"--fixes={tmp_path}/fix_lines", f"--pois={tmp_path}/poi_lines"
-
+    return f"--fixes={tmp_path}/fix_lines", f"--pois={tmp_path}/poi_lines"
+
+
+def test_command_line_study_with_the_season_on_both_sides(spark, csv_options, tmp_path):
+    name, study = "hotspots_both_in_season", tmp_path / "study"
+    cli.main(["study", *csv_options, f"--output={study}", "--only", name, "--radii", "50", "150"])
+    assert json.loads((study / name / "radius=50/run.json").read_text())["seconds"] > 0
+
+    options = ["--only=seasonal_hotspots", "--both-in-season", "--radius=150", "--fraction=1"]
+    cli.main(["reports", *csv_options, f"--output={tmp_path}/reports", *options])
+    ranked = csv_lines(tmp_path / "reports/seasonal_hotspots/rows")
+    assert len(ranked) > 1 and ranked == csv_lines(study / name / "radius=150/rows")
+    cli.main(["run", "box_range", f"--data={study}/tables"])
+
+
+@pytest.mark.parametrize(
+    ("job", "shape", "condition"),
+    [
+        ("box_range", "box=(-330000,0,-32e4,446e4)", "x BETWEEN -33e4 AND -32e4 AND y <= 446e4"),
+        ("tiled_range_scan", "box=(-33e4,0,-32e4,9e6)", "x BETWEEN -33e4 AND -32e4 AND y < 9e6"),
+        ("circle_range", "circle=(-32e4,446e4,9e3)", "(x + 32e4) ** 2 + (y - 446e4) ** 2 <= 81e6"),
+    ],
+)
+def test_command_line_takes_a_shape(spark, small_data, tmp_path, job, shape, condition):
+    cli.main(["run", job, f"--data={small_data}", f"--save={tmp_path}/found", "--set", shape])
+    found = spark.read.parquet(f"{tmp_path}/found")
+    assert not found.isEmpty()
+    assert_matches_sql(found, small_data, f"FROM fixes WHERE y >= 0 AND {condition}")
+
+
+def test_command_line_on_csv_files(spark, small_data, csv_options, tmp_path, capsys):
+    fixes, pois = csv_options
     cli.main(["reports", fixes, pois, f"--output={tmp_path}/reports", "--only", "hourly_traffic"])
     assert csv_lines(tmp_path / "reports/hourly_traffic/rows")[0] == "hour,n,mean_n"
     cli.main(["tiles", fixes, f"--output={tmp_path}/tiles", "--grid", "2", "3"])

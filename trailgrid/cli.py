@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trailgrid import city, learning, plans, streaming
 from trailgrid.model import Box, Circle, Season
+from trailgrid.plans.radius_study import RANKINGS, write_radius_study
 from trailgrid.plans.reports import REPORTS, ReportSettings, write_reports
 from trailgrid.plans.tiles import write_tile_profile
 from trailgrid.sources.lines import read_lines
@@ -68,6 +69,7 @@ def _reports(args: argparse.Namespace) -> Task:
         fraction=args.fraction,
         seed=args.seed,
         single_file=not args.many_files,
+        both_in_season=args.both_in_season,
     )
     return lambda spark: write_reports(
         read_lines(spark, args.fixes),
@@ -78,6 +80,16 @@ def _reports(args: argparse.Namespace) -> Task:
     )
 
 
+def _study(args: argparse.Namespace) -> Task:
+    return lambda spark: write_radius_study(
+        read_lines(spark, args.fixes),
+        read_lines(spark, args.pois),
+        args.output,
+        args.only,
+        args.radii,
+    )
+
+
 def _tiles(args: argparse.Namespace) -> Task:
     return lambda spark: write_tile_profile(
         read_lines(spark, args.fixes), args.output, args.fraction, args.seed, *args.grid
@@ -88,8 +100,12 @@ def _run(args: argparse.Namespace) -> Task:
     job = jobs().get(args.job)
     if job is None:
         raise ValueError(f"unknown job {args.job!r}; the command 'list' names them all")
-    options = dict(args.set)
-    inspect.signature(job).bind(None, args.data, **options)
+    options, signature = dict(args.set), inspect.signature(job)
+    signature.bind(None, args.data, **options)
+    for name, value in options.items():
+        default = signature.parameters[name].default
+        if isinstance(default, (Box, Circle, Season)) and value is not None:
+            options[name] = type(default)(*value)
     return lambda spark: job(spark, args.data, **options)
 
 
@@ -110,17 +126,21 @@ def _parser() -> argparse.ArgumentParser:
     files = argparse.ArgumentParser(add_help=False, parents=[result])
     files.add_argument("--fixes", required=True, help="CSV file or folder: id,oid,x,y,time")
     files.add_argument("--output", required=True, metavar="FOLDER")
-    files.add_argument("--fraction", type=float, default=city.SAMPLE_FRACTION)
-    files.add_argument("--seed", type=int, default=city.DEFAULT_SEED)
+
+    both = argparse.ArgumentParser(add_help=False, parents=[files])
+    both.add_argument("--pois", required=True, help="CSV file or folder: poi_id,tags,x,y")
+
+    sample = argparse.ArgumentParser(add_help=False)
+    sample.add_argument("--fraction", type=float, default=city.SAMPLE_FRACTION)
+    sample.add_argument("--seed", type=int, default=city.DEFAULT_SEED)
 
     parser = argparse.ArgumentParser(prog="trailgrid", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name all jobs")
 
     season = city.HOTSPOT_SEASON
-    reports = commands.add_parser("reports", parents=[files], help="write the standard reports")
+    reports = commands.add_parser("reports", parents=[both, sample], help="the standard reports")
     reports.set_defaults(prepare=_reports, season_months=(season.first_month, season.last_month))
-    reports.add_argument("--pois", required=True, help="CSV file or folder: poi_id,tags,x,y")
     reports.add_argument("--only", nargs="+", choices=REPORTS, default=list(REPORTS))
     reports.add_argument("--box", nargs=4, type=float, metavar=("X0", "Y0", "X1", "Y1"))
     reports.add_argument("--circle", nargs=3, type=float, metavar=("X", "Y", "RADIUS"))
@@ -129,9 +149,15 @@ def _parser() -> argparse.ArgumentParser:
     reports.add_argument("--years", nargs="+", type=int, default=city.REPORT_YEARS)
     reports.add_argument("--season-years", nargs="+", type=int, default=season.years)
     reports.add_argument("--season-months", nargs=2, type=int, metavar=("FIRST", "LAST"))
-    reports.add_argument("--many-files", action="store_true", help="write rankings in parallel")
+    reports.add_argument("--many-files", action="store_true", help="leave rankings in their parts")
+    reports.add_argument("--both-in-season", action="store_true", help="only seasonal neighbours")
+
+    study = commands.add_parser("study", parents=[both], help="load files, rank for many radii")
+    study.set_defaults(prepare=_study)
+    study.add_argument("--only", nargs="+", choices=RANKINGS, default=list(RANKINGS))
+    study.add_argument("--radii", nargs="+", type=int, default=city.SWEEP_RADII)
 
-    tiles = commands.add_parser("tiles", parents=[files], help="tile a sample of the fixes")
+    tiles = commands.add_parser("tiles", parents=[files, sample], help="tile a sample of the fixes")
     tiles.set_defaults(prepare=_tiles)
     tiles.add_argument("--grid", nargs=2, type=int, default=(8, 8), metavar=("COLUMNS", "ROWS"))
 
