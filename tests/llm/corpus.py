@@ -16,7 +16,9 @@ SYLLABLES = {
     "de": "sch ein ung keit ber ge ü ä ß tz pf ach lich zu".split(),
     "es": "ción os as ñ ll rr ue ado ez mi bo ja ó í".split(),
 }
-COMMON_WORDS = {"en": "the of and is a".split(), "de": "der die und".split(), "es": "el la y".split()}
+COMMON_WORDS = {
+    "en": "the of and is a".split(), "de": "der die und".split(), "es": "el la y".split()
+}
 
 # Null and blank texts, null and repeated ids, a repeated row, and unusual characters.
 ODD_ROWS = [
@@ -30,7 +32,7 @@ ODD_ROWS = [
     (9005, "the very same row twice"),
     (9006, "one id with this text"),
     (9006, "and with quite another"),
-    (-7, "﻿İstanbul 😀 ΟΔΟΣ é 漢字 \x00\x1c end\r\n"),
+    (-7, "\ufeffİstanbul 😀 ΟΔΟΣ e\u0301 漢字\u00a0\x00\x1c end\r\n"),
 ]
 # Names that the operators use while they work, and two that need quoting.
 CLASHING = (
@@ -77,9 +79,13 @@ def records_of(result: DataFrame) -> list[dict]:
 
 def write_documents(folder: Path, rows: Iterable[Sequence]) -> str:
     """A data folder whose documents are ``doc_id, text`` and maybe ``lang``."""
-    full = [(id_, text, *(lang or [None]), None, text and len(text) or 0) for id_, text, *lang in rows]
+    full = [
+        (id_, text, *(lang or [None]), None, text and len(text) or 0) for id_, text, *lang in rows
+    ]
     text = pa.string()
-    types = {"doc_id": pa.int64(), "text": text, "lang": text, "source": text, "n_chars": pa.int64()}
+    types = {
+        "doc_id": pa.int64(), "text": text, "lang": text, "source": text, "n_chars": pa.int64()
+    }
     pq.write_table(_arrow(full, types), folder / "documents.parquet")
     return str(folder)
 
@@ -105,4 +111,6 @@ def smallest_id(ids: Iterable[int | None]) -> int | None:
 
 def _arrow(rows: Iterable[Sequence], types: dict[str, pa.DataType]) -> pa.Table:
     types = types or {"doc_id": pa.int64(), "text": pa.string()}
-    return pa.Table.from_pylist([dict(zip(types, row, strict=True)) for row in rows], pa.schema(types))
+    return pa.Table.from_pylist(
+        [dict(zip(types, row, strict=True)) for row in rows], pa.schema(types)
+    )

@@ -17,11 +17,13 @@ from tests.llm import corpus
 from trailgrid.llm.bpe import SPLIT_PATTERN, BytePairCodec, RankQueue, bpe_round_trip, read_ranks
 from trailgrid.llm.tokens import WordCache, unpack_ids, vocabulary_file
 
-TRICKY_CHARACTERS = "ast'l 1.,!\n\r\t\x1c\x85  é漢😀"
+TRICKY_CHARACTERS = "ast'l 1.,!\n\r\t\x1c\x85\u00a0\u2028é漢😀"
 
 
 def library(ranks):
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 @pytest.fixture(scope="module")
@@ -56,7 +58,9 @@ def test_ranks_in_any_order_and_other_columns(spark):
     codec, encoding = BytePairCodec(spark, ranks), library(ranks)
 
     coded = docs.withColumn("packed", codec.encode(F.col("text")))
-    coded = coded.withColumns({"ids": unpack_ids(F.col("packed")), "back": codec.decode(F.col("packed"))})
+    coded = coded.withColumns(
+        {"ids": unpack_ids(F.col("packed")), "back": codec.decode(F.col("packed"))}
+    )
     records = corpus.records_of(coded)
     corpus.assert_clashing_columns_intact(records)
     for record in records:

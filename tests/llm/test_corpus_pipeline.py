@@ -11,9 +11,11 @@ from trailgrid.llm.staging import staged
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     rng = random.Random(1)
-    clean = {id_: (corpus.prose(rng, 120, lang), lang) for id_, lang in enumerate([*corpus.SYLLABLES] * 5)}
+    languages = [*corpus.SYLLABLES] * 5
+    clean = {id_: (corpus.prose(rng, 120, lang), lang) for id_, lang in enumerate(languages)}
     clean[15] = (corpus.prose(rng, 30_000), "en")
-    own, rewrapped = corpus.prose(rng, 40), clean[0][0].replace(" ", "\n", 1).replace(" the ", "\nthe ")
+    own = corpus.prose(rng, 40)
+    rewrapped = clean[0][0].replace(" ", "\n", 1).replace(" the ", "\nthe ")
     rows = [
         *((id_, *document) for id_, document in clean.items()),
         (3, *clean[3]),

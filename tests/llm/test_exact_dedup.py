@@ -14,7 +14,7 @@ LONG = "long text " * 100_000
 ROWS = [
     *corpus.ODD_ROWS,
     *((id_, "a hot" + " \t\n\x0b\x0c\r"[: id_ % 6 + 1] + "text") for id_ in range(700, 100, -1)),
-    *enumerate(["a hot text ", " a hot text", "A hot text", "a hot text", "a hot\x1ctext"]),
+    *enumerate(["a hot text ", " a hot text", "A hot text", "a hot\u00a0text", "a hot\x1ctext"]),
     *[(20, LONG + "a"), (21, LONG + "b"), (19, LONG + " a"), (None, "a hot text")],
 ]
 

@@ -42,13 +42,14 @@ def test_likeness_is_the_overlap_of_the_chains(spark, shape):
     rng = random.Random(1)
     texts = [corpus.prose(rng, n, lang) for lang in corpus.SYLLABLES for n in (4, 50, 20_000)]
     pairs = [(text, corpus.edited(rng, text, 3)) for text in texts]
-    pairs += combinations([*(text for _, text in corpus.ODD_ROWS), "the the of", "ends with the"], 2)
+    pairs += combinations(
+        [*(text for _, text in corpus.ODD_ROWS), "the the of", "ends with the"], 2
+    )
     both = corpus.table(spark, pairs, a=pa.string(), b=pa.string())
     both = both.withColumns({f"{n}_spots": spot_signatures(F.col(n), **shape) for n in "ab"})
     a_spots, b_spots = F.col("a_spots"), F.col("b_spots")
-    for a, b, found, pruned, printed in both.select(
-        "a", "b", likeness(a_spots, b_spots), likeness(a_spots, b_spots, 0.7), fingerprint_text(a_spots)
-    ).collect():
+    results = likeness(a_spots, b_spots), likeness(a_spots, b_spots, 0.7), fingerprint_text(a_spots)
+    for a, b, found, pruned, printed in both.select("a", "b", *results).collect():
         assert found == pytest.approx(jaccard(spots(a, **shape), spots(b, **shape)))
         assert pruned == found or pruned == 0 and found < 0.7
         assert len(printed) == 12 * len(spots(a, **shape))

@@ -35,7 +35,9 @@ def model(spark, examples):
 
 
 def test_held_out_documents_are_recognised(spark, medium_data):
-    found = language_predictions(spark, medium_data).join(read_documents(spark, medium_data), "doc_id")
+    found = language_predictions(spark, medium_data).join(
+        read_documents(spark, medium_data), "doc_id"
+    )
     rows = found.select("doc_id", "held_out", "lang", "lang_pred", "score").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in rows)
     assert all(0 <= row.score <= 1 for row in rows)

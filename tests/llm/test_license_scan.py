@@ -69,14 +69,18 @@ def test_the_similarity_is_the_tf_idf_cosine(spark):
 
     def vector(text):
         weights = {
-            term: (1 + math.log(count)) * (1 + math.log(6 / (1 + sum(term in t.split() for t in texts))))
+            term: (1 + math.log(count)) * (
+                1 + math.log(6 / (1 + sum(term in t.split() for t in texts)))
+            )
             for term, count in Counter(text.split()).items()
         }
         return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
 
     cosine = sum(weight * vector(stated).get(term, 0) for term, weight in vector(template).items())
     found = scan_licenses(files(spark, rows), [("Z", template), ("A", template)], 0.3).collect()
-    assert [(row.license, row.license_similarity) for row in found] == [("A", pytest.approx(cosine))] * 3
+    assert [
+        (row.license, row.license_similarity) for row in found
+    ] == [("A", pytest.approx(cosine))] * 3
 
 
 def test_an_empty_table(spark):

@@ -40,7 +40,7 @@ def in_stream_order(result, length):
 
 def test_every_token_is_packed_once(spark, tokenizer_file, ids_of, in_small_pieces):
     rng = random.Random(1)
-    pool = [*"aSt'l 1.,!\n\r\t ́Σé漢", "<|endoftext|>"]
+    pool = [*"aSt'l 1.,!\n\r\t\u00a0\u0301Σé漢", "<|endoftext|>"]
     texts = ["".join(rng.choices(pool, k=rng.randrange(40))) for _ in range(400)]
     rows = [*corpus.ODD_ROWS, *enumerate(texts), (500, corpus.prose(rng, 30_000))]
     docs = corpus.with_clashing_columns(corpus.table(spark, rows))
@@ -62,7 +62,9 @@ def test_the_query_lists_the_digests_of_the_pieces(spark, small_data, ids_of):
     pieces = in_stream_order(packed_pieces(spark, small_data), 4096)
     assert sum(piece["length"] for piece in pieces) == sum(map(len, ids.values()))
     for piece in pieces:
-        assert piece["ids_crc32"] == zlib.crc32(ids[piece["doc_id"]][piece["start"] :][: piece["length"]])
+        assert piece["ids_crc32"] == zlib.crc32(
+            ids[piece["doc_id"]][piece["start"] :][: piece["length"]]
+        )
 
 
 def test_neighbours_are_mostly_of_one_language(spark, tokenizer_file):

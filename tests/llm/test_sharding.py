@@ -20,7 +20,9 @@ def by_shard(records):
     return shards
 
 
-def test_bytes_are_equal_although_copies_hold_a_third(spark, medium_data, tmp_path, in_small_pieces):
+def test_bytes_are_equal_although_copies_hold_a_third(
+    spark, medium_data, tmp_path, in_small_pieces
+):
     copies = [(2000 + n // 2, "copy " * 200) for n in range(600)]
     sample = [row for row in corpus.sample_rows(medium_data) if len(row[1]) < 3000]
     rows = [*sample, *copies, *corpus.ODD_ROWS]
@@ -53,14 +55,18 @@ def test_a_grid_falls_into_squares(spark):
 
 
 def test_odd_values_and_other_columns(spark):
-    rows = [(value, kind, 5, "old") for value in (None, math.nan, math.inf, 1.0) for kind in (None, "a")]
+    rows = [
+        (value, kind, 5, "old") for value in (None, math.nan, math.inf, 1.0) for kind in (None, "a")
+    ]
     rows = rows * 3 + [(2.0, "b", None, "old"), (3.0, "b", -4, "old")]
     types = {"value": pa.float64(), "kind": pa.string(), "size": pa.int64(), "shard": pa.string()}
     odd = corpus.with_clashing_columns(corpus.table(spark, rows, **types))
     records = corpus.records_of(assign_shards(odd, "size", ["value", "kind"], shards=3))
     corpus.assert_clashing_columns_intact(records)
     assert len(records) == len(rows)
-    assert [sum(m["size"] == 5 for m in members) for members in by_shard(records).values()] == [8] * 3
+    assert [
+        sum(m["size"] == 5 for m in members) for members in by_shard(records).values()
+    ] == [8] * 3
 
 
 def test_a_row_larger_than_a_shard_stands_alone(spark):

@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 
 def byte_slices(values: pa.Array, max_bytes: int) -> Iterator[slice]:
-    """Consecutive slices that hold at most ``max_bytes`` plus one value, to bound working memory."""
+    """Consecutive slices of at most ``max_bytes`` plus one value, to bound working memory."""
     sizes = pc.fill_null(pc.binary_length(values), 0).to_numpy().astype(np.int64)
     chunk = (np.cumsum(sizes) - sizes) // max_bytes
     starts = np.flatnonzero(np.diff(chunk, prepend=-1)).tolist()

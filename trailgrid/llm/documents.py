@@ -47,7 +47,7 @@ def spare_name(rows: DataFrame, stem: str) -> str:
 
 
 def growing(rows: DataFrame) -> DataFrame:
-    """Mark a side of a join that grows with the corpus: never broadcast, so one plan at any size."""
+    """Mark a join side that grows with the corpus: never broadcast, so one plan at any size."""
     return rows.hint("merge")
 
 

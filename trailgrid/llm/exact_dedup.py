@@ -112,11 +112,15 @@ def _find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     previous, run, first_checksum, edges = pa.nulls(1, pa.binary()), 0, None, []
     for batch in batches:
         content, checksums = batch["content"].cast(pa.binary()), batch["checksum"].to_numpy()
-        same = pa.concat_arrays([pc.equal(content[:1], previous), pc.equal(content[1:], content[:-1])])
+        same = pa.concat_arrays(
+            [pc.equal(content[:1], previous), pc.equal(content[1:], content[:-1])]
+        )
         opens = ~pc.fill_null(same, False).to_numpy(zero_copy_only=False)
         runs = np.maximum.accumulate(np.where(opens, batch["position"].to_numpy(), run))
         columns = {name: batch[name] for name in ("position", "doc_id", "text_sha256")}
-        rows = pa.record_batch({"run": runs, **columns, "content": pa.nulls(len(runs), pa.binary())})
+        rows = pa.record_batch(
+            {"run": runs, **columns, "content": pa.nulls(len(runs), pa.binary())}
+        )
         yield rows
 
         previous, run = content[-1:], runs[-1]

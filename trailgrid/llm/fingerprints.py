@@ -35,9 +35,9 @@ def spot_signatures(
     """The sorted, distinct hashes of each anchor with the ``chain`` content words after it.
 
     The chain takes every ``distance``-th word that is no anchor, and may be cut short by the end of
-    the text. In a text without any chain, each word anchors the words that follow it. A text without
-    words has one signature, of its characters, and null counts as empty. So no set is empty, and
-    equal texts have equal sets.
+    the text. In a text without any chain, each word anchors the words that follow it. A text
+    without words has one signature, of its characters, and null counts as empty. So no set is
+    empty, and equal texts have equal sets.
     """
 
     def signature(*parts: Column) -> Column:
@@ -76,7 +76,7 @@ def fingerprint_text(signatures: Column) -> Column:
 
 
 def likeness(a: Column, b: Column, at_least: float = 0.0) -> Column:
-    """The Jaccard similarity of two signature sets; 0 if their lengths alone rule out ``at_least``."""
+    """The Jaccard similarity of two sets; 0 if their lengths alone rule out ``at_least``."""
     sizes = F.size(a), F.size(b)
     jaccard = bind(F.size(F.array_intersect(a, b)), lambda shared: shared / (sum(sizes) - shared))
     return F.when(F.least(*sizes) / F.greatest(*sizes) >= at_least, jaccard).otherwise(0.0)
@@ -86,7 +86,7 @@ def likeness(a: Column, b: Column, at_least: float = 0.0) -> Column:
 def fingerprint_classes(
     docs: DataFrame, threshold: float = 0.8, signatures: Column | None = None
 ) -> DataFrame:
-    """``row, class_id, class_size``: the documents connected by a likeness of ``threshold`` or more.
+    """``row, class_id, class_size``: documents connected by likeness of at least ``threshold``.
 
     ``row`` is the :func:`row_key`, ready for :func:`attach`; repeated rows share a result and count
     in the size. ``class_id`` is the smallest id of the class, null only if none has one. Null and
@@ -153,7 +153,9 @@ def _prefix_buckets(sets: DataFrame, threshold: float) -> DataFrame:
         shared.withColumn("n_shared", F.size("shared"))
         .select("node", "length", "n_shared", F.posexplode(prefix).alias("position", "signature"))
         .select(
-            F.explode(F.array(*(F.xxhash64("signature", partition + n) for n in (0, 1)))).alias("bucket"),
+            F.explode(
+                F.array(*(F.xxhash64("signature", partition + n) for n in (0, 1)))
+            ).alias("bucket"),
             "node",
             F.struct("length", remaining).alias("summary"),
         )

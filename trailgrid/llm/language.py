@@ -84,8 +84,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     The score is the posterior probability times the share of the text's n-grams that are usual in
     some learned language, so a script that was never learned scores low. Ties go to the first
-    language in alphabetical order. A text that is null or has no letter is ``und`` with score 0, and
-    so is every text if the model knows no language.
+    language in alphabetical order. A text that is null or has no letter is ``und`` with score 0,
+    and so is every text if the model knows no language.
     """
     name = spare_name(docs, "prediction")
     predicted = _with_prediction(docs, model, name)

@@ -36,10 +36,10 @@ def scan_licenses(
 
     A file with such a notice has the origin ``file``. Any other inherits, with the origin
     ``directory``, from the best licence file of its nearest ancestor directory that has one. A
-    licence file that matches nothing is ``NOASSERTION``, and passes that on instead of a licence from
-    further up. ``license_path`` is the file that decided. Without a licence all four columns are
-    null. A null text counts as empty, a null path lies in no directory, and repeated rows or paths
-    are judged each by its own text.
+    licence file that matches nothing is ``NOASSERTION``, and passes that on instead of a licence
+    from further up. ``license_path`` is the file that decided. Without a licence all four columns
+    are null. A null text counts as empty, a null path lies in no directory, and repeated rows or
+    paths are judged each by its own text.
     """
     stated = _stated_licenses(files, templates, min_similarity)
     inherited = _inherited_licenses(files.select("path"), stated)
@@ -159,7 +159,9 @@ def _inherited_licenses(paths: DataFrame, stated: DataFrame) -> DataFrame:
     )
     ancestors = bind(
         F.col("directory"),
-        lambda names: F.transform(F.sequence(F.lit(0), F.size(names)), lambda n: F.slice(names, 1, n)),
+        lambda names: F.transform(
+            F.sequence(F.lit(0), F.size(names)), lambda n: F.slice(names, 1, n)
+        ),
     )
     return (
         paths.dropna()

@@ -1,9 +1,9 @@
 """The standard notices and key sentences of common licences, by SPDX identifier."""
 
 _GNU_NOTICE = (
-    "This program is free software: you can redistribute it and/or modify it under the terms of the "
-    "{name} as published by the Free Software Foundation, either version {version} of the License, "
-    "or (at your option) any later version."
+    "This program is free software: you can redistribute it and/or modify it under the terms of "
+    "the {name} as published by the Free Software Foundation, either version {version} of the "
+    "License, or (at your option) any later version."
 )
 _GNU_LICENSES = (
     ("GPL-2.0", "GNU General Public License", "2"),
@@ -21,55 +21,58 @@ _CREATIVE_COMMONS = (
     ("CC-BY-NC-ND-4.0", "Attribution-NonCommercial-NoDerivatives"),
 )
 _BSD_CONDITIONS = (
-    "Redistribution and use in source and binary forms, with or without modification, are permitted "
-    "provided that the following conditions are met: Redistributions of source code must retain the "
-    "above copyright notice, this list of conditions and the following disclaimer. Redistributions "
-    "in binary form must reproduce the above copyright notice, this list of conditions and the "
-    "following disclaimer in the documentation and/or other materials provided with the distribution. "
+    "Redistribution and use in source and binary forms, with or without modification, are "
+    "permitted provided that the following conditions are met: Redistributions of source code "
+    "must retain the above copyright notice, this list of conditions and the following "
+    "disclaimer. Redistributions in binary form must reproduce the above copyright notice, this "
+    "list of conditions and the following disclaimer in the documentation and/or other materials "
+    "provided with the distribution. "
 )
 _BSD_ENDORSEMENT = (
     "Neither the name of the copyright holder nor the names of its contributors may be used to "
-    "endorse or promote products derived from this software without specific prior written permission. "
+    "endorse or promote products derived from this software without specific prior written "
+    "permission. "
 )
 _BSD_DISCLAIMER = (
-    "This software is provided by the copyright holders and contributors as is and any express or "
-    "implied warranties, including, but not limited to, the implied warranties of merchantability "
-    "and fitness for a particular purpose are disclaimed. In no event shall the copyright holder or "
-    "contributors be liable for any direct, indirect, incidental, special, exemplary, or "
-    "consequential damages."
+    "This software is provided by the copyright holders and contributors as is and any express "
+    "or implied warranties, including, but not limited to, the implied warranties of "
+    "merchantability and fitness for a particular purpose are disclaimed. In no event shall the "
+    "copyright holder or contributors be liable for any direct, indirect, incidental, special, "
+    "exemplary, or consequential damages."
 )
 _NOTICES = (
     ("MIT", "Released under the MIT License."),
     (
         "MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
-        "software and associated documentation files (the Software), to deal in the Software without "
-        "restriction, including without limitation the rights to use, copy, modify, merge, publish, "
-        "distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom "
-        "the Software is furnished to do so, subject to the following conditions.",
+        "software and associated documentation files (the Software), to deal in the Software "
+        "without restriction, including without limitation the rights to use, copy, modify, "
+        "merge, publish, distribute, sublicense, and/or sell copies of the Software, and to "
+        "permit persons to whom the Software is furnished to do so, subject to the following "
+        "conditions.",
     ),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     (
         "Apache-2.0",
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file "
         "except in compliance with the License. You may obtain a copy of the License. Unless "
-        "required by applicable law or agreed to in writing, software distributed under the License "
-        "is distributed on an as is basis, without warranties or conditions of any kind, either "
-        "express or implied. See the License for the specific language governing permissions and "
-        "limitations under the License.",
+        "required by applicable law or agreed to in writing, software distributed under the "
+        "License is distributed on an as is basis, without warranties or conditions of any kind, "
+        "either express or implied. See the License for the specific language governing "
+        "permissions and limitations under the License.",
     ),
     ("BSD-2-Clause", _BSD_CONDITIONS + _BSD_DISCLAIMER),
     ("BSD-3-Clause", _BSD_CONDITIONS + _BSD_ENDORSEMENT + _BSD_DISCLAIMER),
     (
         "ISC",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
-        "without fee is hereby granted, provided that the above copyright notice and this "
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with "
+        "or without fee is hereby granted, provided that the above copyright notice and this "
         "permission notice appear in all copies.",
     ),
     (
         "MPL-2.0",
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a "
-        "copy of the MPL was not distributed with this file, You can obtain one.",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If "
+        "a copy of the MPL was not distributed with this file, You can obtain one.",
     ),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("CC0-1.0", "Dedicated to the public domain under Creative Commons CC0 1.0 Universal."),
@@ -81,7 +84,8 @@ _NOTICES = (
     ),
 )
 
-# Pairs of licence and text. A licence has several: its notices, and two ways to cite its identifier.
+# Pairs of licence and text. A licence has several: its notices, and two ways to cite its
+# identifier.
 TEMPLATES = (
     *_NOTICES,
     *(

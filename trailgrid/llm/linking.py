@@ -77,7 +77,9 @@ def groups_within_buckets(
         return (
             pairs.toDF("root", "node")
             .distinct()
-            .join(contents.select(F.col("node").alias("root"), F.struct("content").alias("a")), "root")
+            .join(
+                contents.select(F.col("node").alias("root"), F.struct("content").alias("a")), "root"
+            )
             .join(contents.select("node", F.struct("content").alias("b")), "node")
             .where(matches(*_both("content")))
             .select("node", "root")
@@ -110,7 +112,7 @@ def _both(field: str) -> tuple[Column, Column]:
 
 @staged_step
 def _still_divided(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """The members of buckets that hold several groups; all but the largest group are ``outside``."""
+    """The members of buckets with several groups; all but the largest group are ``outside``."""
     rooted = with_root(members, groups)
     buckets = rooted.groupBy("bucket", "root").count().groupBy("bucket").agg(
         F.max_by("root", "count").alias("largest"),

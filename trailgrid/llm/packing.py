@@ -33,11 +33,11 @@ def pack_documents(
 ) -> DataFrame:
     """Cut the documents' tokens into pieces that fill sequences of ``length`` tokens.
 
-    A piece is ``doc_id, start, length, token_ids, doc_tokens, sequence_id, offset``: ``start`` is its
-    place in the document and ``offset`` that in the sequence. Each document ends with ``end_id``, so
-    a null or empty text is that one token. Every token lies in exactly one piece, a long document
-    spans sequences, and only the last sequence is short. Documents with equal keys on the curve
-    follow by id; repeated rows, and rows with null ids, are all packed.
+    A piece is ``doc_id, start, length, token_ids, doc_tokens, sequence_id, offset``: ``start`` is
+    its place in the document and ``offset`` that in the sequence. Each document ends with
+    ``end_id``, so a null or empty text is that one token. Every token lies in exactly one piece, a
+    long document spans sequences, and only the last sequence is short. Documents with equal keys on
+    the curve follow by id; repeated rows, and rows with null ids, are all packed.
 
     ``tokenizer_file`` is a JSON file of the ``tokenizers`` library whose tokens stay within words
     (see :class:`WordCache`). Texts are tokenized once, and their ids are shuffled once.
@@ -52,7 +52,9 @@ def pack_documents(
     located = staged(located.withColumn("number", F.monotonically_increasing_id()))
     order = ["curve_key", "row", "number"]
     ends = with_running_total(located.drop("ids"), order, F.col("doc_tokens"), "end")
-    placed = located.select("number", "row.doc_id", "ids").join(ends.select("number", "end"), "number")
+    placed = located.select("number", "row.doc_id", "ids").join(
+        ends.select("number", "end"), "number"
+    )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -88,7 +90,9 @@ def pack_for_training(docs: DataFrame, tokenizer_dir: str | None = None) -> Data
     return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Pack all documents and list where each piece of each of them lies."""
     return pack_for_training(read_documents(spark, data_dir), tokenizer_dir).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
@@ -137,7 +141,9 @@ def _tokenize_and_locate(
 
     texts = docs.select(row_key().alias("row"), whole_text().alias("text"))
     row_type = texts.schema["row"].dataType.simpleString()
-    return texts.mapInArrow(locate, f"row {row_type}, ids binary, doc_tokens bigint, curve_key bigint")
+    return texts.mapInArrow(
+        locate, f"row {row_type}, ids binary, doc_tokens bigint, curve_key bigint"
+    )
 
 
 def _word_cache(definition: str, stored_type: np.dtype) -> WordCache:

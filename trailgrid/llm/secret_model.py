@@ -1,4 +1,4 @@
-"""Two character Markov chains, of random strings and of ordinary identifiers, and their training."""
+"""Two character Markov chains, of random strings and of identifiers, and their training."""
 
 from __future__ import annotations
 
@@ -23,14 +23,14 @@ NAME_WORDS = """
     convert count create current custom data date debug default delete description device directory
     display document download element encode engine environment error event exception execute export
     factory field file filter find first format frame function get global graph group handler hash
-    header height helper http image index info initialize input instance interface item java job json
-    key label layout length level library limit list load local lock manager map max memory message
-    method min model module name network new next node number object offset option order output
-    package page parameter parse path payload pixel point policy process project property provider
-    public python query queue read record remove request resource response result row save schema
-    search server service session set size socket source start status stream string style system
-    table target task template test text thread timeout type update url user util validate value
-    version view width window worker wrapper write xml year zone
+    header height helper http image index info initialize input instance interface item java job
+    json key label layout length level library limit list load local lock manager map max memory
+    message method min model module name network new next node number object offset option order
+    output package page parameter parse path payload pixel point policy process project property
+    provider public python query queue read record remove request resource response result row save
+    schema search server service session set size socket source start status stream string style
+    system table target task template test text thread timeout type update url user util validate
+    value version view width window worker wrapper write xml year zone
 """.split()
 
 _WORDS_PER_DOCUMENT = 60
@@ -50,14 +50,16 @@ _KEY_ALPHABETS = (
 
 @dataclass(frozen=True)
 class RandomnessModel:
-    """For each transition, the log of its probability in random strings over that in identifiers."""
+    """For each transition, the log of its probability in random strings over that in names."""
 
     log_ratios: tuple[float, ...]
 
     def log_likelihood_ratio(self, token: Column) -> Column:
-        """Positive if ``token`` looks random, negative if it looks like a name, 0 if it is empty."""
+        """Positive if ``token`` looks random, negative if it looks like a name, 0 if empty."""
         ratios = number_array(self.log_ratios, "double")
-        return F.aggregate(_transitions(token), F.lit(0.0), lambda total, t: total + F.get(ratios, t))
+        return F.aggregate(
+            _transitions(token), F.lit(0.0), lambda total, t: total + F.get(ratios, t)
+        )
 
 
 def train_randomness_model(samples: DataFrame, smoothing: float = 0.5) -> RandomnessModel:
@@ -78,18 +80,23 @@ def train_randomness_model(samples: DataFrame, smoothing: float = 0.5) -> Random
     return RandomnessModel(tuple(round(key - name, 3) for key, name in both))
 
 
-def labelled_samples(docs: DataFrame, max_documents: int = 2000, n_generated: int = 16_000) -> DataFrame:
+def labelled_samples(
+    docs: DataFrame, max_documents: int = 2000, n_generated: int = 16_000
+) -> DataFrame:
     """``token, is_random`` for those who have no labelled tokens of their own.
 
     Names are composed, in the usual styles, from the plain words of at most ``max_documents`` texts
-    that a hash picks, and ``n_generated`` more from ``NAME_WORDS``. As many keys are drawn at random.
+    that a hash picks, and ``n_generated`` more from ``NAME_WORDS``. As many keys are drawn at
+    random.
     """
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / (1 << 40)
     words = F.slice(F.regexp_extract_all("text", F.lit(_PLAIN_WORD), 0), 1, _WORDS_PER_DOCUMENT)
     picked = docs.where(draw < 2 * max_documents / max(docs.count(), 1))
     picked = picked.select(draw.alias("draw"), words.alias("words")).distinct()
     triples = F.transform("words", lambda _, i: F.when(i % 3 == 0, F.slice("words", i + 1, 3)))
-    from_texts = picked.orderBy("draw").limit(max_documents).select(F.explode(F.array_compact(triples)))
+    from_texts = picked.orderBy("draw").limit(max_documents).select(
+        F.explode(F.array_compact(triples))
+    )
 
     def choice(options: Column, *seed: Column) -> Column:
         return F.get(options, F.pmod(F.hash(*seed), F.size(options)))
@@ -98,10 +105,14 @@ def labelled_samples(docs: DataFrame, max_documents: int = 2000, n_generated: in
     vocabulary = F.split(F.lit(" ".join(NAME_WORDS)), " ")
     parts = F.array(*(choice(vocabulary, F.col("id"), F.lit(n)) for n in range(3)))
     phrases = numbers.select(parts.alias("parts")).union(from_texts)
-    suffix = F.when(F.hash("parts") % 4 == 0, F.pmod(F.xxhash64("parts"), F.lit(2100)).cast("string"))
+    suffix = F.when(
+        F.hash("parts") % 4 == 0, F.pmod(F.xxhash64("parts"), F.lit(2100)).cast("string")
+    )
     name = F.concat_ws("", choice(_spellings(F.col("parts")), F.lit(0), F.col("parts")), suffix)
 
-    alphabet = choice(F.array(*(F.split(F.lit(chars), "") for chars in _KEY_ALPHABETS)), F.col("id"))
+    alphabet = choice(
+        F.array(*(F.split(F.lit(chars), "") for chars in _KEY_ALPHABETS)), F.col("id")
+    )
     key = F.transform(F.sequence(F.lit(1), F.lit(32)), lambda n: choice(alphabet, F.col("id"), n))
     names = phrases.select(name.alias("token"), F.lit(False).alias("is_random"))
     return names.union(numbers.select(F.array_join(key, ""), F.lit(True)))

@@ -29,16 +29,17 @@ def assign_shards(
     """Add ``shard``, from 0, and ``slot``, a row's gapless place from 0 in its shuffled shard.
 
     Give either the number of ``shards`` or the ``target_bytes`` of one. Each level of the tree cuts
-    all its nodes at once, along their widest dimension, at the exact median weighted by ``size`` (at
-    the fitting quantile for an odd number of leaves). Widths count relative to the whole table's.
-    Numeric ``dimensions`` are used as they are, and others are categories placed by their hash. The
-    rows are sorted once per level, so pass the documents' metadata and not their texts.
-
-    Ties are broken by the next widest dimensions and then by a hash of the row, so a value that most
-    rows share, or a repeated row, is cut like any other. Rows with equal ``group`` lie side by side,
-    and only a large group can be cut. A shard therefore misses the mean by at most the largest row
-    or ``WHOLE_GROUP_SHARE``, whichever is more; with few rows, shards may be empty. Null and
-    non-finite dimensions sort first, null groups are equal, and a null or negative size counts as 0.
+    all its nodes at once, along their widest dimension, at the exact median weighted by ``size``
+    (at the fitting quantile for an odd number of leaves). Widths count relative to the whole
+    table's. Numeric ``dimensions`` are used as they are, and others are categories placed by their
+    hash. The rows are sorted once per level, so pass the documents' metadata and not their texts.
+
+    Ties are broken by the next widest dimensions and then by a hash of the row, so a value that
+    most rows share, or a repeated row, is cut like any other. Rows with equal ``group`` lie side by
+    side, and only a large group can be cut. A shard therefore misses the mean by at most the
+    largest row or ``WHOLE_GROUP_SHARE``, whichever is more; with few rows, shards may be empty.
+    Null and non-finite dimensions sort first, null groups are equal, and a null or negative size
+    counts as 0.
     """
     if (shards is None) == (target_bytes is None) or (shards or target_bytes or 0) < 1:
         raise ValueError("give either a positive number of shards or positive target_bytes")
@@ -128,11 +129,11 @@ def _split_nodes(nodes: DataFrame, full_widths: Sequence[float], leaf_bytes: flo
 
     Cuts aim at multiples of ``leaf_bytes`` in the whole table, so their errors do not add up.
     """
-    narrowness = [
-        F.struct((-F.coalesce(_width(axis), F.lit(0.0)) / (full or 1)).alias("by"), F.lit(axis).alias("axis"))
-        for axis, full in enumerate(full_widths)
-    ]
-    axes = staged(nodes.groupBy("shard").agg(F.sort_array(F.array(*narrowness))["axis"].alias("axes")))
+    widths = [F.nvl(_width(n), F.lit(0.0)) / (full or 1) for n, full in enumerate(full_widths)]
+    narrowness = [F.struct((-w).alias("by"), F.lit(n).alias("axis")) for n, w in enumerate(widths)]
+    axes = staged(
+        nodes.groupBy("shard").agg(F.sort_array(F.array(*narrowness))["axis"].alias("axes"))
+    )
     keys = {f"key{n}": F.get("point", F.col("axes")[n]) for n in range(len(full_widths))}
     keys |= {"group_key": F.col("group"), "row_key": F.when(F.col("divisible"), F.col("identity"))}
     ordered = with_running_total(

@@ -21,7 +21,7 @@ def staged(rows: DataFrame) -> DataFrame:
 
 
 def staged_step(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Make a function of a DataFrame stage its result and remove the tables it staged on the way."""
+    """Make a function of a DataFrame stage its result and remove what it staged on the way."""
 
     @functools.wraps(step)
     def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
