@@ -21,7 +21,7 @@ from trailgrid.llm.staging import staged
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are not recognisably in a language learned from their ``lang`` labels.
+    """Drop the documents that are not clearly in a language learned from their ``lang`` labels.
 
     Null texts and texts without a letter go. A null label only keeps a row out of the training.
     """
@@ -34,7 +34,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group of copies, near copies and repeated rows."""
+    """Keep one row, with the smallest id, of each group of copies, near copies and repeats."""
     return drop_near_duplicates(docs)
 
 
@@ -44,7 +44,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces, with their token ids, that make up the sequences. A null text is one end token."""
+    """The pieces of the sequences, with their token ids. A null text is one end token."""
     return pack_for_training(docs)
 
 
