@@ -118,6 +118,7 @@ def partial_masks(
     def scan(table: pa.Table, starts: np.ndarray) -> Iterator[Columns]:
         bits = table["bit"].fill_null(0).to_numpy()
         is_new = starts_run(table, ["is_right", *pack, *labels])
+        is_new[starts] = True
         for left, right, probes, points in _cells(table, starts):
             firsts, found = np.flatnonzero(is_new[right]), []
             for start, end in pairwise([*np.flatnonzero(is_new[left]), probes.shape[1]]):
