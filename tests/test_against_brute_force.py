@@ -119,11 +119,24 @@ def test_a_long_zigzag_takes_few_splits(spark, monkeypatch):
     assert_same_rows(simplify.simplify(frame(spark, "fixes", fixes), 25.0), fixes)
 
 
-def test_frequent_travel_sequences(spark, any_data):
-    days = defaultdict(list)
-    for (_, oid), track in sorted(
-        trajectories_in(any_data).items(), key=lambda t: (t[1][0][0], t[0])
-    ):
+@pytest.fixture
+def errands(tmp_path):
+    """Trips between five cells on three days, by six objects and a fleet that makes many more."""
+    draw = random.Random(3)
+    fixes = [
+        (id_, oid, 1000.0 * draw.randint(-2, 2), 0.0, at(id_ % 3 * 86_400 + id_ // 6 * 60 + end))
+        for oid in range(7)
+        for id_ in range(9 if oid else 90)
+        for end in (0, 30)
+    ]
+    return write_tables(tmp_path, fixes=[*fixes, *fixes[:5], (1, 1, None, 0.0, at(-9))])
+
+
+@pytest.mark.parametrize("data", ["medium_data", "errands"])
+def test_frequent_travel_sequences(spark, request, data):
+    data_dir, days = request.getfixturevalue(data), defaultdict(list)
+    tracks = trajectories_in(data_dir).items()
+    for (_, oid), track in sorted(tracks, key=lambda item: (item[1][0][0], item[0])):
         for ts, x, y in (track[0], track[-1]):
             days[oid, track[0][0].date()].append(f"{math.floor(x / 1000)},{math.floor(y / 1000)}")
 
@@ -138,7 +151,7 @@ def test_frequent_travel_sequences(spark, any_data):
     merged = [(oid, [cell for cell, _ in groupby(cells)]) for (oid, _), cells in days.items()]
     expected = list(grow([], merged))
     assert expected
-    assert_same_rows(frequent_travel_sequences(spark, any_data), expected)
+    assert_same_rows(frequent_travel_sequences(spark, data_dir), expected)
 
 
 def test_simplification_keeps_no_more_than_douglas_peucker(spark, medium_data):

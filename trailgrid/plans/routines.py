@@ -163,7 +163,9 @@ def frequent_sequences(
     while True:
         levels.append(shared(found.rows, ["cells"], min_objects))
         if levels[-1].isEmpty():
-            return reduce(DataFrame.union, levels[1:-1], levels[-1])
+            sequences = reduce(DataFrame.union, levels[1:-1], levels[-1])
+            n_cells = F.size(F.split("cells", ">")).alias("n_cells")
+            return sequences.select("cells", n_cells, "n_itineraries", "n_objects")
         prefixes = found.rows.join(levels[-1], "cells", "semi")
         others = materialize(extended(prefixes.where(~in_fleet).join(visits, day)))
         proposals = shared(others, ["cells", "cell"], min_objects - 1)
