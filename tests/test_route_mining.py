@@ -77,6 +77,20 @@ def test_detours_and_lonely_ways_are_unusual(spark):
     assert trips[99].kind == "no_travel"
 
 
+def test_a_way_round_to_a_stop_is_an_errand(spark):
+    way_round = [(0, 0), (0, 1), (0, 2), (1, 2), (1, 1), (1, 0)]
+    fixes = drives(spark, [way_round] * 2 + [[(0, 0), (1, 0)]] * 8)
+    pause = F.when(
+        (fixes.id == 1) & (fixes.ts > F.lit(str(at(240)))), F.expr("INTERVAL 20 MINUTES")
+    )
+    waiting = fixes.where((fixes.id == 1) & (fixes.ts == F.lit(str(at(240)))))
+    fixes = fixes.withColumn("ts", F.coalesce(fixes.ts + pause, "ts")).union(
+        waiting.withColumn("ts", F.expr("ts + INTERVAL 20 MINUTES"))
+    )
+    found = {row.id: (row.kind, row.is_unusual) for row in score_routes(fixes).collect()}
+    assert (found[0], found[1]) == (("one_way", True), ("errand", False))
+
+
 def test_no_street_spans_a_gap_in_the_recording(spark):
     ring = [(0, 0), (1, 0), (1, 1), (0, 1), (0, 0), (1, 0), (1, 1)]
     first = drives(spark, [ring] * 4)

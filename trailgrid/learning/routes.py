@@ -9,6 +9,7 @@ from trailgrid.functions.geometry import cell, cell_id, distance, point
 from trailgrid.learning.pieces import in_strides, travel_pieces
 from trailgrid.model import TRAJECTORY
 from trailgrid.operators.grid import with_adjacent_cells
+from trailgrid.operators.sequence import steps
 from trailgrid.operators.skew import join_summary
 from trailgrid.sources.scratch import materialize
 from trailgrid.sources.tables import read_table
@@ -18,6 +19,8 @@ ZOOMS = (1, 2, 4, 8, 16)
 CELLS_PER_AREA = 5
 # A cell is off the usual ways if fewer than this share of a trip's peers pass through or beside it.
 RARE_SHARE = 0.1
+# So many seconds below this speed in one cell are a stop, and not a red light.
+MIN_STOP_SECONDS, MAX_STOP_SPEED = 300, 0.3
 
 
 def score_routes(
@@ -29,9 +32,10 @@ def score_routes(
 ) -> DataFrame:
     """One row per trajectory, comparing it with its peers: the trips between the same areas.
 
-    Its ``kind`` is ``one_way``, or ``round_trip`` if it ends within half an area of its start; then
-    the far end of the trip stands for its destination. A ``local`` trajectory never gets half an
-    area away, and one with ``no_travel`` has no usable movement; these two are not scored.
+    Its ``kind`` is ``one_way``, an ``errand`` if it goes out of its way for a stop, or else a
+    ``round_trip`` if it ends within half an area of its start. The last two are measured by way of
+    the stop or the far end. A ``local`` trajectory never gets half an area away, and one with
+    ``no_travel`` has no usable movement; these are not scored.
 
     ``area_m`` is the smallest size of area that gives ``min_peers``. ``detour_ratio`` is the length
     over the ``usual_m`` that the peers would need for the distance, and ``off_route_share`` is the
@@ -40,7 +44,7 @@ def score_routes(
     measure is above its limit, or if it is a round trip that nobody else makes.
     """
     pieces = materialize(travel_pieces(fixes))
-    trips = materialize(_trips(pieces, area_size))
+    trips = materialize(_trips(pieces, _stops(fixes, area_size / CELLS_PER_AREA), area_size))
     scored = trips.where(F.col("kind") != "local")
     grouped = materialize(_with_peers(scored, area_size))
 
@@ -78,7 +82,17 @@ def score_routes(
     )
 
 
-def _trips(pieces: DataFrame, area_size: float) -> DataFrame:
+def _stops(fixes: DataFrame, cell_size: float) -> DataFrame:
+    return (
+        steps(fixes)
+        .where(F.col("metres") <= F.least(F.col("seconds") * MAX_STOP_SPEED, F.lit(cell_size)))
+        .groupBy(*TRAJECTORY, cell_id(cell_size))
+        .agg(F.min("x").alias("x"), F.min("y").alias("y"), F.sum("seconds").alias("seconds"))
+        .where(F.col("seconds") >= MIN_STOP_SECONDS)
+    )
+
+
+def _trips(pieces: DataFrame, stops: DataFrame, area_size: float) -> DataFrame:
     """Each moving trajectory's ends and length, its ``goal``, and the ``direct_m`` by that goal."""
     ends = materialize(
         pieces.groupBy(*TRAJECTORY).agg(
@@ -87,19 +101,29 @@ def _trips(pieces: DataFrame, area_size: float) -> DataFrame:
             F.sum("metres").alias("length_m"),
         )
     )
-    start, end, goal = point("from_"), point("to_"), point("goal_")
-    reach = F.struct(distance(start, point("end_")).alias("metres"), "end_x", "end_y")
-    returns = distance(start, end) < area_size / 2
-    kind = F.when(~returns, "one_way").when(F.col("far.metres") >= area_size / 2, "round_trip")
-    goals = {
-        f"goal_{axis}": F.when(returns, F.col(f"far.end_{axis}")).otherwise(F.col(f"to_{axis}"))
-        for axis in "xy"
-    }
+    start, end, goal = point("from_"), point("to_"), point("goal.")
+    extra = distance(start, point()) + distance(point(), end) - distance(start, end)
+    errands = (
+        stops.join(ends, list(TRAJECTORY))
+        .where(extra >= area_size / 2)
+        .groupBy(*TRAJECTORY)
+        .agg(F.max_by(F.struct("x", "y"), F.struct(extra, "x", "y")).alias("stop"))
+    )
+    corner = F.struct(F.col("end_x").alias("x"), F.col("end_y").alias("y"))
+    reach, returns = distance(start, point("end_")), distance(start, end) < area_size / 2
+    kind = (
+        F.when(F.col("reach") < area_size / 2, "local")
+        .when(F.col("stop").isNotNull(), "errand")
+        .otherwise(F.when(returns, "round_trip").otherwise("one_way"))
+    )
+    finish = F.struct(end.x.alias("x"), end.y.alias("y"))
     return (
         pieces.join(ends, list(TRAJECTORY))
         .groupBy(*ends.columns)
-        .agg(F.max(reach).alias("far"))
-        .withColumns({**goals, "kind": kind.otherwise("local")})
+        .agg(F.max(reach).alias("reach"), F.max_by(corner, F.struct(reach, corner)).alias("far"))
+        .join(errands, list(TRAJECTORY), "left")
+        .withColumn("kind", kind)
+        .withColumn("goal", F.coalesce("stop", F.when(returns, F.col("far")), finish))
         .withColumn("direct_m", distance(start, goal) + distance(goal, end))
         .withColumn("distance_band", F.floor(F.log2("direct_m")))
     )
@@ -112,7 +136,7 @@ def _usual_circuity() -> Column:
 
 def _with_peers(trips: DataFrame, area_size: float) -> DataFrame:
     """Each trip once per size of area, with the other trips of its kind between the two areas."""
-    origin, goal = (cell_id(F.col("area_m"), point(end)) for end in ("from_", "goal_"))
+    origin, goal = (cell_id(F.col("area_m"), point(end)) for end in ("from_", "goal."))
     placed = trips.withColumn("area_m", F.explode(F.lit([area_size * zoom for zoom in ZOOMS])))
     placed = placed.withColumn(
         "areas", F.xxhash64("area_m", "kind", F.least(origin, goal), F.greatest(origin, goal))
