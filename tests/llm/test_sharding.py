@@ -8,7 +8,8 @@ import pyarrow as pa
 import pytest
 
 from tests.llm import corpus
-from trailgrid.llm.sharding import assign_shards, document_shards
+from trailgrid.llm.documents import read_documents
+from trailgrid.llm.sharding import assign_shards, document_shards, write_shards
 
 
 def by_shard(records):
@@ -75,6 +76,15 @@ def test_a_row_larger_than_a_shard_stands_alone(spark):
     assert found == {1: 0, 2: 1, 3: 1}
 
 
+def test_the_written_shards_hold_every_row_once(spark, tmp_path):
+    docs = read_documents(spark, corpus.write_documents(tmp_path, corpus.ODD_ROWS * 2))
+    write_shards(corpus.with_clashing_columns(docs), f"{tmp_path}/shards", shards=2)
+    records = corpus.records_of(spark.read.parquet(f"{tmp_path}/shards"))
+    corpus.assert_clashing_columns_intact(records)
+    assert Counter((r["doc_id"], r["text"]) for r in records) == Counter(corpus.ODD_ROWS * 2)
+    assert sorted(by_shard(records)) == [0, 1]
+
+
 def test_an_empty_table(spark, tmp_path):
     assert document_shards(spark, corpus.write_documents(tmp_path, []), shards=2).collect() == []
 

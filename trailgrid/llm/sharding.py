@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from trailgrid.llm.documents import doc_id, read_documents, whole_text
+from trailgrid.llm.documents import attach, doc_id, one_row_each, read_documents, whole_text
 from trailgrid.llm.ordering import with_running_total
 from trailgrid.llm.staging import staged, staged_step
 
@@ -70,23 +70,26 @@ def assign_shards(
     return _with_slots(nodes.select("row", "identity", "shard")).select(*columns, "shard", "slot")
 
 
+def write_shards(docs: DataFrame, path: str, shards: int = 24) -> None:
+    """Write all rows, with all columns, to ``<path>/shard=<n>`` in the order of their ``slot``.
+
+    The tree is built as for :func:`document_shards`. An existing folder is not overwritten.
+    """
+    key = F.struct(doc_id(), F.xxhash64(F.to_json(F.struct("*"))).alias("row_hash"))
+    places = _placed_documents(docs, shards, key.alias("row")).select("row", "shard", "slot")
+    # A repeated row is fetched once, and has as many places as it had repeats.
+    placed = attach(one_row_each(docs, places, key), places, key)
+    ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    ordered.write.partitionBy("shard").parquet(path)
+
+
 def document_shards(spark: SparkSession, data_dir: str, shards: int = 24) -> DataFrame:
     """Put the documents into shards of equal bytes by language, source and length.
 
     A document weighs its text plus eight bytes for its id. Equal texts form a group.
     """
-    size = F.octet_length(whole_text()).cast("bigint") + 8
-    metadata = read_documents(spark, data_dir).select(
-        doc_id(),
-        "lang",
-        "source",
-        size.alias("size"),
-        F.log(size).alias("log_size"),
-        F.crc32(whole_text()).alias("text_crc32"),
-        F.xxhash64(whole_text()).alias("text_hash"),
-    )
-    dimensions = ["lang", "source", "log_size"]
-    return assign_shards(metadata, "size", dimensions, shards=shards, group="text_hash").select(
+    checksum = F.crc32(whole_text()).alias("text_crc32")
+    return _placed_documents(read_documents(spark, data_dir), shards, doc_id(), checksum).select(
         "doc_id",
         "size",
         "text_crc32",
@@ -97,6 +100,20 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 24) -> Dat
     )
 
 
+def _placed_documents(docs: DataFrame, shards: int, *labels: Column) -> DataFrame:
+    size = F.octet_length(whole_text()).cast("bigint") + 8
+    metadata = docs.select(
+        *labels,
+        "lang",
+        "source",
+        size.alias("size"),
+        F.log(size).alias("log_size"),
+        F.xxhash64(whole_text()).alias("text_hash"),
+    )
+    dimensions = ["lang", "source", "log_size"]
+    return assign_shards(metadata, "size", dimensions, shards=shards, group="text_hash")
+
+
 def _coordinate(rows: DataFrame, name: str) -> Column:
     if isinstance(rows.select(name).schema[0].dataType, NumericType):
         value = F.col(name).cast("double")
