@@ -33,7 +33,6 @@ NAME_WORDS = """
     value version view width window worker wrapper write xml year zone
 """.split()
 
-_WORDS_PER_DOCUMENT = 60
 _PLAIN_WORD = r"(?<![A-Za-z0-9+/_=])[A-Za-z][a-z]{1,23}(?![A-Za-z0-9+/_=])"
 # The alphabets in which keys are commonly written: hex, base 32, base 36, base 62 and base 64.
 _KEY_ALPHABETS = (
@@ -81,16 +80,16 @@ def train_randomness_model(samples: DataFrame, smoothing: float = 0.5) -> Random
 
 
 def labelled_samples(
-    docs: DataFrame, max_documents: int = 2000, n_generated: int = 16_000
+    docs: DataFrame, max_documents: int = 2000, max_words: int = 60, n_generated: int = 16_000
 ) -> DataFrame:
-    """``token, is_random`` for those who have no labelled tokens of their own.
+    """A bounded training sample ``token, is_random``, for those who have no labelled tokens.
 
-    Names are composed, in the usual styles, from the plain words of at most ``max_documents`` texts
-    that a hash picks, and ``n_generated`` more from ``NAME_WORDS``. As many keys are drawn at
-    random.
+    Names are composed, in the usual styles, from ``max_words`` plain words of each of at most
+    ``max_documents`` texts that a hash picks, and ``n_generated`` more from ``NAME_WORDS``. As many
+    keys are drawn at random.
     """
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / (1 << 40)
-    words = F.slice(F.regexp_extract_all("text", F.lit(_PLAIN_WORD), 0), 1, _WORDS_PER_DOCUMENT)
+    words = F.slice(F.regexp_extract_all("text", F.lit(_PLAIN_WORD), 0), 1, max_words)
     picked = docs.where(draw < 2 * max_documents / max(docs.count(), 1))
     picked = picked.select(draw.alias("draw"), words.alias("words")).distinct()
     triples = F.transform("words", lambda _, i: F.when(i % 3 == 0, F.slice("words", i + 1, 3)))
