@@ -38,13 +38,14 @@ def near_blocks(
             on_rim = on_rim & (gap <= limits) & (span > limits)
             unsettled = on_rim.any(axis=0)
             columns, on_rim = columns[unsettled], on_rim.compress(unsettled, axis=1)
-        if _is_large(rows, columns):
+        rims = [columns[rim] for rim in on_rim]
+        if any(_is_large(rows, rim) for rim in rims):
             pending += [(half, columns, on_rim) for half in halves(rows, here)]
-        elif columns.size:
-            squared = _squared_distances(points.take(columns, axis=1), here)
-            for number, rim in enumerate(on_rim):
-                if rim.any():
-                    yield number, rows, columns[rim], (squared <= limits[number])[rim].T
+            continue
+        for number, rim in enumerate(rims):
+            if rim.size:
+                squared = _squared_distances(here, points.take(rim, axis=1))
+                yield number, rows, rim, squared <= limits[number]
 
 
 def nearest_points(probes: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
