@@ -7,17 +7,19 @@ that something new has reached, so the passes count the blocks on a path and not
 from __future__ import annotations
 
 import heapq
-import math
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailgrid.operators.groups import starts_run
 from trailgrid.session import shuffle_partitions
 from trailgrid.sources.scratch import LoopState, materialize
+from trailgrid.sources.tables import rows_with_ids
 
 _EDGE_COLUMNS = ("src", "dst", "departure", "duration")
+_NEVER = np.iinfo(np.int64).max
 
 
 def earliest_arrivals(edges: DataFrame, sources: DataFrame) -> DataFrame:
@@ -29,7 +31,7 @@ def earliest_arrivals(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """
     edges = materialize(edges.select("block", *_EDGE_COLUMNS))
     tasks = shuffle_partitions(edges.sparkSession)
-    gates = edges.select("block", F.col("src").alias("node")).distinct()
+    gates = materialize(edges.select("block", F.col("src").alias("node")).distinct())
     # `found_in` is the block that has just improved the arrival, and has therefore made use of it.
     unexplored = {"is_new": F.lit(True), "found_in": F.lit(None).cast("long")}
     best = LoopState(sources.select("node", "arrival").withColumns(unexplored))
@@ -46,7 +48,7 @@ def earliest_arrivals(edges: DataFrame, sources: DataFrame) -> DataFrame:
         reached = best.rows.select(F.col("node").alias("dst"), "arrival")
         too_late = F.col("departure") + F.col("duration") >= F.col("arrival")
         found = (
-            edges.join(seeds.select("block").distinct(), "block", "semi")
+            rows_with_ids(edges, seeds, "block")
             .join(reached, "dst", "left")
             .where(~too_late.eqNullSafe(True))
             .repartition(tasks, "block")
@@ -64,8 +66,9 @@ def earliest_arrivals(edges: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def _search_block(key: tuple, edges: pa.Table, seeds: pa.Table) -> pa.Table:
-    """Dijkstra's search from the seeds."""
-    edges = edges.sort_by("src")
+    """Dijkstra's search from the seeds. Of parallel edges, only the first usable one is queued."""
+    edges = edges.sort_by([("src", "ascending"), ("dst", "ascending")])
+    is_new_pair = starts_run(edges, ["src", "dst"]) if len(edges) else np.empty(0, dtype=bool)
     is_scheduled = edges["departure"].is_valid().to_numpy()
     src, dst, departure, duration = (edges[name].fill_null(0).to_numpy() for name in _EDGE_COLUMNS)
 
@@ -77,10 +80,11 @@ def _search_block(key: tuple, edges: pa.Table, seeds: pa.Table) -> pa.Table:
             continue
         leaving = slice(src.searchsorted(node), src.searchsorted(node, "right"))
         start = np.where(is_scheduled[leaving], departure[leaving], time)
-        is_open = start >= time
-        onward = zip((start + duration[leaving])[is_open].tolist(), dst[leaving][is_open].tolist())
+        ends = np.where(start >= time, start + duration[leaving], _NEVER)
+        pairs = np.flatnonzero(is_new_pair[leaving])
+        onward = zip(np.minimum.reduceat(ends, pairs).tolist(), dst[leaving][pairs].tolist())
         for arrival, other in onward:
-            if arrival < arrivals.get(other, math.inf):
+            if arrival < arrivals.get(other, _NEVER):
                 arrivals[other] = arrival
                 heapq.heappush(queue, (arrival, other))
     return pa.table(
