@@ -71,7 +71,7 @@ def sampled_tile_profile(
 ) -> DataFrame:
     """Show how a 10% sample of the raw fix lines divides into 64 tiles."""
     lines = read_table(spark, data_dir, "fix_lines")
-    return write_tile_profile(lines, output or scratch_path(spark, "tile_profile"))
+    return write_tile_profile(lines, output or scratch_path(spark, "tile_profile"), stable_ids=True)
 
 
 def tile_rectangles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
