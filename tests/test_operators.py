@@ -48,7 +48,8 @@ def test_distance_join_keeps_repeats_and_skips_rows_without_a_position(spark, an
     assert_same_rows(joined, [(*a, *b, math.dist(a[1:], b[1:])) for a, b in pairs])
 
 
-def test_weights_respect_keys_and_null_labels(spark, any_size, monkeypatch):
+@pytest.mark.parametrize("fold", [sum, max])
+def test_weights_respect_keys_and_null_labels(spark, any_size, monkeypatch, fold):
     monkeypatch.setattr(crowded_cells, "_MAX_SUMS", 20)
     probes = list({(x, y, "ab"[n % 2]) for n, x, y in lattice_points(120, seed=3)})
     points = [(x, y, "ab"[n % 2], n % 3 or None, n + 1) for n, x, y in lattice_points(400, seed=4)]
@@ -57,13 +58,15 @@ def test_weights_respect_keys_and_null_labels(spark, any_size, monkeypatch):
         for x, y, key, label, weight in points:
             for radius in (20, 100):
                 if key == probe[2] and is_near(probe, (x, y), radius):
-                    expected[(*probe, label, radius)] += weight
+                    group = (*probe, label, radius)
+                    expected[group] = fold([expected[group], weight])
     sums = weight_within_radii(
         local_table(spark, probes, "x double, y double, key string"),
         local_table(spark, points, "x double, y double, key string, label int, weight bigint"),
         [100, 20],
         on=["key"],
         by=["label"],
+        largest=fold is max,
     )
     assert_same_rows(sums, [(*key, total) for key, total in expected.items()])
 

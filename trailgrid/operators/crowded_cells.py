@@ -33,10 +33,12 @@ class _Cell(NamedTuple):
     points: np.ndarray
 
 
-def partial_weights(join: BalancedJoin, radii: Sequence[float], by: Sequence[str]) -> DataFrame:
+def partial_weights(
+    join: BalancedJoin, radii: Sequence[float], by: Sequence[str], largest: bool = False
+) -> DataFrame:
     """Per fragment, left row and value of ``by``: the right ``weight`` within each radius.
 
-    The sums are in ``sum_0``, ``sum_1``, ... for the ascending ``radii``.
+    The sums, or the ``largest`` weights, are in ``sum_0``, ``sum_1``, ... for the ascending radii.
     """
     names = [f"sum_{index}" for index in range(len(radii))]
     left_columns = join.left.columns
@@ -58,7 +60,8 @@ def partial_weights(join: BalancedJoin, radii: Sequence[float], by: Sequence[str
             label = np.cumsum(new_label[cell.right]) - 1
             examples = cell.right.start + np.flatnonzero(new_label[cell.right])
             for rows in _slabs(cell.probes, _MAX_SUMS // len(examples)):
-                sums = _sums(cell.probes[:, rows], cell.points, weight[cell.right], label, radii)
+                probes, weights = cell.probes[:, rows], weight[cell.right]
+                sums = _sums(probes, cell.points, weights, label, radii, largest)
                 row, column = np.nonzero(sums[:, :, -1])
                 found.append((cell.left.start + rows[row], examples[column], sums[row, column]))
                 if (n_found := n_found + len(row)) > _MAX_SUMS:
@@ -214,21 +217,21 @@ def _sums(
     weight: np.ndarray,
     label: np.ndarray,
     radii: Sequence[float],
+    largest: bool,
 ) -> np.ndarray:
     """The near weight by probe, label and radius. The points' labels ascend from 0."""
     probes = np.ascontiguousarray(probes)
     sums = np.zeros((len(radii), probes.shape[1], label[-1] + 1))
+    fold = np.maximum if largest else np.add
     for number, rows, columns, near in near_blocks(probes, points, radii):
-        total = sums[number]
-        if near is None:
-            total[rows] += np.bincount(label[columns], weight[columns], total.shape[1])
-        elif label[-1] == 0:
-            total[rows, 0] += near @ weight[columns]
-        else:
-            present = label[columns]
-            firsts = np.flatnonzero(np.diff(present, prepend=-1))
-            by_label = np.add.reduceat(near * weight[columns], firsts, axis=1)
-            total[rows[:, None], present[firsts]] += by_label
+        if near is not None and label[-1] == 0 and not largest:
+            sums[number, rows, 0] += near @ weight[columns]
+            continue
+        present = label[columns]
+        firsts = np.flatnonzero(np.diff(present, prepend=-1))
+        weights = weight[columns] if near is None else near * weight[columns]
+        block = number, rows[:, None], present[firsts]
+        sums[block] = fold(sums[block], fold.reduceat(weights, firsts, axis=-1))
     return np.moveaxis(sums, 0, -1)
 
 

@@ -8,7 +8,7 @@ With ``n`` points in a cell, a point is copied about ``sqrt(n)`` times and not a
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
 
@@ -41,6 +41,7 @@ def rim_join(
     radii: Sequence[float],
     on: Sequence[str] = (),
     by: Sequence[str] = (),
+    fold: Callable[[str], Column] = F.sum,
 ) -> BalancedJoin:
     """Plan a join that gives each probe the right ``weight`` within each of the ascending radii.
 
@@ -51,7 +52,7 @@ def rim_join(
     is_cut = reduce(or_, ((F.col("gap") <= r * r) & (F.col("span") > r * r) for r in radii))
     keys = [*_TILE, *on]
     summaries = right.groupBy(*keys, *by).agg(
-        F.min("x").alias("x"), F.min("y").alias("y"), F.sum("weight").alias("weight")
+        F.min("x").alias("x"), F.min("y").alias("y"), fold("weight").alias("weight")
     )
     reached = right.join(pairs.where(is_cut), keys).where(_gap_to_home() <= radii[-1] ** 2)
     reached = reached.unionByName(summaries.join(pairs.where(~is_cut), keys))

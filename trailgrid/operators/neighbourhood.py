@@ -46,12 +46,14 @@ def weight_within_radii(
     *,
     on: Sequence[str] = (),
     by: Sequence[str] = (),
+    largest: bool = False,
 ) -> DataFrame:
     """Sum the positive integer ``weight`` of the points near each probe, for all radii at once.
 
     Only points that equal the probe in the ``on`` columns count, and the ``by`` columns of the
     points keep their sums apart. The result has the probe's columns, ``by``, ``radius`` and
-    ``nearby``; where nothing is near, it has no row.
+    ``nearby``; where nothing is near, it has no row. With ``largest``, the greatest weight takes
+    the place of the sum.
     """
     radii = sorted(set(radii))
     require_positive("the number of radii", len(radii))
@@ -61,10 +63,11 @@ def weight_within_radii(
     points = points.select("x", "y", "weight", *on, *by)
     join = _plan(probes, points, radii[-1], on)
     sums = {f"sum_{index}": radius for index, radius in enumerate(radii)}
+    fold = F.max if largest else F.sum
     if join.is_quadratic:
-        parts = partial_weights(rim_join(probes, points, radii, on, by), radii, by)
+        parts = partial_weights(rim_join(probes, points, radii, on, by, fold), radii, by, largest)
     elif is_crowded(join):
-        parts = partial_weights(join, radii, by)
+        parts = partial_weights(join, radii, by, largest)
     else:
         parts = _near_members(join, radii[-1], ["weight"], by).withColumns(
             {
@@ -78,7 +81,7 @@ def weight_within_radii(
     )
     return (
         parts.groupBy(*probes.columns, *by)
-        .agg(*(F.sum(name).alias(name) for name in sums))
+        .agg(*(fold(name).alias(name) for name in sums))
         .select(*probes.columns, *by, F.inline(F.array(*per_radius)))
         .where(F.col("nearby") > 0)
     )
@@ -91,9 +94,11 @@ def weight_within(
     *,
     on: Sequence[str] = (),
     by: Sequence[str] = (),
+    largest: bool = False,
 ) -> DataFrame:
     """:func:`weight_within_radii` for one radius, without the ``radius`` column."""
-    return weight_within_radii(probes, points, [radius], on=on, by=by).drop("radius")
+    nearby = weight_within_radii(probes, points, [radius], on=on, by=by, largest=largest)
+    return nearby.drop("radius")
 
 
 def weight_around_few(probes: DataFrame, points: DataFrame, radius: float) -> DataFrame:

@@ -30,15 +30,8 @@ from trailgrid.functions.geometry import (
 )
 from trailgrid.model import require_positive
 from trailgrid.operators.crowded_cells import partial_masks
-from trailgrid.operators.grid import (
-    GRID,
-    grid_join,
-    in_every_cell,
-    in_own_cell,
-    pairs_along_segments,
-)
+from trailgrid.operators.grid import GRID, grid_join, in_own_cell, pairs_along_segments
 from trailgrid.operators.neighbourhood import is_crowded
-from trailgrid.operators.skew import balanced_join
 from trailgrid.sources.scratch import materialize
 
 # The columns that name a pack.
@@ -106,19 +99,6 @@ class Packs(Slots):
             F.array(stand_in).alias("stand_in"),
         )
 
-    def near(self, points: DataFrame) -> DataFrame:
-        """The located points with a ``PACK`` and a ``mask`` of positions that they are near.
-
-        A point may have several rows for a pack; their masks do not overlap.
-        """
-        copies = in_every_cell(self._packs, rect().grown(self._radius), self._cell_size)
-        pairs = balanced_join(in_own_cell(points, self._cell_size), copies, [GRID], _PAIR_COST)
-        return (
-            self._opened(pairs, squared_gap(rect_at(point()), rect()))
-            .where(within(point(), point("member."), self._radius))
-            .select(*points.columns, *PACK, F.col("member.bit").alias("mask"))
-        )
-
     def reached_by(self, points: DataFrame, labels: Sequence[str]) -> DataFrame:
         """One ``mask`` per pack and label: the positions that any point of the label is near.
 
@@ -133,7 +113,7 @@ class Packs(Slots):
         return merged_masks(pairs.where(within(point("at_"), point(), self._radius)), labels)
 
     def along(self, segments: DataFrame) -> DataFrame:
-        """As :meth:`near`, for segments from ``x, y`` to ``end_x, end_y``.
+        """Segments from ``x, y`` to ``end_x, end_y``, with each ``PACK`` and ``mask`` near them.
 
         ``near_start`` tells whether the masked positions are near the segment's start itself.
         """

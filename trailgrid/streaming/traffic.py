@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trailgrid.city import CITY_CENTRE, NEAR_RADIUS
 from trailgrid.functions.clock import (
+    epoch_seconds,
     from_epoch_seconds,
     is_workday,
     month_index,
@@ -23,7 +24,7 @@ from trailgrid.operators.cleaning import (
     poi_spots,
     timed,
 )
-from trailgrid.operators.packs import PACK, Packs
+from trailgrid.operators.neighbourhood import weight_within
 from trailgrid.plans.sql_terms import IN_CENTRE, ON_WORKDAY, cell_columns, near
 from trailgrid.sources.scratch import materialize, scratch_path
 from trailgrid.sources.tables import read_table, stream_table
@@ -146,7 +147,8 @@ class LivePopularity(UpsertJob):
     def __init__(self, path: str, pois: DataFrame, radius: float = NEAR_RADIUS):
         super().__init__(pois.sparkSession, path)
         self._sites = materialize(poi_sites(pois))
-        self._packs = Packs(poi_spots(self._sites), radius)
+        self._spots = materialize(poi_spots(self._sites))
+        self._radius = radius
         self._history = History(self.spark, f"{path}/history", "id", month_index())
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -154,18 +156,26 @@ class LivePopularity(UpsertJob):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         totals = [F.sum("n_fixes").alias("n_fixes"), F.max("last_ts").alias("last_ts")]
+        # Weights must be positive, so times count from a second before their month.
+        zero = epoch_seconds(F.col("month").cast("timestamp_ntz")) - 1
         visits = materialize(
             self._history.add(batch, number)
             .groupBy("x", "y", month_start().alias("month"))
-            .agg(F.count("*").alias("n_fixes"), F.max("ts").alias("last_ts"))
+            .agg(F.count("*").alias("n_fixes"), F.max(epoch_seconds()).alias("latest"))
+            .withColumn("latest", F.col("latest") - zero)
         )
-        reached = self._packs.near(visits).groupBy(*PACK, "month", "mask").agg(*totals)
+
+        def nearby(name: str, largest: bool) -> DataFrame:
+            points = visits.withColumnRenamed(name, "weight")
+            found = weight_within(self._spots, points, self._radius, by=["month"], largest=largest)
+            return found.withColumnRenamed("nearby", name)
+
         gains = materialize(
-            self._packs.unpack(reached)
-            .groupBy("x", "y", "month")
-            .agg(*totals)
+            nearby("n_fixes", largest=False)
+            .join(nearby("latest", largest=True), ["x", "y", "month"])
             .join(self._sites, ["x", "y"])
-            .drop("x", "y")
+            .withColumn("last_ts", from_epoch_seconds(zero + F.col("latest")))
+            .drop("x", "y", "latest")
         )
         so_far = self.table.read(narrow=lambda rows: rows.join(gains, list(self.key), "semi"))
         self.table.update(number, gains.unionByName(so_far).groupBy(*self.key).agg(*totals))
