@@ -77,7 +77,6 @@ def as_if_huge(monkeypatch):
     monkeypatch.setattr(skew, "MIN_FRAGMENT_PAIRS", 1)
     monkeypatch.setattr(skew, "MAX_GROUP_ROWS", 30)
     monkeypatch.setattr(skew, "BROADCAST_ROWS", -1)
-    monkeypatch.setattr(skew, "MAX_LISTED_KEYS", 20)
     monkeypatch.setattr(nearest, "MAX_CELL_SITES", 3)
     monkeypatch.setattr(hotspots, "MAX_BROADCAST_PROBES", 20)
     monkeypatch.setattr(neighbourhood, "CROWDED_PAIRS_PER_ROW", -1)
@@ -87,6 +86,13 @@ def as_if_huge(monkeypatch):
     monkeypatch.setattr(tables, "MAX_PUSHED_IDS", 2)
 
 
+@pytest.fixture
+def as_if_dense(as_if_huge, monkeypatch):
+    """Also split full cells by space, and treat the list of heavy keys as too long to broadcast."""
+    monkeypatch.setattr(skew, "MAX_DEALT_ROWS", 30)
+    monkeypatch.setattr(skew, "MAX_LISTED_KEYS", 20)
+
+
 @pytest.fixture(params=["small", "huge"])
 def any_size(request):
     """Run a test twice: with the size limits as they are, and with all of them lowered."""

@@ -17,6 +17,7 @@ from trailgrid.session import local_table
 
 def test_four_times_the_density_ships_about_eight_times_the_rows(spark, monkeypatch):
     monkeypatch.setattr(skew, "MAX_GROUP_ROWS", 400)
+    monkeypatch.setattr(skew, "MAX_DEALT_ROWS", 800)
 
     def crowd(n):
         positions = np.random.default_rng(n).random((n, 2)) * 200

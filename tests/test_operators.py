@@ -49,7 +49,10 @@ def test_distance_join_keeps_repeats_and_skips_rows_without_a_position(spark, an
 
 
 @pytest.mark.parametrize("fold", [sum, max])
-def test_weights_respect_keys_and_null_labels(spark, any_size, monkeypatch, fold):
+@pytest.mark.parametrize("limits", [None, "as_if_huge", "as_if_dense"])
+def test_weights_respect_keys_and_null_labels(spark, request, monkeypatch, limits, fold):
+    if limits:
+        request.getfixturevalue(limits)
     monkeypatch.setattr(crowded_cells, "_MAX_SUMS", 20)
     probes = list({(x, y, "ab"[n % 2]) for n, x, y in lattice_points(120, seed=3)})
     points = [(x, y, "ab"[n % 2], n % 3 or None, n + 1) for n, x, y in lattice_points(400, seed=4)]

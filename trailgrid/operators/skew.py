@@ -23,6 +23,8 @@ from trailgrid.sources.scratch import materialize
 MIN_FRAGMENT_PAIRS = 20_000_000
 # A side of a key is always split into groups of about this many rows at most.
 MAX_GROUP_ROWS = 500_000
+# With more rows than this on both sides, a key is better split by what its rows mean.
+MAX_DEALT_ROWS = 1_000_000
 BROADCAST_ROWS = 200_000
 # The plan for up to so many large keys is broadcast. A longer one is joined as a table.
 MAX_LISTED_KEYS = 100_000
@@ -44,7 +46,7 @@ class BalancedJoin(NamedTuple):
     # The estimated number of pairs that the join tests for each row that it shuffles.
     pairs_per_row: float
     tasks: int
-    # Whether both sides of a key need over two groups, so that its copies grow with its pairs.
+    # Whether both sides of a key exceed MAX_DEALT_ROWS, so that its copies grow with its pairs.
     is_quadratic: bool
 
     @property
@@ -94,7 +96,7 @@ def plan_join(
 
     fewest = min(partitions, spark.sparkContext.defaultParallelism)
     wanted = min(math.ceil(total.work / _PAIRS_PER_TASK), partitions * _TASKS_PER_PARTITION)
-    is_quadratic = any(min(key.n_left, key.n_right) > 2 * MAX_GROUP_ROWS for key in large_keys)
+    is_quadratic = any(min(key.n_left, key.n_right) > MAX_DEALT_ROWS for key in large_keys)
     return BalancedJoin(
         left, right, list(keys), total.pairs / total.rows, max(fewest, wanted), is_quadratic
     )
