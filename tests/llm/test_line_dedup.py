@@ -1,7 +1,7 @@
 """Fuzzy line deduplication on planted lines, and against a brute-force search."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import regex
@@ -11,6 +11,7 @@ from trailgrid.llm.line_dedup import (
     MAX_HAMMING_DISTANCE,
     dedup_lines,
     deduplicated_lines,
+    join_keys,
     simhashed_lines,
 )
 
@@ -49,12 +50,18 @@ def test_planted_lines_and_odd_rows(spark, in_small_pieces):
     assert cleaned.columns == docs.columns
     records = corpus.records_of(cleaned)
     corpus.assert_clashing_columns_intact(records)
-    assert Counter((r["doc_id"], r["text"]) for r in records) == Counter(case[::2] for case in cases)
+    assert Counter(
+        (r["doc_id"], r["text"]) for r in records
+    ) == Counter(case[::2] for case in cases)
 
 
 def test_a_template_in_every_document_is_left_once(spark):
-    template = "This page was generated for visitor number {} by the friendly example content system"
-    rows = [(id_, f"entry {id_}\n{template.format(id_)}") for id_ in range(2000)] + [(2000, "entry 1")]
+    template = (
+        "This page was generated for visitor number {} by the friendly example content system"
+    )
+    rows = [
+        (id_, f"entry {id_}\n{template.format(id_)}") for id_ in range(2000)
+    ] + [(2000, "entry 1")]
     found = dict(dedup_lines(corpus.table(spark, rows), drop_emptied=True).collect())
     assert found == {id_: f"entry {id_}" if id_ else text for id_, text in rows[:-1]}
 
@@ -64,12 +71,16 @@ def test_the_groups_are_those_of_all_pairs_and_find_most_edits(spark):
     originals = [corpus.prose(rng, rng.randint(10, 40)) for _ in range(100)]
     lines = originals + [corpus.edited(rng, line, n) for n in (1, 2, 3) for line in originals]
     docs = corpus.table(spark, enumerate(lines))
-    hashed = {row.row.doc_id: row for row in simhashed_lines(docs).collect()}
+    hashed, buckets = {}, defaultdict(set)
+    for key in join_keys(simhashed_lines(docs)).collect():
+        hashed[key.row.doc_id] = key
+        buckets[key.row.doc_id].add(key.bucket)
 
     def linked(a, b):
-        if set(hashed[a].buckets).isdisjoint(hashed[b].buckets):
+        if buckets[a].isdisjoint(buckets[b]):
             return False
-        distance = sum((x ^ y).bit_count() for x, y in zip(hashed[a].simhash, hashed[b].simhash))
+        blocks = zip(hashed[a].simhash, hashed[b].simhash)
+        distance = sum(((x ^ y) % 2**63).bit_count() for x, y in blocks)
         edits = edit_distance(words(lines[a]), words(lines[b]))
         return distance <= MAX_HAMMING_DISTANCE and 5 * edits <= len(words(lines[a]))
 

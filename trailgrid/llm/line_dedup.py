@@ -10,8 +10,7 @@ parts. A replaced word touches two parts at most, and the block of the other two
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import combinations
+from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +19,7 @@ from trailgrid.llm.documents import (
     WORD_CHARACTER,
     attach,
     doc_id,
+    growing,
     read_documents,
     row_key,
     spare_name,
@@ -36,9 +36,13 @@ MIN_BLOCK_WEIGHT = 8
 MAX_HAMMING_DISTANCE = 56
 
 _PARTS = 4
-# A bigint holds two 32-bit counters, so that 16 sums count the votes for 32 bits.
-_TWO_COUNTERS = (1 << 32) + 1
+_BLOCKS = list(combinations(range(_PARTS), 2))
+# One number holds two counters, so that 16 sums count the votes for 32 bits. It is a double, whose
+# 53 bits are exact and which Spark adds several times faster than overflow-checked integers.
+_COUNTER_BITS = 26
+_TWO_COUNTERS = (1 << _COUNTER_BITS) + 1
 _SUMS = 16
+_THIN = -(1 << 63)
 
 
 def dedup_lines(
@@ -48,28 +52,27 @@ def dedup_lines(
 
     A line is normalised to its words in lower case. Equal lines always form a group. Different ones
     are linked if their SimHashes share a block, are within ``MAX_HAMMING_DISTANCE``, and their edit
-    similarity (1 - word edits / words of the longer line) reaches ``min_similarity``. Of a connected
-    group, the first occurrence by ``doc_id`` and line number stays, exactly as it was written. Lines
-    without a letter or digit are layout and always stay.
+    similarity (1 - word edits / words of the longer line) reaches ``min_similarity``. Of a
+    connected group, the first occurrence by ``doc_id`` and line number stays, exactly as it was
+    written. Lines without a letter or digit are layout and always stay.
 
     All other columns stay as they are. A null text stays null, and a text that loses all its lines
-    becomes empty; ``drop_emptied`` drops the rows that are left without a word. Rows that repeat both
-    id and text are one document and get the same result. Different texts under one id are ordered by
-    a hash.
+    becomes empty; ``drop_emptied`` drops the rows that are left without a word. Rows that repeat
+    both id and text are one document and get the same result. Different texts under one id are
+    ordered by a hash.
     """
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must be above 0 and at most 1")
     kept = spare_name(docs, "kept")
-    marked = attach(docs, _kept_lines(docs, min_similarity).withColumnRenamed("line_nos", kept))
+    marked = attach(docs, _kept_lines(docs, min_similarity).withColumnRenamed("kept", kept))
     if drop_emptied:
         marked = marked.where(F.col(kept).isNotNull())
 
-    def remaining(lines: Column) -> Column:
-        layout = F.transform(lines, lambda line, i: F.when(~line.rlike(WORD_CHARACTER), i))
-        line_nos = F.sort_array(F.array_compact(F.concat(layout, F.coalesce(kept, F.array()))))
-        return F.array_join(F.transform(line_nos, lambda i: F.get(lines, i)), "\n")
+    def stays(line: Column, number: Column) -> Column:
+        mask = F.try_element_at(kept, F.shiftright(number, 6))
+        return (F.getbit(mask, number % 64) == 1) | ~line.rlike(WORD_CHARACTER)
 
-    return marked.withColumn("text", bind(_lines(), remaining)).drop(kept)
+    return marked.withColumn("text", F.array_join(F.filter(_lines(), stays), "\n")).drop(kept)
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,19 +88,19 @@ def _lines() -> Column:
 
 @staged_step
 def _kept_lines(docs: DataFrame, min_similarity: float) -> DataFrame:
-    """``row, line_nos``: the places of the first occurrences."""
+    """``row, kept``: the first occurrences, as a map from each run of 64 lines to a bit mask."""
     lines = simhashed_lines(docs).withColumn("node", F.monotonically_increasing_id())
     lines = staged(lines.withColumn("place", F.struct("row", "line_no")).drop("row", "line_no"))
-    members = staged(in_shared_buckets(lines.select("node", F.explode("buckets").alias("bucket"))))
-    suspects = staged(lines.drop("buckets").join(members.select("node").distinct(), "node"))
+    members = staged(in_shared_buckets(join_keys(lines).select("node", "bucket")))
+    suspects = staged(growing(lines).join(members.select("node").distinct(), "node"))
     summaries = suspects.select("node", "weight", F.struct("n_words", "simhash").alias("summary"))
 
     def allowed_edits(a: Column, b: Column) -> Column:
         return F.floor(F.greatest(a, b) * (1 - min_similarity) + 1e-9).cast("int")
 
     def may_match(a: Column, b: Column) -> Column:
-        blocks = range(len(_blocks()))
-        distance = sum(F.bit_count(a.simhash[n].bitwiseXOR(b.simhash[n])) for n in blocks)
+        differences = (a.simhash[n].bitwiseXOR(b.simhash[n]) for n in range(len(_BLOCKS)))
+        distance = sum(F.bit_count(bits.bitwiseAND(~_THIN)) for bits in differences)
         fits = F.abs(a.n_words - b.n_words) <= allowed_edits(a.n_words, b.n_words)
         return fits & (distance <= MAX_HAMMING_DISTANCE)
 
@@ -108,22 +111,23 @@ def _kept_lines(docs: DataFrame, min_similarity: float) -> DataFrame:
         staged(members.join(summaries, "node")), _spellings(docs, suspects), may_match, matches
     )
     firsts = with_root(suspects, groups).groupBy("root").agg(F.min("place").alias("place"))
-    unrelated = lines.join(suspects, "node", "anti").select("place")
-    return (
-        unrelated.union(firsts.select("place"))
-        .groupBy(F.col("place.row").alias("row"))
-        .agg(F.collect_list("place.line_no").alias("line_nos"))
+    # Every line sets its bit, a suspect clears it again, and the first of a group sets it anew.
+    toggles = lines.select("place.*").union(suspects.select("place.*"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("line_no") % 64)
+    masks = toggles.union(firsts.select("place.*")).groupBy("row", F.shiftright("line_no", 6))
+    entries = masks.agg(F.bit_xor(bit)).toDF("row", "key", "value").where(F.col("value") != 0)
+    return entries.groupBy("row").agg(
+        F.map_from_entries(F.collect_list(F.struct("key", "value"))).alias("kept")
     )
 
 
 def simhashed_lines(docs: DataFrame) -> DataFrame:
-    """One row per distinct normalised line: ``row, line_no, weight, n_words, simhash, buckets``.
+    """One row per distinct normalised line: ``row, line_no, weight, n_words, simhash``.
 
-    The place is that of its first occurrence, ``weight`` counts the occurrences, and ``buckets`` are
-    its blocks as join keys. The one shuffle follows a partial aggregation, so a line that occurs in
-    most documents costs one row per task.
+    The place is that of its first occurrence, and ``weight`` counts the occurrences. The one
+    shuffle follows a partial aggregation, so a line that occurs in most documents costs one row per
+    task.
     """
-    line = F.concat_ws(" ", "words")
     occurrences = (
         docs.select(row_key().alias("row"), "text")
         .select("row", F.posexplode_outer(_lines()).alias("line_no", "line"))
@@ -131,8 +135,8 @@ def simhashed_lines(docs: DataFrame) -> DataFrame:
         .select(F.struct("row.*", "line_no").alias("place"), words_of(F.col("line")).alias("words"))
         .select(
             "place",
-            F.xxhash64(line).alias("digest1"),
-            F.xxhash64(F.lit(1), line).alias("digest2"),
+            F.xxhash64("words").alias("digest1"),
+            F.xxhash64(F.lit(1), "words").alias("digest2"),
             F.size("words").alias("n_words"),
             F.array_distinct(F.transform("words", _feature)).alias("features"),
         )
@@ -142,77 +146,80 @@ def simhashed_lines(docs: DataFrame) -> DataFrame:
         F.count("*").alias("weight"),
         F.first("features").alias("features"),
     )
-    votes = distinct.select("*", "place.*").drop("place")
-    keys = [name for name in votes.columns if name != "features"]
-    votes = votes.select(*keys, F.explode_outer("features").alias("feature"))
-
-    simhash = F.array(*(_majorities(*parts) for parts in _blocks()))
-    buckets = [
-        F.when(_block_weight(*parts) >= MIN_BLOCK_WEIGHT, F.col("simhash")[n] + (n << _SUMS))
-        for n, parts in enumerate(_blocks())
-    ]
-    return (
-        votes.groupBy(*keys)
-        .agg(*_vote_sums())
-        .withColumn("simhash", simhash)
-        .withColumn("buckets", F.array(*buckets))
-        .select(
-            F.struct("no_id", "doc_id", "text_hash").alias("row"),
-            *("line_no", "weight", "n_words", "simhash"),
-            F.array_except("buckets", F.array(F.lit(None))).alias("buckets"),
-        )
+    # A lambda takes this projection out of its stage's one generated method, which the six blocks
+    # would make too long for the JVM to compile.
+    return _with_votes(distinct.select("*", "place.*").drop("place")).select(
+        bind(F.struct("no_id", "doc_id", "text_hash"), lambda row: row).alias("row"),
+        *("line_no", "weight", "n_words"),
+        F.array(*(_block(number) for number in range(len(_BLOCKS)))).alias("simhash"),
     )
 
 
-def _feature(word: Column) -> Column:
-    """A word's hash, whose lowest bit tells whether it is heavy and whose next two give its part."""
-    is_heavy = (F.octet_length(word) > 3) | (word < "a")
-    return F.hash(word).bitwiseAND(~1).bitwiseOR(is_heavy.cast("int"))
-
+def join_keys(lines: DataFrame) -> DataFrame:
+    """Each line once per ``bucket``: a block of its SimHash that sums enough weight."""
+    return lines.withColumn("bucket", F.explode_outer("simhash")).where(F.col("bucket") >= 0)
 
-def _blocks() -> list[tuple[int, int]]:
-    return list(combinations(range(_PARTS), 2))
 
+def _feature(word: Column) -> Column:
+    """A word's hash. The lowest bit tells whether it is heavy, and the next two give its part."""
+    is_heavy = (F.octet_length(word) > 3) | (word < "a")
+    return F.when(is_heavy, F.hash(word).bitwiseOR(1)).otherwise(F.hash(word).bitwiseAND(~1))
 
-def _vote_sums() -> list[Column]:
-    """For each part, the weight of its words, and of those that vote for each of 32 bits."""
-    feature = F.col("feature")
-    bits = [F.shiftright(F.xxhash64(feature), n).bitwiseAND(_TWO_COUNTERS) for n in range(_SUMS)]
-    sums = []
-    for part in range(_PARTS):
-        is_own = F.pmod(F.shiftright(feature, 1), F.lit(_PARTS)) == part
-        weight = F.when(is_own, feature.bitwiseAND(1) * 2 + 1).otherwise(0).cast("bigint")
-        sums.append(F.sum(weight).alias(f"weight{part}"))
-        sums += [F.sum(bit * weight).alias(f"votes{part}_{n}") for n, bit in enumerate(bits)]
-    return sums
 
+def _with_votes(lines: DataFrame) -> DataFrame:
+    """Replace ``features`` with each part's weight, in all and of the votes for each of 32 bits.
 
-def _block_weight(one: int, other: int) -> Column:
-    return F.col(f"weight{one}") + F.col(f"weight{other}")
+    The rows stay in their partitions. Shared terms are named first, which keeps the generated code
+    small enough for the JVM to compile.
+    """
+    keys, feature = [name for name in lines.columns if name != "features"], F.col("feature")
+    part, mass = F.shiftright(feature, 1).bitwiseAND(_PARTS - 1), feature.bitwiseAND(1) * 2.0 + 1
+    masses = {f"mass{p}": F.when(part == p, mass).otherwise(0.0) for p in range(_PARTS)}
+    bits = {
+        f"bits{n}": F.shiftright("hash", n).bitwiseAND(_TWO_COUNTERS).cast("double")
+        for n in range(_SUMS)
+    }
+    votes = (
+        F.sum(F.col(f"mass{p}") * F.col(f"bits{n}")).alias(f"votes{p}_{n}")
+        for p, n in product(range(_PARTS), range(_SUMS))
+    )
+    return (
+        lines.select(*keys, F.explode_outer("features").alias("feature"))
+        .withColumn("hash", F.xxhash64(feature))
+        .withColumns(masses | bits)
+        .groupBy(*keys)
+        .agg(*(F.sum(name).alias(name) for name in masses), *votes)
+    )
 
 
-def _majorities(one: int, other: int) -> Column:
-    """The bits for which more than half of the weight of two parts votes."""
-    # With this much added, a counter reaches bit 30 exactly if it holds the majority.
-    head_start = ((1 << 30) - 1 - F.shiftright(_block_weight(one, other), 1)) * _TWO_COUNTERS
-    votes = (F.col(f"votes{one}_{n}") + F.col(f"votes{other}_{n}") for n in range(_SUMS))
-    won = (F.shiftright(count + head_start, 30).bitwiseAND(_TWO_COUNTERS) for count in votes)
-    return reduce(lambda block, bits: F.shiftleft(block, 1).bitwiseOR(bits), won)
+def _block(number: int) -> Column:
+    """The bits for which most of the weight of two parts votes; negative if that is too little."""
+    one, other = _BLOCKS[number]
+    mass = F.col(f"mass{one}") + F.col(f"mass{other}")
+    sums = (F.col(f"votes{one}_{n}") + F.col(f"votes{other}_{n}") for n in range(_SUMS))
+    # With this much added, a counter reaches its top bit exactly if it holds the majority.
+    top = _COUNTER_BITS - 1
+    head_start = (2.0**top - 1 - F.floor(mass / 2)) * _TWO_COUNTERS
+    bits = F.lit(number).cast("bigint")
+    for votes in sums:
+        won = F.shiftright((votes + head_start).cast("bigint"), top).bitwiseAND(_TWO_COUNTERS)
+        bits = F.shiftleft(bits, 1).bitwiseXOR(won)
+    return F.when(mass < MIN_BLOCK_WEIGHT, bits.bitwiseOR(_THIN)).otherwise(bits)
 
 
 @staged_step
 def _spellings(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """``node, content``: the lines with one character per word, as ``levenshtein`` needs them.
 
-    The character is one of the 2^20 above the basic plane, chosen by the word's hash.
+    The character is one of 2^19 above the basic plane, chosen by the word's hash.
     """
 
     def spelling(line: Column) -> Column:
         codes = F.transform(
-            words_of(line),
-            lambda word: F.lpad(F.hex(F.xxhash64(word).bitwiseAND(0xFFFFF) + 0x10000), 8, "0"),
+            words_of(line), lambda word: F.hex(F.hash(word).bitwiseAND(0xFFFFF).bitwiseOR(0x80000))
         )
-        return F.decode(F.unhex(F.array_join(codes, "")), "UTF-32").alias("content")
+        padded = F.concat(F.lit("000"), F.array_join(codes, "000"))
+        return F.decode(F.unhex(padded), "UTF-32").alias("content")
 
     def spellings(texts: Column) -> Column:
         return F.transform(
@@ -222,5 +229,5 @@ def _spellings(docs: DataFrame, lines: DataFrame) -> DataFrame:
     wanted = lines.groupBy(F.col("place.row").alias("row")).agg(
         F.collect_list(F.struct("node", "place.line_no")).alias("wanted")
     )
-    texts = docs.select(row_key().alias("row"), "text").join(staged(wanted), "row")
+    texts = docs.select(row_key().alias("row"), "text").join(growing(staged(wanted)), "row")
     return texts.select(F.inline_outer(bind(_lines(), spellings))).distinct()
