@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailgrid.llm.batches import raw_bytes
+from trailgrid.llm.documents import growing
 from trailgrid.llm.linking import in_shared_buckets
 from trailgrid.llm.shingles import SKETCH_TOKENS, TOKEN_TYPE
 from trailgrid.llm.staging import staged, staged_step
@@ -95,7 +96,9 @@ def _split_recursively(
     is_large = F.col("n_members") > BRUTE_FORCE_SETS
     while True:
         children = F.array(*(_child(n, plan.tokens_per_split) for n in range(_BRANCHES)))
-        members = staged(in_shared_buckets(members.select("node", F.explode(children).alias("bucket"))))
+        members = staged(
+            in_shared_buckets(members.select("node", F.explode(children).alias("bucket")))
+        )
         small = members.where(~is_large).select("bucket", "node")
         if not members.where(is_large).count():
             yield small, []
@@ -107,7 +110,7 @@ def _split_recursively(
         mixed = large.where(~F.col("uniform"))
         if not mixed.count():
             return
-        members = members.join(mixed, "bucket").join(sets.select("node", "sketch"), "node")
+        members = members.join(mixed, "bucket").join(growing(sets.select("node", "sketch")), "node")
 
 
 def _child(branch: int, n_tokens: int) -> Column:
@@ -144,6 +147,10 @@ def _brute_force(members: DataFrame, sets: DataFrame, min_agreement: int) -> Dat
         return named.select("family", F.explode("nodes").alias("node"))
 
     buckets = members.groupBy("bucket").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
-    sketched = listed(buckets.select("nodes").distinct()).join(sets.select("node", "sketch"), "node")
-    gathered = sketched.groupBy("family").agg(F.collect_list(F.struct("node", "sketch")).alias("sets"))
+    gathered = (
+        listed(buckets.select("nodes").distinct())
+        .join(growing(sets.select("node", "sketch")), "node")
+        .groupBy("family")
+        .agg(F.collect_list(F.struct("node", "sketch")).alias("sets"))
+    )
     return listed(gathered.mapInArrow(compare, "nodes array<bigint>"))

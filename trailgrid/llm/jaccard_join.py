@@ -1,4 +1,4 @@
-"""A Jaccard similarity self-join on word shingles that returns classes and link counts, not pairs."""
+"""A Jaccard self-join on word shingles that returns classes and link counts, not pairs."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from trailgrid.llm.batches import binary_array, byte_slices
 from trailgrid.llm.chosen_path import PARITY_BITS, PathPlan, candidate_families
-from trailgrid.llm.documents import one_row_each, read_documents, row_key, whole_text
+from trailgrid.llm.documents import growing, one_row_each, read_documents, row_key, whole_text
 from trailgrid.llm.linking import connected_groups, with_root
 from trailgrid.llm.shingles import jaccard_matrix, minhash_sketches, shingle_sets
 from trailgrid.llm.staging import staged, staged_step
@@ -36,11 +36,14 @@ def jaccard_join(
     smallest id; that is null only if none of its rows has one. ``n_links`` counts the other rows
     that a row is linked to, its copies and repeated rows included. Null and blank texts are copies.
 
-    Every link is verified on the whole texts. The chosen-path search proposes a pair at the threshold
-    with the chance ``recall`` or better, and the result does not depend on the partitioning.
+    Every link is verified on the whole texts. The chosen-path search proposes a pair at the
+    threshold with the chance ``recall`` or better, and the result does not depend on the
+    partitioning.
     """
     classes = _classes(docs, PathPlan(threshold, recall), width, seed)
-    return classes.select("row.doc_id", F.col("first.doc_id").alias("class_id"), "class_size", "n_links")
+    return classes.select(
+        "row.doc_id", F.col("first.doc_id").alias("class_id"), "class_size", "n_links"
+    )
 
 
 def drop_near_duplicates(
@@ -64,10 +67,14 @@ def _classes(docs: DataFrame, plan: PathPlan, width: int, seed: int) -> DataFram
     sets = sketched.groupBy("digest", "sketch", "parity").agg(
         F.min(F.struct("row", "n_bytes")).alias("first"), F.count("*").alias("copies")
     )
-    sets = staged(sets.select("*", "first.*", F.monotonically_increasing_id().alias("node")).drop("first"))
+    sets = staged(
+        sets.select("*", "first.*", F.monotonically_increasing_id().alias("node")).drop("first")
+    )
 
     tiles = _tiles(candidate_families(sets, plan), sets)
-    found = _compare_exactly(tiles.join(sets.select("node", "row", "copies"), "node"), texts, plan, width)
+    found = _compare_exactly(
+        tiles.join(sets.select("node", "row", "copies"), "node"), texts, plan, width
+    )
     partners = found.groupBy("node").agg(F.sum("n_partners").alias("n_partners"))
     nodes = sets.select("node", "digest", "row", "copies").join(partners, "node", "left")
     nodes = staged(with_root(nodes, connected_groups(found.select("node", "root"))))
@@ -111,7 +118,9 @@ def _tiles(families: DataFrame, sets: DataFrame) -> DataFrame:
     """
     smallest = staged(families.groupBy("family").agg(F.min("node").alias("anchor")))
     share = F.greatest(F.col("n_bytes") / BLOCK_BYTES, F.lit(1 / BLOCK_TEXTS)).alias("share")
-    anchored = families.join(smallest, "family").groupBy("node").agg(F.min("anchor").alias("anchor"))
+    anchored = families.join(smallest, "family").groupBy("node").agg(
+        F.min("anchor").alias("anchor")
+    )
     anchored = staged(anchored.join(sets.select("node", share), "node"))
     needed = staged(anchored.groupBy("anchor").agg(F.ceil(F.sum("share")).alias("n_blocks")))
     block = F.xxhash64("anchor", F.pmod(F.xxhash64("node"), F.col("n_blocks"))).alias("block")
@@ -128,18 +137,20 @@ def _tiles(families: DataFrame, sets: DataFrame) -> DataFrame:
 def _compare_exactly(
     candidates: DataFrame, texts: DataFrame, plan: PathPlan, width: int
 ) -> DataFrame:
-    """``node, root, n_partners`` per tile: a node's links there, and one edge that stands for them."""
+    """``node, root, n_partners`` per tile: a node's links, and one edge that stands for them."""
     threshold = plan.threshold
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.hstack([_tile_links(tile.values, threshold, width) for tile in batch["members"]])
+            found = np.hstack(
+                [_tile_links(tile.values, threshold, width) for tile in batch["members"]]
+            )
             yield pa.record_batch(list(found), ["node", "root", "n_partners"])
 
     own, other = F.col("block"), F.col("other")
     member = F.struct("node", "copies", (own <= other).alias("is_left"), "text")
     return (
-        texts.join(staged(candidates), "row")
+        texts.join(growing(staged(candidates)), "row")
         .dropDuplicates(["node"])
         .withColumn("other", F.explode("other_blocks"))
         .groupBy(F.least(own, other), F.greatest(own, other))
