@@ -2,13 +2,16 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, product
 
 import regex
+from pyspark.sql import functions as F
 
 from tests.llm import corpus
+from trailgrid.llm.documents import spaced_words, words_of
 from trailgrid.llm.line_dedup import (
     MAX_HAMMING_DISTANCE,
+    MIN_BLOCK_WEIGHT,
     dedup_lines,
     deduplicated_lines,
     join_keys,
@@ -91,5 +94,40 @@ def test_the_groups_are_those_of_all_pairs_and_find_most_edits(spark):
     assert len(kept & set(range(100, 200))) <= 5
 
 
+def test_spaced_words_are_the_words_joined(spark):
+    rng = random.Random(3)
+    alphabet = "aZ7\u00c9\u0301\u4e2d   \t\r.-\u00a0\U0001f600"
+    texts = ["".join(rng.choices(alphabet, k=rng.randint(0, 12))) for _ in range(1000)]
+    docs = corpus.table(spark, enumerate(texts))
+    found = dict(docs.select("doc_id", spaced_words(F.col("text"))).collect())
+    assert found == {id_: " ".join(words(text)) for id_, text in enumerate(texts)}
+
+
+def test_the_simhash_is_the_weighted_majority_at_any_length(spark):
+    rng = random.Random(4)
+    lines = [corpus.prose(rng, n) for n in (1, 4, 30, 500)]
+    lines.append(" ".join(f"word{n}" for n in range(30_000)))
+    docs = corpus.table(spark, enumerate(lines))
+    word = F.col("word")
+    heavy = ((F.octet_length(word) > 3) | (word < "a")).cast("int")
+    feature = F.hash(word).bitwiseAND(~1).bitwiseOR(heavy)
+    vocabulary = docs.select("doc_id", F.explode(words_of(F.col("text"))).alias("word")).distinct()
+    ballots = defaultdict(list)
+    for id_, value, hashed in vocabulary.select("doc_id", feature, F.xxhash64(feature)).collect():
+        ballots[id_, value >> 1 & 3].append((3 if value & 1 else 1, hashed))
+
+    hashes = {line.row.doc_id: line.simhash for line in simhashed_lines(docs).collect()}
+    assert len(hashes) == len(lines)
+    for id_, blocks in hashes.items():
+        for number, (one, other) in enumerate(combinations(range(4), 2)):
+            votes = ballots[id_, one] + ballots[id_, other]
+            total = sum(weight for weight, _ in votes)
+            expected = number << 16
+            for low, n in product((0, 26), range(16)):
+                ayes = sum(weight for weight, hashed in votes if hashed >> (low + n) & 1)
+                expected ^= (2 * ayes > total) << (low + 15 - n)
+            assert blocks[number] == expected - (total < MIN_BLOCK_WEIGHT) * 2**63
+
+
 def test_an_empty_table(spark, tmp_path):
     assert deduplicated_lines(spark, corpus.write_documents(tmp_path, [])).collect() == []

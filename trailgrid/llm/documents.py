@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 DOCUMENT_SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
-WORD_CHARACTER = r"[\p{L}\p{N}\p{M}]"
+_WORD_CLASSES = r"\p{L}\p{N}\p{M}"
+WORD_CHARACTER = f"[{_WORD_CLASSES}]"
+# What stands between two words, unless it is just one space. The range a-z is a fast first test.
+_IRREGULAR_GAP = f"[^a-z{_WORD_CLASSES}](?:(?<! )|(?![a-z{_WORD_CLASSES}]))[^{_WORD_CLASSES}]*"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +30,11 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(f"{WORD_CHARACTER}+"), 0)
 
 
+def spaced_words(text: Column) -> Column:
+    """The :func:`words_of` a text as one string, with a single space between them."""
+    return F.trim(F.regexp_replace(F.lower(text), _IRREGULAR_GAP, " "))
+
+
 def row_key() -> Column:
     """A never-null key that sorts by ``doc_id``, nulls last, and tells texts with one id apart.
 

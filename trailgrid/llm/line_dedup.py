@@ -22,6 +22,7 @@ from trailgrid.llm.documents import (
     growing,
     read_documents,
     row_key,
+    spaced_words,
     spare_name,
     words_of,
 )
@@ -42,6 +43,10 @@ _BLOCKS = list(combinations(range(_PARTS), 2))
 _COUNTER_BITS = 26
 _TWO_COUNTERS = (1 << _COUNTER_BITS) + 1
 _SUMS = 16
+# Words are first summed in lots, whose weight fits a counter half as wide: four to a number.
+_LOT_WORDS = 2048
+_LOT_COUNTER_BITS, _LOT_SUMS = _COUNTER_BITS // 2, _SUMS // 2
+_FOUR_COUNTERS = _TWO_COUNTERS * ((1 << _LOT_COUNTER_BITS) + 1)
 _THIN = -(1 << 63)
 
 
@@ -132,19 +137,18 @@ def simhashed_lines(docs: DataFrame) -> DataFrame:
         docs.select(row_key().alias("row"), "text")
         .select("row", F.posexplode_outer(_lines()).alias("line_no", "line"))
         .where(F.col("line").rlike(WORD_CHARACTER))
-        .select(F.struct("row.*", "line_no").alias("place"), words_of(F.col("line")).alias("words"))
-        .select(
-            "place",
-            F.xxhash64("words").alias("digest1"),
-            F.xxhash64(F.lit(1), "words").alias("digest2"),
-            F.size("words").alias("n_words"),
-            F.array_distinct(F.transform("words", _feature)).alias("features"),
-        )
+        .select(F.struct("row.*", "line_no").alias("place"), "line")
+        .withColumn("line", spaced_words(F.col("line")))
+        .withColumns({"digest1": F.xxhash64("line"), "digest2": F.xxhash64(F.lit(1), "line")})
     )
-    distinct = occurrences.groupBy("digest1", "digest2", "n_words").agg(
-        F.min("place").alias("place"),
-        F.count("*").alias("weight"),
-        F.first("features").alias("features"),
+    distinct = (
+        occurrences.groupBy("digest1", "digest2")
+        .agg(
+            F.min("place").alias("place"),
+            F.count("*").alias("weight"),
+            F.split(F.first("line"), " ").alias("words"),
+        )
+        .withColumn("n_words", F.size("words"))
     )
     # A lambda takes this projection out of its stage's one generated method, which the six blocks
     # would make too long for the JVM to compile.
@@ -167,28 +171,51 @@ def _feature(word: Column) -> Column:
 
 
 def _with_votes(lines: DataFrame) -> DataFrame:
-    """Replace ``features`` with each part's weight, in all and of the votes for each of 32 bits.
+    """Replace ``words`` with each part's weight, in all and of the votes for each of 32 bits.
 
     The rows stay in their partitions. Shared terms are named first, which keeps the generated code
     small enough for the JVM to compile.
     """
-    keys, feature = [name for name in lines.columns if name != "features"], F.col("feature")
-    part, mass = F.shiftright(feature, 1).bitwiseAND(_PARTS - 1), feature.bitwiseAND(1) * 2.0 + 1
-    masses = {f"mass{p}": F.when(part == p, mass).otherwise(0.0) for p in range(_PARTS)}
-    bits = {
-        f"bits{n}": F.shiftright("hash", n).bitwiseAND(_TWO_COUNTERS).cast("double")
-        for n in range(_SUMS)
+    keys = [name for name in lines.columns if name != "words"]
+    shares = {f"in{p}": (F.col("lot") % _PARTS == p).cast("double") for p in range(_PARTS)}
+    every_other = ((1 << _LOT_COUNTER_BITS) - 1) * _TWO_COUNTERS
+    widened = {
+        f"bits{half * _LOT_SUMS + n}": F.shiftright(f"votes{n}", half * _LOT_COUNTER_BITS)
+        .bitwiseAND(every_other)
+        .cast("double")
+        for half, n in product(range(2), range(_LOT_SUMS))
     }
+    masses = (F.sum(F.col(f"in{p}") * F.col("mass")).alias(f"mass{p}") for p in range(_PARTS))
     votes = (
-        F.sum(F.col(f"mass{p}") * F.col(f"bits{n}")).alias(f"votes{p}_{n}")
+        F.sum(F.col(f"in{p}") * F.col(f"bits{n}")).alias(f"votes{p}_{n}")
         for p, n in product(range(_PARTS), range(_SUMS))
     )
+    lots = _votes_by_lot(lines, keys)
+    return lots.withColumns(shares | widened).groupBy(*keys).agg(*masses, *votes)
+
+
+def _votes_by_lot(lines: DataFrame, keys: list[str]) -> DataFrame:
+    """The weight and the votes of each ``lot``: a bounded run of a line's words of one part.
+
+    This is the only step with a row per word, and a word costs it nine additions.
+    """
+    feature, hashed, mass = F.col("feature"), F.col("hash"), F.col("mass")
+    part = F.shiftright(feature, 1).bitwiseAND(_PARTS - 1)
+    lot = F.col("position").bitwiseAND(-_LOT_WORDS).bitwiseOR(part)
+    # The bits of the second half of the sums move between those of the first.
+    half = ((1 << _LOT_SUMS) - 1) * _TWO_COUNTERS
+    moved = F.shiftleft(F.shiftright(hashed, _LOT_SUMS).bitwiseAND(half), _LOT_COUNTER_BITS)
+    votes = (mass * F.shiftright(hashed, n).bitwiseAND(_FOUR_COUNTERS) for n in range(_LOT_SUMS))
     return (
-        lines.select(*keys, F.explode_outer("features").alias("feature"))
-        .withColumn("hash", F.xxhash64(feature))
-        .withColumns(masses | bits)
-        .groupBy(*keys)
-        .agg(*(F.sum(name).alias(name) for name in masses), *votes)
+        lines.select(*keys, F.posexplode_outer(F.array_distinct("words")).alias("position", "word"))
+        .withColumn("feature", _feature(F.col("word")))
+        .withColumns({"hash": F.xxhash64(feature), "mass": feature.bitwiseAND(1) * 2.0 + 1})
+        .withColumns({"hash": hashed.bitwiseAND(half).bitwiseOR(moved), "lot": lot})
+        .groupBy(*keys, "lot")
+        .agg(
+            F.sum(mass).alias("mass"),
+            *(F.sum(vote).cast("bigint").alias(f"votes{n}") for n, vote in enumerate(votes)),
+        )
     )
 
 
