@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailgrid.city import CITY_BOX
-from trailgrid.functions.clock import period_index, seconds_between
+from trailgrid.functions.clock import month_index, period_index, seconds_between
 from trailgrid.functions.geometry import bounding_rect, in_box, rect
 from trailgrid.model import FIX_COLUMNS, Box
 from trailgrid.operators.cleaning import TRACK_POINTS_SQL, timed
@@ -116,7 +116,7 @@ class TripSessions(UpsertJob):
     def __init__(self, spark: SparkSession, path: str, max_pause: int = TRIP_PAUSE_SECONDS):
         super().__init__(spark, path)
         self._max_pause = max_pause
-        self._history = History(spark, f"{path}/history", lookup="id")
+        self._history = History(spark, f"{path}/history", "id", month_index())
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return timed(stream).select(*FIX_COLUMNS)
