@@ -1,22 +1,16 @@
 """Fuzzy line deduplication on planted lines, and against a brute-force search."""
 
 import random
-from collections import Counter, defaultdict
-from itertools import combinations, product
+from collections import Counter
+from itertools import combinations
 
+import pytest
 import regex
 from pyspark.sql import functions as F
 
 from tests.llm import corpus
-from trailgrid.llm.documents import spaced_words, words_of
-from trailgrid.llm.line_dedup import (
-    MAX_HAMMING_DISTANCE,
-    MIN_BLOCK_WEIGHT,
-    dedup_lines,
-    deduplicated_lines,
-    join_keys,
-    simhashed_lines,
-)
+from trailgrid.llm.documents import spaced_words
+from trailgrid.llm.line_dedup import dedup_lines, deduplicated_lines
 
 
 def words(line):
@@ -32,6 +26,26 @@ def edit_distance(a, b):
     return row[-1]
 
 
+def firsts_by_all_pairs(lines, percent=80):
+    split = [words(line) for line in lines]
+    bags = [Counter(line) for line in split]
+
+    def linked(a, b):
+        longer = max(len(split[a]), len(split[b]))
+        if 100 * (bags[a] & bags[b]).total() < percent * longer:
+            return False
+        return 100 * (longer - edit_distance(split[a], split[b])) >= percent * longer
+
+    nodes = range(len(lines))
+    groups = corpus.components(nodes, (pair for pair in combinations(nodes, 2) if linked(*pair)))
+    return {min(group) for group in groups.values()}
+
+
+def kept_lines(spark, lines, percent=80):
+    docs = corpus.table(spark, enumerate(lines))
+    return {row.doc_id for row in dedup_lines(docs, percent / 100, drop_emptied=True).collect()}
+
+
 def test_planted_lines_and_odd_rows(spark, in_small_pieces):
     rng = random.Random(1)
     footer, own, long_line = (corpus.prose(rng, n) for n in (30, 25, 5000))
@@ -73,25 +87,29 @@ def test_the_groups_are_those_of_all_pairs_and_find_most_edits(spark):
     rng = random.Random(2)
     originals = [corpus.prose(rng, rng.randint(10, 40)) for _ in range(100)]
     lines = originals + [corpus.edited(rng, line, n) for n in (1, 2, 3) for line in originals]
-    docs = corpus.table(spark, enumerate(lines))
-    hashed, buckets = {}, defaultdict(set)
-    for key in join_keys(simhashed_lines(docs)).collect():
-        hashed[key.row.doc_id] = key
-        buckets[key.row.doc_id].add(key.bucket)
-
-    def linked(a, b):
-        if buckets[a].isdisjoint(buckets[b]):
-            return False
-        blocks = zip(hashed[a].simhash, hashed[b].simhash)
-        distance = sum(((x ^ y) % 2**63).bit_count() for x, y in blocks)
-        edits = edit_distance(words(lines[a]), words(lines[b]))
-        return distance <= MAX_HAMMING_DISTANCE and 5 * edits <= len(words(lines[a]))
-
-    groups = corpus.components(hashed, (pair for pair in combinations(hashed, 2) if linked(*pair)))
-    kept = {row.doc_id for row in dedup_lines(docs, drop_emptied=True).collect()}
-    assert kept == {min(group) for group in groups.values()}
+    kept = kept_lines(spark, lines)
+    assert kept == firsts_by_all_pairs(lines)
     assert kept >= set(range(100))
-    assert len(kept & set(range(100, 200))) <= 5
+    assert not kept & set(range(100, 300))
+
+
+@pytest.mark.parametrize("percent", [50, 70, 80, 90, 95])
+def test_long_lines_are_linked_up_to_the_last_allowed_edit(spark, percent):
+    # Made-up lines, with words replaced, dropped or added at even steps, which spoils most grams.
+    rng = random.Random(percent)
+    lines = []
+    for n_words in (20, 37, 50, 100):
+        allowed = n_words * (100 - percent) // 100
+        for n_edits in (allowed, allowed + 1):
+            for kinds in ("r", "d", "a", "rda"):
+                line = corpus.prose(rng, n_words).split()
+                lines.append(" ".join(line))
+                for n in reversed(range(n_edits)):
+                    at, new = n * n_words // n_edits, f"new{rng.randrange(10**9)}"
+                    edits = {"r": [new], "d": [], "a": [new, line[at]]}
+                    line[at : at + 1] = edits[rng.choice(kinds)]
+                lines.append(" ".join(line))
+    assert kept_lines(spark, lines, percent) == firsts_by_all_pairs(lines, percent)
 
 
 def test_spaced_words_are_the_words_joined(spark):
@@ -103,31 +121,5 @@ def test_spaced_words_are_the_words_joined(spark):
     assert found == {id_: " ".join(words(text)) for id_, text in enumerate(texts)}
 
 
-def test_the_simhash_is_the_weighted_majority_at_any_length(spark):
-    rng = random.Random(4)
-    lines = [corpus.prose(rng, n) for n in (1, 4, 30, 500)]
-    lines.append(" ".join(f"word{n}" for n in range(30_000)))
-    docs = corpus.table(spark, enumerate(lines))
-    word = F.col("word")
-    heavy = ((F.octet_length(word) > 3) | (word < "a")).cast("int")
-    feature = F.hash(word).bitwiseAND(~1).bitwiseOR(heavy)
-    vocabulary = docs.select("doc_id", F.explode(words_of(F.col("text"))).alias("word")).distinct()
-    ballots = defaultdict(list)
-    for id_, value, hashed in vocabulary.select("doc_id", feature, F.xxhash64(feature)).collect():
-        ballots[id_, value >> 1 & 3].append((3 if value & 1 else 1, hashed))
-
-    hashes = {line.row.doc_id: line.simhash for line in simhashed_lines(docs).collect()}
-    assert len(hashes) == len(lines)
-    for id_, blocks in hashes.items():
-        for number, (one, other) in enumerate(combinations(range(4), 2)):
-            votes = ballots[id_, one] + ballots[id_, other]
-            total = sum(weight for weight, _ in votes)
-            expected = number << 16
-            for low, n in product((0, 26), range(16)):
-                ayes = sum(weight for weight, hashed in votes if hashed >> (low + n) & 1)
-                expected ^= (2 * ayes > total) << (low + 15 - n)
-            assert blocks[number] == expected - (total < MIN_BLOCK_WEIGHT) * 2**63
-
-
 def test_an_empty_table(spark, tmp_path):
     assert deduplicated_lines(spark, corpus.write_documents(tmp_path, [])).collect() == []

@@ -1,16 +1,13 @@
 """Removing repeated and nearly repeated lines across a corpus, with DataFrame operations only.
 
-Each distinct normalised line gets a SimHash of six 32-bit blocks. By the pigeonhole principle, two
-hashes that differ in at most five bits agree in a block, so an equi-join on the blocks finds them.
-
-With the few words of a line, one changed word would flip more bits than that. The projections are
-therefore sparse: words fall into four parts by their hash, and each block sums another two of the
-parts. A replaced word touches two parts at most, and the block of the other two stays as it was.
+The search is exact. A line is cut into grams: overlapping runs of a few words, padded at both ends.
+An edit spoils only the grams that it touches, so like lines share a known number of grams, and
+hence one of their rarest. Lines that do are then compared word by word.
 """
 
 from __future__ import annotations
 
-from itertools import combinations, product
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,30 +21,16 @@ from trailgrid.llm.documents import (
     row_key,
     spaced_words,
     spare_name,
-    words_of,
 )
-from trailgrid.llm.expressions import bind
 from trailgrid.llm.linking import groups_within_buckets, in_shared_buckets, with_root
 from trailgrid.llm.staging import staged, staged_step
 
-# Words of up to three bytes weigh 1; longer words and numbers weigh 3. A block that sums less than
-# this weight would be shared by unrelated lines, and is not a join key.
-MIN_BLOCK_WEIGHT = 8
-# Lines that share a block by chance differ in about 75 of the 192 bits.
-MAX_HAMMING_DISTANCE = 56
-
-_PARTS = 4
-_BLOCKS = list(combinations(range(_PARTS), 2))
-# One number holds two counters, so that 16 sums count the votes for 32 bits. It is a double, whose
-# 53 bits are exact and which Spark adds several times faster than overflow-checked integers.
-_COUNTER_BITS = 26
-_TWO_COUNTERS = (1 << _COUNTER_BITS) + 1
-_SUMS = 16
-# Words are first summed in lots, whose weight fits a counter half as wide: four to a number.
-_LOT_WORDS = 2048
-_LOT_COUNTER_BITS, _LOT_SUMS = _COUNTER_BITS // 2, _SUMS // 2
-_FOUR_COUNTERS = _TWO_COUNTERS * ((1 << _LOT_COUNTER_BITS) + 1)
-_THIN = -(1 << 63)
+# All grams are counted, but in so many passes, each of which holds only its share of them on disk.
+GRAM_PASSES = 4
+
+# In a line's spelling, a word is one character of four bytes. No word is spelt as the padding.
+_WORD_BYTES = 4
+_PADDING = "\U00010000"
 
 
 def dedup_lines(
@@ -56,10 +39,9 @@ def dedup_lines(
     """Rewrite ``text`` so that one occurrence of each group of like lines is left in the corpus.
 
     A line is normalised to its words in lower case. Equal lines always form a group. Different ones
-    are linked if their SimHashes share a block, are within ``MAX_HAMMING_DISTANCE``, and their edit
-    similarity (1 - word edits / words of the longer line) reaches ``min_similarity``. Of a
-    connected group, the first occurrence by ``doc_id`` and line number stays, exactly as it was
-    written. Lines without a letter or digit are layout and always stay.
+    are linked whenever their edit similarity (1 - word edits / words of the longer line) reaches
+    ``min_similarity``. Of a connected group, the first occurrence by ``doc_id`` and line number
+    stays, exactly as it was written. Lines without a letter or digit are layout and always stay.
 
     All other columns stay as they are. A null text stays null, and a text that loses all its lines
     becomes empty; ``drop_emptied`` drops the rows that are left without a word. Rows that repeat
@@ -94,27 +76,25 @@ def _lines() -> Column:
 @staged_step
 def _kept_lines(docs: DataFrame, min_similarity: float) -> DataFrame:
     """``row, kept``: the first occurrences, as a map from each run of 64 lines to a bit mask."""
-    lines = simhashed_lines(docs).withColumn("node", F.monotonically_increasing_id())
-    lines = staged(lines.withColumn("place", F.struct("row", "line_no")).drop("row", "line_no"))
-    members = staged(in_shared_buckets(join_keys(lines).select("node", "bucket")))
+    lines = staged(_distinct_lines(docs).withColumn("node", F.monotonically_increasing_id()))
+    members = staged(in_shared_buckets(_rarest_grams(lines, min_similarity)))
     suspects = staged(growing(lines).join(members.select("node").distinct(), "node"))
-    summaries = suspects.select("node", "weight", F.struct("n_words", "simhash").alias("summary"))
+    width = _gram_width(min_similarity)
 
     def allowed_edits(a: Column, b: Column) -> Column:
         return F.floor(F.greatest(a, b) * (1 - min_similarity) + 1e-9).cast("int")
 
     def may_match(a: Column, b: Column) -> Column:
-        differences = (a.simhash[n].bitwiseXOR(b.simhash[n]) for n in range(len(_BLOCKS)))
-        distance = sum(F.bit_count(bits.bitwiseAND(~_THIN)) for bits in differences)
-        fits = F.abs(a.n_words - b.n_words) <= allowed_edits(a.n_words, b.n_words)
-        return fits & (distance <= MAX_HAMMING_DISTANCE)
+        edits = allowed_edits(a.n_words, b.n_words)
+        unspoilt = F.greatest(a.n_words, b.n_words) + width - 1 - width * edits
+        fits = F.abs(a.n_words - b.n_words) <= edits
+        return fits & (F.least(a.remaining, b.remaining) >= unspoilt)
 
     def matches(a: Column, b: Column) -> Column:
         return F.call_function("levenshtein", a, b, allowed_edits(F.length(a), F.length(b))) >= 0
 
-    groups = groups_within_buckets(
-        staged(members.join(summaries, "node")), _spellings(docs, suspects), may_match, matches
-    )
+    contents = growing(suspects.select("node", "content"))
+    groups = groups_within_buckets(members, contents, may_match, matches)
     firsts = with_root(suspects, groups).groupBy("root").agg(F.min("place").alias("place"))
     # Every line sets its bit, a suspect clears it again, and the first of a group sets it anew.
     toggles = lines.select("place.*").union(suspects.select("place.*"))
@@ -126,8 +106,8 @@ def _kept_lines(docs: DataFrame, min_similarity: float) -> DataFrame:
     )
 
 
-def simhashed_lines(docs: DataFrame) -> DataFrame:
-    """One row per distinct normalised line: ``row, line_no, weight, n_words, simhash``.
+def _distinct_lines(docs: DataFrame) -> DataFrame:
+    """One row per distinct normalised line: ``place, weight, content, n_words``.
 
     The place is that of its first occurrence, and ``weight`` counts the occurrences. The one
     shuffle follows a partial aggregation, so a line that occurs in most documents costs one row per
@@ -137,124 +117,73 @@ def simhashed_lines(docs: DataFrame) -> DataFrame:
         docs.select(row_key().alias("row"), "text")
         .select("row", F.posexplode_outer(_lines()).alias("line_no", "line"))
         .where(F.col("line").rlike(WORD_CHARACTER))
-        .select(F.struct("row.*", "line_no").alias("place"), "line")
+        .select(F.struct("row", "line_no").alias("place"), "line")
         .withColumn("line", spaced_words(F.col("line")))
         .withColumns({"digest1": F.xxhash64("line"), "digest2": F.xxhash64(F.lit(1), "line")})
     )
-    distinct = (
-        occurrences.groupBy("digest1", "digest2")
-        .agg(
-            F.min("place").alias("place"),
-            F.count("*").alias("weight"),
-            F.split(F.first("line"), " ").alias("words"),
-        )
-        .withColumn("n_words", F.size("words"))
+    distinct = occurrences.groupBy("digest1", "digest2").agg(
+        F.min("place").alias("place"),
+        F.count("*").alias("weight"),
+        _spelling(F.split(F.first("line"), " ")).alias("content"),
     )
-    # A lambda takes this projection out of its stage's one generated method, which the six blocks
-    # would make too long for the JVM to compile.
-    return _with_votes(distinct.select("*", "place.*").drop("place")).select(
-        bind(F.struct("no_id", "doc_id", "text_hash"), lambda row: row).alias("row"),
-        *("line_no", "weight", "n_words"),
-        F.array(*(_block(number) for number in range(len(_BLOCKS)))).alias("simhash"),
-    )
-
-
-def join_keys(lines: DataFrame) -> DataFrame:
-    """Each line once per ``bucket``: a block of its SimHash that sums enough weight."""
-    return lines.withColumn("bucket", F.explode_outer("simhash")).where(F.col("bucket") >= 0)
+    n_words = (F.octet_length("content") / _WORD_BYTES).cast("int")
+    return distinct.select("place", "weight", "content", n_words.alias("n_words"))
 
 
-def _feature(word: Column) -> Column:
-    """A word's hash. The lowest bit tells whether it is heavy, and the next two give its part."""
-    is_heavy = (F.octet_length(word) > 3) | (word < "a")
-    return F.when(is_heavy, F.hash(word).bitwiseOR(1)).otherwise(F.hash(word).bitwiseAND(~1))
-
-
-def _with_votes(lines: DataFrame) -> DataFrame:
-    """Replace ``words`` with each part's weight, in all and of the votes for each of 32 bits.
-
-    The rows stay in their partitions. Shared terms are named first, which keeps the generated code
-    small enough for the JVM to compile.
-    """
-    keys = [name for name in lines.columns if name != "words"]
-    shares = {f"in{p}": (F.col("lot") % _PARTS == p).cast("double") for p in range(_PARTS)}
-    every_other = ((1 << _LOT_COUNTER_BITS) - 1) * _TWO_COUNTERS
-    widened = {
-        f"bits{half * _LOT_SUMS + n}": F.shiftright(f"votes{n}", half * _LOT_COUNTER_BITS)
-        .bitwiseAND(every_other)
-        .cast("double")
-        for half, n in product(range(2), range(_LOT_SUMS))
-    }
-    masses = (F.sum(F.col(f"in{p}") * F.col("mass")).alias(f"mass{p}") for p in range(_PARTS))
-    votes = (
-        F.sum(F.col(f"in{p}") * F.col(f"bits{n}")).alias(f"votes{p}_{n}")
-        for p, n in product(range(_PARTS), range(_SUMS))
-    )
-    lots = _votes_by_lot(lines, keys)
-    return lots.withColumns(shares | widened).groupBy(*keys).agg(*masses, *votes)
+def _spelling(words: Column) -> Column:
+    """A line with one character per word, as ``levenshtein`` needs it.
 
-
-def _votes_by_lot(lines: DataFrame, keys: list[str]) -> DataFrame:
-    """The weight and the votes of each ``lot``: a bounded run of a line's words of one part.
-
-    This is the only step with a row per word, and a word costs it nine additions.
+    The character is one of 2^19 above the basic plane, chosen by the word's hash.
     """
-    feature, hashed, mass = F.col("feature"), F.col("hash"), F.col("mass")
-    part = F.shiftright(feature, 1).bitwiseAND(_PARTS - 1)
-    lot = F.col("position").bitwiseAND(-_LOT_WORDS).bitwiseOR(part)
-    # The bits of the second half of the sums move between those of the first.
-    half = ((1 << _LOT_SUMS) - 1) * _TWO_COUNTERS
-    moved = F.shiftleft(F.shiftright(hashed, _LOT_SUMS).bitwiseAND(half), _LOT_COUNTER_BITS)
-    votes = (mass * F.shiftright(hashed, n).bitwiseAND(_FOUR_COUNTERS) for n in range(_LOT_SUMS))
-    return (
-        lines.select(*keys, F.posexplode_outer(F.array_distinct("words")).alias("position", "word"))
-        .withColumn("feature", _feature(F.col("word")))
-        .withColumns({"hash": F.xxhash64(feature), "mass": feature.bitwiseAND(1) * 2.0 + 1})
-        .withColumns({"hash": hashed.bitwiseAND(half).bitwiseOR(moved), "lot": lot})
-        .groupBy(*keys, "lot")
-        .agg(
-            F.sum(mass).alias("mass"),
-            *(F.sum(vote).cast("bigint").alias(f"votes{n}") for n, vote in enumerate(votes)),
-        )
+    codes = F.transform(
+        words, lambda word: F.hex(F.hash(word).bitwiseAND(0xFFFFF).bitwiseOR(0x80000))
     )
+    return F.decode(F.unhex(F.concat(F.lit("000"), F.array_join(codes, "000"))), "UTF-32")
 
 
-def _block(number: int) -> Column:
-    """The bits for which most of the weight of two parts votes; negative if that is too little."""
-    one, other = _BLOCKS[number]
-    mass = F.col(f"mass{one}") + F.col(f"mass{other}")
-    sums = (F.col(f"votes{one}_{n}") + F.col(f"votes{other}_{n}") for n in range(_SUMS))
-    # With this much added, a counter reaches its top bit exactly if it holds the majority.
-    top = _COUNTER_BITS - 1
-    head_start = (2.0**top - 1 - F.floor(mass / 2)) * _TWO_COUNTERS
-    bits = F.lit(number).cast("bigint")
-    for votes in sums:
-        won = F.shiftright((votes + head_start).cast("bigint"), top).bitwiseAND(_TWO_COUNTERS)
-        bits = F.shiftleft(bits, 1).bitwiseXOR(won)
-    return F.when(mass < MIN_BLOCK_WEIGHT, bits.bitwiseOR(_THIN)).otherwise(bits)
+def _gram_width(min_similarity: float) -> int:
+    """Longer grams are rarer, but the allowed edits must leave a good share of them unspoilt."""
+    return 3 if min_similarity >= 0.75 else 2 if min_similarity >= 0.6 else 1
 
 
 @staged_step
-def _spellings(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """``node, content``: the lines with one character per word, as ``levenshtein`` needs them.
+def _rarest_grams(lines: DataFrame, min_similarity: float) -> DataFrame:
+    """``bucket, node, weight, summary``: one gram more of each line than its edits can spoil.
 
-    The character is one of 2^19 above the basic plane, chosen by the word's hash.
+    All lines rank their grams in one order, so the first gram that two like lines share is listed
+    for both. ``summary.remaining`` bounds their overlap, if this gram is that first one.
     """
+    n_words, width = F.col("n_words"), _gram_width(min_similarity)
+    # A line for which even one added word is too many is like no line but itself.
+    editable = lines.where(n_words / (n_words + 1) >= min_similarity - 1e-9)
+    passes = (_shared_grams(editable, width, number) for number in range(GRAM_PASSES))
+    shared = reduce(lambda a, b: a.union(b), passes).groupBy("node").agg(
+        F.sort_array(F.collect_list(F.struct("n_members", "bucket")))["bucket"].alias("shared"),
+        F.count("*").cast("int").alias("n_shared"),
+    )
+    unspoilt = F.ceil(n_words * (1 - width * (1 - min_similarity)) - 1e-6).cast("int") + width - 1
+    # Grams that occur only once come first in the order, and may fill a line's whole prefix.
+    prefix = F.slice("shared", 1, F.greatest(F.col("n_shared") - unspoilt + 1, F.lit(0)))
+    line = "node", "weight", "n_words"
+    return (
+        shared.join(growing(lines.select(*line)), "node")
+        .select(*line, "n_shared", F.posexplode(prefix).alias("position", "bucket"))
+        .groupBy(*line, "bucket")
+        .agg(F.max(F.col("n_shared") - F.col("position")).alias("remaining"))
+        .select("bucket", "node", "weight", F.struct("n_words", "remaining").alias("summary"))
+    )
 
-    def spelling(line: Column) -> Column:
-        codes = F.transform(
-            words_of(line), lambda word: F.hex(F.hash(word).bitwiseAND(0xFFFFF).bitwiseOR(0x80000))
-        )
-        padded = F.concat(F.lit("000"), F.array_join(codes, "000"))
-        return F.decode(F.unhex(padded), "UTF-32").alias("content")
-
-    def spellings(texts: Column) -> Column:
-        return F.transform(
-            "wanted", lambda w: F.struct(w.node.alias("node"), spelling(F.get(texts, w.line_no)))
-        )
 
-    wanted = lines.groupBy(F.col("place.row").alias("row")).agg(
-        F.collect_list(F.struct("node", "place.line_no")).alias("wanted")
+@staged_step
+def _shared_grams(lines: DataFrame, width: int, number: int) -> DataFrame:
+    """``bucket, node, n_members``: each occurrence of the repeated grams that fall to one pass."""
+    padding = F.lit(_PADDING * (width - 1))
+    padded = F.concat(padding, "content", padding).cast("binary")
+    starts = F.sequence(F.lit(0), F.col("n_words") + width - 2)
+    gram = F.substring("padded", F.col("start") * _WORD_BYTES + 1, width * _WORD_BYTES)
+    return in_shared_buckets(
+        lines.withColumn("padded", padded)
+        .select("node", "padded", F.explode_outer(starts).alias("start"))
+        .select("node", F.xxhash64(gram).alias("bucket"))
+        .where(F.pmod("bucket", GRAM_PASSES) == number)
     )
-    texts = docs.select(row_key().alias("row"), "text").join(growing(staged(wanted)), "row")
-    return texts.select(F.inline_outer(bind(_lines(), spellings))).distinct()
