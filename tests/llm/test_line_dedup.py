@@ -112,6 +112,20 @@ def test_long_lines_are_linked_up_to_the_last_allowed_edit(spark, percent):
     assert kept_lines(spark, lines, percent) == firsts_by_all_pairs(lines, percent)
 
 
+def test_short_lines_are_linked_by_one_edit_at_any_place(spark):
+    # Made-up lines, each with one word replaced by a number or left out, and lines of three words
+    # in random repetition.
+    rng = random.Random(5)
+    lines = []
+    for n_words in range(2, 11):
+        for at in range(n_words):
+            for new in ([str(rng.randrange(10**6))], []):
+                line = corpus.prose(rng, n_words).split()
+                lines += [" ".join(line), " ".join(line[:at] + new + line[at + 1 :])]
+    lines += [" ".join(rng.choices(["a", "of", "to"], k=rng.randint(3, 9))) for _ in range(120)]
+    assert kept_lines(spark, lines) == firsts_by_all_pairs(lines)
+
+
 def test_spaced_words_are_the_words_joined(spark):
     rng = random.Random(3)
     alphabet = "aZ7\u00c9\u0301\u4e2d   \t\r.-\u00a0\U0001f600"
