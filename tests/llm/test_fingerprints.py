@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import pyarrow as pa
 import pytest
@@ -13,6 +13,7 @@ from tests.llm import corpus
 from trailgrid.llm.documents import attach
 from trailgrid.llm.fingerprints import (
     ANCHORS,
+    LONG_STRETCH,
     fingerprint_classes,
     fingerprint_text,
     likeness,
@@ -28,8 +29,14 @@ def spots(text, chain=3, distance=1):
             content = [other for other in words[index + 1 : index + 60] if other not in anchors]
             if links := content[distance - 1 :: distance][:chain]:
                 found.add((word, *links))
-    everywhere = (tuple(words[i : i + chain * distance + 1 : distance]) for i in range(len(words)))
-    return found or set(everywhere) or {text or ""}
+    everywhere = [tuple(words[i : i + chain * distance + 1 : distance]) for i in range(len(words))]
+    if len(set(everywhere)) > 2 * (chain + 1) * len(found):
+        found.update(everywhere)
+    starts = [i for i, (a, b) in enumerate(pairwise(words)) if a in anchors and b not in anchors]
+    for start, end in pairwise([-1, *starts, len(words)]):
+        if len(stretch := everywhere[start + 1 : end]) >= LONG_STRETCH:
+            found.update(stretch)
+    return found or {text or ""}
 
 
 def jaccard(a, b):
@@ -61,6 +68,27 @@ def test_a_menu_without_common_words_leaves_the_fingerprint_alone(spark):
     assert docs.select(spot_signatures(F.col("text"))).distinct().count() == 1
 
 
+def test_one_shared_line_does_not_decide_the_likeness_of_texts_with_few_anchors(spark):
+    # The lists, the tables and the footer are made up for the test.
+    footer = "This page is part of the example catalogue"
+    story = corpus.prose(random.Random(3), 400)
+    bolts, seeds = (" ".join(f"{item}{n}" for n in range(200)) for item in ("bolt", "seed"))
+    tables = ("\n".join(f"the price per unit {item}{n}" for n in range(50)) for item in "xy")
+    unlike = [
+        (f"{bolts}\n{footer}", f"{seeds}\n{footer}"),
+        (f"{bolts}\n{story}", f"{seeds}\n{story}"),
+        (f"{footer}\n{'und ' * 100}", f"{footer}\n{'les ' * 100}"),
+        tuple(tables),
+    ]
+    alike = [(bolts, f"{bolts}\n{footer}"), (bolts, bolts.replace("bolt100", "the"))]
+    pairs = corpus.table(spark, unlike + alike, a=pa.string(), b=pa.string())
+    signed = pairs.withColumns({f"{n}_spots": spot_signatures(F.col(n)) for n in "ab"})
+    scored = signed.select("a", "b", likeness(F.col("a_spots"), F.col("b_spots")))
+    found = {(a, b): value for a, b, value in scored.collect()}
+    assert max(found[pair] for pair in unlike) < 0.4
+    assert min(found[pair] for pair in alike) > 0.9
+
+
 @pytest.mark.parametrize("threshold", [0.8, 0.5])
 def test_the_classes_are_those_of_all_pairs(spark, small_data, threshold):
     rng = random.Random(2)

@@ -27,6 +27,8 @@ ANCHORS = tuple(
     """.split()
 )
 SIGNATURE_BITS = 48
+# So many words without the start of a chain are rare in running text, and more than a small menu.
+LONG_STRETCH = 16
 
 
 def spot_signatures(
@@ -35,7 +37,9 @@ def spot_signatures(
     """The sorted, distinct hashes of each anchor with the ``chain`` content words after it.
 
     The chain takes every ``distance``-th word that is no anchor, and may be cut short by the end of
-    the text. In a text without any chain, each word anchors the words that follow it. A text
+    the text. Where anchors do not cover the text, each word anchors the words that follow it: in
+    every stretch of ``LONG_STRETCH`` words or more in which no content word follows an anchor, and
+    throughout a text whose chains are too few to hold half of it, repetitions aside. A text
     without words has one signature, of its characters, and null counts as empty. So no set is
     empty, and equal texts have equal sets.
     """
@@ -46,24 +50,49 @@ def spot_signatures(
     def links(words: Column, first: Column) -> list[Column]:
         return [F.get(words, first + n * distance - 1) for n in range(1, chain + 1)]
 
-    def anchored(words: Column, content: Column) -> Column:
+    def anchored(words: Column, spots: Column, content: Column) -> Column:
         # As many content words precede an anchor as its position exceeds its number.
         def chain_at(position: Column, number: Column) -> Column:
             following = links(content, position - number)
             return F.when(following[0].isNotNull(), signature(F.get(words, position), *following))
 
-        spots = F.array_compact(F.transform(words, lambda word, i: F.when(word.isin(*anchors), i)))
-        return F.array_compact(F.transform(spots, chain_at))
+        return F.array_distinct(F.array_compact(F.transform(spots, chain_at)))
+
+    def in_long_stretches(words: Column, spots: Column) -> Column:
+        def after(positions: Column, number: Column) -> Column:
+            return F.coalesce(F.get(positions, number + 1), F.size(words))
+
+        def stretches(starts: Column) -> Column:
+            def stretch(start: Column, number: Column) -> Column:
+                end = after(starts, number)
+                return F.when(end - start > LONG_STRETCH, F.sequence(start + 1, end - 1))
+
+            return F.flatten(F.array_compact(F.transform(starts, stretch)))
+
+        before_content = F.filter(spots, lambda spot, number: after(spots, number) > spot + 1)
+        return bind(F.concat(F.array(F.lit(-1)), before_content), stretches)
+
+    def completed(words: Column, spots: Column, found: Column) -> Column:
+        def chain_at(position: Column) -> Column:
+            return signature(F.get(words, position), *links(words, position + 1))
+
+        everywhere = F.transform(words, lambda _, position: chain_at(position))
+        reach = 2 * (chain + 1) * F.size(found)
+        # The first test only spares running text the cost of the second.
+        too_few = (F.size(words) > reach) & (F.size(F.array_distinct(everywhere)) > reach)
+        uncovered = F.transform(in_long_stretches(words, spots), chain_at)
+        return F.concat(found, F.when(too_few, everywhere).otherwise(uncovered))
 
     def signatures(words: Column) -> Column:
-        content = F.filter(words, lambda word: ~word.isin(*anchors))
-        everywhere = F.transform(words, lambda word, i: signature(word, *links(words, i + 1)))
-        return bind(
-            bind(content, lambda content: anchored(words, content)),
-            lambda found: F.when(F.size(found) > 0, found)
-            .when(F.size(words) > 0, everywhere)
-            .otherwise(F.array(signature(text))),
-        )
+        def chains(spots: Column) -> Column:
+            content = F.filter(words, lambda word: ~word.isin(*anchors))
+            return bind(
+                bind(content, lambda content: anchored(words, spots, content)),
+                lambda found: completed(words, spots, found),
+            )
+
+        spots = F.array_compact(F.transform(words, lambda word, i: F.when(word.isin(*anchors), i)))
+        return F.when(F.size(words) > 0, bind(spots, chains)).otherwise(F.array(signature(text)))
 
     text = F.coalesce(text, F.lit(""))
     return F.sort_array(F.array_distinct(bind(words_of(text), signatures)))
