@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.support import at, frame
 from trailgrid import session
 from trailgrid.operators import sequence
+from trailgrid.operators.packs import Packs
 
 
 @pytest.fixture
@@ -24,3 +25,8 @@ def assert_in_small_tasks(rows, n_rows, share=0.12):
 
 def test_fixes_are_ordered_in_small_tasks(fixes):
     assert_in_small_tasks(sequence.fixes_in_sequence(fixes.union(fixes)), 2000)
+
+
+def test_masks_are_merged_in_small_tasks(fixes):
+    packs = Packs(fixes.where("x = 0").select("x", "y"), 100.0)
+    assert_in_small_tasks(packs.reached_by(fixes, ["id", "oid"]), 400, share=0.33)
