@@ -30,3 +30,7 @@ def test_fixes_are_ordered_in_small_tasks(fixes):
 def test_masks_are_merged_in_small_tasks(fixes):
     packs = Packs(fixes.where("x = 0").select("x", "y"), 100.0)
     assert_in_small_tasks(packs.reached_by(fixes, ["id", "oid"]), 400, share=0.33)
+
+
+def test_steps_are_measured_in_small_tasks(fixes):
+    assert_in_small_tasks(sequence.steps(fixes), 1600)
