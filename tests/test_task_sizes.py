@@ -7,6 +7,7 @@ from tests.support import at, frame
 from trailgrid import session
 from trailgrid.operators import sequence
 from trailgrid.operators.packs import Packs
+from trailgrid.plans.visits import slow_stretches
 
 
 @pytest.fixture
@@ -34,3 +35,8 @@ def test_masks_are_merged_in_small_tasks(fixes):
 
 def test_steps_are_measured_in_small_tasks(fixes):
     assert_in_small_tasks(sequence.steps(fixes), 1600)
+
+
+def test_slow_stretches_are_found_in_small_tasks(fixes):
+    points = sequence.fixes_in_sequence(fixes).repartition(1)
+    assert_in_small_tasks(slow_stretches(points, 200.0, 300), 2000)
