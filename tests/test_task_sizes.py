@@ -7,6 +7,7 @@ from tests.support import at, frame
 from trailgrid import session
 from trailgrid.operators import sequence
 from trailgrid.operators.packs import Packs
+from trailgrid.plans.trajectories import without_spikes
 from trailgrid.plans.visits import slow_stretches
 
 
@@ -40,3 +41,7 @@ def test_steps_are_measured_in_small_tasks(fixes):
 def test_slow_stretches_are_found_in_small_tasks(fixes):
     points = sequence.fixes_in_sequence(fixes).repartition(1)
     assert_in_small_tasks(slow_stretches(points, 200.0, 300), 2000)
+
+
+def test_spikes_are_removed_in_small_tasks(fixes):
+    assert_in_small_tasks(without_spikes(fixes), 2000)
