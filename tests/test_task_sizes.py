@@ -7,6 +7,7 @@ from tests.support import at, frame
 from trailgrid import session
 from trailgrid.operators import sequence
 from trailgrid.operators.packs import Packs
+from trailgrid.plans.traffic import travel_steps
 from trailgrid.plans.trajectories import without_spikes
 from trailgrid.plans.visits import slow_stretches
 
@@ -45,3 +46,7 @@ def test_slow_stretches_are_found_in_small_tasks(fixes):
 
 def test_spikes_are_removed_in_small_tasks(fixes):
     assert_in_small_tasks(without_spikes(fixes), 2000)
+
+
+def test_travel_is_picked_out_in_small_tasks(fixes):
+    assert_in_small_tasks(travel_steps(fixes), 1600)
