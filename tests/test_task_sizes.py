@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.support import at, frame
 from trailgrid import session
+from trailgrid.learning.travel_mode import motion_features
 from trailgrid.operators import sequence
 from trailgrid.operators.packs import Packs
 from trailgrid.plans.traffic import travel_steps
@@ -50,3 +51,7 @@ def test_spikes_are_removed_in_small_tasks(fixes):
 
 def test_travel_is_picked_out_in_small_tasks(fixes):
     assert_in_small_tasks(travel_steps(fixes), 1600)
+
+
+def test_motion_is_summed_up_in_small_tasks(fixes):
+    assert_in_small_tasks(motion_features(fixes), 400)
