@@ -9,6 +9,7 @@ import regex
 from pyspark.sql import functions as F
 
 from tests.llm import corpus
+from trailgrid.llm import linking
 from trailgrid.llm.documents import spaced_words
 from trailgrid.llm.line_dedup import dedup_lines, deduplicated_lines
 
@@ -126,6 +127,27 @@ def test_short_lines_are_linked_by_one_edit_at_any_place(spark):
     assert kept_lines(spark, lines) == firsts_by_all_pairs(lines)
 
 
+def test_unlike_lines_with_a_common_passage_are_not_listed_in_pairs(spark, monkeypatch):
+    # Made-up lines that quote one passage, and an edited copy of every tenth.
+    rng = random.Random(6)
+    passage = corpus.prose(rng, 40)
+    lines = [f"{passage} " + " ".join(f"w{n}x{i}" for i in range(20)) for n in range(150)]
+    lines += [corpus.edited(rng, line, 12) for line in lines[::10]]
+    expected, listed = firsts_by_all_pairs(lines), []
+    frame_type = type(spark.range(0))
+    distinct = frame_type.distinct
+
+    def counted(rows):
+        if rows.columns == ["root", "node"]:
+            listed.append(rows.count())
+        return distinct(rows)
+
+    monkeypatch.setattr(frame_type, "distinct", counted)
+    monkeypatch.setattr(linking, "TILE_MEMBERS", 50)
+    assert kept_lines(spark, lines) == expected
+    assert 0 < sum(listed) <= 10 * len(lines)
+
+
 def test_spaced_words_are_the_words_joined(spark):
     rng = random.Random(3)
     alphabet = "aZ7\u00c9\u0301\u4e2d   \t\r.-\u00a0\U0001f600"
