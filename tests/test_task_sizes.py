@@ -40,6 +40,11 @@ def test_steps_are_measured_in_small_tasks(fixes):
     assert_in_small_tasks(sequence.steps(fixes), 1600)
 
 
+def test_running_sums_are_taken_in_small_tasks(fixes):
+    rows = fixes.withColumn("stretch", F.lit(1))
+    assert_in_small_tasks(sequence.in_sequence(rows, fixes, running=["stretch"]), 2000)
+
+
 def test_slow_stretches_are_found_in_small_tasks(fixes):
     points = sequence.fixes_in_sequence(fixes).repartition(1)
     assert_in_small_tasks(slow_stretches(points, 200.0, 300), 2000)
