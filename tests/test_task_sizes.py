@@ -8,6 +8,7 @@ from trailgrid import session
 from trailgrid.learning.travel_mode import motion_features
 from trailgrid.operators import sequence
 from trailgrid.operators.packs import Packs
+from trailgrid.plans import network
 from trailgrid.plans.traffic import travel_steps
 from trailgrid.plans.trajectories import without_spikes
 from trailgrid.plans.visits import slow_stretches
@@ -58,5 +59,15 @@ def test_travel_is_picked_out_in_small_tasks(fixes):
     assert_in_small_tasks(travel_steps(fixes), 1600)
 
 
+def test_crossings_are_timed_in_small_tasks(fixes, monkeypatch):
+    def checked(*args):
+        entries = sequence.in_sequence(*args)
+        assert_in_small_tasks(entries, 800)
+        return entries
+
+    monkeypatch.setattr(network, "in_sequence", checked)
+    assert network.crossing_times(fixes, 50.0).count() == 400
+
+
 def test_motion_is_summed_up_in_small_tasks(fixes):
     assert_in_small_tasks(motion_features(fixes), 400)
