@@ -71,3 +71,13 @@ def test_crossings_are_timed_in_small_tasks(fixes, monkeypatch):
 
 def test_motion_is_summed_up_in_small_tasks(fixes):
     assert_in_small_tasks(motion_features(fixes), 400)
+
+
+def test_moves_between_cells_are_found_in_small_tasks(fixes, monkeypatch):
+    def checked(rows):
+        points = sequence.fixes_in_sequence(rows)
+        assert_in_small_tasks(points, 2000)
+        return points
+
+    monkeypatch.setattr(network, "fixes_in_sequence", checked)
+    assert network.rank_cells(fixes, 50.0, iterations=1).count() == 800
