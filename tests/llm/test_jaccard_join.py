@@ -73,3 +73,25 @@ def test_deeper_splits_and_higher_recall_take_more_runs():
     assert PathPlan(1.0, 0.999).runs(8) == 1
     with pytest.raises(ValueError):
         PathPlan(0.8, 1.0)
+
+
+def test_texts_are_cut_into_shingles_in_small_portions(spark, monkeypatch):
+    # Made-up texts of 4 MB in all, in one partition, and a copy of the first.
+    texts = [" ".join(f"w{n}x{i}" for i in range(1000)) for n in range(450)]
+    shingle_sets, byte_slices = jaccard_join.shingle_sets, jaccard_join.byte_slices
+
+    def checked_slices(batch, max_bytes):
+        assert batch.nbytes < 2_200_000
+        return byte_slices(batch, max_bytes)
+
+    def checked_sets(portion, width):
+        assert portion.nbytes < 600_000
+        return shingle_sets(portion, width)
+
+    monkeypatch.setattr(jaccard_join, "byte_slices", checked_slices)
+    monkeypatch.setattr(jaccard_join, "shingle_sets", checked_sets)
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    kept = drop_near_duplicates(corpus.table(spark, enumerate([*texts, texts[0]])).repartition(1))
+    assert sorted(row.doc_id for row in kept.select("doc_id").collect()) == list(range(450))
+    assert spark.conf.get(setting) == before
