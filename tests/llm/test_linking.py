@@ -55,3 +55,18 @@ def test_a_family_behind_an_odd_leader_is_settled_without_listing_pairs(spark, m
     values = {0: 99, **dict.fromkeys(range(1, 3000), 5)}
     found = close_numbers(spark, [(1, node) for node in values], values)
     assert dict(found.collect()) == dict.fromkeys(range(2, 3000), 1)
+
+
+def test_finished_groups_are_not_carried_through_the_passes_of_a_long_chain(spark, monkeypatch):
+    links = [*pairwise(range(100)), *((n, n + 1) for n in range(1000, 3000, 2))]
+    staged, sizes = linking.staged, []
+
+    def counted(rows):
+        table = staged(rows)
+        sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(linking, "staged", counted)
+    found = connected_groups(corpus.table(spark, links, a=pa.int64(), b=pa.int64()))
+    assert dict(found.collect()) == roots_of(range(3000), links)
+    assert sum(size >= 1000 for size in sizes) <= 5
