@@ -3,7 +3,7 @@
 import math
 import random
 from collections import Counter
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,6 +48,16 @@ def test_distance_join_keeps_repeats_and_skips_rows_without_a_position(spark, an
     assert_same_rows(joined, [(*a, *b, math.dist(a[1:], b[1:])) for a, b in pairs])
 
 
+def test_distance_join_lists_the_pairs_of_a_right_row_in_one_run(spark):
+    left, right = (
+        local_table(spark, lattice_points(count, seed=count), "n int, x double, y double")
+        for count in (150, 300)
+    )
+    listed = [row.n for row in pairs_within(left, right, 100.0).collect()]
+    assert len(listed) > 1000
+    assert len(list(groupby(listed))) == len(set(listed))
+
+
 @pytest.mark.parametrize("fold", [sum, max])
 @pytest.mark.parametrize("limits", [None, "as_if_huge", "as_if_dense"])
 def test_weights_respect_keys_and_null_labels(spark, request, monkeypatch, limits, fold):
