@@ -70,3 +70,22 @@ def test_finished_groups_are_not_carried_through_the_passes_of_a_long_chain(spar
     found = connected_groups(corpus.table(spark, links, a=pa.int64(), b=pa.int64()))
     assert dict(found.collect()) == roots_of(range(3000), links)
     assert sum(size >= 1000 for size in sizes) <= 5
+
+
+def test_settled_groups_are_not_linked_again_under_later_leaders(spark, monkeypatch):
+    # Two families in one bucket need several leaders; a thousand pairs are settled by their first.
+    values = {node: 5 * (node % 2) for node in range(200)}
+    members = [(0, node) for node in values] + [(node // 2, node) for node in range(1000, 3000)]
+    values |= dict.fromkeys(range(1000, 3000), 50)
+    sizes = []
+
+    def counted(links):
+        sizes.append(links.count())
+        return connected_groups(links)
+
+    monkeypatch.setattr(linking, "connected_groups", counted)
+    expected = {node: node % 2 for node in range(2, 200)}
+    expected |= {node + 1: node for node in range(1000, 3000, 2)}
+    assert sorted(close_numbers(spark, members, values).collect()) == sorted(expected.items())
+    assert len(sizes) > 1
+    assert sum(sizes) == len(expected)
