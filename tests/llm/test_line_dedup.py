@@ -9,7 +9,7 @@ import regex
 from pyspark.sql import functions as F
 
 from tests.llm import corpus
-from trailgrid.llm import linking
+from trailgrid.llm import line_dedup, linking, staging
 from trailgrid.llm.documents import spaced_words
 from trailgrid.llm.line_dedup import dedup_lines, deduplicated_lines
 
@@ -148,6 +148,42 @@ def test_unlike_lines_with_a_common_passage_are_not_listed_in_pairs(spark, monke
     assert 0 < sum(listed) <= 10 * len(lines)
 
 
+def test_a_pass_cuts_the_lines_into_grams_only_once(spark, monkeypatch, capsys):
+    # Made-up lines and an edited copy of each.
+    rng = random.Random(7)
+    lines = [corpus.prose(rng, 20) for _ in range(20)]
+    lines += [corpus.edited(rng, line, 2) for line in lines]
+    write_and_read = staging._write_and_read
+
+    def explained(rows, path):
+        rows.explain()
+        return write_and_read(rows, path)
+
+    monkeypatch.setattr(staging, "_write_and_read", explained)
+    assert kept_lines(spark, lines) == set(range(20))
+    cuts = regex.findall(r"Generate explode\(sequence\(.*n_words", capsys.readouterr().out)
+    # The common grams take two more: one to sample them and one to list their occurrences.
+    assert 0 < len(cuts) <= line_dedup.GRAM_PASSES + 2
+
+
+def test_common_grams_link_lines_without_meeting_in_one_count(spark, monkeypatch):
+    # Made-up lines: half share an opening, and half are so alike that all their grams are common.
+    rng = random.Random(8)
+    lines = [f"as it was said {corpus.prose(rng, 8)}" for _ in range(130)]
+    lines += [corpus.edited(rng, line, 2) for line in lines[:20]]
+    lines += [" ".join(rng.choices(["a", "of"], k=rng.randint(8, 16))) for _ in range(150)]
+    repeated, largest = line_dedup._repeated, []
+
+    def measured(grams):
+        largest.append(grams.groupBy("gram").count().agg(F.max("count")).first()[0])
+        return repeated(grams)
+
+    monkeypatch.setattr(line_dedup, "_repeated", measured)
+    monkeypatch.setattr(line_dedup, "SAMPLED_GRAMS", 2000)
+    assert kept_lines(spark, lines) == firsts_by_all_pairs(lines)
+    assert 1 < max(largest) < 50
+
+
 def test_spaced_words_are_the_words_joined(spark):
     rng = random.Random(3)
     alphabet = "aZ7\u00c9\u0301\u4e2d   \t\r.-\u00a0\U0001f600"
