@@ -184,6 +184,22 @@ def test_common_grams_link_lines_without_meeting_in_one_count(spark, monkeypatch
     assert 1 < max(largest) < 50
 
 
+def test_near_copies_meet_once_and_not_once_per_gram(spark, monkeypatch):
+    # Made-up lines without a word in common, and an edited copy of each.
+    rng = random.Random(9)
+    lines = [" ".join(f"w{n}x{i}" for i in range(100)) for n in range(20)]
+    lines += [corpus.edited(rng, line, 3) for line in lines]
+    first_meetings, listed = line_dedup._where_lines_first_meet, []
+
+    def counted(members):
+        listed.append(members.count())
+        return first_meetings(members)
+
+    monkeypatch.setattr(line_dedup, "_where_lines_first_meet", counted)
+    assert kept_lines(spark, lines) == set(range(20))
+    assert listed == [len(lines)]
+
+
 def test_spaced_words_are_the_words_joined(spark):
     rng = random.Random(3)
     alphabet = "aZ7\u00c9\u0301\u4e2d   \t\r.-\u00a0\U0001f600"

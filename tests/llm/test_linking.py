@@ -72,6 +72,32 @@ def test_finished_groups_are_not_carried_through_the_passes_of_a_long_chain(spar
     assert sum(size >= 1000 for size in sizes) <= 5
 
 
+def files_per_table(spark, monkeypatch, n_nodes):
+    """Link a chain, and tell by how many tasks each table on the way was written."""
+    staged, files = linking.staged, []
+
+    def counted(rows):
+        table = staged(rows)
+        files.append(len(table.inputFiles()))
+        return table
+
+    monkeypatch.setattr(linking, "staged", counted)
+    chain = corpus.table(spark, pairwise(range(n_nodes)), a=pa.int64(), b=pa.int64())
+    assert dict(connected_groups(chain).collect()) == dict.fromkeys(range(1, n_nodes), 0)
+    return files
+
+
+def test_few_links_are_not_dealt_over_all_partitions(spark, in_small_pieces, monkeypatch):
+    assert set(files_per_table(spark, monkeypatch, 100)[1:]) == {1}
+
+
+def test_many_links_stay_distributed_until_few_are_left(spark, in_small_pieces, monkeypatch):
+    monkeypatch.setattr(linking, "FEW_LINKS", 50)
+    files = files_per_table(spark, monkeypatch, 200)
+    assert min(files[:4] + files[-2:]) > 1
+    assert 1 in files
+
+
 def test_settled_groups_are_not_linked_again_under_later_leaders(spark, monkeypatch):
     # Two families in one bucket need several leaders; a thousand pairs are settled by their first.
     values = {node: 5 * (node % 2) for node in range(200)}
