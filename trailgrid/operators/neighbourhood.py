Read only one radius for each report of run_radius_study

Symptom: run_radius_study read 84.5 million rows for 1.1 million input lines, and its reads grew with the square of the number of radii.
Evidence: the counts were stored as a row per radius, and each of the 15 sorted reports scanned all five radii twice, which made 64.5 million of those rows.
Fix: store the sums with a column per radius, so that a report scans each position once and reads only its own column; this needs no further sort or shuffle.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 3966 -> 4093 s, shuffle 5.29 -> 5.29 GB, spill 0.00 -> 0.00 GB, read 9.70 -> 6.60 GB, longest task 14 -> 23 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 31799 -> 31189 s, shuffle 35.04 -> 35.13 GB, spill 0.00 -> 0.00 GB, read 61.50 -> 41.46 GB, longest task 91 -> 108 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 4282 -> 3739 s, shuffle 5.29 -> 5.29 GB, spill 0.00 -> 0.00 GB, read 9.69 -> 6.59 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -31,6 +31,7 @@ from trailgrid.operators.grid import (
 )
 from trailgrid.operators.hot_cells import nearest_other_join, rim_join
 from trailgrid.operators.skew import BalancedJoin, join_summary
+from trailgrid.sources.scratch import materialize
 
 # Above this many candidate pairs per shuffled row, testing them one by one is the slower way.
 CROWDED_PAIRS_PER_ROW = 50
@@ -47,6 +48,7 @@ def weight_within_radii(
     on: Sequence[str] = (),
     by: Sequence[str] = (),
     largest: bool = False,
+    stored: bool = False,
 ) -> DataFrame:
     """Sum the positive integer ``weight`` of the points near each probe, for all radii at once.
 
@@ -54,6 +56,9 @@ def weight_within_radii(
     points keep their sums apart. The result has the probe's columns, ``by``, ``radius`` and
     ``nearby``; where nothing is near, it has no row. With ``largest``, the greatest weight takes
     the place of the sum.
+
+    ``stored`` is for a result that is read one radius at a time. The sums are materialized with a
+    column per radius, and a filter on ``radius`` reads none of the others.
     """
     radii = sorted(set(radii))
     require_positive("the number of radii", len(radii))
@@ -75,16 +80,18 @@ def weight_within_radii(
                 for name, radius in sums.items()
             }
         )
-    per_radius = (
-        F.struct(F.lit(radius).alias("radius"), F.col(name).alias("nearby"))
+    keys = [*probes.columns, *by]
+    totals = parts.groupBy(*keys).agg(*(fold(name).alias(name) for name in sums))
+    per_radius = [
+        [F.lit(radius).alias("radius"), F.col(name).alias("nearby")]
         for name, radius in sums.items()
-    )
-    return (
-        parts.groupBy(*probes.columns, *by)
-        .agg(*(fold(name).alias(name) for name in sums))
-        .select(*probes.columns, *by, F.inline(F.array(*per_radius)))
-        .where(F.col("nearby") > 0)
-    )
+    ]
+    if stored:
+        totals = materialize(totals)
+        rows = reduce(DataFrame.union, (totals.select(*keys, *columns) for columns in per_radius))
+    else:
+        rows = totals.select(*keys, F.inline(F.array(*map(F.struct, per_radius))))
+    return rows.where(F.col("nearby") > 0)
 
 
 def weight_within(

@@ -50,16 +50,18 @@ def monthly_popularity(
     fixes: DataFrame,
     radii: Sequence[float] = (NEAR_RADIUS,),
     years: Sequence[int] = REPORT_YEARS,
+    stored: bool = False,
 ) -> DataFrame:
     """``radius, year, x, y, month, n``: the pairs of a distinct POI and a distinct workday fix.
 
     POIs at one position add up, and a position without a visit in a month has no row.
+    ``stored`` counts are computed now, to be read radius by radius.
     """
     spots = materialize(weighted_positions(located(pois).select(*POI_COLUMNS).distinct()))
     visits = materialize(
         weighted_positions(_report_fixes(fixes, years), month_start().alias("day"))
     )
-    return weight_within_radii(spots, visits, radii, by=["day"]).select(
+    return weight_within_radii(spots, visits, radii, by=["day"], stored=stored).select(
         "radius",
         year_label("day").alias("year"),
         "x",

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import time
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from trailgrid.sources.lines import (
     parse_fixes,
     parse_pois,
 )
-from trailgrid.sources.scratch import materialize, scratch_path, scratch_scope
+from trailgrid.sources.scratch import scratch_path, scratch_scope
 from trailgrid.sources.tables import read_table
 
 _RUN_SCHEMA = (
@@ -31,7 +32,7 @@ _RUN_SCHEMA = (
 
 
 class _Ranking(NamedTuple):
-    """How to count from POIs, fixes and radii, and how to write the counts of one radius."""
+    """How to store the counts for POIs, fixes and radii, and how to write those of one radius."""
 
     counts: Callable[[DataFrame, DataFrame, Sequence[int]], DataFrame]
     write: Callable[..., DataFrame]
@@ -39,13 +40,13 @@ class _Ranking(NamedTuple):
 
 RANKINGS = {
     "hotspots": _Ranking(
-        lambda _, fixes, radii: hotspot_counts(fixes, radii), write_hotspot_report
+        lambda _, fixes, radii: hotspot_counts(fixes, radii, stored=True), write_hotspot_report
     ),
     "hotspots_both_in_season": _Ranking(
-        lambda _, fixes, radii: hotspot_counts(fixes, radii, both_in_season=True),
+        lambda _, fixes, radii: hotspot_counts(fixes, radii, both_in_season=True, stored=True),
         write_hotspot_report,
     ),
-    "poi_popularity": _Ranking(monthly_popularity, write_popularity_report),
+    "poi_popularity": _Ranking(partial(monthly_popularity, stored=True), write_popularity_report),
 }
 
 
@@ -95,7 +96,7 @@ def _write_ranking(
     ranking: _Ranking, pois: DataFrame, fixes: DataFrame, folders: dict[int, str]
 ) -> None:
     spark, started = fixes.sparkSession, time.monotonic()
-    counts = materialize(ranking.counts(pois, fixes, list(folders)))
+    counts = ranking.counts(pois, fixes, list(folders))
     join_share = (time.monotonic() - started) / len(folders)
     for radius, folder in folders.items():
         with publishing(spark, folder) as draft:
