@@ -1,11 +1,44 @@
 """Jobs read and compute no more than they need to, and odd rows still get their results."""
 
+import math
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, at, write_tables
-from trailgrid.plans import radius_study
+from tests.support import assert_matches_sql, assert_same_rows, at, frame, write_tables
+from trailgrid.operators import grid, neighbourhood, skew
+from trailgrid.plans import proximity, radius_study
+
+
+@pytest.fixture
+def odd_data(tmp_path):
+    """Made-up tables with repeats, reused ids, a parked logger and rows without time or place."""
+    moving = [(n % 3, n % 2, 25.0 * (n % 40), 25.0 * (n // 40) - 50, at(n)) for n in range(200)]
+    parked = [(1, 1, 800.0, 0.0, at(86_400 * n)) for n in range(40)]
+    odd = [(1, 1, 0.0, 0.0, None), (1, 1, None, 0.0, at(0)), (1, 1, math.nan, math.inf, at(0))]
+    pois = [(1, "a=b", 0.0, 0.0), (1, "", 50.0, 0.0), (2, None, 800.0, 100.0), (3, "", None, 0.0)]
+    return write_tables(tmp_path, fixes=(moving + parked + odd) * 2, pois=pois * 2)
+
+
+@pytest.fixture
+def as_if_crowded(monkeypatch):
+    """Count in bulk and in wide cells, none of which is heavy enough to be split."""
+    monkeypatch.setattr(neighbourhood, "CROWDED_PAIRS_PER_ROW", -1)
+
+
+@pytest.fixture
+def planning_scans(monkeypatch):
+    """The number of file scans in each estimate of a join."""
+    estimate, scans = skew._estimate, []
+
+    def counted(*arguments):
+        sizes = estimate(*arguments)
+        scans.append(count_nodes(sizes, "FileScan"))
+        return sizes
+
+    monkeypatch.setattr(skew, "_estimate", counted)
+    return scans
 
 
 def count_nodes(rows, pattern):
@@ -36,3 +69,26 @@ def test_a_report_of_the_study_reads_no_rows_of_other_radii(spark, tmp_path, mon
     expected = f"FROM ({radius_study.RADIUS_STUDY_SQL}) WHERE report = '{name}'"
     assert_matches_sql(study, data, expected)
     assert scanned == [max(report.n_rows for report in study.collect())] * 5
+
+
+def test_the_self_join_is_planned_in_one_scan(spark, odd_data, as_if_crowded, planning_scans):
+    neighbours = proximity.distance_self_join(spark, odd_data)
+    assert_matches_sql(neighbours, odd_data, proximity.DISTANCE_SELF_JOIN_SQL)
+    assert planning_scans == [1]
+
+
+def test_one_sample_shows_a_pile_in_cells_of_either_width(spark):
+    weight = F.when(F.col("id") == 777, 2_000_000).otherwise(1).alias("weight")
+    points = spark.range(10_000).select(F.expr("id * 10D AS x"), F.lit(50.0).alias("y"), weight)
+    estimates = grid.estimate_grids(skew.sample_by_weight(points), 100.0, [], [2, 8])
+    for estimate, cells in zip(estimates, [4, 2], strict=True):
+        rows = [key.rows for key in estimate.listed_keys]
+        assert rows == pytest.approx([2_000_000] * cells, rel=0.001)
+        assert estimate.total.shorter_side < 1000
+
+
+def test_a_fix_without_an_owner_is_still_a_neighbour(spark):
+    fixes = [(1, 1, 0.0, 0.0, at(0)), (1, None, 10.0, 0.0, at(1)), (None, 2, 30.0, 0.0, at(2))]
+    counts = [(3, 1, 2, 30.0), (3, None, None, None), (3, None, 2, 30.0)]
+    neighbours = proximity.neighbours_by_owner(frame(spark, "fixes", fixes))
+    assert_same_rows(neighbours, [fix + count for fix, count in zip(fixes, counts)])
