@@ -77,13 +77,23 @@ def test_the_self_join_is_planned_in_one_scan(spark, odd_data, as_if_crowded, pl
     assert planning_scans == [1]
 
 
+def test_a_fix_is_counted_in_one_cell_and_not_shuffled_again(spark, odd_data, as_if_crowded):
+    neighbours = proximity.distance_self_join(spark, odd_data)
+    assert_matches_sql(neighbours, odd_data, proximity.DISTANCE_SELF_JOIN_SQL)
+    assert count_nodes(neighbours, "Exchange") == 1
+
+
+def test_no_fixes_have_no_neighbours(spark, empty_data, as_if_crowded):
+    neighbours = proximity.distance_self_join(spark, empty_data)
+    assert_matches_sql(neighbours, empty_data, proximity.DISTANCE_SELF_JOIN_SQL)
+
+
 def test_one_sample_shows_a_pile_in_cells_of_either_width(spark):
     weight = F.when(F.col("id") == 777, 2_000_000).otherwise(1).alias("weight")
     points = spark.range(10_000).select(F.expr("id * 10D AS x"), F.lit(50.0).alias("y"), weight)
-    estimates = grid.estimate_grids(skew.sample_by_weight(points), 100.0, [], [2, 8])
-    for estimate, cells in zip(estimates, [4, 2], strict=True):
+    for estimate in grid.estimate_grids(skew.sample_by_weight(points), 100.0, [], [2, 8]):
         rows = [key.rows for key in estimate.listed_keys]
-        assert rows == pytest.approx([2_000_000] * cells, rel=0.001)
+        assert rows == pytest.approx([2_000_000], rel=0.001)
         assert estimate.total.shorter_side < 1000
 
 
