@@ -1,14 +1,18 @@
 """Jobs read and compute no more than they need to, and odd rows still get their results."""
 
 import math
+import random
 import re
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_same_rows, at, frame, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, at, frame, is_near, write_tables
 from trailgrid.operators import grid, neighbourhood, skew
 from trailgrid.plans import proximity, radius_study
+from trailgrid.session import local_table
+from trailgrid.streaming import traffic
 
 
 @pytest.fixture
@@ -102,3 +106,29 @@ def test_a_fix_without_an_owner_is_still_a_neighbour(spark):
     counts = [(3, 1, 2, 30.0), (3, None, None, None), (3, None, 2, 30.0)]
     neighbours = proximity.neighbours_by_owner(frame(spark, "fixes", fixes))
     assert_same_rows(neighbours, [fix + count for fix, count in zip(fixes, counts)])
+
+
+def test_a_batch_is_matched_against_the_pois_once(spark, odd_data, planning_scans):
+    popularity = traffic.stream_poi_popularity(spark, odd_data)
+    assert_matches_sql(popularity, odd_data, traffic.LIVE_POPULARITY_SQL)
+    assert planning_scans == [2]
+
+
+@pytest.mark.parametrize("limits", [None, "as_if_huge", "as_if_dense"])
+def test_sums_and_maxima_come_from_one_join(spark, request, limits):
+    if limits:
+        request.getfixturevalue(limits)
+    draw = random.Random(1)
+    places = [(draw.uniform(0, 150), draw.uniform(0, 150)) for _ in range(400)]
+    points = [(*p, n % 3 or None, n % 5 + 1, draw.randint(1, 999)) for n, p in enumerate(places)]
+    expected = {}
+    for probe, (*place, label, weight, latest), radius in product(places, points, (20, 100)):
+        if is_near(probe, place, radius):
+            total, greatest = expected.get(key := (*probe, label, radius), (0, 0))
+            expected[key] = total + weight, max(greatest, latest)
+    table = local_table(spark, points, "x double, y double, label int, weight long, latest long")
+    found = neighbourhood.weight_within_radii(
+        table.select("x", "y"), table, [20, 100], by=["label"], maxima=["latest"]
+    )
+    assert_same_rows(found, [key + values for key, values in expected.items()])
+    assert bool(count_nodes(found, "home_tile")) == (limits == "as_if_dense")
